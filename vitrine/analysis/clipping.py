@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from vitrine.analysis.distribution import price_histogram
 from vitrine.functions.columns import named
 from vitrine.functions.folds import mart_statistics
+from vitrine.operators.medians import histogram
+from vitrine.operators.observations import priced
 from vitrine.schemas import LONG, TEXT, schema_of
 
 _DEVIATIONS = 3
@@ -25,14 +26,11 @@ def clipped_stats(observations: DataFrame) -> DataFrame:
     Clipping works on a link's distinct prices. Links with few enough of them are finished inside
     a task, in one pass over the data. For the others, every clipping step is an aggregation.
     """
-    histogram = price_histogram(observations).settled()
-    if histogram.cuts:
-        is_wide = histogram.cuts.in_cut_group()
-        clipped = _clip_in_tasks(histogram.rows.where(~is_wide)).unionByName(
-            _clip_by_aggregation(histogram.rows.where(is_wide))
-        )
-    else:
-        clipped = _clip_in_tasks(histogram.rows)
+    prices = histogram(priced(observations), ["link"], "cents")
+    is_wide = prices.cuts.in_cut_group()
+    clipped = _clip_in_tasks(prices.rows.where(~is_wide))
+    if prices.cuts:
+        clipped = clipped.unionByName(_clip_by_aggregation(prices.rows.where(is_wide)))
     return clipped.select(
         "link",
         F.col("n_obs").alias("n_kept"),
@@ -61,25 +59,25 @@ def _clip(cents: list[int], counts: list[int]) -> tuple[int, ...]:
         start, end = kept
 
 
-def _clip_in_tasks(histogram: DataFrame) -> DataFrame:
+def _clip_in_tasks(counts: DataFrame) -> DataFrame:
     schema = to_arrow_schema(_CLIPPED)
 
     def clip_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            links, cents, counts = batch.to_pydict().values()
-            yield pa.record_batch([links, *zip(*map(_clip, cents, counts))], schema=schema)
+            links, *prices = batch.to_pydict().values()
+            yield pa.record_batch([links, *zip(*map(_clip, *prices))], schema=schema)
 
     prices = F.sort_array(F.collect_list(F.struct("cents", "n"))).alias("prices")
-    per_link = histogram.groupBy("link").agg(prices).select("link", "prices.cents", "prices.n")
+    per_link = counts.groupBy("link").agg(prices).select("link", "prices.cents", "prices.n")
     return per_link.mapInArrow(clip_links, _CLIPPED)
 
 
-def _clip_by_aggregation(histogram: DataFrame) -> DataFrame:
+def _clip_by_aggregation(counts: DataFrame) -> DataFrame:
     """Only links that were cut come here, and there are never more of those than cuts."""
-    spark = histogram.sparkSession
+    spark = counts.sparkSession
     cents, n = F.col("cents").cast("decimal(11,0)"), F.col("n").cast("decimal(13,0)")
     moments = [F.sum(n), F.sum(n * cents), F.sum(n * cents * cents), F.min(cents), F.max(cents)]
-    remaining, sizes, finished = histogram, {}, []
+    remaining, sizes, finished = counts, {}, []
     for passes in count():
         ranges = []
         for link, *sums in remaining.groupBy("link").agg(*moments).collect():
@@ -93,4 +91,4 @@ def _clip_by_aggregation(histogram: DataFrame) -> DataFrame:
         if not ranges:
             return spark.createDataFrame(finished, _CLIPPED)
         accepted = F.broadcast(spark.createDataFrame(ranges, "link string, low long, high long"))
-        remaining = histogram.join(accepted, "link").where("cents BETWEEN low AND high")
+        remaining = counts.join(accepted, "link").where("cents BETWEEN low AND high")

@@ -9,10 +9,18 @@ from vitrine.functions.columns import blank_to_null
 from vitrine.functions.links import address_of, site_or_unknown
 from vitrine.functions.prices import strip_thousands
 from vitrine.functions.stamps import DAY, day_of, wall_clock
-from vitrine.operators.extract import extract_fields, read_prices
+from vitrine.operators.extract import extract_fields, read_block_price, read_prices
 from vitrine.operators.observations import timed
 from vitrine.operators.series import Series, runs
-from vitrine.shops import SHOPS, SOLD_OUT, STOCK_CLASSES, Shop
+from vitrine.shops import (
+    BROWSER_SHOPS,
+    CRAWLER_SHOPS,
+    MAIN_PRICE,
+    SHOPS,
+    SOLD_OUT,
+    STOCK_CLASSES,
+    Shop,
+)
 from vitrine.sources.scratch import materialize
 
 # Sketches of 2^14 buckets count distinct values with a standard error of 0.8%.
@@ -57,6 +65,19 @@ def daily_yield(pages: DataFrame, shops: Sequence[Shop] = SHOPS) -> DataFrame:
     )
 
 
+def price_readings(pages: DataFrame) -> DataFrame:
+    """Each dated capture of a known shop, with both collectors' price texts and the main price.
+
+    Where they differ, a collector has taken an instalment or a struck-out price.
+    """
+    readings = pages.where(F.isnotnull("fetched_at"))
+    for name, shops in (("crawler_valor", CRAWLER_SHOPS), ("browser_valor", BROWSER_SHOPS)):
+        readings = read_prices(readings, shops).withColumnRenamed("valor", name)
+    return read_block_price(readings.where(F.isnotnull("site")), MAIN_PRICE).select(
+        "capture_id", "site", "crawler_valor", "browser_valor", F.col("amount").alias("main_valor")
+    )
+
+
 def sold_out_periods(pages: DataFrame) -> DataFrame:
     """The stretches of captures that show a listing as sold out, and when it came back."""
     stocks = extract_fields(pages.where(F.isnotnull("fetched_at")), {"stock": STOCK_CLASSES})

@@ -5,12 +5,12 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.functions.folds import fold_rows, lowest, total
+from vitrine.functions.folds import lowest, total
 from vitrine.functions.prices import at_most_percent, checked_price_cents, money
 from vitrine.functions.stamps import WEEK, day_number, day_of, wall_clock
-from vitrine.operators.extract import read_block_price
+from vitrine.operators.extract import dated_block_prices
 from vitrine.operators.lookup import join_lookup
-from vitrine.operators.medians import median_money, twice_median, with_ranks
+from vitrine.operators.medians import histogram, median_money, medians
 from vitrine.operators.observations import price_series, timed_prices
 from vitrine.operators.series import Series, overall, running, runs
 from vitrine.shops import FORMER_PRICE
@@ -47,25 +47,14 @@ def sale_day_verdicts(
     only against the median of the run-up, and otherwise ``none``.
     """
     days_before = day_number(sale_day) - day_of("second")
-    period = (
-        F.when(days_before == 0, "sale").when(days_before <= run_up_days, "run_up").otherwise("usual")
-    )
-
-    def histogram(rows: DataFrame) -> DataFrame:
-        groups = timed_prices(rows).groupBy("link", period.alias("period"), "cents")
-        return groups.agg(F.count("*").alias("n"))
-
-    def of_period(name: str, column: str):
-        return F.max(F.when(F.col("period") == name, F.col(column))).alias(name)
-
+    period = F.when(days_before == 0, "sale").when(days_before <= run_up_days, "run_up")
     recent = F.col("data").between(str(sale_day - timedelta(usual_days)), str(sale_day))
-    series = Series.over(observations.where(recent), ["link", "period"], ["cents"], histogram)
+    prices = timed_prices(observations.where(recent)).withColumn("period", period.otherwise("usual"))
     links = (
-        with_ranks(series)
-        .rows.groupBy("link", "period")
-        .agg(*fold_rows({"median": twice_median("cents"), "low": lowest("cents")}))
+        medians(histogram(prices, ["link", "period"], "cents"), low=lowest("cents"))
         .groupBy("link")
-        .agg(of_period("usual", "median"), of_period("run_up", "median"), of_period("sale", "low"))
+        .pivot("period", ["usual", "run_up", "sale"])
+        .agg(F.max(F.when(F.col("period") == "sale", F.col("low")).otherwise(F.col("twice_median"))))
         .dropna()
     )
     twice_sale = 2 * F.col("sale")
@@ -90,7 +79,7 @@ def former_price_evidence(pages: DataFrame, observations: DataFrame, days: int =
     claim_key = ["link", "claim_day", "cents"]
     fetch_date = F.col("fetched_at").cast("date")
     claims, span = materialize_measured(
-        read_block_price(pages.where(F.isnotnull("fetched_at")), FORMER_PRICE).select(
+        dated_block_prices(pages, FORMER_PRICE).select(
             "capture_id",
             F.col("url").alias("link"),
             F.unix_date(fetch_date).alias("claim_day"),

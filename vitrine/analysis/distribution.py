@@ -1,6 +1,6 @@
 """Where a price stands among all the prices of its link."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.columns import sum_if
@@ -8,32 +8,26 @@ from vitrine.functions.folds import fold_rows, highest
 from vitrine.functions.prices import money
 from vitrine.functions.stamps import wall_clock
 from vitrine.operators.lookup import join_lookup
-from vitrine.operators.medians import median_money, twice_median, with_median, with_ranks
+from vitrine.operators.medians import (
+    histogram,
+    median_money,
+    medians,
+    twice_median,
+    with_median,
+    with_ranks,
+)
 from vitrine.operators.observations import observed_price, priced, timed_prices
 from vitrine.operators.series import Series, overall
 from vitrine.sources.scratch import materialize
 
 
-def price_histogram(observations: DataFrame) -> Series:
-    """Each link's distinct readable prices in rising order, with the number ``n`` of their rows."""
-
-    def count_prices(rows: DataFrame) -> DataFrame:
-        return priced(rows).groupBy("link", "cents").agg(F.count("*").alias("n"))
-
-    return Series.over(observations, ["link"], ["cents"], count_prices)
-
-
 def current_percentiles(observations: DataFrame) -> DataFrame:
     """Each link's newest price, its median, and how often and when last it was cheaper than now."""
-
-    def count_prices(rows: DataFrame) -> DataFrame:
-        newest = F.max(F.struct("second", "id", "cents")).alias("newest")
-        return timed_prices(rows).groupBy("link", "cents").agg(F.count("*").alias("n"), newest)
-
-    histogram = Series.over(observations, ["link"], ["cents"], count_prices)
+    newest = F.max(F.struct("second", "id", "cents")).alias("newest")
+    prices = histogram(timed_prices(observations), ["link"], "cents", newest)
     cheaper = F.col("cents") < F.col("now.cents")
     links = (
-        with_ranks(histogram, now=overall(highest("newest")))
+        with_ranks(prices, now=overall(highest("newest")))
         .rows.groupBy("link", "now", "n_obs")
         .agg(
             *fold_rows({"twice_median": twice_median("cents")}),
@@ -57,30 +51,29 @@ def outliers(observations: DataFrame, deviations: int = 6, min_rows: int = 5) ->
     The typical gap is the median distance from the median. Distances are kept in half cents and
     their median in quarter cents, so every comparison is exact.
     """
-    median = F.col("twice_median")
-    distance = F.abs(2 * F.col("cents") - median)
+    distance = F.abs(2 * F.col("cents") - F.col("centre"))
 
-    def is_far(half_cents):
-        return (2 * half_cents > deviations * F.col("deviation")) & (2 * half_cents > median)
+    def is_far(away: Column) -> Column:
+        return 2 * away > F.greatest(deviations * F.col("deviation"), "centre")
 
-    prices = with_median(price_histogram(observations), "cents").where(F.col("n_obs") >= min_rows)
-    distances = materialize(prices.rows.select("link", "cents", "n", median, distance.alias("away")))
-    # Only links whose furthest price is an outlier need to be looked up again.
-    affected = (
-        with_ranks(Series.over(distances, ["link"], ["away", "cents"]))
-        .rows.groupBy("link", median)
-        .agg(*fold_rows({"deviation": twice_median("away"), "furthest": highest("away")}))
-        .where(is_far(F.col("furthest")))
+    distances = materialize(
+        with_median(histogram(priced(observations), ["link"], "cents"))
+        .where(F.col("n_obs") >= min_rows)
+        .withColumnRenamed("twice_median", "centre")
+        .select("link", "cents", "n", "centre", distance.alias("away"))
     )
-    rows = priced(observations).select("id", "link", "cents")
+    by_distance = Series.over(distances, ["link", "centre"], ["away", "cents"])
+    links = medians(by_distance, furthest=highest("away"))
+    # Only links whose furthest price is an outlier need to be looked up again.
+    affected = links.withColumnRenamed("twice_median", "deviation").where(is_far(F.col("furthest")))
     return (
-        join_lookup(rows, affected, ["link"])
+        join_lookup(priced(observations).select("id", "link", "cents"), affected, ["link"])
         .where(is_far(distance))
         .select(
             "id",
             "link",
             money("cents").alias("price"),
-            median_money().alias("median_price"),
+            median_money("centre").alias("median_price"),
             (F.col("deviation") / 400).alias("median_deviation"),
         )
     )

@@ -9,17 +9,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.analysis.periods import weekly_closes
-from vitrine.functions.folds import fold_rows
 from vitrine.functions.stamps import week_of
 from vitrine.operators.catalog import Catalog
-from vitrine.operators.medians import twice_median, with_ranks
+from vitrine.operators.medians import histogram, medians
 from vitrine.operators.observations import timed_prices
 from vitrine.operators.series import Series
 from vitrine.sources.scratch import materialize_measured
 
 # The system of week effects is solved in one place; this allows for 38 years of weeks.
 _MAX_WEEK_PAIRS = 4_000_000
-_PRODUCTS_PER_BLOCK = 256
+_PRODUCTS_PER_BLOCK = 64
 
 
 def chained_index(observations: DataFrame, catalog: Catalog) -> DataFrame:
@@ -123,12 +122,8 @@ def product_correlations(
     catalog alone. Products are divided into blocks, and a task multiplies the matrices of two blocks.
     """
 
-    def count_prices(rows: DataFrame) -> DataFrame:
-        week = F.unix_date(week_of("second")).alias("week")
-        return timed_prices(rows).groupBy("produto", week, "cents").agg(F.count("*").alias("n"))
-
     def correlate(blocks: tuple, levels: pd.DataFrame) -> pd.DataFrame:
-        matrix = levels.pivot(index="week", columns="produto", values="level").sort_index(axis=1)
+        matrix = levels.pivot(index="week", columns="produto", values="twice_median").sort_index(axis=1)
         block = levels.groupby("produto")["block"].first()[matrix.columns].to_numpy()
         seen = matrix.notna().to_numpy(np.int64)
         n_weeks = seen.T @ seen
@@ -137,16 +132,15 @@ def product_correlations(
         pairs = (matrix.columns[a], matrix.columns[b], n_weeks[a, b], matrix.corr().to_numpy()[a, b])
         return pd.DataFrame(dict(enumerate(pairs)))
 
-    histogram, size = materialize_measured(
-        count_prices(catalog.label(observations, default=None)),
+    prices = timed_prices(catalog.label(observations, default=None))
+    prices = prices.withColumn("week", F.unix_date(week_of("second")))
+    levels, size = materialize_measured(
+        medians(histogram(prices, ["produto", "week"], "cents")),
         products=F.approx_count_distinct("produto"),
     )
     n_blocks = size["products"] // _PRODUCTS_PER_BLOCK + 1
     return (
-        with_ranks(Series.over(histogram, ["produto", "week"], ["cents"]))
-        .rows.groupBy("produto", "week")
-        .agg(*fold_rows({"level": twice_median("cents")}))
-        .withColumn("block", F.pmod(F.hash("produto"), F.lit(n_blocks)))
+        levels.withColumn("block", F.pmod(F.hash("produto"), F.lit(n_blocks)))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
         .groupBy(F.least("block", "other"), F.greatest("block", "other"))
         .applyInPandas(

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.columns import blank_to_null, computed_once
 from vitrine.functions.folds import highest
-from vitrine.functions.prices import parse_price, repair_price
+from vitrine.functions.prices import parse_any_price, parse_price
 from vitrine.functions.stamps import is_stamp, stamp_second, wall_clock
 from vitrine.operators.ingest import dates_of, on_dates, require_keys, split_records
 from vitrine.operators.observations import mart_rejects, timed
-from vitrine.operators.repeats import key_counts, mark_repeats, mark_suspects
+from vitrine.operators.repeats import key_counts, mark_repeats
 from vitrine.operators.series import Series, before, following
 from vitrine.schemas import LAKE_FIELDS, OBSERVATION, OBSERVATION_KEY
 from vitrine.sources.scratch import materialize
@@ -43,10 +43,12 @@ def faults(observations: DataFrame, strict: bool = False) -> DataFrame:
         "bad_stamp": ~is_stamp(),
         "unreal_time": is_stamp() & stamp_second().isNull(),
     }
-    rows = mark_suspects(observations, OBSERVATION_KEY).withColumn("cents", parse_price("valor"))
-    doubtful = computed_once(rows, **flags).where(F.greatest("suspect", *flags))
+
+    def flagged(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("cents", parse_price("valor")).withColumns(flags)
+
     return (
-        mark_repeats(materialize(doubtful), OBSERVATION_KEY)
+        mark_repeats(observations, prepare=flagged)
         .where(F.greatest("repeated", *flags))
         .select("id", *flags, F.col("repeated").alias("repeated_key"))
     )
@@ -54,8 +56,7 @@ def faults(observations: DataFrame, strict: bool = False) -> DataFrame:
 
 def repeated_keys(observations: DataFrame) -> DataFrame:
     """The keys that were stored more than once, and whether their prices disagree."""
-    suspects = mark_suspects(observations, OBSERVATION_KEY).where("suspect")
-    return key_counts(suspects).where(F.col("n_rows") > 1)
+    return key_counts(mark_repeats(observations).where("shared"))
 
 
 def late_rows(observations: DataFrame) -> DataFrame:
@@ -78,7 +79,7 @@ def reconciliation(lines: DataFrame, observations: DataFrame) -> DataFrame:
     A key in both has the ``same_price`` if any of its lake prices equals any of its stored ones.
     """
     in_lake, in_table, same = F.col("in_lake"), F.col("in_table"), F.col("same")
-    cents = F.coalesce(parse_price("valor"), parse_price(repair_price("valor"))).alias("cents")
+    cents = parse_any_price("valor").alias("cents")
 
     def side(rows: DataFrame, is_lake: bool) -> DataFrame:
         sides = {"in_lake": F.lit(is_lake), "in_table": F.lit(not is_lake)}

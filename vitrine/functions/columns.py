@@ -37,6 +37,11 @@ def zero_if_null(number: ColumnOrName) -> Column:
     return F.coalesce(col(number), F.lit(0))
 
 
+def middle_value(values: Column) -> Column:
+    """The median of a short array; of two middle values, the higher."""
+    return F.get(F.sort_array(values), F.shiftright(F.size(values), 1))
+
+
 def sum_if(condition: Column, weight: ColumnOrName) -> Column:
     """Aggregate: the sum of ``weight`` over the rows that meet ``condition``, 0 without any."""
     return F.sum(F.when(condition, col(weight)).otherwise(0))

@@ -51,7 +51,7 @@ def slug_of(link: ColumnOrName) -> Column:
 
 
 def codes_of(link: ColumnOrName) -> Column:
-    """The model and item codes in a link's path, in lower case."""
+    """The model and item codes in a link's path, or in a product's name, in lower case."""
     return F.filter(words_of(unescaped(path_of(link))), lambda word: word.rlike(CODE))
 
 

@@ -65,14 +65,13 @@ def block_markup(markup: ColumnOrName, block: Block) -> Column:
     return blank_to_null(F.regexp_extract(markup, pattern, 0))
 
 
-def classed_elements(markup: ColumnOrName) -> Column:
-    """Every element that has a class attribute, in page order, as ``(classes, text)``."""
+def classed_elements(markup: ColumnOrName) -> tuple[Column, Column]:
+    """Two arrays over the elements that have a class attribute: that attribute, and their text."""
     pattern = F.lit(f"{_UP_TO_CLASS}({_QUOTED}){_REST_OF_TAG}>({_TEXT})")
-    return F.zip_with(
-        F.regexp_extract_all(markup, pattern, 1),
-        F.regexp_extract_all(markup, pattern, 2),
-        lambda attribute, text: F.struct(
-            F.regexp_extract_all(attribute, F.lit(r"""[^\s"']+"""), 0).alias("classes"),
-            strip_space(text).alias("text"),
-        ),
-    )
+    return F.regexp_extract_all(markup, pattern, 1), F.regexp_extract_all(markup, pattern, 2)
+
+
+def class_tokens(attribute: ColumnOrName) -> Column:
+    """An attribute from ``classed_elements`` as its sorted tokens, separated by blanks."""
+    tokens = F.regexp_extract_all(attribute, F.lit(r"""[^\s"']+"""), 0)
+    return F.array_join(F.sort_array(tokens), " ")

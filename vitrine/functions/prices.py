@@ -69,3 +69,8 @@ def repair_price(text: ColumnOrName) -> Column:
     text = col(text)
     ungrouped = F.regexp_replace(text, r"[.](?=[0-9]{3})", "")
     return decimal_point(F.when(text.rlike(_PRICE_WITH_THOUSANDS), ungrouped).otherwise(text))
+
+
+def parse_any_price(text: ColumnOrName) -> Column:
+    """``parse_price`` that also reads the spellings of ``repair_price``."""
+    return F.coalesce(parse_price(text), parse_price(repair_price(text)))

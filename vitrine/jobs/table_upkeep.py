@@ -6,17 +6,17 @@ from pyspark.sql.types import StructType
 
 from vitrine import schemas
 from vitrine.functions.columns import blank_to_null, computed_once
-from vitrine.functions.prices import checked_price_cents, parse_price, repair_price
+from vitrine.functions.prices import checked_price_cents, parse_any_price, parse_price
 from vitrine.functions.stamps import capture_stamp, repair_date, stamp_second, wall_clock
 from vitrine.jobs.workspace import Workspace
-from vitrine.operators.extract import read_block_price
+from vitrine.operators.extract import dated_block_prices
 from vitrine.operators.ingest import ID_ORDER, dates_of, on_dates
 from vitrine.operators.lookup import join_lookup
 from vitrine.operators.numbering import assign_ids
-from vitrine.operators.repeats import mark_repeats, mark_suspects
+from vitrine.operators.repeats import mark_repeats
 from vitrine.schemas import LONG, OBSERVATION_KEY, schema_of
 from vitrine.shops import MAIN_PRICE
-from vitrine.sources.scratch import materialize, materialize_measured, scratch_scope
+from vitrine.sources.scratch import materialize, materialize_measured
 from vitrine.sources.tables import Table
 
 _RENUMBERED = StructType([*schema_of(old_id=LONG, new_id=LONG), *schemas.LAKE_RECORD])
@@ -30,29 +30,30 @@ def renumber(observations: DataFrame, workspace: Workspace) -> Table:
     return table
 
 
-@scratch_scope()
+def _repaired(observations: DataFrame) -> DataFrame:
+    """Add ``cents`` and ``second``, read after repairs; null where none helps."""
+    second = F.coalesce(stamp_second(), stamp_second(repair_date("data")))
+    return computed_once(observations, cents=parse_any_price("valor"), second=second)
+
+
 def migrate_to_typed(observations: DataFrame, workspace: Workspace) -> Table:
     """Write a typed copy of the observations, with price and date spellings repaired.
 
     Every row is either in the copy or set aside as ``bad_price``, ``bad_stamp`` or ``repeated_key``.
     """
-    parsed = computed_once(
-        observations,
-        cents=F.coalesce(parse_price("valor"), parse_price(repair_price("valor"))),
-        second=F.coalesce(stamp_second(), stamp_second(repair_date("data"))),
-    )
     fault = F.when(F.isnull("cents"), "bad_price").when(F.isnull("second"), "bad_stamp")
-    parsed = materialize(parsed.withColumn("reason", fault))
-    key = ["link", "second"]
-    sound = mark_repeats(mark_suspects(parsed.where(F.isnull("reason")), key), key)
-
-    repeats = sound.where("repeated").withColumn("reason", F.lit("repeated_key")).drop("repeated")
-    set_aside = parsed.where(F.isnotnull("reason")).unionByName(repeats)
-    workspace.table("untyped_observations", schemas.REJECTED_OBSERVATION).replace(set_aside)
+    faulty = _repaired(observations).withColumn("reason", fault).where(fault.isNotNull())
+    sound = mark_repeats(
+        observations, ["link", "second"], lambda rows: _repaired(rows).where(fault.isNull())
+    )
+    repeats = sound.where("repeated").withColumn("reason", F.lit("repeated_key"))
+    set_aside = workspace.table("untyped_observations", schemas.REJECTED_OBSERVATION)
+    set_aside.replace(faulty.unionByName(repeats.select(faulty.columns)))
 
+    kept = observations.join(set_aside.read().select("id"), "id", "left_anti")
     table = workspace.table("typed_observations", schemas.TYPED_OBSERVATION)
     table.replace(
-        sound.where(~F.col("repeated")).select(
+        _repaired(kept).select(
             "id",
             blank_to_null("site").alias("site"),
             "link",
@@ -65,7 +66,7 @@ def migrate_to_typed(observations: DataFrame, workspace: Workspace) -> Table:
 
 def find_corrections(observations: DataFrame, pages: DataFrame) -> DataFrame:
     """The observations whose price is not the main price on the page that they were read from."""
-    shown = read_block_price(pages.where(F.isnotnull("fetched_at")), MAIN_PRICE)
+    shown = dated_block_prices(pages, MAIN_PRICE)
     first_captures = materialize(
         shown.groupBy(F.col("url").alias("link"), *capture_stamp("fetched_at")).agg(
             F.min("capture_id").alias("capture_id"),

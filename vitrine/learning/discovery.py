@@ -2,10 +2,11 @@
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.functions.links import CODE, codes_of, path_of, slug_of
+from vitrine.analysis.products import matched_links
+from vitrine.functions.links import CODE, codes_of, link_contains, path_of, slug_of
 from vitrine.functions.text import capitalised, words_of
 from vitrine.operators.catalog import Catalog
 from vitrine.operators.extract import extract_fields
@@ -21,55 +22,85 @@ _NAME_SHARE = Fraction(3, 4)
 
 
 def new_products(observations: DataFrame, pages: DataFrame, catalog: Catalog) -> DataFrame:
-    """One row for each link of a product that is missing from the catalog.
+    """One row for each unmatched link of a product that is missing from the catalog.
 
-    Links are grouped by the model and item codes that they share, across shops. A group in which
-    any link has a rule is a known product and is left out. Every other group gets a name
-    (``produto``) from its links' common words, spelled as in page titles, and a rule (``pattern``)
-    that matches as many of its links as possible and no link of another group. ``covered`` says
-    whether the rule matches this link, and ``n_links`` counts the group.
+    Links are grouped by the model and item codes that they share, across shops. Each group that the
+    catalog does not know gets a name (``produto``) from its links' common words, spelled as in page
+    titles, and a rule (``pattern``) that matches as many of its links as possible and no link of
+    another group. ``covered`` says whether the rule matches this link; ``n_links`` counts the group.
     """
-    counted = observations.groupBy("link").agg(F.count("*").alias("n_rows"))
     links = materialize(
-        catalog.with_matches(counted).select(
+        matched_links(observations, catalog).select(
             "link",
             "n_rows",
-            (F.size("matches") > 0).alias("known"),
+            F.col("matches.produto").alias("products"),
             codes_of("link").alias("codes"),
             words_of(slug_of("link")).alias("words"),
         )
     )
-    coded = materialize(_grouped_by_codes(links))
+    groups = connected_components(_ties(links))
+    has_code, unmatched = F.size("codes") > 0, F.size("products") == 0
+    coded = materialize(_with_group(links.where(has_code), F.get("codes", 0), groups))
     names = materialize(_name_words(coded))
-    uncoded = links.where((F.size("codes") == 0) & ~F.col("known"))
-    adopted = best_contained(
-        uncoded.select(F.col("link").alias("key"), "words"),
-        names.groupBy(F.col("code").alias("name")).agg(F.collect_list("word").alias("words")),
-        _NAME_SHARE,
+    adopted = _grouped_by_name(links.where(~has_code & unmatched), names)
+    members = materialize(coded.unionByName(adopted).drop("codes", "words"))
+
+    in_names = _with_group(catalog.rules, F.explode(codes_of("produto")), groups).select("code")
+    known = _ruled_groups(coded).union(in_names).distinct()
+    new = materialize(join_lookup(members.where(unmatched), known, ["code"], "left_anti"))
+    proposals = (
+        new.groupBy("code")
+        .agg(F.count("*").alias("n_links"))
+        .join(_spelled(names, pages), "code", "left")
+        .join(_rules(new, members), "code", "left")
     )
-    adopted = uncoded.join(adopted.toDF("link", "code", "score"), "link")
-    members = materialize(coded.unionByName(adopted.select(coded.columns)).drop("codes", "words"))
-
-    missing = members.groupBy("code").agg(F.count("*").alias("n_links"), F.max("known").alias("any"))
-    new = materialize(join_lookup(members, missing.where(~F.col("any")).drop("any"), ["code"]))
-    proposals = _spelled(names, pages).join(_rules(new, members), "code", "full")
-    return join_lookup(new, proposals, ["code"], "left").select(
+    return join_lookup(new, proposals, ["code"]).select(
         "link",
         "n_rows",
         "code",
         F.coalesce("produto", "code").alias("produto"),
         "pattern",
-        F.coalesce(F.col("link").contains(F.col("pattern")), F.lit(False)).alias("covered"),
+        F.coalesce(link_contains("link", F.col("pattern")), F.lit(False)).alias("covered"),
         "n_links",
     )
 
 
-def _grouped_by_codes(links: DataFrame) -> DataFrame:
-    """The links that have codes, with the smallest ``code`` that shared codes connect them to."""
-    coded = links.where(F.size("codes") > 0).withColumn("node", F.get("codes", 0))
-    groups = connected_components(coded.select(F.col("node").alias("a"), F.explode("codes").alias("b")))
-    grouped = join_lookup(coded, groups, ["node"], "left")
-    return grouped.select(*links.columns, F.coalesce("component", "node").alias("code"))
+def _ties(links: DataFrame) -> DataFrame:
+    """Pairs of codes that name one product: they share a link, or one is the other cut short."""
+    together = links.select(F.get("codes", 0).alias("a"), F.explode("codes").alias("b"))
+    in_context = (
+        links.select("words", F.posexplode("words").alias("position", "a"))
+        .where(F.col("a").rlike(CODE))
+        .select("a", F.get("words", F.col("position") + 1).alias("next_word"))
+        .distinct()
+    )
+    shortened = F.left("a", F.length("a") - 1).alias("a")
+    completions = in_context.groupBy(shortened, "next_word").agg(F.min("a").alias("b"))
+    return together.union(in_context.join(completions, ["a", "next_word"]).select("a", "b"))
+
+
+def _with_group(rows: DataFrame, any_code: Column, groups: DataFrame) -> DataFrame:
+    """Add ``code``: the smallest code that is tied to ``any_code``, which names the group."""
+    grouped = join_lookup(rows.withColumn("node", any_code), groups, ["node"], "left")
+    return grouped.select(*rows.columns, F.coalesce("component", "node").alias("code"))
+
+
+def _grouped_by_name(links: DataFrame, names: DataFrame) -> DataFrame:
+    """Add ``code`` to the links without one that spell out a group's name."""
+    best = best_contained(
+        links.select(F.col("link").alias("key"), "words"),
+        names.groupBy(F.col("code").alias("name")).agg(F.collect_list("word").alias("words")),
+        _NAME_SHARE,
+    )
+    return links.join(best.drop("score").toDF("link", "code"), "link")
+
+
+def _ruled_groups(coded: DataFrame) -> DataFrame:
+    """The groups that hold most links of a catalog product. A catch-all like "used" has none."""
+    counts = coded.select("code", F.explode("products").alias("produto")).groupBy("code", "produto")
+    products = counts.count().groupBy("produto")
+    majority = 2 * F.max("count") > F.sum("count")
+    return products.agg(F.when(majority, F.max_by("code", "count")).alias("code")).select("code")
 
 
 def _name_words(coded: DataFrame) -> DataFrame:

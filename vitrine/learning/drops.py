@@ -7,6 +7,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitrine.functions.columns import middle_value
 from vitrine.functions.prices import at_most_percent
 from vitrine.functions.stamps import day_number, day_of
 from vitrine.operators.observations import closes, timed_prices
@@ -18,6 +19,7 @@ _DROPPED_TO_PERCENT = 95
 # The features, and the edges of the bands into which each is divided.
 _BANDS = {
     "above_usual": (-0.08, -0.03, -0.005, 0.005, 0.025, 0.05, 0.1),
+    "cheaper_share": (0, 0.07, 0.15, 0.3, 0.5, 0.8),
     "fall_rate": (0.01, 0.025, 0.05, 0.08, 0.12),
     "change_rate": (0.1, 0.3, 0.6),
     "recent_days": (2, 4, 8, 12),
@@ -50,16 +52,17 @@ def _examples(observations: DataFrame) -> DataFrame:
     def rate(event: Column) -> Column:
         return (F.count_if(event).over(so_far) + 0.2) / (F.count("*").over(so_far) + 5)
 
-    usual = F.get(F.sort_array("recent"), F.shiftright(F.size("recent"), 1))
+    cheaper = F.filter("recent", lambda old: at_most_percent(old, _DROPPED_TO_PERCENT, of="cents"))
     features = {
-        "above_usual": F.ln(F.col("cents") / usual),
+        "above_usual": F.ln(F.col("cents") / middle_value(F.slice(F.reverse("recent"), 1, 9))),
+        "cheaper_share": F.size(cheaper) / F.size("recent"),
         "fall_rate": rate(at_most_percent("cents", _DROPPED_TO_PERCENT, of="was")),
         "change_rate": rate(F.col("cents") != F.col("was")),
         "recent_days": F.count("*").over(by_day.rangeBetween(-13, 0)),
     }
     neighbours = {
         "was": F.lag("cents").over(by_day),
-        "recent": F.collect_list("cents").over(by_day.rowsBetween(-8, 0)),
+        "recent": F.collect_list("cents").over(by_day.rowsBetween(-29, 0)),
         "low_ahead": F.min("cents").over(by_day.rangeBetween(1, _DAYS_AHEAD)),
     }
     bands = (
@@ -67,13 +70,9 @@ def _examples(observations: DataFrame) -> DataFrame:
         for name, edges in _BANDS.items()
     )
     dropped = at_most_percent("low_ahead", _DROPPED_TO_PERCENT, of="cents").alias("dropped")
-    return (
-        closes(timed_prices(observations), day_of("second").alias("day"))
-        .withColumns(neighbours)
-        .withColumns(features)
-        .where(F.isnotnull("low_ahead"))
-        .select("link", "day", dropped, *bands)
-    )
+    days = closes(timed_prices(observations), day_of("second").alias("day"))
+    described = days.withColumns(neighbours).withColumns(features)
+    return described.where(F.isnotnull("low_ahead")).select("link", "day", dropped, *bands)
 
 
 def _fit(examples: DataFrame) -> Column:

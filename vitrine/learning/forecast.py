@@ -11,7 +11,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.functions.columns import computed_once
+from vitrine.functions.columns import computed_once, middle_value
 from vitrine.functions.prices import money
 from vitrine.functions.stamps import day_number, day_of
 from vitrine.operators.observations import closes, timed_prices
@@ -69,7 +69,7 @@ def _predicted(links: DataFrame) -> DataFrame:
     """Add the ``forecast`` of each row's ``model``, a position in ``_MODELS``."""
     length, tolerance = (F.get(F.lit(list(values)), "model") for values in zip(*_MODELS))
     recent = F.slice("past", 1, length)
-    levelled = computed_once(links, median=F.get(F.sort_array(recent), F.shiftright(F.size(recent), 1)))
+    levelled = computed_once(links, median=middle_value(recent))
     agreeing = F.filter(recent, lambda cents: F.abs(F.ln(cents / F.col("median"))) <= tolerance)
     return computed_once(levelled, forecast=F.get(agreeing, 0))
 

@@ -12,41 +12,39 @@ from vitrine.sources.scratch import materialize, materialize_measured
 
 # One labelled address in this many is held out, so that the model's accuracy can be measured.
 _TEST_ONE_IN = 5
-# A word speaks for a product if this share of its addresses has it, and if that is this many times
-# the word's share among all addresses. The first condition bounds the model by the catalog's size.
-_MIN_SHARE = 0.1
-_MIN_LIFT = 1.2
+# A word speaks for a product if it is both this typical of the product and this exclusive to it.
+# So the model's size follows the catalog, and no word speaks for more than twenty products.
+_MIN_TYPICAL = 0.1
+_MIN_EXCLUSIVE = 0.05
 
 
 def predicted_products(observations: DataFrame, catalog: Catalog) -> DataFrame:
     """Every address with its ``role``, the product by the rules, and the product by the model.
 
     The model never sees the pattern that labelled an address, or it would only learn the rules.
-    Each product has a profile of words, weighted by how typical and how distinctive they are. The
-    best profile wins, and ``confidence`` is the share of its weight that the address shows.
+    Each product has a profile of weighted words, and the product whose words in an address weigh
+    most wins. ``confidence`` is the share of that profile which the address shows.
     """
+    is_training = F.col("role") == "train"
     addresses, training = materialize_measured(
-        _addresses(observations, catalog),
-        size=F.count_if(F.col("role") == "train"),
-        fallback=F.min(F.when(F.col("role") == "train", F.col("rule_produto"))),
+        _addresses(observations, catalog), any_product=F.min(F.when(is_training, F.col("produto")))
     )
-    profiles = _profiles(addresses.where(F.col("role") == "train"), training["size"])
-    shown = F.sum("weight") / F.max("full_weight")
     words = addresses.select("address", F.explode("words").alias("word"))
     best = (
-        join_lookup(words, profiles, ["word"])
-        .groupBy("address", "produto")
-        .agg((F.sum("weight") * F.sqrt(shown)).alias("score"), shown.alias("shown"))
+        join_lookup(words, _profiles(addresses.where(is_training)), ["word"])
+        .groupBy("address", "produto", "full_weight")
+        .agg(F.sum("weight").alias("weight"))
         .groupBy("address")
-        .agg(F.max(F.struct("score", "produto", "shown")).alias("best"))
+        .agg(F.max(F.struct("weight", "produto", "full_weight")).alias("best"))
     )
-    predicted = F.coalesce("best.produto", F.lit(training["fallback"]))
+    predicted = F.coalesce("best.produto", F.lit(training["any_product"]))
+    confidence = zero_if_null(F.col("best.weight") / F.col("best.full_weight"))
     return addresses.join(best, "address", "left").select(
         "address",
         "role",
-        "rule_produto",
+        F.col("produto").alias("rule_produto"),
         predicted.alias("predicted"),
-        F.when(predicted.isNotNull(), zero_if_null("best.shown")).alias("confidence"),
+        F.when(predicted.isNotNull(), confidence).alias("confidence"),
     )
 
 
@@ -59,32 +57,23 @@ def _addresses(observations: DataFrame, catalog: Catalog) -> DataFrame:
     masked = F.coalesce(F.replace("address", "pattern", F.lit(" ")), "address")
     held_out = F.crc32(F.col("address").cast("binary")) % _TEST_ONE_IN == 0
     role = F.when(F.isnull("produto"), "unlabelled").when(held_out, "test").otherwise("train")
-    return labelled.select(
-        "address",
-        role.alias("role"),
-        F.col("produto").alias("rule_produto"),
-        words_of(unescaped(masked)).alias("words"),
-    )
+    words = words_of(unescaped(masked))
+    return labelled.select("address", "produto", role.alias("role"), words.alias("words"))
 
 
-def _profiles(training: DataFrame, n_addresses: int) -> DataFrame:
-    """``(word, produto, weight, full_weight)``. Weights are whole numbers, so sums are repeatable."""
-    training = training.withColumnRenamed("rule_produto", "produto")
-    pairs = materialize(
-        training.select("produto", F.explode("words").alias("word")).groupBy("produto", "word").count()
-    )
-    product_sizes = training.groupBy("produto").agg(F.count("*").alias("in_product"))
-    word_sizes = pairs.groupBy("word").agg(F.sum("count").alias("with_word"))
-    share = F.col("count") / F.col("in_product")
-    lift = share * n_addresses / F.col("with_word")
-    # Adding one to the product's size discounts what only one or two of its addresses show.
-    typical = F.col("count") / (F.col("in_product") + 1)
-    distinctive = F.sqrt(F.col("count") / F.col("with_word"))
+def _profiles(training: DataFrame) -> DataFrame:
+    """``(word, produto, weight, full_weight)``, in whole numbers so that sums are repeatable."""
+    sizes = training.groupBy("produto").agg(F.count("*").alias("size"))
+    uses = training.select("produto", F.explode("words").alias("word")).groupBy("produto", "word")
+    # Two imagined addresses without the word discount what a product with few addresses shows.
+    per_mille = F.ceil(1_000 * F.col("count") / (F.col("size") + 2))
+    exclusive = F.col("typical") / F.sum("typical").over(Window.partitionBy("word"))
     return (
-        pairs.join(product_sizes, "produto")
-        .where(share >= _MIN_SHARE)
-        .join(word_sizes, "word")
-        .where(lift >= _MIN_LIFT)
-        .select("word", "produto", F.ceil(1_000 * typical * distinctive).alias("weight"))
+        join_lookup(materialize(uses.count()), sizes, ["produto"])
+        .withColumn("typical", per_mille)
+        .where(F.col("typical") >= 1_000 * _MIN_TYPICAL)
+        .withColumn("exclusive", exclusive)
+        .where(F.col("exclusive") >= _MIN_EXCLUSIVE)
+        .select("word", "produto", F.ceil(F.col("typical") * F.col("exclusive")).alias("weight"))
         .withColumn("full_weight", F.sum("weight").over(Window.partitionBy("produto")))
     )

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.columns import computed_once
 from vitrine.functions.links import codes_of, host_of
-from vitrine.functions.markup import classed_elements, visible_markup
+from vitrine.functions.markup import class_tokens, classed_elements
 from vitrine.functions.prices import checked_price_cents, is_price, price_text
+from vitrine.functions.text import strip_space
 from vitrine.operators.extract import read_prices
 from vitrine.operators.lookup import join_lookup
 from vitrine.operators.marts import link_totals
@@ -16,7 +17,8 @@ from vitrine.shops import SHOPS, Shop
 from vitrine.sources.scratch import materialize
 
 # A whole number, perhaps after a currency sign, with thousands dots or with cents of its own.
-_AMOUNT = r"(?U)\A(?:R?\$\s*)?([0-9]{1,3}(?:[.][0-9]{3}){1,2}|[0-9]{1,9})(?:[.,]([0-9]{2})?)?\z"
+_WHOLE = r"[0-9]{1,3}(?:[.][0-9]{3}){1,2}|[0-9]{1,9}"
+_AMOUNT = rf"(?U)\A\s*+(?:R?\$\s*+)?({_WHOLE})(?:[.,]([0-9][0-9])?)?\s*+\z"
 _CENTS = r"\A[0-9]{2}\z"
 # How far, as a log ratio, the price on a page may be from the price that was expected.
 _TOLERANCE = 0.3
@@ -63,38 +65,38 @@ def recovered_prices(
 
 def _candidates(pages: DataFrame, shops: Sequence[Shop]) -> DataFrame:
     """A row for each number on each page. ``missed`` pages have no price by the fixed classes."""
-    position = F.col("position")
+    position, after = F.col("position"), F.col("after")
 
-    def near(offset: int) -> Column:
-        return F.get("elements", position + offset)
-
-    def classes(element: Column) -> Column:
-        return F.array_join(F.sort_array(element["classes"]), " ")
+    def classes_at(index: Column) -> Column:
+        return class_tokens(F.get("attributes", index))
 
+    attributes, texts = classed_elements("markup")
     parsed = computed_once(
-        read_prices(pages, shops),
-        missed=~is_price("valor"),
-        elements=classed_elements(visible_markup("html")),
+        read_prices(pages, shops), missed=~is_price("valor"), attributes=attributes, texts=texts
     )
-    numbers = parsed.select(
-        "capture_id", "url", "missed", "elements", F.posexplode("elements.text").alias("position", "text")
-    ).where(F.col("text").rlike(_AMOUNT))
-
+    elements = parsed.select("*", F.posexplode("texts").alias("position", "text"))
     # The cents follow directly, or after an element that holds only the separator.
-    after = F.when(near(1)["text"].isin(",", "."), near(2)).otherwise(near(1))
-    whole, own_cents = (F.regexp_extract("text", _AMOUNT, group) for group in (1, 2))
-    has_cents = (own_cents == "") & after["text"].rlike(_CENTS)
-    cents = F.when(has_cents, after["text"]).otherwise(own_cents)
+    separated = F.get("texts", position + 1).isin(",", ".")
+    numbers = computed_once(
+        elements.where(F.col("text").rlike(_AMOUNT)).withColumn(
+            "after", position + F.when(separated, 2).otherwise(1)
+        ),
+        whole=F.regexp_extract("text", _AMOUNT, 1),
+        own_cents=F.regexp_extract("text", _AMOUNT, 2),
+        next_text=strip_space(F.get("texts", after)),
+    )
+    next_text = F.when(F.col("own_cents") == "", F.col("next_text"))
+    cents = F.when(next_text.rlike(_CENTS), next_text)
     return numbers.select(
         "capture_id",
         "url",
         "missed",
         position,
-        F.concat_ws(" > ", classes(near(-2)), classes(near(-1))).alias("context"),
-        classes(near(0)).alias("whole_class"),
-        F.when(has_cents, classes(after)).alias("cents_class"),
-        F.when((own_cents == "") & (after["text"] == ""), classes(after)).alias("empty_class"),
-        price_text(whole, cents, default_cents="00").alias("valor"),
+        F.concat_ws(" > ", classes_at(position - 2), classes_at(position - 1)).alias("context"),
+        classes_at(position).alias("whole_class"),
+        F.when(cents.isNotNull(), classes_at(after)).alias("cents_class"),
+        F.when(next_text == "", classes_at(after)).alias("empty_class"),
+        price_text("whole", F.coalesce(cents, "own_cents"), default_cents="00").alias("valor"),
     )
 
 

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.columns import sum_if
-from vitrine.operators.medians import with_median
+from vitrine.operators.medians import histogram, with_median
 from vitrine.operators.observations import price_series
-from vitrine.operators.series import Series, previous
+from vitrine.operators.series import previous
 from vitrine.sources.scratch import materialize
 
 _SHARES = ("change_share", "low_share", "high_share")
@@ -24,17 +24,14 @@ def pricing_styles(observations: DataFrame, n_styles: int = 4, min_rows: int = 2
 
 def style_shares(observations: DataFrame, min_rows: int = 20) -> DataFrame:
     """The shares of a link's rows that change its price, or lie 5% or more off its median."""
-    histogram = materialize(
-        price_series(observations)
-        .scan(was=previous("cents"))
-        .rows.groupBy("link", "cents")
-        .agg(F.count("*").alias("n"), F.count_if(F.col("cents") != F.col("was")).alias("changes"))
-    )
+    rows = price_series(observations).scan(was=previous("cents")).rows
+    changes = F.count_if(F.col("cents") != F.col("was")).alias("changes")
     price, median, n_obs = 200 * F.col("cents"), F.col("twice_median"), F.col("n_obs")
-    counts = (F.sum("changes"), sum_if(price <= 95 * median, "n"), sum_if(price >= 105 * median, "n"))
+    low, high = price <= 95 * median, price >= 105 * median
+    counts = (F.sum("changes"), sum_if(low, "n"), sum_if(high, "n"))
     return (
-        with_median(Series.over(histogram, ["link"], ["cents"]), "cents")
-        .rows.where(n_obs >= min_rows)
+        with_median(histogram(rows, ["link"], "cents", changes))
+        .where(n_obs >= min_rows)
         .groupBy("link", n_obs)
         .agg(*((count / n_obs).alias(name) for name, count in zip(_SHARES, counts)))
         .drop("n_obs")

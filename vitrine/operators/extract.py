@@ -45,29 +45,29 @@ def _by_shop(shops: Sequence[Shop], value: Callable[[Shop], Column]) -> Column:
 
 
 def read_prices(pages: DataFrame, shops: Sequence[Shop] = SHOPS) -> DataFrame:
-    """Add ``site``, the text of the price's ``whole`` part, and ``valor``, which is not checked.
+    """Add ``site``, the visible ``markup``, the price's ``whole`` text, and ``valor``, unchecked.
 
     Whole and cents are each the first of their kind on the page, so they can belong to different
     prices. ``read_block_price`` reads one particular price.
     """
 
     def text(shop: Shop, classes: Sequence[str]) -> Column:
-        found = element_text("_markup", classes)
+        found = element_text("markup", classes)
         return strip_space(found) if shop.trim else found
 
     parts = computed_once(
-        tag_site(pages, shops).withColumn("_markup", visible_markup("html")),
+        tag_site(pages, shops).withColumn("markup", visible_markup("html")),
         whole=_by_shop(shops, lambda shop: text(shop, shop.whole)),
         _cents=_by_shop(shops, lambda shop: text(shop, shop.cents)),
     )
     valor = _by_shop(
         shops, lambda shop: price_text("whole", "_cents", shop.separator, shop.default_cents)
     )
-    return parts.withColumn("valor", valor).drop("_markup", "_cents")
+    return parts.withColumn("valor", valor).drop("_cents")
 
 
 def read_block_price(pages: DataFrame, block: Block, shops: Sequence[Shop] = SHOPS) -> DataFrame:
-    """The pages that show a well-formed price inside ``block``, with that price as ``amount``.
+    """Add ``amount``: the well-formed price inside ``block``, or null.
 
     Any shop's classes will do. Without a cents element the cents are zero, but an empty one means
     that the page did not render, and gives no amount.
@@ -76,8 +76,14 @@ def read_block_price(pages: DataFrame, block: Block, shops: Sequence[Shop] = SHO
     whole = strip_space(any_element_text("_block", [shop.whole[0] for shop in shops]))
     cents = strip_space(any_element_text("_block", [shop.cents[0] for shop in shops]))
     parts = computed_once(inside, _whole=whole, _cents=F.coalesce(cents, F.lit("00")))
-    amounts = parts.withColumn("amount", price_text("_whole", "_cents"))
-    return amounts.where(is_price("amount")).drop("_block", "_whole", "_cents")
+    amount = price_text("_whole", "_cents")
+    parts = computed_once(parts, amount=F.when(is_price(amount), amount))
+    return parts.drop("_block", "_whole", "_cents")
+
+
+def dated_block_prices(pages: DataFrame, block: Block) -> DataFrame:
+    """The captures that have a time and an ``amount`` in ``block``."""
+    return read_block_price(pages, block).where(F.isnotnull("fetched_at") & F.isnotnull("amount"))
 
 
 def priced_only(pages: DataFrame) -> DataFrame:

@@ -51,8 +51,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for edges ``(a, b)``; a component is named by its smallest node.
 
     Nodes that are tied only to themselves are left out. This is randomised contraction (Bögeholz,
-    Brand and Todor, 2020): in each pass every node takes the name of its neighbour with the least
-    hash, which shrinks the graph by a constant share whatever its shape.
+    Brand and Todor, 2020): in each pass every node steps three times to the neighbour with the
+    least hash and takes that name, which shrinks the graph by a constant share whatever its shape.
     """
     renamings = []
     for seed in count():
@@ -61,7 +61,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges, counted = materialize_measured(edges.distinct(), edges=F.count("*"))
         if not counted["edges"]:
             break
-        renamings.append(materialize(_least_neighbours(edges, seed)))
+        step = materialize(_least_neighbours(edges, seed))
+        renamings.append(materialize(_renamed(_renamed(step, "name", step), "name", step)))
         edges = _renamed(_renamed(edges, "a", renamings[-1]), "b", renamings[-1])
     if not renamings:
         return edges.toDF("node", "component")

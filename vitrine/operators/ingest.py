@@ -73,7 +73,7 @@ def check_records(lines: DataFrame, spelling: PriceSpelling = decimal_point) ->
     return computed_once(respelled, reason=reason).drop("n_fields")
 
 
-def dedup_first(records: DataFrame, order: str) -> DataFrame:
+def dedup_first(records: DataFrame, order: Column | str) -> DataFrame:
     """The first record of every key by ``order``. Copies are reduced before the shuffle."""
     first = F.min_by(F.struct("site", "valor"), order).alias("first")
     firsts = records.groupBy(*OBSERVATION_KEY).agg(first)

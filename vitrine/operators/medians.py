@@ -1,20 +1,31 @@
 """Exact medians from counts of values, so that no group's rows are ever gathered in memory."""
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.columns import ColumnOrName, col
-from vitrine.functions.folds import Fold, total
+from vitrine.functions.folds import Fold, fold_rows, total
 from vitrine.operators.series import Measure, Series, overall, running
+from vitrine.sources.scratch import materialize
 
 
-def with_ranks(histogram: Series, **other: Measure) -> Series:
-    """Prepare a histogram for ``twice_median``, scanning ``other`` measures in the same pass.
+def histogram(rows: DataFrame, keys: Sequence[str], value: str, *also: Column) -> Series:
+    """Each group's distinct values in rising order, with the number ``n`` of rows that have them.
 
-    A histogram is a series ordered by a value, where ``n`` rows have that value. The number of
-    rows in the whole group is added as ``n_obs``.
+    ``also`` are further aggregates over those rows.
     """
-    return histogram.settled().scan(_reached=running(total("n")), n_obs=overall(total("n")), **other)
+    counts = rows.groupBy(*keys, value).agg(F.count("*").alias("n"), *also)
+    return Series.over(materialize(counts), keys, [value])
+
+
+def with_ranks(counts: Series, **other: Measure) -> Series:
+    """Prepare a ``histogram`` for ``twice_median``, scanning ``other`` measures in the same pass.
+
+    The number of rows in the whole group is added as ``n_obs``.
+    """
+    return counts.scan(_reached=running(total("n")), n_obs=overall(total("n")), **other)
 
 
 def twice_median(value: ColumnOrName) -> Fold:
@@ -25,9 +36,16 @@ def twice_median(value: ColumnOrName) -> Fold:
     return total(col(value) * sum(middle.between(first, last).cast("long") for middle in middles))
 
 
-def with_median(histogram: Series, value: str) -> Series:
-    """Give every row of a histogram its group's ``n_obs`` and ``twice_median``."""
-    return with_ranks(histogram).settled().scan(twice_median=overall(twice_median(value)))
+def medians(counts: Series, **other: Fold) -> DataFrame:
+    """One row per group of a ``histogram``, with its ``twice_median`` and any ``other`` folds."""
+    folds = {"twice_median": twice_median(counts.cuts.order[0]), **other}
+    return with_ranks(counts).rows.groupBy(*counts.cuts.keys).agg(*fold_rows(folds))
+
+
+def with_median(counts: Series) -> DataFrame:
+    """Every row of a ``histogram``, with its group's ``n_obs`` and ``twice_median``."""
+    ranked = with_ranks(counts).settled()
+    return ranked.scan(twice_median=overall(twice_median(counts.cuts.order[0]))).rows
 
 
 def median_money(twice_cents: ColumnOrName = "twice_median") -> Column:

@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.columns import computed_once
 from vitrine.functions.prices import checked_price_cents, is_price, money, parse_price
-from vitrine.functions.stamps import is_stamp, stamp_second, wall_clock
+from vitrine.functions.stamps import (
+    history_label,
+    is_stamp,
+    snapshot_label,
+    stamp_second,
+    wall_clock,
+)
 from vitrine.operators.series import Series
 
 TIME_ORDER = ("second", "id")
@@ -59,6 +65,16 @@ def observed_price() -> list[Column]:
     return [wall_clock("second").alias("observed_at"), money("cents").alias("price")]
 
 
+def parsed_values(observations: DataFrame) -> DataFrame:
+    """Every row's time, price and both marts' labels, each null if its text is unreadable."""
+    return observations.withColumns({"cents": parse_price("valor"), "second": stamp_second()}).select(
+        "id",
+        *observed_price(),
+        F.when(is_stamp(), snapshot_label()).alias("snapshot_label"),
+        F.when(is_stamp(), history_label()).alias("history_label"),
+    )
+
+
 def latest(value: Column | str) -> Column:
     """Aggregate: ``value`` in the row with the latest time, ties going to the greatest id."""
     return F.max_by(value, F.struct(*TIME_ORDER))

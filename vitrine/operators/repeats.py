@@ -5,27 +5,24 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.operators.lookup import join_lookup
+from vitrine.operators.series import Series, following, previous
+from vitrine.operators.slicing import Transform, unchanged
 from vitrine.schemas import OBSERVATION_KEY
 
 
-def mark_suspects(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Add ``suspect``, which is true for every row whose key repeats, and for hardly any other.
+def mark_repeats(
+    observations: DataFrame, key: Sequence[str] = OBSERVATION_KEY, prepare: Transform = unchanged
+) -> DataFrame:
+    """Add ``repeated`` if a row with a smaller id has the same key, and ``shared`` if any other has."""
 
-    Only a hash of each key is counted, so eight bytes per row are shuffled instead of a whole link.
-    """
-    hashed = rows.withColumn("_key", F.xxhash64(*key))
-    shared = hashed.groupBy("_key").count().where(F.col("count") > 1)
-    marked = join_lookup(hashed, shared, ["_key"], "left")
-    return marked.withColumn("suspect", F.col("count").isNotNull()).drop("_key", "count")
+    def hashed(rows: DataFrame) -> DataFrame:
+        # Sorting by a hash first spares most comparisons of long, similar links.
+        return prepare(rows).withColumn("_hash", F.xxhash64(*key))
 
-
-def mark_repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """After ``mark_suspects``, add ``repeated``: a row with a smaller id has exactly this key."""
-    firsts = rows.where("suspect").groupBy(*key).agg(F.min("id").alias("_first_id"))
-    repeated = F.coalesce(F.col("id") > F.col("_first_id"), F.lit(False))
-    marked = join_lookup(rows.drop("suspect"), firsts, key, "left")
-    return marked.withColumn("repeated", repeated).drop("_first_id")
+    series = Series.over(observations, ["_hash", *key], ["id"], hashed)
+    rows = series.scan(_earlier=previous("id"), _later=following("id")).rows
+    repeated = F.isnotnull("_earlier")
+    return rows.withColumns({"repeated": repeated, "shared": repeated | F.isnotnull("_later")})
 
 
 def key_counts(observations: DataFrame) -> DataFrame:

@@ -67,37 +67,39 @@ class Cuts:
         if n_rows <= size:
             return cls(keys, order)
         step = min(size, _SAMPLED_PER_SLICE)
-        sample = prepare(table.sample(step / size, seed=1))
+        sample = prepare(table.sample(fraction=step / size, seed=1))
         sample = sample.select(_group_hash(keys).alias(GROUP), *order)
         rank = F.row_number().over(Window.partitionBy(GROUP).orderBy(*order)) - 1
-        found = (
+        found = sorted(
             sample.withColumn("_rank", rank)
             .where((F.col("_rank") > 0) & (F.col("_rank") % step == 0))
-            .select(GROUP, F.to_json(F.struct(GROUP, *order)))
+            .select(GROUP, "_rank", F.to_json(F.struct(GROUP, *order)).alias("point"))
             .collect()
         )
-        groups = frozenset(group for group, _ in found)
-        return cls(keys, order, groups, sorted({point for _, point in found}), sample.schema)
+        groups = frozenset(cut[GROUP] for cut in found)
+        return cls(keys, order, groups, [cut.point for cut in found], sample.schema)
 
     def __len__(self) -> int:
         return len(self.points)
 
     def apply(self, rows: DataFrame) -> DataFrame:
-        """Add ``GROUP`` and ``SLICE``. Within a group, ``SLICE`` never falls along the order."""
+        """Add ``GROUP`` and ``SLICE``. Within a group, ``SLICE`` never falls along the order.
+
+        ``SLICE`` counts the cuts up to a row. It is found by a binary search, unrolled into one
+        projection per bit so that it stays in generated code.
+        """
         if not self:
             return rows
-        listed = F.lit(f"[{','.join(self.points)}]")
-        points = F.sort_array(F.from_json(listed, ArrayType(self.point_type)))
-        here = F.struct(GROUP, *self.order)
-        strides = F.lit([1 << bit for bit in reversed(range(len(self).bit_length()))])
-
-        def bisect(passed: Column, stride: Column) -> Column:
-            further = passed + stride
-            return F.when(F.get(points, further - 1) <= here, further).otherwise(passed)
-
-        number = F.when(F.col(GROUP).isin(*self.groups), F.aggregate(strides, F.lit(0), bisect))
+        here = F.when(self.in_cut_group(), F.struct(GROUP, *self.order))
         rows = rows.withColumn(GROUP, _group_hash(self.keys))
-        return rows.withColumn(SLICE, F.coalesce(number, F.lit(0)))
+        rows = rows.withColumns({"_here": here, SLICE: F.lit(0)})
+        for bit in reversed(range(len(self).bit_length())):
+            midpoints = ",".join(self.points[(1 << bit) - 1 :: 2 << bit])
+            midpoint = F.get(F.from_json(F.lit(f"[{midpoints}]"), ArrayType(self.point_type)), SLICE)
+            passed = F.when(F.col("_here") >= midpoint, 1).otherwise(0)
+            rows = rows.withColumn(SLICE, 2 * F.col(SLICE) + passed)
+        return rows.drop("_here")
 
     def in_cut_group(self) -> Column:
-        return F.col(GROUP).isin(*self.groups)
+        """Whether a row, after ``apply``, belongs to a group that has several slices."""
+        return F.col(GROUP).isin(*self.groups) if self else F.lit(False)

@@ -40,7 +40,8 @@ def extraction_yield_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def watchlist_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each watched address is fetched, and whether its prices reach the table."""
     data = Dataset(spark, data_dir)
-    return coverage.watched_addresses(data.read("watchlist"), data.pages, data.observations)
+    watchlist, captures = data.read("watchlist"), data.read("page_captures")
+    return coverage.watched_addresses(watchlist, captures, data.observations)
 
 
 def sold_out_spells(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,9 +11,9 @@ from importlib.resources import files
 
 from pyspark.sql import DataFrame
 
-from vitrine.plans import collecting, listings, loading, marts, models, products, streams
+from vitrine.plans import collecting, listings, loading, marts, models, products, steps, streams
 
-_MODULES = (collecting, loading, marts, listings, products, models, streams)
+_MODULES = (collecting, loading, marts, listings, products, models, streams, steps)
 _SQL = files(__package__) / "sql"
 
 

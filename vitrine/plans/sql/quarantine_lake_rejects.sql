@@ -1,10 +1 @@
-SELECT
-    lake, file_name, line_no, raw_line,
-    CASE
-        WHEN n_fields <> 5 THEN 'bad_record'
-        WHEN link IS NULL OR data IS NULL OR hora IS NULL THEN 'missing_key'
-        WHEN NOT stamped THEN 'bad_stamp'
-        WHEN NOT regexp_full_match(coalesce(dotted, ''), '[0-9]{1,9}([.][0-9]{1,2})?') THEN 'bad_price'
-    END AS reason
-FROM lake_records
-WHERE raw_line NOT IN ('', 'site,link,data,hora,valor') AND reason IS NOT NULL
+SELECT lake, file_name, line_no, raw_line, reason FROM checked_records WHERE reason IS NOT NULL

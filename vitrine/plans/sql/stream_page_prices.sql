@@ -1,7 +1,4 @@
-SELECT
-    site, link, data, hora,
-    replace(whole.trimmed, '.', '') || '.'
-        || coalesce(nullif(cents.trimmed, ''), if(site = 'Feirazul', '00', NULL)) AS valor
-FROM page_prices
-WHERE fetched_at IS NOT NULL AND regexp_full_match(valor, '[0-9]{1,9}([.][0-9]{1,2})?')
+SELECT site, link, data, hora, valor
+FROM collected
+WHERE regexp_full_match(valor, '[0-9]{1,9}([.][0-9]{1,2})?')
 QUALIFY row_number() OVER (PARTITION BY link, data, hora ORDER BY capture_id) = 1

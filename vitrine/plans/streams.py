@@ -24,7 +24,8 @@ def stream_lake_ingest(spark: SparkSession, data_dir: str, work_dir: str = "") -
     """Load lake files as they appear, each key once; returns the rows added to the table."""
     data = Dataset(spark, data_dir)
     workspace = open_workspace(data, work_dir)
-    for number, lines in enumerate(consecutive_parts(data.read("crawler_lake"), "file_name")):
+    deliveries = consecutive_parts(data.read("crawler_lake"), "file_name", "line_no")
+    for number, lines in enumerate(deliveries):
         workspace.crawler_lake.restore(lines, f"part-{number}")
         ingest.start_loading(workspace).awaitTermination()
     return workspace.observations.rows_of(*workspace.observations.live_commits())

@@ -3,7 +3,6 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vitrine import schemas
@@ -19,11 +18,14 @@ TABLES = {
     "stored_snapshot": schemas.SNAPSHOT,
 }
 
+# Markup compresses so well that a file too small to be split still holds much work. Shuffling it
+# pays off when at most one core in this many would be busy.
+_IDLE_FACTOR = 4
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimizer knows to be empty, so joins with it cost nothing."""
-    nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
-    return spark.range(0).select(*nulls).where(F.lit(False))
+    return spark.createDataFrame([], schema).limit(0)
 
 
 @dataclass(frozen=True)
@@ -45,7 +47,10 @@ class Dataset:
 
     @property
     def pages(self) -> DataFrame:
-        return self.read("page_captures")
+        """The captures, for reading their markup. A few small files are spread over all cores."""
+        pages, cores = self.read("page_captures"), self.spark.sparkContext.defaultParallelism
+        is_narrow = pages.rdd.getNumPartitions() * _IDLE_FACTOR <= cores
+        return pages.repartition(cores, "capture_id") if is_narrow else pages
 
     @property
     def rules(self) -> DataFrame:

@@ -12,10 +12,15 @@ from vitrine.jobs.workspace import Workspace
 _SAMPLE_ROWS = 1_000
 
 
-def consecutive_parts(table: DataFrame, column: str, parts: int = 3) -> list[DataFrame]:
-    """All rows of ``table``, divided into ranges of ``column`` of about the same size."""
-    share = min(1.0, _SAMPLE_ROWS / max(table.count(), 1))
-    values = sorted({value for (value,) in table.select(column).sample(share, seed=1).collect()})
+def consecutive_parts(table: DataFrame, column: str, *within: str, parts: int = 3) -> list[DataFrame]:
+    """All rows of ``table``, divided into ranges of ``column`` of about the same size.
+
+    ``column`` and the columns ``within`` it identify a row. The bounds come from rows picked by a
+    hash of those, so a repeated run finds the same parts however the table is split into files.
+    """
+    share = _SAMPLE_ROWS / max(table.count(), 1)
+    picked = table.where(F.hash(column, *within) / 2**32 + 0.5 < share)
+    values = sorted({value for (value,) in picked.select(column).collect()})
     starts = sorted({values[len(values) * n // parts] for n in range(parts)}) if values else []
     ranges = []
     for start, end in pairwise([None, *starts[1:], None]):
