@@ -41,8 +41,8 @@ RULES = [
     (20, "\U0001f50c", "Fonte"),
     (21, "(novo)+[2x]", "?!"),
 ]
-BAD_PRICES = [None, "", "abc", " 5.90", "5.90\n", "5.", ".5", "5.999", "1234567890", "١٢", "1e3", "-5"]
-RESPELLED_PRICES = ["1249,90", "1.249.90", "1.249,90", "1.249", "0.00", "0", "999999999.99", "005.9"]
+BAD_PRICES = [None, "", "abc", " 5.90", "5.90\n", "5.", ".5", "5.999", "1" * 10, "١٢", "1e3", "-5"]
+ODD_PRICES = ["1249,90", "1.249.90", "1.249,90", "1.249", "0.00", "0", "999999999.99", "005.9"]
 BAD_STAMPS = [
     ("07/05/2023", "10:00:00"),
     ("07-05-2023", "10:00:00"),
@@ -68,10 +68,11 @@ EDGE_TIMES = [
 
 
 def _arrow(rows: list[tuple], schema: StructType) -> pa.Table:
-    return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, to_arrow_schema(schema))
 
 
-def frame(spark: SparkSession, rows: list[tuple], schema: StructType | str = OBSERVATION) -> DataFrame:
+def frame(spark: SparkSession, rows: list, schema: StructType | str = OBSERVATION) -> DataFrame:
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     return spark.createDataFrame(_arrow(rows, schema), schema)
 
@@ -92,7 +93,9 @@ def shop_of(link: str) -> Shop:
     return LOJAVENTO if LOJAVENTO.domain in link else FEIRAZUL
 
 
-def daily_prices(link: str, prices: list, first_id: int = 1, start=datetime(2024, 1, 1)) -> list[tuple]:
+def daily_prices(
+    link: str, prices: list, first_id: int = 1, start: datetime = datetime(2024, 1, 1)
+) -> list[tuple]:
     """One observation a day at each of these prices."""
     return [
         (first_id + n, shop_of(link).name, link, *stamp(start + timedelta(n)), str(price))
@@ -101,12 +104,12 @@ def daily_prices(link: str, prices: list, first_id: int = 1, start=datetime(2024
 
 
 def price_markup(shop: Shop, whole: str, cents: str | None) -> str:
-    parts = [(shop.whole, whole), (shop.cents, cents)]
-    return "".join(f'<span class="{" ".join(c)}">{text}</span>' for c, text in parts if text is not None)
+    parts = [(" ".join(shop.whole), whole), (" ".join(shop.cents), cents)]
+    return "".join(f'<b class="{tokens}">{text}</b>' for tokens, text in parts if text is not None)
 
 
 def awkward_tables() -> dict[str, list[tuple]]:
-    """All input tables, small but with a hot link, a crowd of copies, ties and every kind of dirt."""
+    """All input tables, small but with a hot link, a crowd of copies, ties and much dirt."""
     chance = random.Random(7)
     observations = _observations(chance)
     return {
@@ -114,7 +117,7 @@ def awkward_tables() -> dict[str, list[tuple]]:
         "page_captures": _pages(chance, observations),
         "crawler_lake": _lake(chance, observations, quoted=False),
         "browser_lake": _lake(chance, observations, quoted=True),
-        "watchlist": [(f"{link}#x",) for link in LINKS[1:8] * 2] + [(HOT_LINK,), (" nunca",), ("",)],
+        "watchlist": [(f"{link}#x",) for link in LINKS[1:8] * 2] + [(HOT_LINK,), (" x",), ("",)],
         "redirect_hops": _hops(),
         "product_rules": RULES,
         "stored_snapshot": [
@@ -139,10 +142,10 @@ def _observations(chance: random.Random) -> list[tuple]:
             level = max(20, level + chance.choice([0] * 12 + [-20, -1, 1, 20]))
             price = level * chance.choice([1] * 14 + [0.95, 0.9, 0.9, 0.5, 0.1, 2])
             site = chance.choice([shop_of(link).name] * 12 + [None, "", "Lojavento"])
-            records.append((site, link, *stamp(moment), chance.choice(["{:.2f}", "{:.1f}"]).format(price)))
+            records.append((site, link, *stamp(moment), f"{price:.{chance.choice([2, 1])}f}"))
     crowded = stamp(datetime(2024, 3, 2, 12))
     records += [("Feirazul", HOT_LINK, *crowded, f"{chance.randrange(90, 99)}") for _ in range(250)]
-    for price in BAD_PRICES + RESPELLED_PRICES:
+    for price in BAD_PRICES + ODD_PRICES:
         records.append((*chance.choice(records)[:4], price))
     records += [("Feirazul", chance.choice(LINKS), *bad, "7.00") for bad in BAD_STAMPS * 2]
     records.append(("Feirazul", "never priced", *crowded, None))
@@ -158,11 +161,12 @@ def _pages(chance: random.Random, observations: list[tuple]) -> list[tuple]:
         shop = shop_of(link)
         decoy = price_markup(shop, "1", "11")
         whole = chance.choice(["1.249", "95", "95", " \t249\xa0", "", "Consulte", "."])
+        cents = chance.choice(["90", "00", "", None])
         parts = [
-            f'<div class="preco">{price_markup(shop, whole, chance.choice(["90", "00", "", None]))}</div>',
+            f'<div class="preco">{price_markup(shop, whole, cents)}</div>',
             f"<s class='antes x'>{price_markup(shop, chance.choice(['96', '1.500']), None)}</s>",
             f'<p class="estoque">{chance.choice(["Esgotado", " Esgotado ", "3 peças", " "])}</p>',
-            f'<h1 class="titulo">{chance.choice(["Memória", "MEMORIA"])} &amp; {number % 3} <b>x</b></h1>',
+            f'<h1 class="titulo">{chance.choice(["Memória", "MEMORIA"])} &amp; <b>x</b></h1>',
             '<span class="vendedor">por</span><a href="/" class=\'nome\n vendedor\'>Loja</a>',
             f"<!-- {decoy} --><SCRIPT>{decoy}</SCRIPT><style>{decoy}</style>",
             f'<b data-class="{shop.whole[0]}">2</b><b class="{shop.whole[0]}-old">3</b>',
@@ -186,7 +190,7 @@ def _lake(chance: random.Random, observations: list[tuple], quoted: bool) -> lis
     lines = []
     for _, site, link, data, hora, valor in chance.sample(observations, 150):
         hora = chance.choice([hora, "11:11:11"])
-        valor = chance.choice([(valor or "").strip("\n")] * 6 + RESPELLED_PRICES)
+        valor = chance.choice([(valor or "").strip("\n")] * 6 + ODD_PRICES)
         lines.append(line([site or "", link, data, hora, valor]))
     lines += [
         "",

@@ -117,7 +117,8 @@ def test_thinning_a_slow_drift_does_not_depend_on_the_slices(spark, tmp_path, re
 
 
 def test_fixed_effects_price_index(spark, data_dir):
-    cells = sql_rows(data_dir, "SELECT link, week_start, ln(avg(price)) FROM timed_prices GROUP BY ALL")
+    query = "SELECT link, week_start, ln(avg(price)) FROM timed_prices GROUP BY ALL"
+    cells = sql_rows(data_dir, query)
     links, weeks, values = zip(*cells)
     columns = {name: n for n, name in enumerate([*sorted(set(weeks)), *set(links)])}
     design = np.zeros((len(cells), len(columns)))
@@ -143,7 +144,8 @@ def test_approx_price_quantiles(spark, data_dir):
         FROM timed_prices JOIN link_products USING (link) GROUP BY ALL
     """
     groups = {(produto, month): prices for produto, month, prices in sql_rows(data_dir, query)}
-    for produto, month, n_obs, *quantiles in rows_of(products.approx_price_quantiles(spark, data_dir)):
+    found = products.approx_price_quantiles(spark, data_dir)
+    for produto, month, n_obs, *quantiles in rows_of(found):
         prices = groups.pop((produto, month))
         assert n_obs == len(prices)
         for share, quantile in zip((0.1, 0.5, 0.9), quantiles):
@@ -171,7 +173,8 @@ def assert_best_matches(found: list[tuple], sources: set[str], candidates: set[s
         return len(set(a.split()) & set(b.split())) / len(set(a.split()) | set(b.split()))
 
     best = {a: max((similarity(a, b) for b in candidates), default=0) for a in sources}
-    assert_same_rows([(a, score) for a, _, score in found], [p for p in best.items() if p[1] >= 0.6])
+    expected = [(a, score) for a, score in best.items() if score >= 0.6]
+    assert_same_rows([(a, score) for a, _, score in found], expected)
     assert all(b in candidates and similarity(a, b) == score for a, b, score in found)
 
 

@@ -74,7 +74,8 @@ def test_ids_are_gapless_and_follow_the_order(skewed):
 def test_salted_lookups_equal_plain_joins(spark, skewed, how):
     rows = skewed.withColumn("key", F.nullif("key", F.lit(5)))
     lookup = spark.range(0, 400, 2).select(F.col("id").alias("key"), (-F.col("id")).alias("found"))
-    assert_same_rows(join_lookup(rows, lookup, ["key"], how), rows_of(rows.join(lookup, "key", how)))
+    plain = rows.join(lookup, "key", how)
+    assert_same_rows(join_lookup(rows, lookup, ["key"], how), rows_of(plain))
 
 
 def test_a_salted_lookup_spreads_the_hot_key(spark, skewed, configure):
@@ -131,5 +132,5 @@ def test_components_of_a_chain_a_star_and_a_tangle(spark):
     for a, b in edges:
         merged = component[a] | component[b] | {a, b}
         component.update(dict.fromkeys(merged, merged))
-    found = connected_components(frame(spark, [*edges, (2_000, 2_000), (1, None)], "a long, b long"))
+    found = connected_components(frame(spark, [*edges, (-1, -1), (1, None)], "a long, b long"))
     assert_same_rows(found, [(node, min(members)) for node, members in component.items()])

@@ -66,7 +66,8 @@ def test_unreal_stamps_have_no_time(spark):
 
 def test_labels_do_not_consult_the_calendar(check):
     check(stamps.snapshot_label("x", F.lit("25:00:00")), {"2023-02-30": "25:00:00 - 30/02/2023"})
-    check(stamps.is_stamp("x", F.lit("::")), {"a-b-c": True, "a-b": False, "---": False, None: False})
+    has_three_pieces = {"a-b-c": True, "a-b": False, "---": False, None: False}
+    check(stamps.is_stamp("x", F.lit("::")), has_three_pieces)
     check(stamps.real_date("x"), {"2024-02-29": date(2024, 2, 29), "2023-02-29": None})
 
 

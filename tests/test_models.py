@@ -3,7 +3,7 @@
 import re
 import zlib
 from collections import Counter
-from datetime import datetime
+from datetime import date
 
 import numpy as np
 import pytest
@@ -32,14 +32,14 @@ def test_forecasts_beat_the_last_close(spark, sample_dir):
         LEFT JOIN closes USING (link, price_date)
     """
     assert_same_rows(found.drop("forecast"), sql_rows(sample_dir("0.1"), query))
-    errors = (F.avg(F.abs(F.ln(F.col(name) / F.col("actual")))) for name in ("forecast", "last_close"))
+    errors = (F.avg(F.abs(F.ln(F.col(c) / F.col("actual")))) for c in ("forecast", "last_close"))
     lowest, error, naive_error = found.agg(F.min(F.nvl("forecast", F.lit(0))), *errors).first()
     assert lowest > 0
     assert error <= 0.8 * naive_error
 
 
 def test_forecasts_ignore_later_rows(spark, sample_dir):
-    observations, first = Dataset(spark, sample_dir("0.01")).observations, datetime(2024, 3, 17).date()
+    observations, first = Dataset(spark, sample_dir("0.01")).observations, date(2024, 3, 17)
     blind = forecasts(observations.where(F.col("data") < str(first)), first).drop("actual")
     assert_same_rows(forecasts(observations, first).drop("actual"), rows_of(blind))
 
@@ -49,7 +49,8 @@ def test_drop_probabilities_rank_and_calibrate(spark, sample_dir):
         WITH closes AS {CLOSES}
         SELECT now.link, now.price_date, 100 * min(later.cents) <= 95 * now.cents
         FROM closes now
-        JOIN closes later ON later.link = now.link AND later.price_date - now.price_date BETWEEN 1 AND 7
+        JOIN closes later
+            ON later.link = now.link AND later.price_date - now.price_date BETWEEN 1 AND 7
         GROUP BY now.link, now.price_date, now.cents
     """
     examples = sql_rows(sample_dir("0.1"), query)
@@ -66,11 +67,11 @@ def test_drop_probabilities_rank_and_calibrate(spark, sample_dir):
 
 def test_drop_probabilities_ignore_later_prices(spark, sample_dir):
     observations = Dataset(spark, sample_dir("0.01")).observations
-    dates = [datetime(2024, *month_day).date() for month_day in ((2, 22), (3, 1), (3, 10))]
+    dates = date(2024, 2, 22), date(2024, 3, 1), date(2024, 3, 10)
     later_halved = F.when(F.col("data") > "2024-03-10", F.regexp_replace("valor", "^[2-9]", "1"))
     changed = observations.withColumn("valor", later_halved.otherwise(F.col("valor")))
-    before, after = (drop_probabilities(rows, *dates).drop("dropped") for rows in (observations, changed))
-    assert_same_rows(after, rows_of(before))
+    before, after = (drop_probabilities(rows, *dates) for rows in (observations, changed))
+    assert_same_rows(after.drop("dropped"), rows_of(before.drop("dropped")))
 
 
 STYLE_SHARES = """
@@ -92,7 +93,7 @@ def test_pricing_styles_are_tight_clusters(spark, sample_dir, scale):
     centres = np.array([points[cluster == n].mean(axis=0) for n in range(4)])
     distances = ((points[:, None] - centres) ** 2).sum(axis=2)
     assert (distances.argmin(axis=1) == cluster).mean() >= 0.98
-    assert ((points - centres[cluster]) ** 2).sum() <= 0.4 * ((points - points.mean(axis=0)) ** 2).sum()
+    assert ((points - centres[cluster]) ** 2).sum() <= 0.4 * len(points) * points.var(axis=0).sum()
 
 
 @pytest.mark.parametrize("scale", ["0.01", "0.1"])
@@ -154,9 +155,9 @@ def test_new_products_are_grouped_named_and_given_a_rule(spark, tmp_path):
         product_rules=[(1, "/p/FZ100", "Monitor Curvo")],
         page_captures=[(1, fans[0], '<h1 class="titulo">Ventoinha rápida W8912 novo</h1>', None)],
     )
-    found = models.discover_new_products(spark, data_dir).select("link", "produto", "pattern", "covered")
+    found = models.discover_new_products(spark, data_dir)
     expected = [(link, "Ventoinha rápida Orux W8912", "w8912", "w8912" in link) for link in fans]
-    assert_same_rows(found, expected)
+    assert_same_rows(found.select("link", "produto", "pattern", "covered"), expected)
 
 
 def test_every_missing_product_is_discovered_once(spark, sample_dir):
@@ -188,7 +189,8 @@ def test_learned_markup_recovers_the_main_price(spark, sample_dir):
         numbers AS (
             SELECT
                 capture_id,
-                regexp_extract_all(regexp_replace(block, '<[^>]*>', ' ', 'g'), '[0-9][0-9.]*') AS parts
+                regexp_extract_all(regexp_replace(block, '<[^>]*>', ' ', 'g'), '[0-9][0-9.]*')
+                    AS parts
             FROM blocks
             WHERE NOT regexp_matches(block, 'andes-money|a-price|></span>$')
                 OR regexp_matches(block, '(pv2|valor)-[^>]*>[^<]+</span>$')
@@ -197,7 +199,8 @@ def test_learned_markup_recovers_the_main_price(spark, sample_dir):
         FROM numbers WHERE len(parts) > 0
     """
     shown = set(sql_rows(sample_dir("0.1"), query))
-    found = set(rows_of(models.learn_price_markup(spark, sample_dir("0.1")).select("capture_id", "valor")))
+    recovered = models.learn_price_markup(spark, sample_dir("0.1"))
+    found = set(rows_of(recovered.select("capture_id", "valor")))
     assert len(shown) > 500
     assert len(found & shown) >= 0.98 * max(len(shown), len(found))
 
@@ -214,7 +217,11 @@ def test_markup_of_an_unknown_shop_is_learned_from_prices_elsewhere(spark, tmp_p
         daily_prices(f"https://www.feirazul.example/{slug}", [price - 5], n)[0]
         for n, (slug, price) in enumerate(list(links.items())[:6])
     ]
-    pages = [(price, f"https://nova.example.net/{slug}", page(price), None) for slug, price in links.items()]
-    found = models.learn_price_markup(spark, write_tables(tmp_path, produtos=stored, page_captures=pages))
+    pages = [
+        (price, f"https://nova.example.net/{slug}", page(price), None)
+        for slug, price in links.items()
+    ]
+    data_dir = write_tables(tmp_path, produtos=stored, page_captures=pages)
+    found = models.learn_price_markup(spark, data_dir)
     expected = [(price, "now", f"{price}.50") for price in links.values()]
     assert_same_rows(found.select("capture_id", "whole_class", "valor"), expected)

@@ -54,4 +54,5 @@ def test_id_and_date_filters_reach_the_scan_through_parsing(spark, awkward_dir,
 
 
 def test_weekly_rankings_are_cut_down_before_the_shuffle(spark, awkward_dir, plan_of):
-    assert re.search("WindowGroupLimit.*Partial", plan_of(listings.biggest_weekly_drops(spark, awkward_dir)))
+    plan = plan_of(listings.biggest_weekly_drops(spark, awkward_dir))
+    assert re.search("WindowGroupLimit.*Partial", plan)

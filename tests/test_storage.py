@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, rows_of
 from tests.made_up import daily_prices, frame
-from vitrine.schemas import LAKE_RECORD, LONG, schema_of
+from vitrine.schemas import LAKE_RECORD, LONG, OBSERVATION, schema_of
 from vitrine.settings import JDBC_PREFIX
-from vitrine.sources.database import ObservationDatabase, configured_connection, embedded_connection
+from vitrine.sources.database import DatabaseTable, configured_connection, embedded_connection
 from vitrine.sources.lake import Lake
 from vitrine.sources.scratch import scratch_folder, scratch_scope, shared_folder
 
@@ -91,14 +91,14 @@ def test_scratch_lies_in_the_shared_folder_and_ends_with_its_scope(spark):
     with scratch_scope():
         passing = scratch_folder(spark)
     assert lasting.startswith(shared_folder(spark))
-    assert [Path(path.removeprefix("file:")).exists() for path in (lasting, passing)] == [True, False]
+    assert Path(lasting.removeprefix("file:")).exists()
+    assert not Path(passing.removeprefix("file:")).exists()
 
 
 def test_a_database_gets_each_id_once(spark, tmp_path, configure):
     configure({f"{JDBC_PREFIX}url": embedded_connection(spark, str(tmp_path))["url"]})
-    database = ObservationDatabase(spark, configured_connection(spark), connections=3)
+    database = DatabaseTable(spark, configured_connection(spark), "produtos", OBSERVATION)
     rows = [*daily_prices("a", range(20), 2**40), (1, None, "é" * 40_000, "", " ", None)]
     for attempt in (rows[5:9], rows, rows):
-        database.create_if_absent()
         database.append_missing(frame(spark, attempt))
     assert_same_rows(database.read(), rows)

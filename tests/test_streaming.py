@@ -73,7 +73,7 @@ def test_rows_out_of_id_order_are_not_dropped_silently(spark, workspace):
 
 
 def resumed(plan, data, workspace, fail_once_at, table):
-    """Run a plan that is stopped just after its second batch has written to ``table``, and rerun it."""
+    """Stop a plan just after its second batch has written to ``table``, and run it again."""
     fail_once_at(table, write=2, after=True)
     with pytest.raises(StreamingQueryException, match="InterruptedError"):
         plan(data.spark, data.folder, workspace.root)

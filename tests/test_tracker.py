@@ -12,6 +12,7 @@ from vitrine.jobs import link_state
 from vitrine.jobs.collect import collect_to_lake
 from vitrine.jobs.load import load_crawler_lake
 from vitrine.jobs.marts import append_history, refresh_last_prices, refresh_snapshot
+from vitrine.jobs.publish import publish_marts
 from vitrine.jobs.workspace import Workspace
 from vitrine.operators.catalog import Catalog
 from vitrine.operators.extract import collect_prices
@@ -19,6 +20,7 @@ from vitrine.plans import loading, marts
 from vitrine.plans.index import sql_of
 from vitrine.schemas import PAGE_CAPTURE, PRODUCT_RULE, SNAPSHOT
 from vitrine.shops import BROWSER_SHOPS, CRAWLER_SHOPS, FEIRAZUL, LOJAVENTO, SHOPS
+from vitrine.sources.database import DatabaseTable, embedded_connection
 
 NOON = datetime(2024, 5, 1, 12)
 OBSERVATIONS = [
@@ -41,7 +43,8 @@ OLD = (1.0, "old", 1.0, 1.0, 1.0)
 
 @pytest.fixture
 def catalog(spark) -> Catalog:
-    return Catalog(frame(spark, [(1, "/cpu", "Processador"), (2, "/case", "Gabinete")], PRODUCT_RULE))
+    rules = [(1, "/cpu", "Processador"), (2, "/case", "Gabinete")]
+    return Catalog(frame(spark, rules, PRODUCT_RULE))
 
 
 @pytest.mark.parametrize(
@@ -53,10 +56,11 @@ def catalog(spark) -> Catalog:
     ],
 )
 def test_each_collector_spells_prices_its_own_way(spark, shops, expected):
+    former_price = price_markup(FEIRAZUL, "2.100", None)
     pages = [
         (FEIRAZUL.domain, price_markup(FEIRAZUL, "1.899", "90")),
         (FEIRAZUL.domain, price_markup(FEIRAZUL, "749", None)),
-        (FEIRAZUL.domain, price_markup(FEIRAZUL, "2.100", None) + price_markup(FEIRAZUL, "1", "90")),
+        (FEIRAZUL.domain, former_price + price_markup(FEIRAZUL, "1", "90")),
         (FEIRAZUL.domain, price_markup(FEIRAZUL, " 5 ", " 10 ")),
         (LOJAVENTO.domain, price_markup(LOJAVENTO, "1.899", "90")),
         (LOJAVENTO.domain, price_markup(LOJAVENTO, "1.899", None)),
@@ -71,7 +75,8 @@ def test_collecting_again_takes_only_new_captures(spark, workspace):
     pages = [(n, FEIRAZUL.domain, price_markup(FEIRAZUL, str(n), None), NOON) for n in (1, 2, 3)]
     for count in (2, 2, 3):
         collect_to_lake(frame(spark, pages[:count], PAGE_CAPTURE), workspace.crawler_lake, SHOPS)
-    assert_same_rows(workspace.crawler_lake.read().select("valor"), [("1.00",), ("2.00",), ("3.00",)])
+    landed = workspace.crawler_lake.read().select("valor")
+    assert_same_rows(landed, [("1.00",), ("2.00",), ("3.00",)])
 
 
 def test_a_load_keeps_the_first_line_of_each_unseen_key(spark, tmp_path):
@@ -125,11 +130,11 @@ def test_a_refresh_keeps_ids_and_deletes_nothing(spark, catalog, workspace):
     workspace.snapshot.replace(frame(spark, stored, SNAPSHOT))
     last_price_only = (*CASE[:3], *OLD[2:])
     refresh_last_prices(frame(spark, OBSERVATIONS), catalog, workspace)
-    untouched = [stored[1], (5, *last_price_only)]
-    assert_same_rows(workspace.snapshot.read(), [(1, *last_price_only), *untouched])
+    others = [stored[1], (5, *last_price_only)]
+    assert_same_rows(workspace.snapshot.read(), [(1, *last_price_only), *others])
     for _ in range(2):
         refresh_snapshot(frame(spark, OBSERVATIONS), catalog, workspace)
-        assert_same_rows(workspace.snapshot.read(), [(1, *CASE), *untouched, (6, *CPU), (7, *OTHER)])
+        assert_same_rows(workspace.snapshot.read(), [(1, *CASE), *others, (6, *CPU), (7, *OTHER)])
 
 
 def test_the_history_continues_across_runs(spark, catalog, workspace, monkeypatch):
@@ -146,6 +151,17 @@ def test_the_history_continues_across_runs(spark, catalog, workspace, monkeypatc
     assert_same_rows(history.where("min_valor < max_valor"), expected)
 
 
+def test_published_marts_follow_the_stored_ones(spark, catalog, workspace, tmp_path):
+    connection = embedded_connection(spark, str(tmp_path))
+    for count in (2, 10):
+        refresh_snapshot(frame(spark, OBSERVATIONS[:count]), catalog, workspace)
+        append_history(frame(spark, OBSERVATIONS[:count]), catalog, workspace)
+        publish_marts(workspace, connection)
+    for name, mart in {"snapshot": workspace.snapshot, "history": workspace.history}.items():
+        published = DatabaseTable(spark, connection, f"price_{name}", mart.schema)
+        assert_same_rows(published.read(), rows_of(mart.read()))
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_history_in_three_runs_equals_history_in_one(spark, awkward_dir):
     found = marts.append_history_incrementally(spark, awkward_dir)

@@ -14,10 +14,10 @@ from vitrine.functions.columns import named
 from vitrine.functions.folds import mart_statistics
 from vitrine.operators.medians import histogram
 from vitrine.operators.observations import priced
-from vitrine.schemas import LONG, TEXT, schema_of
+from vitrine.schemas import LONG, PRICE_TOTALS, TEXT, schema_of
 
 _DEVIATIONS = 3
-_CLIPPED = schema_of(link=TEXT, n_all=LONG, passes=LONG, n_obs=LONG, total=LONG, low=LONG, high=LONG)
+_CLIPPED = schema_of(link=TEXT, n_all=LONG, passes=LONG, **PRICE_TOTALS)
 
 
 def clipped_stats(observations: DataFrame) -> DataFrame:

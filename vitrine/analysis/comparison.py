@@ -21,7 +21,7 @@ def _product_prices(observations: DataFrame, catalog: Catalog) -> DataFrame:
 def best_offers(
     observations: DataFrame, catalog: Catalog, top: int = 3, max_age: int = WEEK
 ) -> DataFrame:
-    """Each product's ``top`` cheapest offers. An offer is a link's newest price, if that is recent."""
+    """Each product's ``top`` cheapest offers. An offer is a link's newest price, if recent."""
     newest_rows = (
         timed_prices(observations)
         .groupBy("link")
@@ -81,7 +81,7 @@ def cut_followers(
     sites: tuple[str, str] = SHOP_NAMES,
     within: int = 2 * DAY,
 ) -> DataFrame:
-    """Per product and shop: its cuts of 5% or more, and how often and how soon the other follows."""
+    """Per product and shop: its cuts of 5% or more, and how the other shop follows them."""
     site, second = F.col("site"), F.col("second")
     is_cut = site.isin(*sites) & at_most_percent("cents", 95, of="was")
     cuts = price_series(observations, "site").scan(was=previous("cents")).where(is_cut)
@@ -119,21 +119,21 @@ def cheapest_shops(
 ) -> DataFrame:
     """Per product and date: each shop's lowest price, the cheaper shop and the cheapest link."""
     first, other = (F.min(F.when(F.col("site") == name, F.col("cents"))) for name in sites)
-    cheaper = F.when(first < other, sites[0]).when(other < first, sites[1]).when(first == other, "tie")
+    cheaper = F.when(first < other, sites[0]).when(other < first, sites[1])
     return (
         _product_prices(observations.where(F.col("site").isin(*sites)), catalog)
         .groupBy("produto", date_of("second").alias("price_date"))
         .agg(
             money(first).alias(f"{sites[0].lower()}_price"),
             money(other).alias(f"{sites[1].lower()}_price"),
-            cheaper.alias("cheaper_site"),
+            cheaper.when(first == other, "tie").alias("cheaper_site"),
             F.min(F.struct("cents", "link"))["link"].alias("best_link"),
         )
     )
 
 
 def basket_costs(observations: DataFrame, catalog: Catalog) -> DataFrame:
-    """For every date, the cost of one of each product at its lowest price on its last observed day."""
+    """For every date, the sum of all products' lowest prices on their last observed days."""
     lows, seen = materialize_measured(
         _product_prices(observations, catalog)
         .groupBy("produto", day_of("second").alias("day"))

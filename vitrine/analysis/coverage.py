@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions.columns import blank_to_null
@@ -30,7 +30,7 @@ _SKETCH_BITS = 14
 def watched_addresses(watchlist: DataFrame, pages: DataFrame, observations: DataFrame) -> DataFrame:
     """Every watched address with its captures and its stored observations, fragments apart."""
 
-    def by_address(rows: DataFrame, link: str):
+    def by_address(rows: DataFrame, link: str) -> GroupedData:
         return rows.groupBy(address_of(link).alias("address"))
 
     entries = by_address(watchlist, "url").agg(F.count("*").alias("n_entries"))
@@ -56,8 +56,8 @@ def daily_yield(pages: DataFrame, shops: Sequence[Shop] = SHOPS) -> DataFrame:
     counts = {name: F.count_if(F.col("outcome") == name) for name in outcomes}
     return (
         read_prices(pages, shops)
-        .withColumn("outcome", outcome)
-        .groupBy(site_or_unknown().alias("site"), F.col("fetched_at").cast("date").alias("fetch_date"))
+        .withColumns({"outcome": outcome, "site": site_or_unknown()})
+        .groupBy("site", F.col("fetched_at").cast("date").alias("fetch_date"))
         .agg(
             *(count.alias(f"n_{name}") for name, count in counts.items()),
             (counts["priced"] / F.count("*")).alias("priced_share"),
@@ -126,7 +126,7 @@ def gaps(observations: DataFrame, longer_than: int = 3 * DAY) -> DataFrame:
 
 
 def active_links(observations: DataFrame, days: int = 30) -> DataFrame:
-    """Per shop and date, about how many links were seen in the last ``days``, from daily sketches."""
+    """Per shop and date, about how many links were seen in the last ``days``."""
     daily = (
         timed(observations)
         .groupBy(site_or_unknown().alias("site"), day_of("second").alias("day"))

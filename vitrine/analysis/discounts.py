@@ -49,12 +49,14 @@ def sale_day_verdicts(
     days_before = day_number(sale_day) - day_of("second")
     period = F.when(days_before == 0, "sale").when(days_before <= run_up_days, "run_up")
     recent = F.col("data").between(str(sale_day - timedelta(usual_days)), str(sale_day))
-    prices = timed_prices(observations.where(recent)).withColumn("period", period.otherwise("usual"))
+    prices = timed_prices(observations.where(recent))
+    prices = prices.withColumn("period", period.otherwise("usual"))
+    level = F.when(F.col("period") == "sale", F.col("low")).otherwise(F.col("twice_median"))
     links = (
         medians(histogram(prices, ["link", "period"], "cents"), low=lowest("cents"))
         .groupBy("link")
         .pivot("period", ["usual", "run_up", "sale"])
-        .agg(F.max(F.when(F.col("period") == "sale", F.col("low")).otherwise(F.col("twice_median"))))
+        .agg(F.max(level))
         .dropna()
     )
     twice_sale = 2 * F.col("sale")

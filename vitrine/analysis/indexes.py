@@ -119,18 +119,26 @@ def product_correlations(
     """The correlation of weekly median prices for every two products with enough common weeks.
 
     Observations are first reduced to one level per product and week, so the pairs depend on the
-    catalog alone. Products are divided into blocks, and a task multiplies the matrices of two blocks.
+    catalog alone. Products are divided into blocks, and a task multiplies the matrices of two
+    blocks.
     """
 
     def correlate(blocks: tuple, levels: pd.DataFrame) -> pd.DataFrame:
-        matrix = levels.pivot(index="week", columns="produto", values="twice_median").sort_index(axis=1)
+        matrix = levels.pivot(index="week", columns="produto", values="twice_median")
+        matrix = matrix.sort_index(axis="columns")
         block = levels.groupby("produto")["block"].first()[matrix.columns].to_numpy()
         seen = matrix.notna().to_numpy(np.int64)
         n_weeks = seen.T @ seen
         wanted = (block[:, None] != block) | (blocks[0] == blocks[1])
         a, b = np.nonzero(np.triu(wanted & (n_weeks >= min_weeks), k=1))
-        pairs = (matrix.columns[a], matrix.columns[b], n_weeks[a, b], matrix.corr().to_numpy()[a, b])
-        return pd.DataFrame(dict(enumerate(pairs)))
+        return pd.DataFrame(
+            {
+                "produto_a": matrix.columns[a],
+                "produto_b": matrix.columns[b],
+                "n_weeks": n_weeks[a, b],
+                "correlation": matrix.corr().to_numpy()[a, b],
+            }
+        )
 
     prices = timed_prices(catalog.label(observations, default=None))
     prices = prices.withColumn("week", F.unix_date(week_of("second")))

@@ -111,11 +111,11 @@ def time_weighted_means(observations: DataFrame) -> DataFrame:
     later_months = (
         12 * (F.year(last_month) - F.year(first_month)) + F.month(last_month) - F.month(first_month)
     )
-    month_end = first_second(F.add_months("month_start", 1))
+    opens, closes = first_second("month_start"), first_second(F.add_months("month_start", 1))
     return (
         holdings.withColumn("month_no", F.explode(F.sequence(F.lit(0), later_months)))
         .withColumn("month_start", F.add_months(first_month, F.col("month_no")))
-        .withColumn("held", F.least(end, month_end) - F.greatest(start, first_second("month_start")))
+        .withColumn("held", F.least(end, closes) - F.greatest(start, opens))
         .groupBy("link", "month_start")
         .agg(
             F.sum("held").alias("held_seconds"),

@@ -88,7 +88,7 @@ def weekly_drops(observations: DataFrame, top: int = 20) -> DataFrame:
 
 
 def monthly_cube(observations: DataFrame, catalog: Catalog) -> DataFrame:
-    """Price statistics by shop, product and month, with a null for each column that is summed up."""
+    """Price statistics by shop, product and month; a column that is summed up is null."""
     dimensions = ["site", "produto", "month_start"]
     link_months = (
         timed_prices(catalog.label(observations))

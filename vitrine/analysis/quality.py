@@ -1,9 +1,9 @@
 """Checks of the stored observations."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.functions.columns import blank_to_null, computed_once
+from vitrine.functions.columns import blank_to_null
 from vitrine.functions.folds import highest
 from vitrine.functions.prices import parse_any_price, parse_price
 from vitrine.functions.stamps import is_stamp, stamp_second, wall_clock
@@ -22,8 +22,7 @@ class InvalidObservations(ValueError):
 def check_schema(observations: DataFrame) -> None:
     """Fail unless the table has all the observation columns with their types."""
     found = {field.name: field.dataType for field in observations.schema}
-    wrong = [field.simpleString() for field in OBSERVATION if found.get(field.name) != field.dataType]
-    if wrong:
+    if wrong := [f.simpleString() for f in OBSERVATION if found.get(f.name) != f.dataType]:
         raise InvalidObservations(f"missing or mistyped columns: {', '.join(wrong)}")
 
 
@@ -85,7 +84,7 @@ def reconciliation(lines: DataFrame, observations: DataFrame) -> DataFrame:
         sides = {"in_lake": F.lit(is_lake), "in_table": F.lit(not is_lake)}
         return rows.select(*OBSERVATION_KEY, cents).withColumns(sides)
 
-    def any_of(*flags: str):
+    def any_of(*flags: str) -> list[Column]:
         return [F.max(flag).alias(flag) for flag in flags]
 
     records = require_keys(split_records(lines)).where(F.col("n_fields") == len(LAKE_FIELDS))

@@ -7,10 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from vitrine import schemas
+from vitrine.jobs.publish import publish_marts, publish_observations
 from vitrine.jobs.tracker import mart_overview, run_tracker
 from vitrine.jobs.workspace import Workspace
 from vitrine.operators.catalog import Catalog
 from vitrine.plans.index import all_plans
+from vitrine.sources.database import configured_connection
 
 
 def _session() -> SparkSession:
@@ -48,6 +50,9 @@ def _track(options: argparse.Namespace) -> None:
         Catalog(spark.read.schema(schemas.PRODUCT_RULE).parquet(options.rules)),
         workspace,
     )
+    if connection := configured_connection(spark):
+        publish_observations(workspace.observations.read(), connection)
+        publish_marts(workspace, connection)
     mart_overview(workspace).orderBy("id").show(truncate=60)
 
 

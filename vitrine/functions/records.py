@@ -33,7 +33,7 @@ def _unquoted(field: Column) -> Column:
 
 
 def record_columns(fields: ColumnOrName) -> dict[str, Column]:
-    """The columns of the lake's schema, bound to ``raw_fields`` by position. Empty ones are null."""
+    """The lake schema's columns, bound to ``raw_fields`` by position. Empty ones are null."""
     return {
         column.name: blank_to_null(_unquoted(F.get(fields, position))).cast(column.dataType)
         for position, column in enumerate(LAKE_RECORD)

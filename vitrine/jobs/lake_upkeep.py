@@ -39,12 +39,12 @@ def compact(lakes: Sequence[Lake], workspace: Workspace) -> Table:
     workspace.table("uncompacted_lines", REJECTED_LINE).replace(count_rejects(unreadable))
 
     is_header = F.array(*LAKE_FIELDS) == F.lit(LAKE_FIELDS)
-    month = F.when(real_date("data").isNotNull(), F.substring("data", 1, 7)).otherwise(UNKNOWN_MONTH)
+    month = F.when(real_date("data").isNotNull(), F.substring("data", 1, 7))
     records = (
         lines.where(readable & ~is_header)
         .groupBy(*LAKE_FIELDS)
         .agg(F.count("*").alias("copies"))
-        .withColumn("obs_month", month)
+        .withColumn("obs_month", month.otherwise(UNKNOWN_MONTH))
     )
     table = workspace.table("compacted_lakes", COMPACTED_RECORD, partition_by=["obs_month"])
     # Rebalancing gathers a small month into one file and spreads a large one over several.

@@ -14,7 +14,8 @@ def load_lines(
 ) -> DataFrame:
     """Store the valid, unseen records, set the refused lines aside, and return the new rows.
 
-    What is unseen is decided against the table itself, so loading the same lines again adds nothing.
+    What is unseen is decided against the table itself, so loading the same lines again adds
+    nothing.
     """
     table = workspace.observations
     table.create_if_absent()

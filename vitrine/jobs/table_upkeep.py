@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from vitrine import schemas
 from vitrine.functions.columns import blank_to_null, computed_once
@@ -19,7 +18,7 @@ from vitrine.shops import MAIN_PRICE
 from vitrine.sources.scratch import materialize, materialize_measured
 from vitrine.sources.tables import Table
 
-_RENUMBERED = StructType([*schema_of(old_id=LONG, new_id=LONG), *schemas.LAKE_RECORD])
+_RENUMBERED = schema_of(schema_of(old_id=LONG, new_id=LONG), schemas.LAKE_RECORD)
 
 
 def renumber(observations: DataFrame, workspace: Workspace) -> Table:
@@ -39,7 +38,7 @@ def _repaired(observations: DataFrame) -> DataFrame:
 def migrate_to_typed(observations: DataFrame, workspace: Workspace) -> Table:
     """Write a typed copy of the observations, with price and date spellings repaired.
 
-    Every row is either in the copy or set aside as ``bad_price``, ``bad_stamp`` or ``repeated_key``.
+    Every row is in the copy or set aside as ``bad_price``, ``bad_stamp`` or ``repeated_key``.
     """
     fault = F.when(F.isnull("cents"), "bad_price").when(F.isnull("second"), "bad_stamp")
     faulty = _repaired(observations).withColumn("reason", fault).where(fault.isNotNull())

@@ -21,7 +21,7 @@ def crawl(
     workspace: Workspace,
     shops: Sequence[Shop] = CRAWLER_SHOPS,
 ) -> DataFrame:
-    """Collect the watched pages into the crawler's lake, load that lake, and return the new rows."""
+    """Collect the watched pages into the crawler's lake, load it, and return the new rows."""
     collect_to_lake(pages, workspace.crawler_lake, shops, watchlist)
     return load_crawler_lake(workspace)
 

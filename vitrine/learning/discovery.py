@@ -27,7 +27,8 @@ def new_products(observations: DataFrame, pages: DataFrame, catalog: Catalog) ->
     Links are grouped by the model and item codes that they share, across shops. Each group that the
     catalog does not know gets a name (``produto``) from its links' common words, spelled as in page
     titles, and a rule (``pattern``) that matches as many of its links as possible and no link of
-    another group. ``covered`` says whether the rule matches this link; ``n_links`` counts the group.
+    another group. ``covered`` says whether the rule matches this link; ``n_links`` counts the
+    group.
     """
     links = materialize(
         matched_links(observations, catalog).select(

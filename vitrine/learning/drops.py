@@ -29,14 +29,15 @@ _BANDS = {
 def drop_probabilities(
     observations: DataFrame, train_until: date, first_date: date, last_date: date
 ) -> DataFrame:
-    """For each link's daily close between two dates: did a drop of 5% follow, and how likely was it?
+    """For each daily close between two dates: did a drop of 5% follow, and how likely was it?
 
-    A logistic regression is trained on the closes up to ``train_until``. Its features are banded, so
-    the training examples reduce to a small table of counts, and the fit never rereads them.
+    A logistic regression is trained on the closes up to ``train_until``. Its features are banded,
+    so the training examples reduce to a small table of counts, and the fit never rereads them.
     """
     examples = materialize(_examples(observations))
     probability = _fit(examples.where(F.col("day") <= day_number(train_until)))
-    return examples.where(F.col("day").between(day_number(first_date), day_number(last_date))).select(
+    scored = examples.where(F.col("day").between(day_number(first_date), day_number(last_date)))
+    return scored.select(
         "link",
         F.date_from_unix_date("day").alias("price_date"),
         "dropped",
@@ -96,6 +97,7 @@ def _fit(examples: DataFrame) -> Column:
     training = training.withColumns(
         {"features": array_to_vector(F.array(*steps)), "label": F.col("drops") / F.col("n")}
     )
-    model = GeneralizedLinearRegression(family="binomial", weightCol="n", regParam=1e-3).fit(training)
+    regression = GeneralizedLinearRegression(family="binomial", weightCol="n", regParam=1e-3)
+    model = regression.fit(training)
     terms = (step * float(weight) for step, weight in zip(steps, model.coefficients))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

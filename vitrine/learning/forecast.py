@@ -51,7 +51,7 @@ def forecasts(observations: DataFrame, first_date: date, horizon: int = 14) -> D
 
 
 def _seen_from(links: DataFrame, horizon: int) -> DataFrame:
-    """The links active at ``origin``, with their ``past`` closes, newest first, and ``future`` ones."""
+    """The links active at ``origin``, with ``past`` closes, newest first, and ``future`` ones."""
     origin = F.col("origin")
 
     def within(start: Column):

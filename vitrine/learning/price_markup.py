@@ -34,15 +34,15 @@ def recovered_prices(
 ) -> DataFrame:
     """The price of every capture on which the fixed classes find none, and where it was found.
 
-    Every number on a page is a candidate. Its place is its own classes and, as context, those of the
-    two elements before it. Stored prices say roughly what a page should show, and a place earns
+    Every number on a page is a candidate. Its place is its own classes and, as context, those of
+    the two elements before it. Stored prices say roughly what a page should show, and a place earns
     trust by holding the number closest to that. A page's most trusted candidate is its price. So
     renamed classes are learned from links that were tracked before, and unknown shops from their
     products' prices elsewhere.
     """
     candidates = materialize(_candidates(pages, shops))
     places = trusted_places(candidates, _expected_prices(candidates, observations))
-    choice = F.struct("confidence", -F.col("position"), "context", "whole_class", "cents_class", "valor")
+    found = ("context", "whole_class", "cents_class", "valor")
     # An empty element of a class that elsewhere holds the cents means the price did not render.
     cents_classes = candidates.select("whole_class", F.col("cents_class").alias("empty_class"))
     complete = join_lookup(
@@ -52,12 +52,12 @@ def recovered_prices(
         join_lookup(complete, places, ["context", "whole_class"])
         .where(F.col("confidence") >= min_confidence)
         .groupBy("capture_id", "url")
-        .agg(F.max(choice).alias("best"))
+        .agg(F.max(F.struct("confidence", -F.col("position"), *found)).alias("best"))
         .select(
             "capture_id",
             "url",
             host_of("url").alias("host"),
-            *(f"best.{name}" for name in ("context", "whole_class", "cents_class", "valor")),
+            *(f"best.{name}" for name in found),
             "best.confidence",
         )
     )
@@ -101,7 +101,7 @@ def _candidates(pages: DataFrame, shops: Sequence[Shop]) -> DataFrame:
 
 
 def _expected_prices(candidates: DataFrame, observations: DataFrame) -> DataFrame:
-    """Per url: its last stored price, or else the typical last price of links with a common code."""
+    """Per url: its last stored price, or else that typical of links with a common code."""
     last = link_totals(observations).where(F.col("last_cents") > 0)
     last = materialize(last.select(F.col("link").alias("url"), F.ln("last_cents").alias("own")))
     code = F.explode(codes_of("url")).alias("code")
@@ -124,13 +124,15 @@ def trusted_places(candidates: DataFrame, expected: DataFrame) -> DataFrame:
     miss = F.abs(F.ln(checked_price_cents("valor")) - F.col("expected"))
     page = Window.partitionBy("capture_id")
     hit = (F.col("miss") == F.min("miss").over(page)) & (F.col("miss") <= _TOLERANCE)
+    numbers = candidates.select("capture_id", "url", "valor", *place)
     places = materialize(
-        join_lookup(candidates.select("capture_id", "url", "valor", *place), expected, ["url"], "left")
+        join_lookup(numbers, expected, ["url"], "left")
         .withColumn("miss", miss)
         .withColumn("hit", hit)
         .groupBy(*place)
         .agg(F.count("miss").alias("tries"), F.count_if("hit").alias("hits"))
     )
     contexts = places.groupBy("context").agg((F.sum("hits") / (F.sum("tries") + 1)).alias("prior"))
-    confidence = (F.col("hits") + _PRIOR_EXAMPLES * F.col("prior")) / (F.col("tries") + _PRIOR_EXAMPLES)
+    imagined_hits = _PRIOR_EXAMPLES * F.col("prior")
+    confidence = (F.col("hits") + imagined_hits) / (F.col("tries") + _PRIOR_EXAMPLES)
     return join_lookup(places, contexts, ["context"]).select(*place, confidence.alias("confidence"))

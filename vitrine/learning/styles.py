@@ -17,7 +17,7 @@ _STARTS = 2
 
 
 def pricing_styles(observations: DataFrame, n_styles: int = 4, min_rows: int = 20) -> DataFrame:
-    """Each link's shares of changed, low and high prices, and its k-means cluster by those three."""
+    """Each link's shares of changed, low and high prices, and its k-means cluster by them."""
     shares = materialize(style_shares(observations, min_rows))
     return shares.withColumn("cluster_no", _nearest(_centres(shares, n_styles)))
 
@@ -41,8 +41,8 @@ def style_shares(observations: DataFrame, min_rows: int = 20) -> DataFrame:
 def _centres(shares: DataFrame, n_styles: int) -> list[list[float]]:
     """Cluster centres, from steadiest to most often repriced.
 
-    The links are counted on a fine grid first. The grid has a fixed size, so the iterations cost the
-    same for any number of links, and in sorted order it gives the same centres every time.
+    The links are counted on a fine grid first. The grid has a fixed size, so the iterations cost
+    the same for any number of links, and in sorted order it gives the same centres every time.
     """
     cells = (
         shares.groupBy(*((F.rint(F.col(name) * _GRID) / _GRID).alias(name) for name in _SHARES))
@@ -54,7 +54,8 @@ def _centres(shares: DataFrame, n_styles: int) -> list[list[float]]:
         return [[0.0] * len(_SHARES)]
     grid = shares.sparkSession.createDataFrame(cells).coalesce(1)
     grid = grid.withColumn("features", array_to_vector(F.array(*_SHARES)))
-    fits = (KMeans(k=n_styles, weightCol="count", maxIter=200, seed=n).fit(grid) for n in range(_STARTS))
+    k_means = KMeans(k=n_styles, weightCol="count", maxIter=200)
+    fits = (k_means.setSeed(seed).fit(grid) for seed in range(_STARTS))
     best = min(fits, key=lambda model: model.summary.trainingCost)
     return sorted(centre.tolist() for centre in best.clusterCenters())
 

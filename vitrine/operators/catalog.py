@@ -4,7 +4,7 @@ import json
 import re
 from collections import defaultdict
 from collections.abc import Sequence
-from itertools import groupby
+from itertools import accumulate, groupby
 from os.path import commonprefix
 
 from pyspark.sql import Column, DataFrame, Row
@@ -54,8 +54,9 @@ class Catalog:
 
         Links that match no rule get ``default``, or are left out if that is None.
         """
-        labelled = self.with_matches(links).withColumn("produto", _winner(F.col("matches"), default))
-        return labelled.drop("matches").where(F.col("produto").isNotNull())
+        produto = _winner(F.col("matches"), default)
+        labelled = self.with_matches(links).withColumn("produto", produto).drop("matches")
+        return labelled.where(F.col("produto").isNotNull())
 
     def label(self, rows: DataFrame, default: str | None = OTHER_PRODUCT) -> DataFrame:
         """``label_links`` for rows that repeat their links: each link is matched only once."""
@@ -94,12 +95,12 @@ class _CompiledRules:
             by_pattern[rule.pattern].append({"priority": rule.priority, "produto": rule.produto})
         patterns = sorted(by_pattern)
         self._regex = f"(?={_guard(patterns)})(?=({_prefix_tree(patterns)}))"
-        self._rules_json = json.dumps(
-            {
-                pattern: [r for n in range(len(pattern) + 1) for r in by_pattern.get(pattern[:n], ())]
-                for pattern in patterns
-            }
-        )
+
+        def rules_of_prefixes(pattern: str) -> list[dict]:
+            prefixes = accumulate(pattern, initial="")
+            return [rule for prefix in prefixes for rule in by_pattern.get(prefix, ())]
+
+        self._rules_json = json.dumps({pattern: rules_of_prefixes(pattern) for pattern in patterns})
 
     def matches(self, link: Column) -> Column:
         rules_of = F.from_json(F.lit(self._rules_json), f"map<string, {_MATCHES}>")
@@ -127,7 +128,8 @@ def _prefix_tree(patterns: Sequence[str]) -> str:
 
 def _pieces(text: str, width: Column) -> Column:
     """The distinct substrings of ``text`` that have this width."""
-    return F.array_distinct(F.regexp_extract_all(text, F.format_string("(?s)(?=(.{%d}))", width), 1))
+    at_every_position = F.format_string("(?s)(?=(.{%d}))", width)
+    return F.array_distinct(F.regexp_extract_all(text, at_every_position, 1))
 
 
 def _join_rules(links: DataFrame, link: str, rules: DataFrame) -> DataFrame:

@@ -81,4 +81,5 @@ def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
 
 def _renamed(rows: DataFrame, column: str, renaming: DataFrame) -> DataFrame:
     names = renaming.select(F.col("node").alias(column), F.col("name").alias("_new"))
-    return rows.join(names, column, "left").withColumn(column, F.coalesce("_new", column)).drop("_new")
+    renamed = rows.join(names, column, "left").withColumn(column, F.coalesce("_new", column))
+    return renamed.drop("_new")

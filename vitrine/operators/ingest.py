@@ -52,7 +52,7 @@ def require_keys(records: DataFrame) -> DataFrame:
 
 
 def positional_records(lines: DataFrame) -> DataFrame:
-    """A lake read without checks: its first line skipped, and the first five fields of the others."""
+    """A lake read without checks: the first five fields of every line but its very first."""
     records = split_records(skip_first_record(lines, always=True))
     return require_keys(records).where(F.col("n_fields") >= len(LAKE_FIELDS)).select(LAKE_FIELDS)
 

@@ -120,7 +120,7 @@ def snapshot_updates(observations: DataFrame, catalog: Catalog) -> DataFrame:
 
 
 def match_snapshot(updates: DataFrame, current: DataFrame) -> DataFrame:
-    """Add ``stored_id`` and ``old_valor`` of each product's first snapshot row; null if it is new."""
+    """Add ``stored_id`` and ``old_valor`` of each product's first snapshot row; null if new."""
     first_rows = current.groupBy("produto").agg(
         F.min("id").alias("stored_id"), F.min_by("ultimo_valor", "id").alias("old_valor")
     )

@@ -67,7 +67,8 @@ def observed_price() -> list[Column]:
 
 def parsed_values(observations: DataFrame) -> DataFrame:
     """Every row's time, price and both marts' labels, each null if its text is unreadable."""
-    return observations.withColumns({"cents": parse_price("valor"), "second": stamp_second()}).select(
+    parsed = observations.withColumns({"cents": parse_price("valor"), "second": stamp_second()})
+    return parsed.select(
         "id",
         *observed_price(),
         F.when(is_stamp(), snapshot_label()).alias("snapshot_label"),

@@ -13,7 +13,7 @@ from vitrine.schemas import OBSERVATION_KEY
 def mark_repeats(
     observations: DataFrame, key: Sequence[str] = OBSERVATION_KEY, prepare: Transform = unchanged
 ) -> DataFrame:
-    """Add ``repeated`` if a row with a smaller id has the same key, and ``shared`` if any other has."""
+    """Add ``repeated``: a row with a smaller id has this key, and ``shared``: any other row has."""
 
     def hashed(rows: DataFrame) -> DataFrame:
         # Sorting by a hash first spares most comparisons of long, similar links.

@@ -7,6 +7,7 @@ rows are shuffled once, as for a plain window; where no group needs cutting, it
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -102,13 +103,13 @@ class Series:
         keys: Sequence[str],
         order: Sequence[str],
         prepare: Transform = unchanged,
-    ) -> "Series":
+    ) -> Self:
         """The series of ``prepare(table)``. To place cuts, only a sample is prepared."""
         cuts = Cuts.find(table, keys, order, prepare)
         return cls(cuts.apply(prepare(table)), cuts)
 
     @classmethod
-    def of_short_groups(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Series":
+    def of_short_groups(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
         """The series of rows whose groups are known to be short, such as one row per week."""
         return cls(rows, Cuts(keys, order))
 
@@ -122,18 +123,18 @@ class Series:
         """The window over one slice, for work that need not see the rest of the group."""
         return _window(self.slice_keys, self.cuts.order)
 
-    def transform(self, change: Transform) -> "Series":
+    def transform(self, change: Transform) -> Self:
         """Filter the rows or add columns."""
         return replace(self, rows=change(self.rows))
 
-    def where(self, condition: Column) -> "Series":
+    def where(self, condition: Column) -> Self:
         return replace(self, rows=self.rows.where(condition))
 
-    def settled(self) -> "Series":
+    def settled(self) -> Self:
         """Store costly rows if a later ``scan`` would otherwise compute cut groups twice."""
         return self.transform(materialize) if self.cuts else self
 
-    def scan(self, **measures: Measure) -> "Series":
+    def scan(self, **measures: Measure) -> Self:
         """Add a column for each measure."""
         own = {
             name: measure.within_slice(_window(self.slice_keys, self.cuts.order, measure.backwards))
@@ -153,7 +154,7 @@ class Series:
 
     def resume(
         self, earlier: DataFrame | None, folds: Mapping[str, Fold], frame: Callable[[Fold], Measure]
-    ) -> "Series":
+    ) -> Self:
         """Scan ``folds`` as if the rows that ``earlier`` summarises came first in each group.
 
         ``earlier`` has the keys and a column for each fold. Its rows join the series with a null

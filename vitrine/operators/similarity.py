@@ -20,7 +20,8 @@ def _ceil_share(size: Column, share: Fraction) -> Column:
 def _by_rarity(sets: DataFrame, frequencies: DataFrame) -> DataFrame:
     """Keep the ``words`` that have a ``count`` in ``frequencies``, and put the rarest first."""
     others = [name for name in sets.columns if name != "words"]
-    words = join_lookup(sets.select(*others, F.explode("words").alias("word")), frequencies, ["word"])
+    words = sets.select(*others, F.explode("words").alias("word"))
+    words = join_lookup(words, frequencies, ["word"])
     ranked = F.sort_array(F.collect_list(F.struct("count", "word")))
     return words.groupBy(*others).agg(ranked["word"].alias("words"))
 
@@ -76,11 +77,11 @@ def most_similar(sources: DataFrame, candidates: DataFrame, at_least: Fraction)
     candidates = _smallest_by(sets.where(~F.col("is_source")), "words")
 
     near = materialize(sources.join(_near_matches(sources, candidates), "key", "left"))
-    # Whatever the lookup missed lacks more than two of the source's words or has as many of its own.
+    # What the lookup missed lacks three or more of the source's words, or adds three or more.
     best_missed = F.size("words") / (F.col("size") + _LEFT_OUT + 1)
     looked_up = F.size("words") <= _MAX_NEAR_WORDS - _LEFT_OUT
     settled = F.coalesce(looked_up & (F.col("similarity") >= best_missed), F.lit(False))
-    far = _search_by_rare_words(near.where(~settled), candidates, at_least)
+    far = _far_matches(near.where(~settled), candidates, at_least)
     return _best(near.select(far.columns).unionByName(far)).where(
         F.col("similarity") >= float(at_least)
     )
@@ -110,7 +111,9 @@ def _subsets(sets: DataFrame) -> DataFrame:
         sets.where(size <= _MAX_NEAR_WORDS)
         .withColumn("first", F.explode(F.sequence(F.lit(0), size)))
         .withColumn("second", F.explode(F.sequence(F.least(F.col("first") + 1, size), size)))
-        .select("key", "size", F.array_join(kept, " ").alias("subset"), F.size(kept).alias("shared"))
+        .withColumn("kept", kept)
+        .withColumns({"subset": F.array_join("kept", " "), "shared": F.size("kept")})
+        .select("key", "size", "subset", "shared")
     )
 
 
@@ -121,7 +124,7 @@ def _near_matches(sources: DataFrame, candidates: DataFrame) -> DataFrame:
     return _best(found.select("key", "match", _jaccard(F.col("shared"))))
 
 
-def _search_by_rare_words(sources: DataFrame, candidates: DataFrame, at_least: Fraction) -> DataFrame:
+def _far_matches(sources: DataFrame, candidates: DataFrame, at_least: Fraction) -> DataFrame:
     """Prefix filtering (Chaudhuri et al., 2006): similar sets share one of their rarest words."""
 
     def by_rare_word(sets: DataFrame, needed: Column) -> DataFrame:

@@ -9,6 +9,7 @@ cuts become constants of the plan, so a retried task puts every row in the same
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from math import ceil
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -60,7 +61,7 @@ class Cuts:
         order: Sequence[str],
         prepare: Transform = unchanged,
         min_rows: int | None = None,
-    ) -> "Cuts":
+    ) -> Self:
         """Cuts for ``prepare(table)``. ``table`` should be cheap to count and to scan."""
         n_rows = table.count()
         size = rows_per_slice(table.sparkSession, n_rows, min_rows)
@@ -94,9 +95,9 @@ class Cuts:
         rows = rows.withColumn(GROUP, _group_hash(self.keys))
         rows = rows.withColumns({"_here": here, SLICE: F.lit(0)})
         for bit in reversed(range(len(self).bit_length())):
-            midpoints = ",".join(self.points[(1 << bit) - 1 :: 2 << bit])
-            midpoint = F.get(F.from_json(F.lit(f"[{midpoints}]"), ArrayType(self.point_type)), SLICE)
-            passed = F.when(F.col("_here") >= midpoint, 1).otherwise(0)
+            listed = ",".join(self.points[(1 << bit) - 1 :: 2 << bit])
+            midpoints = F.from_json(F.lit(f"[{listed}]"), ArrayType(self.point_type))
+            passed = F.when(F.col("_here") >= F.get(midpoints, SLICE), 1).otherwise(0)
             rows = rows.withColumn(SLICE, 2 * F.col(SLICE) + passed)
         return rows.drop("_here")
 

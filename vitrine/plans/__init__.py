@@ -1,6 +1,6 @@
 """Ready-made runs of the jobs and reports over a folder of input tables.
 
 Every public function here takes ``(spark, data_dir)`` and returns a DataFrame. Those that write
-also take a ``work_dir``; without one they use a new folder under ``spark.checkpoint.dir``. The input
-folder is never changed.
+also take a ``work_dir``; without one they use a new folder under ``spark.checkpoint.dir``. The
+input folder is never changed.
 """

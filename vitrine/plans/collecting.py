@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitrine.analysis import coverage
+from vitrine.analysis import coverage, polling
 from vitrine.jobs.collect import collect_to_lake
 from vitrine.operators.extract import extract_fields
 from vitrine.plans.workspaces import open_workspace
@@ -62,3 +62,14 @@ def approx_active_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def most_polled_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links that take a thousandth or more of the collectors' effort."""
     return coverage.heavy_links(Dataset(spark, data_dir).observations)
+
+
+def suggest_polling_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each link's price changes, and how often it is therefore worth fetching."""
+    return polling.polling_intervals(Dataset(spark, data_dir).observations)
+
+
+def refresh_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The watchlist without tracking and repeats, and with ended listings' successors."""
+    data = Dataset(spark, data_dir)
+    return polling.refreshed_watchlist(data.read("watchlist"), data.read("redirect_hops"))

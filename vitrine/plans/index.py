@@ -1,7 +1,8 @@
 """Looking plans up by name, and the SQL that states what a plan returns.
 
 The files in ``sql/`` are DuckDB queries over the input tables. They say in the plainest way, with
-no regard for scale, what the Spark code has to compute, and the tests hold the two against each other.
+no regard for scale, what the Spark code has to compute, and the tests hold the two against each
+other.
 """
 
 import inspect

@@ -17,7 +17,7 @@ from vitrine.sources.dataset import Dataset
 def forecast_prices(
     spark: SparkSession, data_dir: str, first_date: date = date(2024, 3, 17)
 ) -> DataFrame:
-    """Each active listing's price for two weeks from ``first_date``, beside what really happened."""
+    """Each active listing's price for two weeks from ``first_date``, beside the real one."""
     return forecasts(Dataset(spark, data_dir).observations, first_date)
 
 

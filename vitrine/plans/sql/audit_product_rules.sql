@@ -1,5 +1,6 @@
 WITH contests AS (
-    SELECT rule_matches.priority, link_products.priority AS winner, count(*) AS links, sum(n_rows) AS n
+    SELECT
+        rule_matches.priority, link_products.priority AS winner, count(*) AS links, sum(n_rows) AS n
     FROM rule_matches JOIN link_products USING (link)
     GROUP BY ALL
 )

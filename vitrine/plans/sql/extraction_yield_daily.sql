@@ -12,7 +12,8 @@ FROM (
         CASE
             WHEN coalesce(html, '') = '' THEN 'no_html'
             WHEN coalesce(whole.trimmed, '') = '' THEN 'no_price'
-            WHEN NOT regexp_full_match(replace(whole.trimmed, '.', ''), '[0-9]{1,9}') THEN 'bad_price'
+            WHEN NOT regexp_full_match(replace(whole.trimmed, '.', ''), '[0-9]{1,9}')
+                THEN 'bad_price'
             ELSE 'priced'
         END AS outcome
     FROM page_prices

@@ -8,6 +8,10 @@ SELECT
     (cents - low) / nullif(high - low, 0) AS range_position
 FROM parsed
 LEFT JOIN (
-    SELECT link, min(cents) AS low, (2 * sum(cents) + count(*)) // (2 * count(*)) AS mean, max(cents) AS high
+    SELECT
+        link,
+        min(cents) AS low,
+        (2 * sum(cents) + count(*)) // (2 * count(*)) AS mean,
+        max(cents) AS high
     FROM priced GROUP BY link
 ) USING (link)

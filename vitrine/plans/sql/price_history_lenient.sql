@@ -5,7 +5,9 @@ SELECT
     data || ' ' || hora AS data_hora,
     coalesce(min(cents) OVER so_far, 0) / 100 AS min_valor,
     coalesce(
-        (2 * sum(cents) OVER so_far + count(cents) OVER so_far) // nullif(2 * count(cents) OVER so_far, 0), 0
+        (2 * sum(cents) OVER so_far + count(cents) OVER so_far)
+            // nullif(2 * count(cents) OVER so_far, 0),
+        0
     ) / 100 AS avg_valor,
     coalesce(max(cents) OVER so_far, 0) / 100 AS max_valor
 FROM parsed

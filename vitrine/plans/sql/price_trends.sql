@@ -5,7 +5,9 @@ SELECT
     regr_slope(cents, days) / 100 AS slope_per_day,
     if(min(cents) = max(cents), NULL, regr_r2(cents, days)) AS r_squared
 FROM (
-    SELECT *, date_diff('second', min(observed_at) OVER (PARTITION BY link), observed_at) / 86400 AS days
+    SELECT
+        *,
+        date_diff('second', min(observed_at) OVER (PARTITION BY link), observed_at) / 86400 AS days
     FROM timed_prices
 )
 GROUP BY link

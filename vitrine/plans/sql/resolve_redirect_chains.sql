@@ -3,7 +3,8 @@ WITH RECURSIVE targets AS (
     FROM redirect_hops WHERE to_url IS NOT NULL GROUP BY from_url
 ),
 ended(from_url, final_url, n_hops) AS (
-    SELECT from_url, to_url, 1::BIGINT FROM targets WHERE to_url NOT IN (SELECT from_url FROM targets)
+    SELECT from_url, to_url, 1::BIGINT
+    FROM targets WHERE to_url NOT IN (SELECT from_url FROM targets)
     UNION ALL
     SELECT targets.from_url, final_url, n_hops + 1
     FROM targets JOIN ended ON targets.to_url = ended.from_url

@@ -6,5 +6,6 @@ SELECT
     max(price) OVER past AS high_price
 FROM timed_prices
 WINDOW past AS (
-    PARTITION BY link ORDER BY observed_at RANGE BETWEEN INTERVAL 2591999 SECOND PRECEDING AND CURRENT ROW
+    PARTITION BY link ORDER BY observed_at
+    RANGE BETWEEN INTERVAL 2591999 SECOND PRECEDING AND CURRENT ROW
 )

@@ -13,5 +13,7 @@ firsts AS (
     QUALIFY row_number() OVER (PARTITION BY link, data, hora ORDER BY part, file_name, line_no) = 1
 )
 SELECT
-    (SELECT coalesce(max(id), 0) FROM produtos) + row_number() OVER (ORDER BY data, hora, link) AS id, *
+    (SELECT coalesce(max(id), 0) FROM produtos)
+        + row_number() OVER (ORDER BY data, hora, link) AS id,
+    *
 FROM firsts ANTI JOIN produtos USING (link, data, hora)

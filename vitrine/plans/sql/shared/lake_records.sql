@@ -3,7 +3,9 @@ WITH lines AS (
     SELECT 'crawler' AS lake, * FROM crawler_lake UNION ALL SELECT 'browser', * FROM browser_lake
 ),
 split AS (
-    SELECT *, regexp_extract_all(raw_line || ',', '(?:"(?:[^"]|"")*"(?:[^",][^,]*)?|[^",][^,]*|),') AS raw
+    SELECT
+        *,
+        regexp_extract_all(raw_line || ',', '(?:"(?:[^"]|"")*"(?:[^",][^,]*)?|[^",][^,]*|),') AS raw
     FROM lines
 ),
 unquoted AS (

@@ -10,5 +10,7 @@ SELECT
     regexp_replace(text, '^[\s\pZ\x0B\x85]+|[\s\pZ\x0B\x85]+$', '', 'g') AS trimmed
 FROM (
     SELECT capture_id, unnest(pieces) AS piece, generate_subscripts(pieces, 1) AS position
-    FROM (SELECT capture_id, regexp_extract_all(markup, '<[^>]*>[^<]*') AS pieces FROM visible_pages)
+    FROM (
+        SELECT capture_id, regexp_extract_all(markup, '<[^>]*>[^<]*') AS pieces FROM visible_pages
+    )
 )

@@ -8,7 +8,8 @@ WITH holdings AS (
 parts AS (
     SELECT
         *,
-        date_diff('second', greatest(was_at, first), least(observed_at, first + INTERVAL 1 MONTH)) AS held
+        date_diff('second', greatest(was_at, first), least(observed_at, first + INTERVAL 1 MONTH))
+            AS held
     FROM holdings
 )
 SELECT

@@ -50,14 +50,16 @@ def stream_price_history(spark: SparkSession, data_dir: str, work_dir: str = "")
 
 
 def stream_price_drop_alerts(spark: SparkSession, data_dir: str, work_dir: str = "") -> DataFrame:
-    """An alert whenever a price falls by a tenth, with no false alarms from late or repeated rows."""
+    """An alert whenever a price falls by a tenth, but none for late or repeated rows."""
     data = Dataset(spark, data_dir)
     workspace = open_workspace(data, work_dir)
     replay(alerts.start_alerts, workspace, observations=data.observations)
     return alerts.alerts(workspace).read()
 
 
-def stream_sliding_product_prices(spark: SparkSession, data_dir: str, work_dir: str = "") -> DataFrame:
+def stream_sliding_product_prices(
+    spark: SparkSession, data_dir: str, work_dir: str = ""
+) -> DataFrame:
     """Each product's price range over 24 hours, in windows that start every six."""
     data = Dataset(spark, data_dir)
     workspace = open_workspace(data, work_dir)
@@ -80,5 +82,6 @@ def stream_link_observations_to_pages(
     """Each observation with the captures that it came from, as evidence for disputed prices."""
     data = Dataset(spark, data_dir)
     workspace = open_workspace(data, work_dir)
-    replay(evidence.start_page_evidence, workspace, observations=data.observations, pages=data.pages)
+    pages = data.read("page_captures")
+    replay(evidence.start_page_evidence, workspace, observations=data.observations, pages=pages)
     return evidence.page_evidence(workspace).read()

@@ -23,9 +23,10 @@ FLAG = BooleanType()
 WALL_CLOCK = TimestampNTZType()
 
 
-def schema_of(**columns: DataType) -> StructType:
-    """A schema of nullable columns, in the order given."""
-    return StructType([StructField(name, kind) for name, kind in columns.items()])
+def schema_of(*leading: StructType, **columns: DataType) -> StructType:
+    """A schema of nullable columns: those of the ``leading`` schemas, then the named ones."""
+    inherited = [field for schema in leading for field in schema]
+    return StructType([*inherited, *(StructField(name, kind) for name, kind in columns.items())])
 
 
 LAKE_RECORD = schema_of(site=TEXT, link=TEXT, data=TEXT, hora=TEXT, valor=TEXT)
@@ -33,11 +34,11 @@ LAKE_FIELDS = LAKE_RECORD.fieldNames()
 LAKE_LINE = schema_of(file_name=TEXT, line_no=LONG, raw_line=TEXT)
 REJECTED_LINE = schema_of(source_file=TEXT, raw_line=TEXT, reason=TEXT, copies=LONG)
 QUARANTINED_LINE = schema_of(lake=TEXT, file_name=TEXT, line_no=LONG, raw_line=TEXT, reason=TEXT)
-COMPACTED_RECORD = StructType([*LAKE_RECORD, *schema_of(obs_month=TEXT, copies=LONG)])
+COMPACTED_RECORD = schema_of(LAKE_RECORD, obs_month=TEXT, copies=LONG)
 
-OBSERVATION = StructType([*schema_of(id=LONG), *LAKE_RECORD])
+OBSERVATION = schema_of(schema_of(id=LONG), LAKE_RECORD)
 OBSERVATION_KEY = ["link", "data", "hora"]
-REJECTED_OBSERVATION = StructType([*OBSERVATION, *schema_of(reason=TEXT)])
+REJECTED_OBSERVATION = schema_of(OBSERVATION, reason=TEXT)
 TYPED_OBSERVATION = schema_of(
     id=LONG, site=TEXT, link=TEXT, observed_at=WALL_CLOCK, valor=DecimalType(18, 2)
 )
@@ -48,7 +49,9 @@ WATCHLIST = schema_of(url=TEXT)
 REDIRECT_HOP = schema_of(from_url=TEXT, to_url=TEXT, seen_at=WALL_CLOCK)
 PRODUCT_RULE = schema_of(priority=LONG, pattern=TEXT, produto=TEXT)
 
+# The count of some prices, and their sum, lowest and highest in cents.
+PRICE_TOTALS = {"n_obs": LONG, "total": LONG, "low": LONG, "high": LONG}
+
 _STATISTICS = {"min_valor": DOUBLE, "avg_valor": DOUBLE, "max_valor": DOUBLE}
-STATISTIC_FIELDS = list(_STATISTICS)
 SNAPSHOT = schema_of(id=LONG, produto=TEXT, ultimo_valor=DOUBLE, data_hora=TEXT, **_STATISTICS)
 HISTORY = schema_of(id=LONG, produto=TEXT, valor_atual=DOUBLE, data_hora=TEXT, **_STATISTICS)

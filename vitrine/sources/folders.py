@@ -2,6 +2,7 @@
 
 import re
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrameWriter, SparkSession
 
@@ -9,6 +10,10 @@ COMMIT_COLUMN = "commit"
 _COMMIT_NAME = re.compile(rf"{COMMIT_COLUMN}=(\d+)-(append|replace)-?(.*)")
 _LABEL = re.compile(r"[\w-]*")
 
+# Repeated links compress so well that a row group of the usual size would hold tens of millions of
+# rows, which no two tasks can share and no filter on id or date can skip part of.
+PARQUET_OPTIONS = {"parquet.block.size": 4 << 20}
+
 
 class Folder:
     """A folder, reached through the Hadoop file system that the session uses for its path."""
@@ -41,7 +46,7 @@ class Commit:
     label: str
 
     @classmethod
-    def from_name(cls, name: str) -> "Commit":
+    def from_name(cls, name: str) -> Self:
         number, kind, label = _COMMIT_NAME.fullmatch(name).groups()
         return cls(int(number), kind == "replace", label)
 
@@ -63,6 +68,10 @@ class CommitFolder(Folder):
         markers = self.matching(f"{COMMIT_COLUMN}=*/_SUCCESS")
         return sorted(Commit.from_name(marker.split("/")[0]) for marker in markers)
 
+    def started(self) -> list[Commit]:
+        """Every write, finished or not."""
+        return sorted(map(Commit.from_name, self.matching(f"{COMMIT_COLUMN}=*")))
+
     def has(self, label: str) -> bool:
         return any(commit.label == label for commit in self.commits())
 
@@ -73,8 +82,7 @@ class CommitFolder(Folder):
         for commit in self.commits() if label else ():
             if commit.label == label:
                 return commit
-        started = map(Commit.from_name, self.matching(f"{COMMIT_COLUMN}=*"))
-        commit = Commit(max((c.number for c in started), default=0) + 1, replaces, label)
+        commit = Commit(max((c.number for c in self.started()), default=0) + 1, replaces, label)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.mode("errorifexists").save(f"{self.path}/{commit.name}")
         return commit

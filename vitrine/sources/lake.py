@@ -93,8 +93,9 @@ class Lake:
 
     def _finished(self, files: DataFrame) -> DataFrame:
         """Leave out the files of appends that stopped halfway."""
-        commit = F.regexp_extract("_metadata.file_path", f".*/({COMMIT_COLUMN}=[^/]*)/", 1)
-        return files.where(commit.isin("", *(commit.name for commit in self.folder.commits())))
+        for commit in set(self.folder.started()) - set(self.folder.commits()):
+            files = files.where(~F.col("_metadata.file_path").contains(f"/{commit.name}/"))
+        return files
 
     @staticmethod
     def _located(files: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from vitrine.functions.columns import named
-from vitrine.sources.folders import Folder
+from vitrine.sources.folders import PARQUET_OPTIONS, Folder
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -67,7 +67,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     filters down and plan joins from the real size.
     """
     path = f"{scratch_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(path)
+    rows.write.options(**PARQUET_OPTIONS).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from vitrine.schemas import TEXT, schema_of
 from vitrine.sources.dataset import no_rows
-from vitrine.sources.folders import COMMIT_COLUMN, Commit, CommitFolder
+from vitrine.sources.folders import COMMIT_COLUMN, PARQUET_OPTIONS, Commit, CommitFolder
 
 
 class Table:
@@ -93,10 +93,11 @@ class Table:
     def _first_rows(self, commits: list[Commit]) -> DataFrame:
         if self._starts_as is None or (commits and commits[0].replaces):
             return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(self._starts_as).select(self.schema.names)
+        files = self.spark.read.schema(self.schema).parquet(self._starts_as)
+        return files.select(self.schema.names)
 
     def _write(self, rows: DataFrame, label: str, replaces: bool) -> Commit:
         writer = rows.select(self.schema.names).to(self.schema).write.format("parquet")
         if self._partition_by:
             writer = writer.partitionBy(*self._partition_by)
-        return self.folder.write(writer, label, replaces)
+        return self.folder.write(writer.options(**PARQUET_OPTIONS), label, replaces)

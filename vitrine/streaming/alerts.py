@@ -15,9 +15,15 @@ from vitrine.sources.tables import Table
 from vitrine.streaming.batches import for_each_batch
 
 _ALERT = schema_of(
-    id=LONG, link=TEXT, observed_at=WALL_CLOCK, price=DOUBLE, previous_id=LONG, previous_price=DOUBLE
+    id=LONG,
+    link=TEXT,
+    observed_at=WALL_CLOCK,
+    price=DOUBLE,
+    previous_id=LONG,
+    previous_price=DOUBLE,
 )
-_STATE = schema_of(link=TEXT, freshest=schema_of(second=LONG, not_id=LONG, cents=LONG), last_id=LONG)
+_FRESH_ROW = schema_of(second=LONG, not_id=LONG, cents=LONG)
+_STATE = schema_of(link=TEXT, freshest=_FRESH_ROW, last_id=LONG)
 
 
 def alerts(workspace: Workspace) -> Table:

@@ -19,7 +19,8 @@ def for_each_batch(
     """Call ``handle(batch, label)`` for each batch.
 
     A batch that is replayed after a failure has the same label, and a table ignores a second write
-    under one label. Without ``every``, such as ``"5 minutes"``, the query ends when it has caught up.
+    under one label. Without ``every``, such as ``"5 minutes"``, the query ends when it has caught
+    up.
     """
     query_id: Future[str] = Future()
 

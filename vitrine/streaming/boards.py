@@ -24,14 +24,14 @@ from vitrine.functions.stamps import DAY, HOUR, wall_clock
 from vitrine.jobs.workspace import Workspace
 from vitrine.operators.catalog import Catalog
 from vitrine.operators.observations import timed, timed_prices
-from vitrine.schemas import LONG, TEXT, WALL_CLOCK, schema_of
+from vitrine.schemas import LONG, PRICE_TOTALS, TEXT, WALL_CLOCK, schema_of
 from vitrine.sources.tables import Table
 from vitrine.streaming.batches import for_each_batch
 
-_WINDOW = schema_of(
-    produto=TEXT, window_start=WALL_CLOCK, n_obs=LONG, total=LONG, low=LONG, high=LONG
+_WINDOW = schema_of(produto=TEXT, window_start=WALL_CLOCK, **PRICE_TOTALS)
+_RUN = schema_of(
+    site=TEXT, started_at=WALL_CLOCK, ended_at=WALL_CLOCK, n_obs=LONG, n_bad_price=LONG
 )
-_RUN = schema_of(site=TEXT, started_at=WALL_CLOCK, ended_at=WALL_CLOCK, n_obs=LONG, n_bad_price=LONG)
 
 
 def _window_totals(workspace: Workspace) -> Table:
@@ -79,8 +79,9 @@ def start_collection_runs(
 ) -> StreamingQuery:
     """Keep each shop's runs: stretches of observations at most ``max_pause`` seconds apart.
 
-    Rows within one block of ``max_pause`` seconds belong to one run anyway, so a batch is reduced to
-    such blocks. Blocks and stored runs then merge as sessions, which lets a late row join two runs.
+    Rows within one block of ``max_pause`` seconds belong to one run anyway, so a batch is reduced
+    to such blocks. Blocks and stored runs then merge as sessions, which lets a late row join two
+    runs.
     """
     table = collection_runs(workspace)
 

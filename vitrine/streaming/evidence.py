@@ -23,11 +23,11 @@ def page_evidence(workspace: Workspace) -> Table:
 
 
 def _observations(arrivals: DataFrame) -> DataFrame:
-    return arrivals.where(F.isnotnull("id")).select(*OBSERVATION_KEY, "id", "valor")
+    return arrivals.where(F.isnotnull("id")).drop("capture_id", "has_html")
 
 
 def _captures(arrivals: DataFrame) -> DataFrame:
-    return arrivals.where(F.isnotnull("capture_id")).select(*OBSERVATION_KEY, "capture_id", "has_html")
+    return arrivals.where(F.isnotnull("capture_id")).drop("id", "valor")
 
 
 def _meet(new: DataFrame, others: DataFrame) -> DataFrame:

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from vitrine.jobs.marts import append_history
 from vitrine.jobs.workspace import Workspace
@@ -17,7 +16,7 @@ from vitrine.streaming.batches import for_each_batch
 
 def live_snapshot(workspace: Workspace) -> Table:
     """The snapshot that the stream maintains. ``last_id`` is the observation that a row shows."""
-    return workspace.table("live_snapshot", StructType([*SNAPSHOT, *schema_of(last_id=LONG)]))
+    return workspace.table("live_snapshot", schema_of(SNAPSHOT, last_id=LONG))
 
 
 def start_snapshot(

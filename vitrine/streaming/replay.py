@@ -12,7 +12,9 @@ from vitrine.jobs.workspace import Workspace
 _SAMPLE_ROWS = 1_000
 
 
-def consecutive_parts(table: DataFrame, column: str, *within: str, parts: int = 3) -> list[DataFrame]:
+def consecutive_parts(
+    table: DataFrame, column: str, *within: str, parts: int = 3
+) -> list[DataFrame]:
     """All rows of ``table``, divided into ranges of ``column`` of about the same size.
 
     ``column`` and the columns ``within`` it identify a row. The bounds come from rows picked by a
