@@ -20,8 +20,8 @@ def _session() -> SparkSession:
 
 
 def _list(_: argparse.Namespace) -> None:
-    for name, plan in all_plans().items():
-        print(f"{name:35}{inspect.getdoc(plan).splitlines()[0]}")
+    purposes = {name: inspect.getdoc(plan).splitlines()[0] for name, plan in all_plans().items()}
+    print("\n".join(f"{name:35}{purpose}" for name, purpose in purposes.items()))
 
 
 def _run(options: argparse.Namespace) -> None:

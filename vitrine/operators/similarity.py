@@ -1,16 +1,22 @@
 """Matching sets of words without comparing every set with every other."""
 
 from fractions import Fraction
+from functools import cache, reduce
+from itertools import combinations
+from math import comb
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.operators.lookup import join_lookup
+from vitrine.settings import shuffle_partitions
 from vitrine.sources.scratch import materialize
 
-# Sets of up to this many words are first looked up with up to two of their words left out.
-_MAX_NEAR_WORDS = 24
-_LEFT_OUT = 2
+# A set of up to this many words is looked up under at most this many of its largest subsets. That
+# is every useful subset of a dozen words, and never fewer than those that lack two words.
+_MAX_LOOKUP_WORDS = 24
+_MAX_SUBSETS = 1_024
+_ALWAYS_LEFT_OUT = 2
 
 
 def _ceil_share(size: Column, share: Fraction) -> Column:
@@ -54,17 +60,51 @@ def best_contained(texts: DataFrame, names: DataFrame, at_least: Fraction) -> Da
 
 
 def most_similar(sources: DataFrame, candidates: DataFrame, at_least: Fraction) -> DataFrame:
-    """For each source ``(key, words)``, the candidate of greatest Jaccard similarity, exactly.
+    """For each source ``(key, words)``, the candidate of greatest Jaccard similarity.
 
-    Returns ``(key, match, similarity)`` where the similarity reaches ``at_least``. Popular products
-    have crowds of nearly equal titles, in which any search by shared words meets all pairs. So near
-    matches are looked up first, at a fixed cost per set. That settles the crowds, and only sources
-    that could still do better are searched for by their rarest words.
+    Returns ``(key, match, similarity)`` for every source whose best reaches ``at_least``. Popular
+    products have crowds of nearly equal titles, in which any search by shared words meets all
+    pairs. So sets are looked up by their subsets instead, at a fixed cost per set. That finds the
+    best match between two short sets. A search by rare words covers the long sets, and only for
+    sources that could still do better.
+    """
+    sets = _comparable(sources, candidates, at_least)
+    sources, candidates = sets.where("is_source"), sets.where(~F.col("is_source"))
+    found = materialize(sources.join(_by_subsets(sources, candidates), "id", "left"))
+    # What the lookup missed lacks three or more of the source's words, or adds three or more.
+    best_missed = F.size("words") / (F.col("size") + _ALWAYS_LEFT_OUT + 1)
+    looked_up = F.size("words") <= _MAX_LOOKUP_WORDS - _ALWAYS_LEFT_OUT
+    settled = F.coalesce(looked_up & (F.col("similarity") >= best_missed), F.lit(False))
+    searched = _by_rare_words(found.where(~settled), candidates)
+    return (
+        searched.unionByName(found.select(searched.columns))
+        .where(F.col("similarity") >= float(at_least))
+        .groupBy("key")
+        .agg(F.max(F.struct("similarity", "match")).alias("best"))
+        .select("key", "best.match", "best.similarity")
+    )
+
+
+@cache
+def _omissions(n_words: int) -> list[int]:
+    """The ways to leave words out of a set for its lookup, as bit masks, fewest words first."""
+    masks = []
+    for n in range(n_words + 1):
+        if len(masks) + comb(n_words, n) > _MAX_SUBSETS:
+            break
+        masks += [sum(1 << at for at in places) for places in combinations(range(n_words), n)]
+    return masks
+
+
+def _comparable(sources: DataFrame, candidates: DataFrame, at_least: Fraction) -> DataFrame:
+    """Both sides' sets, each with its full ``size`` and only the ``words`` that both sides use.
+
+    A match must share ``needed`` words. A set is ``exhausted`` if its lookup tries all such
+    subsets.
     """
     sets = sources.withColumn("is_source", F.lit(True)).unionByName(
         candidates.withColumn("is_source", F.lit(False))
     )
-    # A word that the other side never uses cannot be shared; it only counts towards the size.
     on_both_sides = (
         sets.select(F.explode("words").alias("word"), "is_source")
         .groupBy("word")
@@ -72,67 +112,76 @@ def most_similar(sources: DataFrame, candidates: DataFrame, at_least: Fraction)
         .where(F.col("in_source") & (F.col("count") > 0))
         .drop("in_source")
     )
-    sets = materialize(_by_rarity(sets.withColumn("size", F.size("words")), on_both_sides))
-    sources = sets.where("is_source").drop("is_source")
-    candidates = _smallest_by(sets.where(~F.col("is_source")), "words")
-
-    near = materialize(sources.join(_near_matches(sources, candidates), "key", "left"))
-    # What the lookup missed lacks three or more of the source's words, or adds three or more.
-    best_missed = F.size("words") / (F.col("size") + _LEFT_OUT + 1)
-    looked_up = F.size("words") <= _MAX_NEAR_WORDS - _LEFT_OUT
-    settled = F.coalesce(looked_up & (F.col("similarity") >= best_missed), F.lit(False))
-    far = _far_matches(near.where(~settled), candidates, at_least)
-    return _best(near.select(far.columns).unionByName(far)).where(
-        F.col("similarity") >= float(at_least)
+    most_omitted = [_omissions(n)[-1].bit_count() for n in range(_MAX_LOOKUP_WORDS + 1)]
+    spare = F.size("words") - F.col("needed")
+    exhausted = F.coalesce(spare <= F.get(F.lit(most_omitted), F.size("words")), F.lit(False))
+    return materialize(
+        _by_rarity(sets.withColumn("size", F.size("words")), on_both_sides)
+        .withColumn("needed", _ceil_share(F.col("size"), at_least))
+        .where(spare >= 0)
+        .withColumns(
+            {
+                "id": F.xxhash64("key"),
+                "hashes": F.transform("words", lambda word: F.xxhash64(word)),
+                "exhausted": exhausted,
+            }
+        )
     )
 
 
-def _smallest_by(sets: DataFrame, column: str) -> DataFrame:
-    """Of candidates that share the same words with a source, the smallest is the most similar."""
-    smallest = sets.groupBy(column).agg(F.min(F.struct("size", "key")).alias("smallest"))
-    return smallest.select(column, "smallest.*")
-
-
-def _best(pairs: DataFrame) -> DataFrame:
-    best = F.max(F.struct("similarity", "match")).alias("best")
-    return pairs.groupBy("key").agg(best).select("key", "best.match", "best.similarity")
+def _subsets(sets: DataFrame) -> DataFrame:
+    """A row for each subset under which a set is looked up, with its hash and its size."""
+    omissions = str([_omissions(n) for n in range(_MAX_LOOKUP_WORDS + 1)])
+    masks = F.get(F.from_json(F.lit(omissions), "array<array<int>>"), F.size("hashes"))
+    kept = (
+        F.coalesce(F.when(F.bit_get("omitted", F.lit(at)) == 0, F.get("hashes", at)), F.lit(0))
+        for at in range(_MAX_LOOKUP_WORDS)
+    )
+    return (
+        sets.repartition(shuffle_partitions(sets.sparkSession), "id")
+        .withColumn("omitted", F.explode(masks))
+        .withColumn("shared", F.size("hashes") - F.bit_count("omitted"))
+        .where(F.col("shared") >= F.col("needed"))
+        .select("id", "size", "shared", reduce(lambda a, b: a.bitwiseXOR(b), kept).alias("subset"))
+    )
 
 
-def _jaccard(shared: Column) -> Column:
-    return (shared / (F.col("size") + F.col("match_size") - shared)).alias("similarity")
+def _jaccard(shared: Column, other_size: Column) -> Column:
+    return (shared / (F.col("size") + other_size - shared)).alias("similarity")
 
 
-def _subsets(sets: DataFrame) -> DataFrame:
-    """A row for each set with none, one or two of its words left out."""
-    size = F.size("words")
-    kept = F.filter("words", lambda _, at: (at != F.col("first")) & (at != F.col("second")))
-    # Position ``size`` lies beyond the last word and leaves nothing out.
-    return (
-        sets.where(size <= _MAX_NEAR_WORDS)
-        .withColumn("first", F.explode(F.sequence(F.lit(0), size)))
-        .withColumn("second", F.explode(F.sequence(F.least(F.col("first") + 1, size), size)))
-        .withColumn("kept", kept)
-        .withColumns({"subset": F.array_join("kept", " "), "shared": F.size("kept")})
-        .select("key", "size", "subset", "shared")
+def _compared(pairs: DataFrame, identity: str) -> DataFrame:
+    shared = F.size(F.array_intersect("words", "other.words"))
+    return pairs.select(
+        identity, F.col("other.key").alias("match"), _jaccard(shared, F.col("other.size"))
     )
 
 
-def _near_matches(sources: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Each subset keeps one candidate, so the join yields no pairs beyond one per subset."""
-    index = _smallest_by(_subsets(candidates), "subset").toDF("subset", "match_size", "match")
-    found = join_lookup(_subsets(sources), index, ["subset"])
-    return _best(found.select("key", "match", _jaccard(F.col("shared"))))
+def _as_other() -> Column:
+    return F.struct("key", "size", "words").alias("other")
 
 
-def _far_matches(sources: DataFrame, candidates: DataFrame, at_least: Fraction) -> DataFrame:
-    """Prefix filtering (Chaudhuri et al., 2006): similar sets share one of their rarest words."""
+def _by_subsets(sources: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Of all candidates with a subset the smallest is the most similar, so no other is kept."""
+    index = _subsets(candidates).groupBy("subset").agg(F.min(F.struct("size", "id")).alias("best"))
+    rank = F.struct(_jaccard(F.col("shared"), F.col("best.size")), "best.id")
+    best = (
+        join_lookup(_subsets(sources), index, ["subset"])
+        .groupBy("id")
+        .agg(F.max(rank)["id"].alias("other_id"))
+    )
+    others = candidates.select(F.col("id").alias("other_id"), _as_other())
+    return _compared(join_lookup(materialize(sources.join(best, "id")), others, ["other_id"]), "id")
 
-    def by_rare_word(sets: DataFrame, needed: Column) -> DataFrame:
-        rarest = F.slice("words", 1, F.greatest(F.size("words") - needed + 1, F.lit(0)))
-        return sets.select(F.explode(rarest).alias("word"), "key", "size", "words")
 
-    needed = _ceil_share(F.col("size"), at_least)
-    to_do_better = F.greatest(needed, F.floor(F.col("size") * F.col("similarity")).cast("int"))
-    index = by_rare_word(candidates, needed).toDF("word", "match", "match_size", "match_words")
-    pairs = join_lookup(by_rare_word(sources, to_do_better), index, ["word"])
-    return pairs.select("key", "match", _jaccard(F.size(F.array_intersect("words", "match_words"))))
+def _by_rare_words(sources: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Prefix filtering (Chaudhuri et al., 2006): similar sets share one of their rarest words."""
+    rarest = F.explode(F.slice("words", 1, F.size("words") - F.col("needed") + 1)).alias("word")
+    to_do_better = F.greatest("needed", F.floor(F.col("size") * F.col("similarity")).cast("int"))
+    probes = sources.withColumn("needed", to_do_better).select(
+        "key", "size", "words", "exhausted", rarest
+    )
+    # Two exhausted sets have been compared already.
+    open_to = F.explode(F.array_distinct(F.array(F.lit(False), ~F.col("exhausted"))))
+    index = candidates.select(_as_other(), "exhausted", rarest).withColumn("exhausted", open_to)
+    return _compared(join_lookup(probes, index, ["word", "exhausted"]), "key")
