@@ -40,5 +40,7 @@ def local_session(cores: int | str = "*", memory: str = "8g", partitions: int =
         .config("spark.sql.shuffle.partitions", partitions)
         .config("spark.ui.enabled", False)
         .config("spark.ui.showConsoleProgress", False)
+        # Recording a Python call site for every column expression slows planning down a lot.
+        .config("spark.python.sql.dataFrameDebugging.enabled", False)
         .getOrCreate()
     )
