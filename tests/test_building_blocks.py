@@ -84,6 +84,13 @@ def test_a_salted_lookup_spreads_the_hot_key(spark, skewed, configure):
     assert largest_share(joined, F.spark_partition_id()) < 0.15
 
 
+def test_labelling_spreads_a_hot_link(spark, skewed, configure):
+    configure({"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": 16})
+    catalog = Catalog(frame(spark, [(1, "7", "seven")], PRODUCT_RULE))
+    labelled = catalog.label(skewed.withColumn("link", F.col("key").cast("string")))
+    assert largest_share(labelled, F.spark_partition_id()) < 0.15
+
+
 @pytest.mark.parametrize("compiled_rules", [0, 1_000])
 @pytest.mark.parametrize("shortest", [0, 2])
 def test_catalog_finds_every_matching_rule(spark, configure, compiled_rules, shortest):

@@ -11,7 +11,12 @@ from vitrine.analysis.quality import InvalidObservations, faults
 from vitrine.jobs import link_state
 from vitrine.jobs.collect import collect_to_lake
 from vitrine.jobs.load import load_crawler_lake
-from vitrine.jobs.marts import append_history, refresh_last_prices, refresh_snapshot
+from vitrine.jobs.marts import (
+    append_history,
+    rebuild_history,
+    refresh_last_prices,
+    refresh_snapshot,
+)
 from vitrine.jobs.publish import publish_marts
 from vitrine.jobs.workspace import Workspace
 from vitrine.operators.catalog import Catalog
@@ -151,6 +156,14 @@ def test_the_history_continues_across_runs(spark, catalog, workspace, monkeypatc
     assert_same_rows(history.where("min_valor < max_valor"), expected)
 
 
+def test_a_rebuilt_history_continues_from_corrected_prices(spark, catalog, workspace):
+    append_history(frame(spark, daily_prices("a", [10, 1])), catalog, workspace)
+    rebuild_history(frame(spark, daily_prices("a", [10, 12])), catalog, workspace)
+    append_history(frame(spark, daily_prices("a", [10, 12, 14])), catalog, workspace)
+    found = workspace.history.read().select("id", "min_valor", "avg_valor")
+    assert_same_rows(found, [(1, 10.0, 10.0), (2, 10.0, 11.0), (3, 10.0, 12.0)])
+
+
 def test_published_marts_follow_the_stored_ones(spark, catalog, workspace, tmp_path):
     connection = embedded_connection(spark, str(tmp_path))
     for count in (2, 10):

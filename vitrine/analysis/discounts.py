@@ -41,7 +41,7 @@ def promotions(observations: DataFrame, max_length: int = WEEK) -> DataFrame:
 def sale_day_verdicts(
     observations: DataFrame, sale_day: date, run_up_days: int = 14, usual_days: int = 60
 ) -> DataFrame:
-    """Judge each link's lowest price on ``sale_day``.
+    """Rate each link's lowest price on ``sale_day``.
 
     The discount is ``real`` against the median price before the run-up, ``inflated`` if it exists
     only against the median of the run-up, and otherwise ``none``.

@@ -83,7 +83,7 @@ def find_corrections(observations: DataFrame, pages: DataFrame) -> DataFrame:
 def correct_prices(pages: DataFrame, workspace: Workspace) -> DataFrame:
     """Apply ``find_corrections`` as one new version of the table, log them, and return them.
 
-    History rows are never rewritten, so correct observations before the history takes them in.
+    A history that has already taken in the old prices needs ``jobs.marts.rebuild_history``.
     """
     table = workspace.observations
     stored = table.read()

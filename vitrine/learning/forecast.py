@@ -27,7 +27,7 @@ def forecasts(observations: DataFrame, first_date: date, horizon: int = 14) -> D
     """Forecast ``horizon`` days from ``first_date`` for the links seen in as many days before it.
 
     Only earlier rows inform a forecast. The ``actual`` close and the ``last_close`` before
-    ``first_date`` are returned beside it, so that it can be judged.
+    ``first_date`` are returned beside it, so that its error can be measured.
     """
     origin = day_number(first_date)
     links = materialize(

@@ -22,7 +22,7 @@ _AMOUNT = rf"(?U)\A\s*+(?:R?\$\s*+)?({_WHOLE})(?:[.,]([0-9][0-9])?)?\s*+\z"
 _CENTS = r"\A[0-9]{2}\z"
 # How far, as a log ratio, the price on a page may be from the price that was expected.
 _TOLERANCE = 0.3
-# A place with few examples is judged as if it had this many more, at the rate of its context.
+# A place with few examples is scored as if it had this many more, at the rate of its context.
 _PRIOR_EXAMPLES = 10
 
 
@@ -41,7 +41,7 @@ def recovered_prices(
     products' prices elsewhere.
     """
     candidates = materialize(_candidates(pages, shops))
-    places = trusted_places(candidates, _expected_prices(candidates, observations))
+    places = _trusted_places(candidates, _expected_prices(candidates, observations))
     found = ("context", "whole_class", "cents_class", "valor")
     # An empty element of a class that elsewhere holds the cents means the price did not render.
     cents_classes = candidates.select("whole_class", F.col("cents_class").alias("empty_class"))
@@ -106,9 +106,8 @@ def _expected_prices(candidates: DataFrame, observations: DataFrame) -> DataFram
     last = materialize(last.select(F.col("link").alias("url"), F.ln("last_cents").alias("own")))
     code = F.explode(codes_of("url")).alias("code")
     # Whole thousandths keep the means independent of row order.
-    by_code = last.select(code, "own").groupBy("code").agg(
-        (F.avg(F.floor(1_000 * F.col("own"))) / 1_000).alias("level"), F.count("*").alias("links")
-    )
+    level = (F.avg(F.floor(1_000 * F.col("own"))) / 1_000).alias("level")
+    by_code = last.select(code, "own").groupBy("code").agg(level, F.count("*").alias("links"))
     urls = materialize(candidates.select("url").distinct().join(last, "url", "left"))
     borrowed = (
         join_lookup(urls.where(F.isnull("own")).select("url", code), by_code, ["code"])
@@ -118,7 +117,7 @@ def _expected_prices(candidates: DataFrame, observations: DataFrame) -> DataFram
     return urls.dropna().toDF("url", "expected").unionByName(borrowed)
 
 
-def trusted_places(candidates: DataFrame, expected: DataFrame) -> DataFrame:
+def _trusted_places(candidates: DataFrame, expected: DataFrame) -> DataFrame:
     """Each ``(context, whole_class)`` with the ``confidence`` that it holds a page's price."""
     place = ["context", "whole_class"]
     miss = F.abs(F.ln(checked_price_cents("valor")) - F.col("expected"))

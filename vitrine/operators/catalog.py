@@ -60,8 +60,10 @@ class Catalog:
 
     def label(self, rows: DataFrame, default: str | None = OTHER_PRODUCT) -> DataFrame:
         """``label_links`` for rows that repeat their links: each link is matched only once."""
-        products = self.label_links(rows.select("link").distinct(), default)
-        return join_lookup(rows, products, ["link"])
+        links = self.with_matches(rows.groupBy("link").agg(F.count("*").alias("_rows")))
+        products = links.withColumn("produto", _winner(F.col("matches"), default)).drop("matches")
+        labelled = join_lookup(rows, products, ["link"], counted_in="_rows").drop("_rows")
+        return labelled.where(F.col("produto").isNotNull())
 
     def label_series(self, series: Series, default: str | None = OTHER_PRODUCT) -> DataFrame:
         """``label`` for a series of links, which needs no join: a slice's first row is matched."""

@@ -8,7 +8,7 @@ from pyspark.sql.types import NumericType
 
 from vitrine.operators.slicing import rows_per_slice
 from vitrine.settings import MAX_BROADCAST_BYTES
-from vitrine.sources.scratch import materialize_measured
+from vitrine.sources.scratch import materialize, materialize_measured
 
 _BYTES_PER_FIELD = 8
 
@@ -20,24 +20,35 @@ def _row_bytes(table: DataFrame) -> Column:
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: Sequence[str],
+    how: str = "inner",
+    counted_in: str | None = None,
 ) -> DataFrame:
     """Join ``rows`` with a ``lookup`` that has one row, or a few, for each ``key``.
 
     The lookup is stored and measured. A small one is broadcast. Otherwise both sides are shuffled:
     the rows of a hot key are spread over several tasks, each of which gets that key's lookup rows.
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. If the lookup has a column with
+    each key's number of rows, naming it as ``counted_in`` saves counting them again.
     """
+    key = list(key)
     lookup, size = materialize_measured(lookup, bytes=F.sum(_row_bytes(lookup)))
     if (size["bytes"] or 0) <= MAX_BROADCAST_BYTES.read(rows.sparkSession):
-        return rows.join(F.broadcast(lookup), list(key), how)
-    return _join_salted(rows, lookup, list(key), how)
+        return rows.join(F.broadcast(lookup), key, how)
+    if counted_in:
+        counts = lookup.select(*key, F.col(counted_in).alias("count"))
+    else:
+        counts = materialize(rows.groupBy(*key).count())
+    return _join_salted(rows, lookup, key, how, counts)
 
 
-def _join_salted(rows: DataFrame, lookup: DataFrame, key: list[str], how: str) -> DataFrame:
-    counts, size = materialize_measured(rows.groupBy(*key).count(), rows=F.sum("count"))
-    share = rows_per_slice(rows.sparkSession, size["rows"] or 0)
-    # Fewer keys than there are slices can each hold more than a slice.
+def _join_salted(
+    rows: DataFrame, lookup: DataFrame, key: list[str], how: str, counts: DataFrame
+) -> DataFrame:
+    share = rows_per_slice(rows.sparkSession, counts.agg(F.sum("count")).first()[0] or 0)
+    # Fewer keys than there are slices can each hold more than a slice, which bounds this broadcast.
     hot = counts.where(F.col("count") > share)
     hot = F.broadcast(hot.select(*key, F.ceil(F.col("count") / share).alias("_salts")))
     n_salts = F.coalesce("_salts", F.lit(1))

@@ -7,7 +7,7 @@ statistics are those of one exact link, never of a whole product.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.functions.columns import named, zero_if_null
+from vitrine.functions.columns import computed_once, named, zero_if_null
 from vitrine.functions.folds import fold_rows, mart_statistics, price_totals
 from vitrine.functions.prices import money, parse_price
 from vitrine.functions.stamps import history_label, snapshot_label
@@ -42,10 +42,10 @@ def link_stats(observations: DataFrame) -> DataFrame:
 
 def attach_link_stats(observations: DataFrame) -> DataFrame:
     """Every observation with its link's all-time statistics and its place in that range, 0 to 1."""
-    totals = link_totals(observations).select("link", *price_totals())
-    rows = observations.select("id", "link", parse_price("valor").alias("cents"))
+    rows = computed_once(observations, cents=parse_price("valor")).select("id", "link", "cents")
+    totals = rows.groupBy("link").agg(*fold_rows(price_totals()), F.count("*").alias("n_rows"))
     position = F.try_divide(F.col("cents") - F.col("low"), F.col("high") - F.col("low"))
-    return join_lookup(rows, totals, ["link"], "left").select(
+    return join_lookup(rows, totals, ["link"], "left", counted_in="n_rows").select(
         "id",
         "link",
         money("cents").alias("price"),

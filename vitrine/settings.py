@@ -19,7 +19,7 @@ class Limit:
 # A group with fewer rows than this is never worth splitting over several tasks.
 MIN_SLICE_ROWS = Limit("spark.vitrine.minSliceRows", 50_000)
 # The largest measured size at which a lookup table is broadcast instead of shuffled.
-MAX_BROADCAST_BYTES = Limit("spark.vitrine.maxBroadcastBytes", 32 << 20)
+MAX_BROADCAST_BYTES = Limit("spark.vitrine.maxBroadcastBytes", 64 << 20)
 # The most catalog rules that are compiled into an expression instead of being joined.
 MAX_COMPILED_RULES = Limit("spark.vitrine.maxCompiledRules", 5_000)
 

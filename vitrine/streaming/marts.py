@@ -31,10 +31,11 @@ def start_snapshot(
 
     def upsert(changed_links: DataFrame, label: str) -> None:
         # The batch is always computed, even on a replay: that is what commits the state store.
-        latest = materialize(latest_per_product(changed_links, catalog))
+        # It comes down to one row per product, which is one small file.
+        latest = materialize(latest_per_product(changed_links, catalog).coalesce(1))
         current = table.read()
         shown = current.select("produto", F.col("last_id").alias("shown_id"))
-        updates = latest.join(shown, "produto", "left").where(
+        updates = shown.join(latest, "produto", "right").where(
             F.isnull("shown_id") | (F.col("last_id") >= F.col("shown_id"))
         )
         table.replace(upsert_snapshot(current, updates), label)
