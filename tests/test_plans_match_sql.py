@@ -3,6 +3,7 @@
 import pytest
 
 from tests.comparing import assert_matches_sql
+from tests.made_up import write_tables
 from vitrine.plans.index import all_plans, sql_of
 
 PLANS = all_plans()
@@ -19,3 +20,8 @@ def test_on_sample_tables(spark, sample_dir, name):
 @pytest.mark.usefixtures("as_if_large")
 def test_on_awkward_tables(spark, awkward_dir, name):
     assert_matches_sql(PLANS[name](spark, awkward_dir), awkward_dir, sql_of(name))
+
+
+@pytest.mark.parametrize("name", [name for name in PLANS if not sql_of(name)])
+def test_the_other_plans_return_nothing_for_empty_tables(spark, tmp_path, name):
+    assert PLANS[name](spark, write_tables(tmp_path)).isEmpty()

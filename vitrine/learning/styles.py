@@ -9,10 +9,11 @@ from vitrine.functions.columns import sum_if
 from vitrine.operators.medians import histogram, with_median
 from vitrine.operators.observations import price_series
 from vitrine.operators.series import previous
-from vitrine.sources.scratch import materialize
+from vitrine.sources.scratch import materialize, materialize_measured
 
 _SHARES = ("change_share", "low_share", "high_share")
-_GRID = 100
+_GRID = 500
+_CELLS_PER_TASK = 200_000
 _STARTS = 2
 
 
@@ -41,19 +42,18 @@ def style_shares(observations: DataFrame, min_rows: int = 20) -> DataFrame:
 def _centres(shares: DataFrame, n_styles: int) -> list[list[float]]:
     """Cluster centres, from steadiest to most often repriced.
 
-    The links are counted on a fine grid first. The grid has a fixed size, so the iterations cost
-    the same for any number of links, and in sorted order it gives the same centres every time.
+    The links are counted on a fine grid first, which bounds the cost of the iterations. The random
+    starts depend on how the rows are laid out, so the layout is made to follow from the data alone.
     """
-    cells = (
-        shares.groupBy(*((F.rint(F.col(name) * _GRID) / _GRID).alias(name) for name in _SHARES))
-        .count()
-        .toArrow()
-        .sort_by([(name, "ascending") for name in _SHARES])
-    )
-    if not len(cells):
+    on_grid = ((F.rint(F.col(name) * _GRID) / _GRID).alias(name) for name in _SHARES)
+    cells, size = materialize_measured(shares.groupBy(*on_grid).count(), cells=F.count("*"))
+    if not size["cells"]:
         return [[0.0] * len(_SHARES)]
-    grid = shares.sparkSession.createDataFrame(cells).coalesce(1)
-    grid = grid.withColumn("features", array_to_vector(F.array(*_SHARES)))
+    grid = (
+        cells.repartition(size["cells"] // _CELLS_PER_TASK + 2, *_SHARES)
+        .sortWithinPartitions(*_SHARES)
+        .withColumn("features", array_to_vector(F.array(*_SHARES)))
+    )
     k_means = KMeans(k=n_styles, weightCol="count", maxIter=200)
     fits = (k_means.setSeed(seed).fit(grid) for seed in range(_STARTS))
     best = min(fits, key=lambda model: model.summary.trainingCost)
