@@ -81,6 +81,7 @@ def as_if_large(configure) -> None:
             MAX_BROADCAST_BYTES.key: 0,
             "spark.sql.shuffle.partitions": 4,
             "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.execution.arrow.maxRecordsPerBatch": 10,
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.ansi.enabled": False,
         }

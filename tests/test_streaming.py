@@ -1,6 +1,9 @@
 """Streams under any order of arrival, restarts and replayed batches."""
 
+import os
+import time
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,7 +15,7 @@ from vitrine.operators.catalog import Catalog
 from vitrine.plans import streams
 from vitrine.plans.index import sql_of
 from vitrine.sources.dataset import Dataset
-from vitrine.streaming import alerts, boards, evidence, marts
+from vitrine.streaming import alerts, boards, evidence, ingest, marts
 from vitrine.streaming.replay import consecutive_parts, replay
 
 SNAPSHOT_VALUES = "SELECT * EXCLUDE (first_id, last_id) FROM snapshot_updates"
@@ -72,6 +75,16 @@ def test_rows_out_of_id_order_are_not_dropped_silently(spark, workspace):
         alerts.start_alerts(table.stream(), workspace).awaitTermination()
 
 
+def test_a_lake_file_is_loaded_however_old_it_is(workspace):
+    workspace.ensure_tables()
+    for link, modified in (("new", time.time()), ("old", 0)):
+        file = Path(workspace.path("crawler_lake"), f"{link}.csv")
+        file.write_text(f"A,{link},2024-01-01,10:00:00,1.00\n")
+        os.utime(file, (modified, modified))
+        ingest.start_loading(workspace).awaitTermination()
+    assert_same_rows(workspace.observations.read().select("id", "link"), [(1, "new"), (2, "old")])
+
+
 def resumed(plan, data, workspace, fail_once_at, table):
     """Stop a plan just after its second batch has written to ``table``, and run it again."""
     fail_once_at(table, write=2, after=True)

@@ -86,7 +86,8 @@ class Lake:
     def stream_lines(self, files_per_batch: int | None = None) -> DataFrame:
         """The lines of files as they appear. Apply ``with_position`` to each batch."""
         self.create_if_absent()
-        reader = self.spark.readStream.options(**_LINES)
+        # By default Spark ignores a file that is a week older than the newest one it has seen.
+        reader = self.spark.readStream.options(**_LINES, maxFileAge="36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return self._located(reader.text(self.folder.path))
