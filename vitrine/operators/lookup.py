@@ -41,12 +41,13 @@ def join_lookup(
         counts = lookup.select(*key, F.col(counted_in).alias("count"))
     else:
         counts = materialize(rows.groupBy(*key).count())
-    return _join_salted(rows, lookup, key, how, counts)
+    return join_salted(rows, lookup, key, how, counts)
 
 
-def _join_salted(
+def join_salted(
     rows: DataFrame, lookup: DataFrame, key: list[str], how: str, counts: DataFrame
 ) -> DataFrame:
+    """The shuffled join of ``join_lookup``. ``counts`` is stored: ``key`` and its rows' ``count``."""
     share = rows_per_slice(rows.sparkSession, counts.agg(F.sum("count")).first()[0] or 0)
     # Fewer keys than there are slices can each hold more than a slice, which bounds this broadcast.
     hot = counts.where(F.col("count") > share)
