@@ -1,17 +1,19 @@
-"""Walking redirects. The number of passes grows with the logarithm of the longest chain.
+"""Walking graphs. The number of passes grows with the logarithm of the longest chain.
 
-Every pass is stored, which cuts the lineage. Both sides of each join are then plain scans, so
-adaptive execution can split the partition of an address that very many others point to.
+Every pass is stored, which cuts the lineage, and frees what earlier passes stored. All joins are
+lookups, so the rows of a node that very many others point to are spread over many tasks.
 """
 
-from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.operators.lookup import join_lookup
-from vitrine.sources.scratch import materialize, materialize_measured
+from vitrine.operators.lookup import Lookup, join_lookup, total_bytes
+from vitrine.sources.scratch import materialize, materialize_measured, scratch_scope
+
+# Passes that go by the nodes' own order, which finishes stars and cliques at once.
+_ORDERED_PASSES = 3
 
 
 def follow_to_end(pointers: DataFrame) -> DataFrame:
@@ -21,65 +23,74 @@ def follow_to_end(pointers: DataFrame) -> DataFrame:
     pass lets an unfinished walk adopt the walk of its target, doubling its length. Walks of every
     length up to the longest exist, so once a pass ends none, the rest never end.
     """
-    walks = materialize(
-        pointers.withColumns({"steps": F.lit(1).cast("long"), "ends": F.lit(False)})
-    )
+    walks = pointers.withColumns({"steps": F.lit(1).cast("long"), "ends": F.lit(False)})
     n_open = None
-    while True:
-        onward = walks.select(
-            F.col("node").alias("target"), F.struct("target", "steps", "ends").alias("rest")
-        )
-        longer = (
-            walks.where(~F.col("ends"))
-            .join(onward, "target", "left")
-            .select(
-                "node",
-                F.coalesce("rest.target", "target").alias("target"),
-                (F.col("steps") + F.coalesce("rest.steps", F.lit(0))).alias("steps"),
-                F.coalesce("rest.ends", F.lit(True)).alias("ends"),
-            )
-        )
-        walks, counted = materialize_measured(
-            walks.where("ends").unionByName(longer), open=F.count_if(~F.col("ends"))
-        )
-        if counted["open"] in (0, n_open):
-            return walks
-        n_open = counted["open"]
+    with scratch_scope() as scope:
+        while True:
+            measures = {"open": F.count_if(~F.col("ends")), "bytes": total_bytes(walks)}
+            walks, found = materialize_measured(walks, **measures)
+            if found["open"] in (0, n_open):
+                return scope.hand_on(walks)
+            scope.free_all_but(walks)
+            n_open = found["open"]
+            walks = walks.where("ends").unionByName(_doubled(Lookup(walks, found["bytes"])))
+
+
+def _doubled(walks: Lookup) -> DataFrame:
+    rest = F.struct("target", "steps", "ends").alias("rest")
+    onward = walks.select(F.col("node").alias("target"), rest)
+    return onward.join(walks.table.where(~F.col("ends")), ["target"], "left").select(
+        "node",
+        F.coalesce("rest.target", "target").alias("target"),
+        (F.col("steps") + F.coalesce("rest.steps", F.lit(0))).alias("steps"),
+        F.coalesce("rest.ends", F.lit(True)).alias("ends"),
+    )
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``(node, component)`` for edges ``(a, b)``; a component is named by its smallest node.
+    """Stored ``(node, component)`` for edges ``(a, b)``; a component's name is its smallest node.
 
     Nodes that are tied only to themselves are left out. This is randomised contraction (Bögeholz,
     Brand and Todor, 2020): in each pass every node steps three times to the neighbour with the
     least hash and takes that name, which shrinks the graph by a constant share whatever its shape.
     """
-    renamings = []
-    for seed in count():
-        edges = edges.where(F.col("a") != F.col("b"))
-        edges = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        edges, counted = materialize_measured(edges.distinct(), edges=F.count("*"))
-        if not counted["edges"]:
-            break
-        step = materialize(_least_neighbours(edges, seed))
-        renamings.append(materialize(_renamed(_renamed(step, "name", step), "name", step)))
-        edges = _renamed(_renamed(edges, "a", renamings[-1]), "b", renamings[-1])
-    if not renamings:
-        return edges.toDF("node", "component")
-    roots = reduce(lambda later, earlier: _renamed(earlier, "name", later), reversed(renamings))
-    roots = materialize(roots)
-    smallest = roots.groupBy("name").agg(F.min("node").alias("component"))
-    return join_lookup(roots, smallest, ["name"]).select("node", "component")
+    with scratch_scope() as scope:
+        renamings = []
+        for seed in count():
+            edges = edges.where(F.col("a") != F.col("b"))
+            edges = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+            edges, found = materialize_measured(edges.distinct(), edges=F.count("*"))
+            scope.free_all_but(edges, *(renaming.table for renaming in renamings))
+            if not found["edges"]:
+                break
+            step = Lookup.store(_least_neighbours(edges, seed))
+            steps = Lookup.store(_renamed(_renamed(step.table, "name", step), "name", step))
+            edges = _renamed(_renamed(edges, "a", steps), "b", steps)
+            renamings.append(steps)
+        if not renamings:
+            return scope.hand_on(edges).toDF("node", "component")
+        roots = renamings.pop()
+        while renamings:
+            roots = Lookup.store(_renamed(renamings.pop().table, "name", roots))
+        named = roots.table.select("node", "name")
+        if seed <= _ORDERED_PASSES:
+            scope.hand_on(roots.table)
+            return named.toDF("node", "component")
+        smallest = named.groupBy("name").agg(F.min("node").alias("component"))
+        return scope.hand_on(materialize(join_lookup(named, smallest, ["name"]).drop("name")))
 
 
 def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """``(node, name)``: of each node and its neighbours, the one with the least hash."""
-    ranked = (F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("name")) for end in "ab")
-    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("least"))
+    """``(node, name)``: of each node and its neighbours, the one that ranks first in this pass."""
+    is_random = seed >= _ORDERED_PASSES
+    lots = {end: F.xxhash64(F.lit(seed), end) if is_random else F.lit(0) for end in "ab"}
+    ranked = (F.struct(lot.alias("lot"), F.col(end).alias("name")) for end, lot in lots.items())
+    ends = edges.withColumn("least", F.least(*ranked))
+    ends = ends.select(F.explode(F.array("a", "b")).alias("node"), "least")
     return ends.groupBy("node").agg(F.min("least")["name"].alias("name"))
 
 
-def _renamed(rows: DataFrame, column: str, renaming: DataFrame) -> DataFrame:
+def _renamed(rows: DataFrame, column: str, renaming: Lookup) -> DataFrame:
     names = renaming.select(F.col("node").alias(column), F.col("name").alias("_new"))
-    renamed = rows.join(names, column, "left").withColumn(column, F.coalesce("_new", column))
+    renamed = names.join(rows, [column], "left").withColumn(column, F.coalesce("_new", column))
     return renamed.drop("_new")

@@ -1,6 +1,9 @@
-"""Many-to-one joins in which one key may hold a large share of the rows."""
+"""Joins in which one key may hold a large share of the rows."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from math import isqrt
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,15 +11,62 @@ from pyspark.sql.types import NumericType
 
 from vitrine.operators.slicing import rows_per_slice
 from vitrine.settings import MAX_BROADCAST_BYTES
-from vitrine.sources.scratch import materialize, materialize_measured
+from vitrine.sources.scratch import materialize_measured
 
 _BYTES_PER_FIELD = 8
 
 
-def _row_bytes(table: DataFrame) -> Column:
+def total_bytes(table: DataFrame) -> Column:
+    """Aggregate: about how much memory the rows take."""
     varying = [field.name for field in table.schema if not isinstance(field.dataType, NumericType)]
     lengths = (F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0)) for name in varying)
-    return sum(lengths, F.lit(_BYTES_PER_FIELD * (len(table.columns) + 1)))
+    per_row = sum(lengths, F.lit(_BYTES_PER_FIELD * (len(table.columns) + 1)))
+    return F.coalesce(F.sum(per_row), F.lit(0))
+
+
+@dataclass(frozen=True)
+class Lookup:
+    """A stored ``table`` of measured size that has one row, or a few, for each key."""
+
+    table: DataFrame
+    n_bytes: int
+
+    @classmethod
+    def store(cls, table: DataFrame) -> Self:
+        stored, size = materialize_measured(table, bytes=total_bytes(table))
+        return cls(stored, size["bytes"])
+
+    @property
+    def is_empty(self) -> bool:
+        return self.n_bytes == 0
+
+    def select(self, *columns: Column | str) -> Self:
+        """Some of the columns, perhaps renamed or regrouped."""
+        return replace(self, table=self.table.select(*columns))
+
+    def join(
+        self, rows: DataFrame, key: Sequence[str], how: str = "inner", counted_in: str | None = None
+    ) -> DataFrame:
+        """Join ``rows`` with the table, which is broadcast if it is small.
+
+        Otherwise both sides are shuffled: the rows of a hot key are spread over several tasks, each
+        of which gets that key's lookup rows. ``how`` is ``inner``, ``left``, ``left_semi`` or
+        ``left_anti``. If the table has a column with each key's number of rows, naming it as
+        ``counted_in`` saves counting them again.
+        """
+        key = list(key)
+        if self.n_bytes <= MAX_BROADCAST_BYTES.read(rows.sparkSession):
+            return rows.join(F.broadcast(self.table), key, how)
+        if counted_in:
+            counts = self.table.select(*key, F.col(counted_in).alias("count"))
+            found = counts.agg(F.sum("count").alias("rows")).first()
+        else:
+            counts, found = materialize_measured(rows.groupBy(*key).count(), rows=F.sum("count"))
+        share = rows_per_slice(rows.sparkSession, found["rows"] or 0)
+        # Fewer keys than there are slices can each hold more than a slice, which bounds these.
+        hot = counts.where(F.col("count") > share)
+        hot = F.broadcast(hot.select(*key, F.ceil(F.col("count") / share).alias("_salts")))
+        return _join_salted(rows, self.table, key, how, hot)
 
 
 def join_lookup(
@@ -26,37 +76,46 @@ def join_lookup(
     how: str = "inner",
     counted_in: str | None = None,
 ) -> DataFrame:
-    """Join ``rows`` with a ``lookup`` that has one row, or a few, for each ``key``.
+    """Store ``lookup`` and apply ``Lookup.join``."""
+    return Lookup.store(lookup).join(rows, key, how, counted_in)
+
 
-    The lookup is stored and measured. A small one is broadcast. Otherwise both sides are shuffled:
-    the rows of a hot key are spread over several tasks, each of which gets that key's lookup rows.
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. If the lookup has a column with
-    each key's number of rows, naming it as ``counted_in`` saves counting them again.
+def join_many(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
+    """An inner join in which a key may be frequent on both sides, which should be cheap to read.
+
+    Adaptive execution sees only the size of the input, not that of the output. Here a key with
+    more than a slice of all pairs is spread over a grid of tasks, a part of each side per cell.
     """
-    key = list(key)
-    lookup, size = materialize_measured(lookup, bytes=F.sum(_row_bytes(lookup)))
-    if (size["bytes"] or 0) <= MAX_BROADCAST_BYTES.read(rows.sparkSession):
-        return rows.join(F.broadcast(lookup), key, how)
-    if counted_in:
-        counts = lookup.select(*key, F.col(counted_in).alias("count"))
-    else:
-        counts = materialize(rows.groupBy(*key).count())
-    return join_salted(rows, lookup, key, how, counts)
-
-
-def join_salted(
-    rows: DataFrame, lookup: DataFrame, key: list[str], how: str, counts: DataFrame
+    key, sides = list(key), {"_row": left, "_column": right}
+    keys = [rows.select(*key, F.lit(name).alias("side")) for name, rows in sides.items()]
+    sizes = [F.greatest(F.count_if(F.col("side") == name), F.lit(1)).alias(name) for name in sides]
+    pairs = F.col("_row").cast("double") * F.col("_column")
+    counts, found = materialize_measured(
+        keys[0].union(keys[1]).groupBy(*key).agg(*sizes), pairs=F.sum(pairs)
+    )
+    share = rows_per_slice(left.sparkSession, int(found["pairs"] or 0))
+    grid = F.struct(*(F.ceil(F.col(name) / isqrt(share)).alias(name) for name in sides))
+    hot = F.broadcast(counts.where(pairs > float(share)).select(*key, grid.alias("_grid")))
+
+    def in_cells(own: str, other: str) -> DataFrame:
+        n_own, n_other = (F.coalesce(F.col("_grid")[name], F.lit(1)) for name in (own, other))
+        rows = sides[own].join(hot, key, "left")
+        rows = rows.withColumn(own, F.pmod(F.xxhash64(*sides[own].columns), n_own))
+        return rows.withColumn(other, F.explode(F.sequence(F.lit(0), n_other - 1))).drop("_grid")
+
+    cells = in_cells("_column", "_row").hint("merge")
+    return in_cells("_row", "_column").join(cells, [*key, *sides]).drop(*sides)
+
+
+def _join_salted(
+    rows: DataFrame, lookup: DataFrame, key: list[str], how: str, hot: DataFrame
 ) -> DataFrame:
-    """The shuffled join of ``join_lookup``. ``counts`` is stored: ``key`` and its rows' ``count``."""
-    share = rows_per_slice(rows.sparkSession, counts.agg(F.sum("count")).first()[0] or 0)
-    # Fewer keys than there are slices can each hold more than a slice, which bounds this broadcast.
-    hot = counts.where(F.col("count") > share)
-    hot = F.broadcast(hot.select(*key, F.ceil(F.col("count") / share).alias("_salts")))
     n_salts = F.coalesce("_salts", F.lit(1))
-    # A null key matches nothing, so its rows may go anywhere.
-    anywhere = F.xxhash64(*rows.columns)
+    # A null key matches nothing, so its rows may go anywhere. Spark hashes maps only as text.
+    hashable = (F.to_json(name) if "map<" in kind else name for name, kind in rows.dtypes)
+    anywhere = F.xxhash64(*hashable)
     keyless = F.array_contains(F.array(*map(F.isnull, key)), True)
-    salt = F.when(keyless, anywhere).otherwise(F.pmod(anywhere, n_salts))
+    salt = F.when(keyless, anywhere).when(n_salts > 1, F.pmod(anywhere, n_salts)).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
     spread = rows.join(hot, key, "left").withColumn("_salt", salt).drop("_salts")
     copied = lookup.join(hot, key, "left").withColumn("_salt", every_salt).drop("_salts")

@@ -4,6 +4,8 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from dataclasses import dataclass, field
+from typing import Self
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -28,36 +30,58 @@ class _ScratchFolder(Folder):
 
     def __init__(self, spark: SparkSession):
         super().__init__(spark, f"{shared_folder(spark).rstrip('/')}/vitrine-{uuid4().hex}")
+        self.rows: DataFrame | None = None
         self.create()
         self._files.deleteOnExit(self._location)
+        if scope := _scope.get():
+            scope.folders.append(self)
 
     def remove(self) -> None:
         self._files.cancelDeleteOnExit(self._location)
         self._files.delete(self._location, True)
 
 
-_scope: ContextVar[list[_ScratchFolder] | None] = ContextVar("scratch_scope", default=None)
+@dataclass
+class Scope:
+    """The scratch folders made within a ``scratch_scope``."""
+
+    outer: Self | None
+    folders: list[_ScratchFolder] = field(default_factory=list)
+
+    def free_all_but(self, *needed: DataFrame) -> None:
+        """Remove the folders now, except those of these results of ``materialize``."""
+        for folder in list(self.folders):
+            if not any(folder.rows is rows for rows in needed):
+                self.folders.remove(folder)
+                folder.remove()
+
+    def hand_on(self, rows: DataFrame) -> DataFrame:
+        """Let a result of ``materialize`` outlive this scope."""
+        folder = next(folder for folder in self.folders if folder.rows is rows)
+        self.folders.remove(folder)
+        if self.outer:
+            self.outer.folders.append(folder)
+        return rows
+
+
+_scope: ContextVar[Scope | None] = ContextVar("scratch_scope", default=None)
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
+def scratch_scope() -> Iterator[Scope]:
     """Remove the scratch folders made inside when leaving, for jobs that store their results."""
-    folders: list[_ScratchFolder] = []
-    token = _scope.set(folders)
+    scope = Scope(_scope.get())
+    token = _scope.set(scope)
     try:
-        yield
+        yield scope
     finally:
         _scope.reset(token)
-        for folder in folders:
-            folder.remove()
+        scope.free_all_but()
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new shared folder that lasts until the end of the ``scratch_scope`` or the application."""
-    folder = _ScratchFolder(spark)
-    if (scope := _scope.get()) is not None:
-        scope.append(folder)
-    return folder.path
+    return _ScratchFolder(spark).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -66,9 +90,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     They are written as Parquet rather than checkpointed, so that later steps prune columns, push
     filters down and plan joins from the real size.
     """
-    path = f"{scratch_folder(rows.sparkSession)}/rows"
-    rows.write.options(**PARQUET_OPTIONS).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    folder = _ScratchFolder(rows.sparkSession)
+    rows.write.options(**PARQUET_OPTIONS).parquet(f"{folder.path}/rows")
+    folder.rows = rows.sparkSession.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+    return folder.rows
 
 
 def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:
