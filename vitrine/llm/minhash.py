@@ -6,7 +6,15 @@ from math import exp, lgamma, log
 import numpy as np
 import pyarrow as pa
 
-from vitrine.llm.arrays import binary_rows, distinct_in_rows, from_binary, mix, reduce_rows
+from vitrine.llm.arrays import (
+    binary_rows,
+    bounds_of,
+    distinct_in_rows,
+    from_binary,
+    mix,
+    ranges,
+    reduce_rows,
+)
 from vitrine.llm.words import Words, shingle_hashes
 
 # A signature keeps the lowest 16 bits of each minimum.
@@ -67,12 +75,16 @@ class MinHash:
         """Per text: the size of its set, a 128-bit fingerprint of the set, and its signature."""
         members, bounds = self.shingle_sets(texts)
         sums = [reduce_rows(np.add, values, bounds) for values in (members, mix(members))]
+        return np.diff(bounds), binary_rows(np.column_stack(sums)), self.signatures(members, bounds)
+
+    def signatures(self, members: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
+        """Each set's minima under multiplication by ``n_hashes`` odd numbers, modulo 2 ** 32."""
         filled = np.flatnonzero(np.diff(bounds))
         starts, short = bounds[filled], (members >> 32).astype(np.uint32)
         factors = mix(np.arange(1, self.n_hashes + 1, dtype=np.uint64)).astype(np.uint32) | 1
-        signatures = np.zeros((len(texts), self.n_hashes), np.uint16)
-        signatures[filled] = np.transpose([np.minimum.reduceat(short * a, starts) for a in factors])
-        return np.diff(bounds), binary_rows(np.column_stack(sums)), binary_rows(signatures)
+        minima = np.zeros((len(bounds) - 1, self.n_hashes), np.uint16)
+        minima[filled] = np.transpose([np.minimum.reduceat(short * a, starts) for a in factors])
+        return binary_rows(minima)
 
     def signature_rows(self, signatures: pa.Array) -> np.ndarray:
         return from_binary(signatures, np.uint16)[0].reshape(-1, self.n_hashes)
@@ -96,9 +108,12 @@ class MinHash:
         equal = (left == right)[:, : self.n_bands * self.band_width]
         return equal.reshape(-1, self.n_bands, self.band_width).all(axis=2).argmax(axis=1)
 
-    def are_linked(self, left: pa.Array, right: pa.Array) -> np.ndarray:
-        """The exact test, on two binary columns of whole sets."""
-        (a, a_bounds), (b, b_bounds) = from_binary(left, np.uint64), from_binary(right, np.uint64)
-        sets = zip(np.split(a, a_bounds[1:-1]), np.split(b, b_bounds[1:-1]))
-        shared = np.array([len(np.intersect1d(*pair, assume_unique=True)) for pair in sets])
-        return 100 * shared >= self.percent * (np.diff(a_bounds) + np.diff(b_bounds) - shared)
+    def are_linked(
+        self, members: np.ndarray, bounds: np.ndarray, row: int, partners: np.ndarray
+    ) -> np.ndarray:
+        """The exact test of one whole set, which is not empty, against several."""
+        own, sizes = members[bounds[row] : bounds[row + 1]], bounds[partners + 1] - bounds[partners]
+        theirs = members[ranges(bounds[partners], sizes)]
+        is_shared = own.take(np.searchsorted(own, theirs), mode="clip") == theirs
+        shared = reduce_rows(np.add, is_shared, bounds_of(sizes))
+        return 100 * shared >= self.percent * (len(own) + sizes - shared)

@@ -1,37 +1,38 @@
 """Grouping near duplicates with banded MinHash, Bayesian pruning and an exact check.
 
 Documents with equal shingle sets are reduced to one representative first. Candidates then come
-from the buckets of the bands in two sweeps, neither of which lists all pairs of a bucket:
+from the buckets of the bands, in two sweeps:
 
-1. Every member is tried against the bucket's pivot. That joins a crowd of near copies with a
+1. Every member is tried against its bucket's pivot. That joins a crowd of near copies with a
    number of comparisons that is linear in its size.
-2. Where a bucket still holds several groups, members of different groups are compared in tiles
-   of bounded size. Only pairs that survive the Bayesian test leave the task.
+2. Where a bucket still holds several groups, members of different groups are tried.
 
-So every candidate pair is either tested or already connected, however large its bucket is.
+So every candidate pair is either tested or already connected, however large its bucket is. Both
+sweeps deal documents into tiles of bounded size. Pairs exist only within a tile's task, and only
+links that join two groups leave it.
 """
 
-from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitrine.llm.arrays import as_binary, bounded_slices, ranges
+from vitrine.llm.arrays import as_binary
 from vitrine.llm.batches import text_of, with_computed
 from vitrine.llm.minhash import VALUE_BYTES, MinHash
+from vitrine.llm.tiles import confirmed_links, plausible_rows
 from vitrine.operators.graph import connected_components
-from vitrine.operators.lookup import join_lookup, join_salted
-from vitrine.sources.scratch import materialize, materialize_measured
+from vitrine.operators.lookup import Lookup, join_lookup
+from vitrine.sources.scratch import materialize, scratch_scope
 
-_SKETCH = "n_shingles long, fingerprint binary, signature binary"
-_PAIRS_AT_ONCE = 1 << 15
+# What a document weighs in a block besides its shingles, which bounds the pairs of a tile.
+_DOCUMENT_WEIGHT = 2048
 
 
 def near_duplicate_groups(
-    docs: DataFrame, minhash: MinHash = MinHash(), tile_side: int = 1024
+    docs: DataFrame, minhash: MinHash = MinHash(), block_shingles: int = 1 << 20
 ) -> DataFrame:
     """``(doc_id, n_shingles, component_id, kept)`` for each row ``(doc_id, text)``.
 
@@ -39,34 +40,21 @@ def near_duplicate_groups(
     own. Every link is confirmed on the whole sets. A text that is null or has no words is linked
     with nothing. So is a row without an id, whose component is null and which is kept. Rows that
     repeat an id are one document, with the links of all its texts. Other columns are ignored.
-    ``tile_side`` changes the plan only.
+    ``block_shingles``, about half of what a tile holds, changes the plan only.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
-    sketched = with_computed(texts, _SKETCH, minhash.sketch, text_of("text"))
-    sketches = materialize(sketched.drop("text"))
-    linkable = F.col("id").isNotNull() & (F.col("n_shingles") > 0)
-    copies = sketches.where(linkable).groupBy("fingerprint")
-    copies = copies.agg(F.min("id").alias("first"), F.count("*").alias("n")).where(F.col("n") > 1)
-    sketches = sketches.withColumn("fingerprint", F.when(linkable, F.col("fingerprint")))
-    sketches = join_lookup(sketches, copies, ["fingerprint"], "left", counted_in="n")
-    sketches = sketches.withColumn("first", F.coalesce("first", "id"))
-    distinct = sketches.where(linkable & (F.col("id") == F.col("first")))
-    distinct = materialize(distinct.select("id", "n_shingles", "signature"))
-
-    members = _bucket_members(distinct, minhash)
-    links = _confirmed(_plausible_with_pivots(members, distinct, minhash), texts, minhash)
-    groups = materialize(connected_components(links))
-    between = _plausible_between_groups(members, groups, distinct, minhash, tile_side)
-    if not (more := _confirmed(between, texts, minhash)).isEmpty():
-        groups = connected_components(groups.toDF("a", "b").union(more))
-
-    rows = sketches.select(F.col("id").alias("doc_id"), "n_shingles", F.col("first").alias("node"))
-    component = F.coalesce("component", "node")
-    return join_lookup(rows, groups, ["node"], "left").select(
-        "doc_id",
+    sketch = "n_shingles long, fingerprint binary, signature binary"
+    sketches = with_computed(texts, sketch, minhash.sketch, text_of("text"))
+    sketches = materialize(sketches.drop("text"))
+    with scratch_scope() as scope:
+        groups = _groups(sketches, texts, minhash, block_shingles)
+        groups = scope.hand_on(materialize(groups))
+    component = F.coalesce("group", "id")
+    return sketches.join(groups, "id", "left").select(
+        F.col("id").alias("doc_id"),
         "n_shingles",
         component.alias("component_id"),
-        component.eqNullSafe(F.col("doc_id")).alias("kept"),
+        component.eqNullSafe(F.col("id")).alias("kept"),
     )
 
 
@@ -77,140 +65,125 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
     """
     ids = near_duplicate_groups(docs, minhash).where(F.col("doc_id").isNotNull())
     ids = ids.groupBy("doc_id", "kept").count().where(~F.col("kept") | (F.col("count") > 1))
+    ids = Lookup.store(ids)
     rows = docs.select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
-    rows = join_lookup(rows, ids, ["doc_id"], "left", counted_in="count")
+    single = ids.join(rows, ["doc_id"], "left_anti", counted_in="count").select("row.*")
+    if ids.table.where("kept").isEmpty():
+        return single
+    repeated = ids.join(rows, ["doc_id"], counted_in="count").where("kept")
     same_id = Window.partitionBy("doc_id").orderBy(F.asc_nulls_last("row.text"), F.to_json("row"))
-    repeated = rows.where("kept").withColumn("place", F.row_number().over(same_id))
-    single = rows.where(F.col("kept").isNull())
-    return single.select("row.*").union(repeated.where(F.col("place") == 1).select("row.*"))
+    firsts = repeated.withColumn("place", F.row_number().over(same_id)).where(F.col("place") == 1)
+    return single.union(firsts.select("row.*"))
 
 
-def _bucket_members(sketches: DataFrame, minhash: MinHash) -> DataFrame:
-    """``(bucket, id, band, pivot, n)`` for the ``n`` members of each bucket that has several."""
+def _groups(sketches: DataFrame, texts: DataFrame, minhash: MinHash, block_size: int) -> DataFrame:
+    """``(id, group)`` for the documents that have a link."""
+    linkable = sketches.where(F.col("id").isNotNull() & (F.col("n_shingles") > 0))
+    distinct = materialize(
+        linkable.groupBy("fingerprint", "n_shingles", "signature").agg(
+            F.min("id").alias("id"), F.count("*").alias("n")
+        )
+    )
+    copied = distinct.where(F.col("n") > 1).select("fingerprint", F.col("id").alias("a"), "n")
+    copies = linkable.select("fingerprint", F.col("id").alias("b"))
+    copies = join_lookup(copies, copied, ["fingerprint"], counted_in="n").select("a", "b")
+
+    members = _bucket_members(distinct, minhash, block_size)
+    links_in = partial(_links, described=_described(members, texts, minhash), minhash=minhash)
+    groups = connected_components(copies.union(links_in(_pivot_tiles(members))))
+    groups = groups.toDF("id", "group")
+    if (tiles := _tiles_between_groups(members, groups)) is None:
+        return groups
+    mergers = connected_components(links_in(tiles)).toDF("group", "merged")
+    moved = join_lookup(groups, mergers, ["group"], "left")
+    moved = moved.select("id", F.coalesce("merged", "group").alias("group"))
+    return moved.union(mergers).distinct()
+
+
+def _bucket_members(sketches: DataFrame, minhash: MinHash, block_size: int) -> DataFrame:
+    """The ``n`` members of each ``bucket`` that has several, with its ``band`` and ``pivot``.
+
+    ``weight`` is the share of a block that a member takes, and ``load`` that of its whole bucket.
+    """
     width = VALUE_BYTES * minhash.band_width
     band = F.explode(F.sequence(F.lit(0), F.lit(minhash.n_bands - 1)))
     bucket = F.xxhash64("band", F.substring("signature", F.col("band") * width + 1, width))
-    members = sketches.withColumn("band", band).select("id", "band", bucket.alias("bucket"))
-    buckets = members.groupBy("bucket").agg(F.min("id").alias("pivot"), F.count("*").alias("n"))
+    weight = F.least((F.col("n_shingles") + _DOCUMENT_WEIGHT) / block_size, F.lit(1))
+    members = sketches.withColumn("band", band)
+    members = members.select("id", "band", bucket.alias("bucket"), weight.alias("weight"))
+    buckets = members.groupBy("bucket").agg(
+        F.min("id").alias("pivot"), F.count("*").alias("n"), F.sum("weight").alias("load")
+    )
     shared = buckets.where(F.col("n") > 1)
     return materialize(join_lookup(members, shared, ["bucket"], counted_in="n"))
 
 
-def _with_both_ends(pairs: DataFrame, describe: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Add ``of_a`` and ``of_b`` to stored pairs, from the ``(id, value)`` of ``describe(ids)``."""
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("id"))
-    degrees = materialize(ends.groupBy("id").count())
-    values = materialize(describe(degrees.select("id")))
-    for end in "ab":
-        lookup, counts = values.toDF(end, f"of_{end}"), degrees.toDF(end, "count")
-        pairs = join_salted(pairs, lookup, [end], "inner", counts)
-    return pairs
-
-
-def _plausible_with_pivots(members: DataFrame, sketches: DataFrame, minhash: MinHash) -> DataFrame:
-    """The pairs ``(a, b)`` of a pivot and a member that survive the Bayesian test."""
-
-    def sketches_of(ids: DataFrame) -> DataFrame:
-        wanted = join_lookup(sketches, ids, ["id"], "left_semi")
-        return wanted.select("id", F.struct("n_shingles", "signature"))
+def _described(members: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """The signatures and whole sets of just those documents that are candidates."""
 
-    def test(a: pa.Array, b: pa.Array, a_size: pa.Array, b_size: pa.Array) -> list[np.ndarray]:
-        signatures = np.concatenate([minhash.signature_rows(a), minhash.signature_rows(b)])
-        pair = np.arange(len(a))
-        alive = minhash.survivors(np.concatenate([a_size, b_size]), signatures, pair, pair + len(a))
-        return [np.isin(pair, alive)]
+    def describe(chunk: pa.Array) -> list:
+        shingles, bounds = minhash.shingle_sets(chunk)
+        return [np.diff(bounds), minhash.signatures(shingles, bounds), as_binary(shingles, bounds)]
 
-    pairs = members.where(F.col("id") != F.col("pivot")).select("pivot", "id").toDF("a", "b")
-    pairs = _with_both_ends(materialize(pairs.distinct()), sketches_of)
-    inputs = (F.col(f"of_{end}.{part}") for part in ("signature", "n_shingles") for end in "ab")
-    return with_computed(pairs, "alive boolean", test, *inputs).where("alive").select("a", "b")
+    wanted = join_lookup(texts, members.select("id").distinct(), ["id"], "left_semi").distinct()
+    columns = "n_shingles long, signature binary, shingles binary"
+    described = with_computed(wanted, columns, describe, text_of("text")).drop("text")
+    return materialize(described.where(F.col("n_shingles") > 0))
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
-    """The pairs ``(a, b)`` that are similar enough on their whole sets, stored."""
+def _block(load: Column) -> Column:
+    return F.pmod(F.xxhash64("id"), F.ceil(load))
 
-    def pack(chunk: pa.Array) -> list[pa.Array]:
-        return [as_binary(*minhash.shingle_sets(chunk))]
 
-    def sets_of(ids: DataFrame) -> DataFrame:
-        wanted = join_lookup(texts, ids, ["id"], "left_semi")
-        return with_computed(wanted, "shingles binary", pack, text_of("text")).drop("text")
+def _pivot_tiles(members: DataFrame) -> DataFrame:
+    """Tiles of a pivot against a block of members. Two meet in only one of their buckets."""
+    tile = F.min_by(F.xxhash64("bucket", _block(F.col("load"))), "band").alias("tile")
+    pairs = members.where(F.col("id") != F.col("pivot")).groupBy("pivot", "id").agg(tile)
+    ends = F.create_map(F.lit(-1), "pivot", F.lit(1), "id")
+    rows = pairs.select("tile", F.explode(ends).alias("side", "id")).distinct()
+    return rows.withColumns({"group": F.col("id"), "band": F.lit(0)})
 
-    def test(left: pa.Array, right: pa.Array) -> list[np.ndarray]:
-        return [minhash.are_linked(left, right)]
 
-    pairs, found = materialize_measured(pairs, pairs=F.count("*"))
-    if not found["pairs"]:
-        return pairs
-    pairs = _with_both_ends(pairs, sets_of)
-    tested = with_computed(pairs, "linked boolean", test, F.col("of_a"), F.col("of_b"))
-    return materialize(tested.where("linked").select("a", "b"))
-
-
-def _plausible_between_groups(
-    members: DataFrame, groups: DataFrame, sketches: DataFrame, minhash: MinHash, tile_side: int
-) -> DataFrame:
-    """The pairs ``(a, b)`` that share a bucket but no group, and survive the Bayesian test.
+def _tiles_between_groups(members: DataFrame, groups: DataFrame) -> DataFrame | None:
+    """Tiles that cover all pairs that share a bucket but no group; None if there is no such pair.
 
     A bucket's members are dealt into blocks, those of its largest group last. Every two blocks
     form a tile, except two of the largest group: nothing is left to learn about those.
     """
-    others = members.where((F.col("n") > 2) & (F.col("id") != F.col("pivot"))).drop("pivot", "n")
-    others = others.join(groups.toDF("id", "group"), "id", "left")
-    others = materialize(others.withColumn("group", F.coalesce("group", "id")))
-    mixed = (
-        others.groupBy("bucket", "group")
-        .count()
-        .groupBy("bucket")
-        .agg(F.max(F.struct("count", "group")).alias("largest"), F.sum("count").alias("n"))
-        .where(F.col("n") > F.col("largest.count"))
+    others = members.where((F.col("n") > 2) & (F.col("id") != F.col("pivot")))
+    others = others.join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
+    others = materialize(others.drop("pivot", "n", "load"))
+    parts = others.groupBy("bucket", "group")
+    parts = parts.agg(F.sum("weight").alias("load"), F.count("*").alias("n"))
+    buckets = parts.groupBy("bucket").agg(
+        F.max(F.struct("load", "group", "n")).alias("largest"),
+        F.sum("load").alias("load"),
+        F.sum("n").alias("n"),
     )
-    n_outer = F.ceil((F.col("n") - F.col("largest.count")) / tile_side)
-    n_inner = F.ceil(F.col("largest.count") / tile_side)
-    is_inner, lot = F.col("group") == F.col("largest.group"), F.xxhash64("id")
-    own = F.when(is_inner, n_outer + F.pmod(lot, n_inner)).otherwise(F.pmod(lot, n_outer))
-    n_partners = F.when(is_inner, n_outer).otherwise(n_outer + n_inner)
+    mixed = Lookup.store(buckets.where(F.col("n") > F.col("largest.n")))
+    if mixed.is_empty:
+        return None
+    inner, outer = F.ceil("largest.load"), F.ceil(F.col("load") - F.col("largest.load"))
+    is_inner = F.col("group") == F.col("largest.group")
+    n_partners = F.when(is_inner, outer).otherwise(outer + inner)
     block, partner = F.col("block"), F.col("partner")
-    tiled = (
-        join_lookup(others, mixed, ["bucket"], counted_in="n")
-        .join(sketches, "id")
-        .withColumn("block", own)
+    return (
+        mixed.join(others, ["bucket"], counted_in="n")
+        .withColumn("block", F.when(is_inner, outer + _block(inner)).otherwise(_block(outer)))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
         .withColumn("tile", F.xxhash64("bucket", F.least(block, partner), block + partner))
         .withColumn("side", F.signum(block - partner).cast("int"))
-        .select("tile", "side", "id", "group", "band", "n_shingles", "signature")
+        .select("tile", "side", "id", "group", "band")
     )
-    in_order = tiled.repartition("tile").sortWithinPartitions("tile", "side")
-    return in_order.mapInArrow(partial(_test_tiles, minhash), "a long, b long")
 
 
-def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows that are sorted by tile, in batches that cut no tile in two."""
-    unfinished = []
-    for batch in batches:
-        rows = pa.concat_batches([*unfinished, batch])
-        tiles = rows["tile"].to_numpy()
-        last = int(np.searchsorted(tiles, tiles[-1]))
-        yield rows[:last]
-        unfinished = [rows[last:]]
-    yield from unfinished
+def _links(tiles: DataFrame, described: DataFrame, minhash: MinHash) -> DataFrame:
+    """Links ``(a, b)`` between groups. Whole sets go only where the signatures leave a doubt."""
 
+    def by_tile(rows: DataFrame, described: DataFrame) -> DataFrame:
+        return rows.join(described, "id").repartition("tile").sortWithinPartitions("tile", "side")
 
-def _test_tiles(minhash: MinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Test side -1 of each tile against its side 1, or the rows of side 0 against each other.
-
-    A pair that shares several buckets is reported by the first of its bands only.
-    """
-    for rows in _whole_tiles(batches):
-        tile, side, ids, group, band, sizes = (column.to_numpy() for column in rows.columns[:-1])
-        signatures = minhash.signature_rows(rows["signature"])
-        row, stop = np.arange(len(rows)), np.searchsorted(tile, tile, "right")
-        half = 3 * stop + side
-        start = np.where(side == 0, row + 1, np.searchsorted(half, half, "right"))
-        n_partners = stop - start
-        for part in bounded_slices(n_partners, _PAIRS_AT_ONCE):
-            a, b = np.repeat(row[part], n_partners[part]), ranges(start[part], n_partners[part])
-            pairs = np.array([a, b]).compress(group[a] != group[b], axis=1)
-            a, b = pairs[:, minhash.survivors(sizes, signatures, *pairs)]
-            first = minhash.first_shared_band(signatures[a], signatures[b]) == band[a]
-            yield pa.record_batch({"a": ids[a[first]], "b": ids[b[first]]})
+    signed = by_tile(tiles, described.drop("shingles"))
+    doubtful = signed.mapInArrow(partial(plausible_rows, minhash, tiles.columns), tiles.schema)
+    complete = by_tile(doubtful, described)
+    return complete.mapInArrow(partial(confirmed_links, minhash), "a long, b long")
