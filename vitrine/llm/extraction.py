@@ -8,13 +8,15 @@ holds the most text is the article, together with the stretches that continue it
 
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import accumulate
+from typing import Self
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from vitrine.llm.batches import text_of, with_computed
-from vitrine.llm.html_lines import Line, lines_of
+from vitrine.llm.html_lines import Element, Line, lines_of
 
 # A line with a greater share of links is navigation, and counts as blank.
 _MAX_LINK_SHARE = 2 / 3
@@ -24,6 +26,24 @@ _ARTICLE_FACTOR, _TITLE_FACTOR = 8, 4
 _BYLINES = 2
 
 
+@dataclass(frozen=True)
+class _Stretch:
+    """The lines from a rise of the distribution to its next dive, and the navigation before them."""
+
+    lines: list[Line]
+    peak: int
+    links_before: int
+
+    @property
+    def area(self) -> Element:
+        return self.lines[0].element.area
+
+    def continues(self, other: Self) -> bool:
+        """Whether both lie in one area, or in named areas that are just like each other."""
+        is_named = bool(self.area.names) or self.area.tag == "section"
+        return self.area is other.area or (is_named and self.area.kind == other.area.kind)
+
+
 def extract_main_text(pages: DataFrame, window: int = 3, surge: int = 80) -> DataFrame:
     """Every row, with the main ``text`` of its whole ``html`` added or replaced.
 
@@ -42,26 +62,25 @@ def extract_main_text(pages: DataFrame, window: int = 3, surge: int = 80) -> Dat
 
 def main_text(html: str, window: int, surge: int) -> str:
     lines = lines_of(html)
-    rows = _with_blanks(lines, window)
-    stretches = list(_stretches(rows, window))
+    stretches = list(_stretches(_with_blanks(lines, window), window))
     if not stretches:
         return ""
     titles = _titles_by_line(lines)
 
-    def factor(stretch: list[Line]) -> int:
-        is_article, is_titled = stretch[0].element.is_article, any(map(titles.get, stretch))
-        return _ARTICLE_FACTOR**is_article * _TITLE_FACTOR**is_titled
-
-    needed = min(surge, max(peak for peak, _ in stretches))
-    surging = [stretch for peak, stretch in stretches if peak * factor(stretch) >= needed]
-    main = max(surging, key=lambda stretch: factor(stretch) * sum(map(_length, stretch)))
-    parts = [n for n, (_, stretch) in enumerate(stretches) if _continues(stretch, main)]
-    kept = [
-        line
-        for peak, stretch in stretches[parts[0] : parts[-1] + 1]
-        if peak >= surge or _continues(stretch, main)
-        for line in stretch
+    def factor(stretch: _Stretch) -> int:
+        is_titled = any(line in titles for line in stretch.lines)
+        return _ARTICLE_FACTOR**stretch.area.is_article * _TITLE_FACTOR**is_titled
+
+    needed = min(surge, max(stretch.peak for stretch in stretches))
+    surging = [x for x in stretches if x.peak * factor(x) >= needed]
+    main = max(surging, key=lambda x: factor(x) * sum(map(_length, x.lines)))
+    ends = [
+        place
+        for place, x in enumerate(stretches)
+        if x.continues(main) and (x.peak >= surge or x.links_before == main.links_before)
     ]
+    between = stretches[ends[0] : ends[-1] + 1]
+    kept = [line for x in between if x.peak >= surge or x.continues(main) for line in x.lines]
     if (title := titles.get(kept[0])) and title is not kept[0]:
         kept.insert(0, title)
     return "\n".join(line.text for line in kept)
@@ -90,18 +109,17 @@ def _with_blanks(lines: list[Line], window: int) -> list[Line | None]:
     return rows + [None] * window
 
 
-def _stretches(rows: list[Line | None], window: int) -> Iterator[tuple[int, list[Line]]]:
-    """The peak and the lines of each stretch from a rise of the distribution to its next dive."""
+def _stretches(rows: list[Line | None], window: int) -> Iterator[_Stretch]:
     totals = list(accumulate(map(_length, rows), initial=0))
-    peak, stretch = 0, []
+    peak, lines, n_links = 0, [], 0
     for row, low, high in zip(rows, totals, totals[window:]):
-        if block := high - low:
+        if (block := high - low) and (lines or _length(row)):
             peak = max(peak, block)
-            if stretch or _length(row):
-                stretch.append(row)
-        elif stretch:
-            yield peak, stretch
-            peak, stretch = 0, []
+            lines.append(row)
+            continue
+        if lines:
+            yield _Stretch(lines, peak, n_links)
+        peak, lines, n_links = 0, [], n_links + (row is not None)
 
 
 def _titles_by_line(lines: list[Line]) -> dict[Line, Line]:
@@ -112,10 +130,3 @@ def _titles_by_line(lines: list[Line]) -> dict[Line, Line]:
         if _is_title(title)
         for line in lines[place : place + _BYLINES + 2]
     }
-
-
-def _continues(stretch: list[Line], main: list[Line]) -> bool:
-    """Whether a stretch lies in the area of the main one, or in a named area just like it."""
-    area, main_area = stretch[0].element.area, main[0].element.area
-    is_named = bool(area.names) or area.tag == "section"
-    return area is main_area or (is_named and area.kind == main_area.kind)

@@ -19,6 +19,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# Eight digits already lie beyond Unicode, and Python refuses to read several thousand.
+_OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # Elements without content.
@@ -122,7 +124,7 @@ class _Page:
 
     def add_text(self, text: str) -> None:
         if self._muted_by is None:
-            self._pieces.append(unescape(text))
+            self._pieces.append(unescape(_OVERLONG_REFERENCE.sub(r"&#\1", text)))
             self._linked += len(" ".join(self._pieces[-1].split())) if self._open["a"] else 0
 
     def open(self, tag: str, attributes: str) -> None:
@@ -134,6 +136,9 @@ class _Page:
             self.close(tag)
         if tag in _VOID or (attributes.endswith("/") and tag not in _BLOCKS and tag != "a"):
             return
+        if tag == "article" and self._current.area.tag == "article" != self._current.tag:
+            # Articles within an article are its comments, and so is the section around them.
+            self._current.is_furniture = True
         self._current = _element(tag, attributes, self._current)
         self._elements.append(self._current)
         self._open[tag] += 1
