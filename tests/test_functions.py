@@ -1,6 +1,7 @@
 """Column expressions on hand-picked and generated values, all made up."""
 
 import csv
+import time
 from datetime import date, datetime
 
 import pytest
@@ -44,6 +45,7 @@ def test_price_spellings_are_repaired(check):
 
 def test_means_are_rounded_half_up(spark):
     cases = [(2025, 2, 10.13), (535, 2, 2.68), (100, 3, 0.33), (2**62 + 2**61, 2**62, 0.02)]
+    cases += [(-5, 2, -0.03), (-4, 3, -0.01)]
     rows = frame(spark, [*cases, (None, 0, None)], "total long, n long, mean double")
     assert all(a == b for a, b in rows_of(rows.select(prices.round_money("total", "n"), "mean")))
 
@@ -121,6 +123,15 @@ def test_very_long_pages_are_read_to_the_end(check):
     check(markup.field_text(markup.visible_markup("x"), ["a"]), {page: "1"})
 
 
+def test_pages_of_unclosed_tags_are_read_in_linear_time(check):
+    fillers = ["<a ", '<a "<a" ', "<a '", '<i class="a" ']
+    pages = [f'{filler * (300_000 // len(filler))}<i class="a">1' for filler in fillers]
+    start = time.monotonic()
+    check(markup.element_text(markup.visible_markup("x"), ["a"]), dict.fromkeys(pages, "1"))
+    check(markup.block_markup("x", FORMER_PRICE), {'<s class="antes">' * 100_000: None})
+    assert time.monotonic() - start < 30
+
+
 @settings(max_examples=5, deadline=None)
 @given(lines=st.lists(st.text('a" ,\\é', min_size=1, max_size=12), min_size=100, unique=True))
 def test_lines_are_split_like_a_csv_reader(spark, lines):

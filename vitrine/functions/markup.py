@@ -2,7 +2,8 @@
 
 Shop pages are not XML, so Spark's XPath functions cannot read them. Selecting by class needs no
 tree, though, and a regular expression keeps the work inside the JVM. The repetitions below are
-possessive: they never backtrack, so long pages cost neither quadratic time nor stack.
+possessive, and a tag is given up at the next ``<`` outside quotes. So even a long page of tags
+that are never closed costs neither quadratic time nor stack.
 """
 
 import re
@@ -17,8 +18,8 @@ from vitrine.shops import Block
 
 _NOT_RENDERED = r"(?is)<(?:!--.*?(?:-->|\z)|(script|style)(?=[\s/>]).*?(?:</\1\s*>|\z))"
 _QUOTED = r""""[^"]*+"|'[^']*+'"""
-_UP_TO_CLASS = rf"""<[A-Za-z](?:[^\s>"']++|{_QUOTED}|\s(?!(?i:class)\s*=))*+\s(?i:class)\s*=\s*"""
-_REST_OF_TAG = rf"""(?:[^>"']++|{_QUOTED})*+"""
+_UP_TO_CLASS = rf"""<[A-Za-z](?:[^\s<>"']++|{_QUOTED}|\s(?!(?i:class)\s*=))*+\s(?i:class)\s*=\s*"""
+_REST_OF_TAG = rf"""(?:[^<>"']++|{_QUOTED})*+"""
 _TEXT = r"(?:[^<]++|<(?![A-Za-z/!?]|\z))*+"
 
 
@@ -61,8 +62,10 @@ def field_text(markup: ColumnOrName, classes: Sequence[str]) -> Column:
 
 def block_markup(markup: ColumnOrName, block: Block) -> Column:
     """The markup of ``block``; null if it does not begin or does not end."""
-    pattern = rf"(?s){_opening_tag([re.escape(block.token)])}>.*?{re.escape(block.closing_tag)}"
-    return blank_to_null(F.regexp_extract(markup, pattern, 0))
+    opening = f"{_opening_tag([re.escape(block.token)])}>"
+    # The search ends at the first opening tag either way: if that has no end, no later one has.
+    pattern = rf"(?s)(?={opening})({opening}.*?{re.escape(block.closing_tag)})?"
+    return blank_to_null(F.regexp_extract(markup, pattern, 1))
 
 
 def classed_elements(markup: ColumnOrName) -> tuple[Column, Column]:

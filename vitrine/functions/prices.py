@@ -36,10 +36,10 @@ def money(cents: ColumnOrName) -> Column:
 
 
 def round_money(total: ColumnOrName, count: ColumnOrName) -> Column:
-    """The exact mean of ``count`` prices that sum to ``total`` cents, rounded half up."""
-    total, count = col(total), col(count)
-    rounds_up = (total % count) * 2 >= count
-    return F.when(count > 0, money(F.call_function("div", total, count) + rounds_up.cast("long")))
+    """The exact mean of ``count`` amounts that sum to ``total`` cents; halves go away from zero."""
+    size, count = F.abs(col(total)), col(count)
+    cents = F.call_function("div", size, count) + ((size % count) * 2 >= count).cast("long")
+    return F.when(count > 0, money(cents * F.when(col(total) < 0, -1).otherwise(1)))
 
 
 def at_most_percent(price: ColumnOrName, percent: int, of: ColumnOrName) -> Column:
