@@ -1,9 +1,10 @@
 import os
 from collections.abc import Iterator
 from itertools import count
+from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from tests.made_up import awkward_tables, write_tables
 from vitrine.jobs.workspace import Workspace
@@ -54,18 +55,29 @@ def configure(spark) -> Iterator:
 
 @pytest.fixture
 def fail_once_at(monkeypatch):
-    """Stops a run at a write to the named table or lake: before it, or just ``after`` it."""
+    """Stops a run at a write to the named table or lake.
+
+    That is before the write, just ``after`` it, or ``midway``: with its data files in place, but
+    without the marker that makes them count.
+    """
     real_write = CommitFolder.write
 
-    def arm(name: str, write: int = 1, after: bool = False) -> None:
+    def arm(name: str, write: int = 1, after: bool = False, midway: bool = False) -> None:
         writes = count(1)
 
-        def failing_write(folder: CommitFolder, *arguments):
+        def failing_write(folder: CommitFolder, writer: DataFrameWriter, *arguments):
+            def save_without_marker(path: str) -> None:
+                DataFrameWriter.save(writer, path)
+                Path(path, "_SUCCESS").unlink()
+                raise InterruptedError(name)
+
             if folder.path.endswith(f"/{name}") and next(writes) == write:
-                if after:
-                    real_write(folder, *arguments)
+                if midway:
+                    writer.save = save_without_marker
+                if after or midway:
+                    real_write(folder, writer, *arguments)
                 raise InterruptedError(name)
-            return real_write(folder, *arguments)
+            return real_write(folder, writer, *arguments)
 
         monkeypatch.setattr(CommitFolder, "write", failing_write)
 

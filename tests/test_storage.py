@@ -44,6 +44,15 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, workspace):
     assert ids(table.read()) == [0, 1, 2]
 
 
+def test_a_merge_can_empty_a_month(spark, workspace):
+    rows = daily_prices("a", range(40))
+    table = workspace.observations
+    table.append(frame(spark, rows))
+    table.merge(frame(spark, []), dropping=frame(spark, rows[:31]))
+    assert_same_rows(table.read(), rows[31:])
+    assert_same_rows(table.read(as_of=1), rows)
+
+
 def test_a_labelled_write_happens_once(spark, workspace):
     table = workspace.table("numbers", IDS)
     assert table.append(spark.range(2), "batch-1") == table.append(spark.range(5), "batch-1")

@@ -2,6 +2,7 @@
 
 import os
 import time
+from dataclasses import replace
 from functools import partial
 from pathlib import Path
 
@@ -14,8 +15,10 @@ from tests.made_up import daily_prices, frame
 from vitrine.operators.catalog import Catalog
 from vitrine.plans import streams
 from vitrine.plans.index import sql_of
+from vitrine.schemas import LAKE_RECORD
 from vitrine.sources.dataset import Dataset
 from vitrine.streaming import alerts, boards, evidence, ingest, marts
+from vitrine.streaming.batches import for_each_batch
 from vitrine.streaming.replay import consecutive_parts, replay
 
 SNAPSHOT_VALUES = "SELECT * EXCLUDE (first_id, last_id) FROM snapshot_updates"
@@ -85,6 +88,62 @@ def test_a_lake_file_is_loaded_however_old_it_is(workspace):
     assert_same_rows(workspace.observations.read().select("id", "link"), [(1, "new"), (2, "old")])
 
 
+def delivered(stream, workspace) -> list[int]:
+    """The ids that a stream delivers when it resumes from its checkpoint."""
+    found = []
+
+    def handle(batch, label: str) -> None:
+        found.extend(row[0] for row in rows_of(batch))
+
+    for_each_batch(stream, workspace.checkpoint("test"), handle).awaitTermination()
+    return sorted(found)
+
+
+def test_a_table_stream_delivers_exactly_the_tables_rows(spark, workspace, tmp_path, fail_once_at):
+    def rows(*ids: int):
+        return frame(spark, [daily_prices("a", [1], row_id)[0] for row_id in ids])
+
+    rows(1, 2).write.parquet(str(tmp_path / "first"))
+    table = replace(workspace, observations_from=str(tmp_path / "first")).observations
+    table.append(rows(3))
+    assert delivered(table.stream(), workspace) == [1, 2, 3]
+    running = table.stream()
+    fail_once_at("observations", midway=True)
+    with pytest.raises(InterruptedError):
+        table.append(rows(4))
+    table.append(rows(4))
+    table.merge(rows(2))
+    table.compact()
+    table.append(rows(5))
+    for file in Path(table.folder.path).rglob("*"):
+        os.utime(file, (0, 0))
+    assert delivered(running, workspace) == [4, 5]
+    table.replace(rows(6))
+    with pytest.raises(StreamingQueryException, match="was replaced"):
+        delivered(table.stream(), workspace)
+
+
+def test_the_lake_stream_loads_no_unfinished_append(spark, workspace, fail_once_at):
+    def record(valor: str):
+        return frame(spark, [("A", "a", "2024-01-01", "10:00:00", valor)], LAKE_RECORD)
+
+    fail_once_at("crawler_lake", midway=True)
+    with pytest.raises(InterruptedError):
+        workspace.crawler_lake.append(record("12"))
+    ingest.start_loading(workspace).awaitTermination()
+    workspace.crawler_lake.append(record("1249.90"))
+    ingest.start_loading(workspace).awaitTermination()
+    assert rows_of(workspace.observations.read().select("valor")) == [("1249.90",)]
+
+
+def test_a_delivery_that_stops_midway_is_not_counted_twice(data, workspace, fail_once_at):
+    fail_once_at("inbox/observations", write=2, midway=True)
+    with pytest.raises(InterruptedError):
+        streams.stream_collection_runs(data.spark, data.folder, workspace.root)
+    found = streams.stream_collection_runs(data.spark, data.folder, workspace.root)
+    assert_matches_sql(found, data.folder, sql_of("stream_collection_runs"))
+
+
 def resumed(plan, data, workspace, fail_once_at, table):
     """Stop a plan just after its second batch has written to ``table``, and run it again."""
     fail_once_at(table, write=2, after=True)

@@ -1,31 +1,35 @@
 """The tracker's jobs on worked examples, and their behaviour when repeated or interrupted."""
 
+from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 
 import pytest
 
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, sql_rows
-from tests.made_up import daily_prices, frame, price_markup
+from tests.made_up import daily_prices, frame, price_markup, write_tables
 from vitrine.analysis.quality import InvalidObservations, faults
 from vitrine.jobs import link_state
 from vitrine.jobs.collect import collect_to_lake
-from vitrine.jobs.load import load_crawler_lake
+from vitrine.jobs.load import load_crawler_lake, load_recovered
 from vitrine.jobs.marts import (
     append_history,
     rebuild_history,
     refresh_last_prices,
     refresh_snapshot,
+    update_marts,
 )
 from vitrine.jobs.publish import publish_marts
 from vitrine.jobs.workspace import Workspace
 from vitrine.operators.catalog import Catalog
 from vitrine.operators.extract import collect_prices
+from vitrine.operators.marts import build_history
 from vitrine.plans import loading, marts
 from vitrine.plans.index import sql_of
-from vitrine.schemas import PAGE_CAPTURE, PRODUCT_RULE, SNAPSHOT
+from vitrine.schemas import HISTORY, LAKE_LINE, PAGE_CAPTURE, PRODUCT_RULE, SNAPSHOT, WATCHLIST
 from vitrine.shops import BROWSER_SHOPS, CRAWLER_SHOPS, FEIRAZUL, LOJAVENTO, SHOPS
-from vitrine.sources.database import DatabaseTable, embedded_connection
+from vitrine.sources.database import embedded_connection
+from vitrine.sources.folders import Kind
 
 NOON = datetime(2024, 5, 1, 12)
 OBSERVATIONS = [
@@ -84,6 +88,23 @@ def test_collecting_again_takes_only_new_captures(spark, workspace):
     assert_same_rows(landed, [("1.00",), ("2.00",), ("3.00",)])
 
 
+def test_an_address_gets_its_stored_captures_whenever_it_is_watched(spark, workspace):
+    urls = [f"{FEIRAZUL.domain}/{name}" for name in "abc"]
+    pages = [(n, urls[n % 3], price_markup(FEIRAZUL, str(n), None), NOON) for n in range(9)]
+
+    def collected(n_pages: int, watched: list[str] | None) -> list[int]:
+        watchlist = watched and frame(spark, [(url,) for url in watched], WATCHLIST)
+        lake = workspace.crawler_lake
+        collect_to_lake(frame(spark, pages[:n_pages], PAGE_CAPTURE), lake, SHOPS, watchlist)
+        return sorted(int(float(valor)) for (valor,) in rows_of(lake.read().select("valor")))
+
+    assert collected(3, urls[:1]) == [0]
+    assert collected(3, urls[:2]) == collected(3, urls[:2]) == [0, 1]
+    assert collected(6, urls[1:2]) == [0, 1, 4]
+    assert collected(7, urls[:2]) == [0, 1, 3, 4, 6]
+    assert collected(9, None) == collected(9, urls) == list(range(9))
+
+
 def test_a_load_keeps_the_first_line_of_each_unseen_key(spark, tmp_path):
     # A made-up lake file with one fault per line.
     lines = [
@@ -115,6 +136,32 @@ def test_a_load_keeps_the_first_line_of_each_unseen_key(spark, tmp_path):
     rejects = workspace.rejected_lines.read().select("raw_line", "reason")
     assert_same_rows(rejects, [(lines[n], reason) for n, reason in reasons.items()])
 
+    (tmp_path / "lake" / "prices.csv").write_text("\n".join([*lines, "A,u8,1-1-1,1:1:1,8"]))
+    (tmp_path / "lake" / "more [50%] é.csv").write_text("A,u9,1-1-1,1:1:1,9")
+    assert_same_rows(load_crawler_lake(workspace).select("id", "link"), [(6, "u8"), (7, "u9")])
+
+
+def test_restored_lines_are_loaded_as_they_are_under_any_file_name(spark, tmp_path):
+    lines = [("n" * 300, 1, "A,a,2024-01-01,10:00:00,1.00"), ("b", 1, "A,b,1-1-1,1:1:1,1.00\r")]
+    data_dir = write_tables(tmp_path, crawler_lake=lines)
+    assert rows_of(loading.load_lake_observations(spark, data_dir).select("link")) == [("a",)]
+    refused = loading.quarantine_lake_rejects(spark, data_dir).select("raw_line", "reason")
+    assert rows_of(refused) == [(lines[1][2], "bad_price")]
+
+
+def test_spoilt_lines_are_recovered_once(spark, workspace):
+    # Made-up lines: joined records with a comma and a day-first date, then three beyond repair.
+    joined = "Feirazul,http://a?x=1,2,2024-01-01,10:00:00,1Feirazul,http://b,02/01/2024,10:00:00,2"
+    texts = [joined, joined, "A,x,y,2024-02-30,10:00:00,3", 'A,"x,2024-01-01,10:00:00,4', "A,x"]
+    lines = frame(spark, [("f", n, text) for n, text in enumerate(texts)], LAKE_LINE)
+    first, second = ("http://a?x=1,2", "2024-01-01"), ("http://b", "2024-01-02")
+    found = load_recovered(lines, workspace).select("line_no", "piece_no", "id", "link", "data")
+    expected = [(0, 1, 1, *first), (0, 2, 2, *second), (1, 1, None, *first), (1, 2, None, *second)]
+    assert_same_rows(found, expected)
+    assert load_recovered(lines, workspace).where("id IS NOT NULL").isEmpty()
+    reasons = spark.read.parquet(workspace.path("unrecovered_pieces")).select("line_no", "reason")
+    assert_same_rows(reasons, [(2, "bad_stamp"), (3, "quoted"), (4, "bad_record")])
+
 
 def test_a_missing_or_empty_lake_loads_nothing(workspace):
     assert load_crawler_lake(workspace).isEmpty()
@@ -164,28 +211,93 @@ def test_a_rebuilt_history_continues_from_corrected_prices(spark, catalog, works
     assert_same_rows(found, [(1, 10.0, 10.0), (2, 10.0, 11.0), (3, 10.0, 12.0)])
 
 
-def test_published_marts_follow_the_stored_ones(spark, catalog, workspace, tmp_path):
-    connection = embedded_connection(spark, str(tmp_path))
-    for count in (2, 10):
-        refresh_snapshot(frame(spark, OBSERVATIONS[:count]), catalog, workspace)
-        append_history(frame(spark, OBSERVATIONS[:count]), catalog, workspace)
-        publish_marts(workspace, connection)
-    for name, mart in {"snapshot": workspace.snapshot, "history": workspace.history}.items():
-        published = DatabaseTable(spark, connection, f"price_{name}", mart.schema)
-        assert_same_rows(published.read(), rows_of(mart.read()))
+def assert_history_is_fresh(catalog: Catalog, workspace: Workspace) -> None:
+    fresh = build_history(workspace.observations.read(), catalog)
+    assert_same_rows(workspace.history.read(), rows_of(fresh))
+
+
+@pytest.mark.parametrize("change", ["merge", "replace"])
+def test_the_history_notices_changed_observations(spark, catalog, workspace, fail_once_at, change):
+    table, others = workspace.observations, daily_prices("b", [5], 4, datetime(2023, 1, 1))
+    table.append(frame(spark, daily_prices("a", [10, "abc", 12]) + others))
+    append_history(table.read(), catalog, workspace)
+    getattr(table, change)(frame(spark, daily_prices("a", [10, 1, "abc"])))
+    table.append(frame(spark, daily_prices("a", [14], 5)))
+    fail_once_at("history_totals")
+    with pytest.raises(InterruptedError):
+        append_history(table.read(), catalog, workspace)
+    append_history(table.read(), catalog, workspace)
+    assert_history_is_fresh(catalog, workspace)
+    rewritten = workspace.history.months_of(*workspace.history.commits_after(0, Kind.REWRITE))
+    assert "2023-01" not in rewritten
+
+
+def test_an_old_id_that_the_history_lacks_is_not_skipped_silently(spark, catalog, workspace):
+    append_history(frame(spark, OBSERVATIONS[2:]), catalog, workspace)
+    with pytest.raises(ValueError, match="id order"):
+        append_history(frame(spark, OBSERVATIONS), catalog, workspace)
+
+
+def test_marts_their_names_and_their_database_follow_all_changes(spark, catalog, workspace, tmp_path):
+    workspace = replace(workspace, namespace="followed")
+    table, connection = workspace.observations, embedded_connection(spark, str(tmp_path))
+
+    def update(catalog: Catalog) -> None:
+        update_marts(catalog, workspace)
+        assert_history_is_fresh(catalog, workspace)
+        marts = workspace.snapshot, workspace.history
+        for mart, published in zip(marts, publish_marts(workspace, connection)):
+            stored = rows_of(mart.read())
+            assert_same_rows(published.read(), stored)
+            assert_same_rows(spark.table(f"followed.{published.name}"), stored)
+
+    for rows in (OBSERVATIONS[:2], OBSERVATIONS[2:6]):
+        table.append(frame(spark, rows))
+        update(catalog)
+    table.append(frame(spark, OBSERVATIONS[6:]))
+    table.merge(frame(spark, [(*OBSERVATIONS[n][:5], "3.00") for n in (0, 7, 9)]))
+    update(Catalog(frame(spark, [(1, "/c", "Peça")], PRODUCT_RULE)))
+    shown = workspace.snapshot.read().select("id", "produto", "ultimo_valor")
+    assert {(2, "Gabinete", 10.0), (4, "Peça", 3.0)} < set(rows_of(shown))
+
+
+def test_names_show_no_unfinished_write_and_can_be_given_again(spark, workspace, fail_once_at):
+    table = replace(workspace, namespace="first").observations
+    table.append(frame(spark, OBSERVATIONS[:2]))
+    fail_once_at("observations", midway=True)
+    with pytest.raises(InterruptedError):
+        table.append(frame(spark, OBSERVATIONS[2:]))
+    replace(workspace, namespace="second").ensure_tables()
+    for namespace in ("first", "second"):
+        assert_same_rows(spark.newSession().table(f"{namespace}.produtos"), OBSERVATIONS[:2])
+    assert spark.table("second.segundo_warehouse").schema == HISTORY
+
+
+def test_updating_the_marts_opens_no_old_observation(spark, catalog, workspace):
+    workspace.observations.append(frame(spark, OBSERVATIONS[:4]))
+    update_marts(catalog, workspace)
+    for file in Path(workspace.path("observations")).rglob("*.parquet"):
+        file.write_text("spoilt for the test")
+    update_marts(catalog, workspace)
+    workspace.observations.append(frame(spark, OBSERVATIONS[4:]))
+    update_marts(catalog, workspace)
+    assert_same_rows(workspace.snapshot.read(), [(1, *CPU), (2, *CASE), (3, *OTHER)])
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_history_in_three_runs_equals_history_in_one(spark, awkward_dir):
-    found = marts.append_history_incrementally(spark, awkward_dir)
+def test_history_in_three_runs_equals_history_in_one(spark, awkward_dir, workspace, fail_once_at):
+    fail_once_at("history", midway=True)
+    with pytest.raises(InterruptedError):
+        marts.append_history_incrementally(spark, awkward_dir, workspace.root)
+    found = marts.append_history_incrementally(spark, awkward_dir, workspace.root)
     assert_matches_sql(found.drop("run_no"), awkward_dir, sql_of("price_history"))
     run_numbers = [run_no for _, run_no in sorted(rows_of(found.select("id", "run_no")))]
     assert run_numbers == sorted(run_numbers) and set(run_numbers) == {1, 2, 3}
 
 
 def test_the_tracker_survives_a_stop_at_every_stage(spark, awkward_dir, workspace, fail_once_at):
-    for stage in ("rejected_lines", "observations", "snapshot", "history", "history_totals"):
-        fail_once_at(stage)
+    for stage in ("rejected_lines", "observations", "history", "history_totals", "snapshot"):
+        fail_once_at(stage, midway=True)
         with pytest.raises(InterruptedError):
             marts.pages_to_marts(spark, awkward_dir, workspace.root)
     found = marts.pages_to_marts(spark, awkward_dir, workspace.root)
@@ -212,6 +324,7 @@ def test_a_migration_accounts_for_every_row(spark, awkward_dir, workspace):
 
 def test_corrections_change_only_prices_and_only_once(spark, awkward_dir, workspace):
     corrections = loading.correct_prices_from_pages(spark, awkward_dir, workspace.root)
+    workspace = replace(workspace, observations_from=f"{awkward_dir}/produtos.parquet")
     new_prices = dict(rows_of(corrections.select("id", "new_valor")))
     assert new_prices
     stored = sql_rows(awkward_dir, "SELECT * FROM produtos")
@@ -219,6 +332,8 @@ def test_corrections_change_only_prices_and_only_once(spark, awkward_dir, worksp
     assert_same_rows(workspace.observations.read(), expected)
     assert loading.correct_prices_from_pages(spark, awkward_dir, workspace.root).isEmpty()
     assert len(list(Path(workspace.path("observations")).iterdir())) == 1
+    rewritten = workspace.observations.months_of(*workspace.observations.live_commits())
+    assert rewritten == {row[3][:7] for row in stored if row[0] in new_prices}
 
 
 def test_validation_can_stop_a_run(spark):

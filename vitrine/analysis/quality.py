@@ -1,5 +1,7 @@
 """Checks of the stored observations."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from vitrine.functions.columns import blank_to_null
 from vitrine.functions.folds import highest
 from vitrine.functions.prices import parse_any_price, parse_price
 from vitrine.functions.stamps import is_stamp, stamp_second, wall_clock
-from vitrine.operators.ingest import dates_of, on_dates, require_keys, split_records
+from vitrine.operators.ingest import dates_of, on_dates, require_keys, split_records, union_feeds
 from vitrine.operators.observations import mart_rejects, timed
 from vitrine.operators.repeats import key_counts, mark_repeats
 from vitrine.operators.series import Series, before, following
@@ -111,3 +113,23 @@ def reconciliation(lines: DataFrame, observations: DataFrame) -> DataFrame:
             F.count_if(in_lake & in_table & ~same).alias("other_price"),
         )
     )
+
+
+def column_profiles(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """For each column of the named tables: its type, and the numbers of rows, nulls and values."""
+
+    def profile(table_name: str, rows: DataFrame) -> DataFrame:
+        columns = (
+            F.struct(
+                F.lit(table_name).alias("table_name"),
+                F.lit(name).alias("column_name"),
+                F.lit(data_type).alias("data_type"),
+                F.count("*").alias("n_rows"),
+                F.count_if(F.isnull(name)).alias("n_null"),
+                F.count_distinct(name).alias("n_distinct"),
+            )
+            for name, data_type in rows.dtypes
+        )
+        return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+
+    return union_feeds(*(profile(name, rows) for name, rows in tables.items()))

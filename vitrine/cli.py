@@ -12,6 +12,7 @@ from vitrine.jobs.tracker import mart_overview, run_tracker
 from vitrine.jobs.workspace import Workspace
 from vitrine.operators.catalog import Catalog
 from vitrine.plans.index import all_plans
+from vitrine.shops import BROWSER_SHOPS
 from vitrine.sources.database import configured_connection
 
 
@@ -43,15 +44,17 @@ def _track(options: argparse.Namespace) -> None:
         snapshot_from=options.snapshot,
         crawler_lake_path=options.crawler_lake,
         browser_lake_path=options.browser_lake,
+        namespace=options.namespace,
     )
     run_tracker(
         spark.read.schema(schemas.PAGE_CAPTURE).parquet(options.pages),
         spark.read.schema(schemas.WATCHLIST).parquet(options.watchlist),
         Catalog(spark.read.schema(schemas.PRODUCT_RULE).parquet(options.rules)),
         workspace,
+        browser_shops=BROWSER_SHOPS if options.with_browser else (),
     )
     if connection := configured_connection(spark):
-        publish_observations(workspace.observations.read(), connection)
+        publish_observations(workspace, connection)
         publish_marts(workspace, connection)
     mart_overview(workspace).orderBy("id").show(truncate=60)
 
@@ -78,6 +81,8 @@ def _parser() -> argparse.ArgumentParser:
     track.add_argument("--browser-lake", help="a folder of CSV files with headers")
     track.add_argument("--observations", help="Parquet data that the observation table starts as")
     track.add_argument("--snapshot", help="Parquet data that the snapshot starts as")
+    track.add_argument("--with-browser", action="store_true", help="also collect for the browser")
+    track.add_argument("--namespace", help="keep the tables under names in Spark's catalog")
     track.set_defaults(command=_track)
     return parser
 

@@ -18,6 +18,13 @@ WEEK = 7 * DAY
 
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = r"[0-9]{2}:[0-9]{2}:[0-9]{2}"
+# The dates that a table files under their month. Limiting the years bounds the number of folders.
+FILED_DATE = "(19|20)[0-9]{2}-(0[1-9]|1[0-2])-[0-3][0-9]"
+
+
+def month_sql(column: str) -> str:
+    """SQL for the ``yyyy-MM`` with which a text column starts, and for ``other`` if it does not."""
+    return f"if({column} RLIKE '^{FILED_DATE}', substring({column}, 1, 7), 'other')"
 
 
 def _epoch() -> Column:

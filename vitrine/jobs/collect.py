@@ -1,35 +1,123 @@
 """Collecting: prices from captured pages into a lake."""
 
+import re
 from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from vitrine.operators.extract import collect_prices, watched_pages
+from vitrine.functions.links import address_of
+from vitrine.operators.extract import collect_prices
+from vitrine.operators.lookup import Lookup, join_lookup, total_bytes
+from vitrine.schemas import LONG, TEXT, schema_of
 from vitrine.shops import Shop
 from vitrine.sources.lake import Lake
 from vitrine.sources.scratch import materialize, scratch_scope
+from vitrine.sources.tables import Table
 
-_LABEL = "captures-"
+_LABEL = re.compile(r"captures-(-?\d+)(?:-watched-(\d+))?")
+_NO_CAPTURE = -(2**63)
+# In the run that wrote it, an address got its captures after `resumed_at` and up to `covered_to`.
+_COVERAGE = schema_of(address=TEXT, resumed_at=LONG, covered_to=LONG)
+
+
+@dataclass(frozen=True)
+class _Collected:
+    """Which captures a lake has had: those of all addresses up to one id, and of some further.
+
+    An append's label gives its last capture and its version of the coverage table. That version
+    counts only through the label, so a run takes effect in one step.
+    """
+
+    all_to: int
+    any_to: int
+    coverage: Table
+    version: int
+
+    @classmethod
+    def of(cls, lake: Lake) -> Self:
+        labels = filter(None, (_LABEL.fullmatch(commit.label) for commit in lake.folder.commits()))
+        runs = [(int(label[1]), int(label[2] or 0)) for label in labels]
+        return cls(
+            all_to=max((last for last, version in runs if not version), default=_NO_CAPTURE),
+            any_to=max((last for last, _ in runs), default=_NO_CAPTURE),
+            coverage=Table(lake.spark, f"{lake.folder.path}/_coverage", _COVERAGE),
+            version=max((version for _, version in runs), default=0),
+        )
+
+    @property
+    def addresses(self) -> DataFrame:
+        return self.coverage.read(as_of=self.version).drop("resumed_at")
 
 
 @scratch_scope()
 def collect_to_lake(
     pages: DataFrame, lake: Lake, shops: Sequence[Shop], watchlist: DataFrame | None = None
 ) -> None:
-    """Append an observation for every priced capture that earlier runs have not seen.
+    """Append an observation for every priced capture that earlier runs have not collected.
 
-    Each append is labelled with the last capture that it covers, which is where the next run
-    starts. Lines stand in capture order, so the first capture of a key wins when they are loaded.
+    Capture ids must rise with arrival. An address that is new on the watchlist, or back on it, also
+    gets the captures that were stored meanwhile; no other old page is parsed. Lines stand in
+    capture order, so the first capture of a key wins when they are loaded.
     """
     lake.create_if_absent()
-    labels = (commit.label for commit in lake.folder.commits())
-    if covered := [int(label.removeprefix(_LABEL)) for label in labels if label.startswith(_LABEL)]:
-        pages = pages.where(F.col("capture_id") > max(covered))
-    last_capture = pages.agg(F.max("capture_id")).first()[0]
-    if last_capture is None:
+    done = _Collected.of(lake)
+    newest = _after(pages, done.any_to).select("capture_id").orderBy(F.desc("capture_id")).first()
+    last = newest.capture_id if newest else done.any_to
+    if last <= done.all_to:
+        return
+    if watchlist is None:
+        observations, label = _of_all_addresses(pages, shops, done), f"captures-{last}"
+    elif found := _of_watched_addresses(pages, shops, watchlist, done, last):
+        observations, label = found[0], f"captures-{last}-watched-{found[1]}"
+    else:
         return
-    observations = materialize(collect_prices(pages, shops))
-    if watchlist is not None:
-        observations = watched_pages(observations, watchlist, url="link")
-    lake.append(observations.orderBy("capture_id"), f"{_LABEL}{last_capture}")
+    lake.append(materialize(observations).orderBy("capture_id"), label)
+
+
+def _after(pages: DataFrame, capture_id: int) -> DataFrame:
+    return pages.where(F.col("capture_id") > capture_id)
+
+
+def _of_all_addresses(pages: DataFrame, shops: Sequence[Shop], done: _Collected) -> DataFrame:
+    observations = collect_prices(_after(pages, done.all_to), shops)
+    if done.all_to == done.any_to:
+        return observations
+    addressed = observations.withColumn("address", address_of("link"))
+    known = join_lookup(addressed, done.addresses, ["address"], "left")
+    return known.where(F.isnull("covered_to") | (F.col("capture_id") > F.col("covered_to")))
+
+
+def _of_watched_addresses(
+    pages: DataFrame, shops: Sequence[Shop], watchlist: DataFrame, done: _Collected, last: int
+) -> tuple[DataFrame, int] | None:
+    """The observations that are due and the new version of the coverage; None if nothing is."""
+    watched = watchlist.select(address_of("url").alias("address"), F.lit(last).alias("goal"))
+    resumed_at = F.greatest("covered_to", F.lit(done.all_to))
+    coverage = (
+        watched.distinct()
+        .join(done.addresses, "address", "full")
+        .withColumns({"resumed_at": resumed_at, "covered_to": F.greatest(resumed_at, "goal")})
+    )
+    is_due = F.col("resumed_at") < F.col("covered_to")
+    if last == done.any_to and coverage.where(is_due).isEmpty():
+        return None
+    measured = Observation()
+    earliest = F.min(F.when(is_due, F.col("resumed_at"))).alias("earliest")
+    commit = done.coverage.replace(
+        coverage.observe(measured, earliest, total_bytes(coverage).alias("bytes"))
+    )
+    due = Lookup(done.coverage.rows_of(commit).where(is_due), measured.get["bytes"])
+
+    def uncollected(rows: DataFrame, url: str, addresses: Lookup) -> DataFrame:
+        known = addresses.join(rows.withColumn("address", address_of(url)), ["address"])
+        return known.where(F.col("capture_id") > F.col("resumed_at")).select(rows.columns)
+
+    observations = uncollected(collect_prices(_after(pages, done.any_to), shops), "link", due)
+    if (earliest := measured.get["earliest"]) is not None and earliest < done.any_to:
+        behind = Lookup.store(due.table.where(F.col("resumed_at") < done.any_to))
+        stored = _after(pages, earliest).where(F.col("capture_id") <= done.any_to)
+        observations = observations.union(collect_prices(uncollected(stored, "url", behind), shops))
+    return observations, commit.number

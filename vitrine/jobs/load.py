@@ -1,11 +1,19 @@
 """Loading: lake lines into the observation table."""
 
+from zlib import crc32
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from vitrine.functions.prices import decimal_point, repair_price
+from vitrine.jobs.overlap import meanwhile
 from vitrine.jobs.workspace import Workspace
-from vitrine.operators.ingest import PriceSpelling, load_observations
-from vitrine.sources.scratch import scratch_scope
+from vitrine.operators.ingest import PriceSpelling, load_observations, number_unseen
+from vitrine.operators.recovery import PIECE_KEY, recover_pieces
+from vitrine.schemas import LAKE_FIELDS, LAKE_FILE, UNRECOVERED_PIECE
+from vitrine.sources.dates import Dates
+from vitrine.sources.lake import Lake
+from vitrine.sources.scratch import materialize, scratch_scope
 
 
 @scratch_scope()
@@ -19,16 +27,56 @@ def load_lines(
     """
     table = workspace.observations
     table.create_if_absent()
-    load = load_observations(lines, table.read(), (table.greatest("id") or 0) + 1, spelling)
-    workspace.rejected_lines.append_missing(load.rejects, ["source_file", "raw_line"])
-    return table.rows_of(table.append(load.new))
+    load = load_observations(lines, table, spelling)
+    set_aside = workspace.rejected_lines.append_missing
+    with meanwhile(workspace.spark, set_aside, load.rejects, ["source_file", "raw_line"]):
+        commit = table.append(load.new)
+    return table.rows_of(commit)
+
+
+@scratch_scope()
+def load_lake(lake: Lake, workspace: Workspace, spelling: PriceSpelling = decimal_point) -> DataFrame:
+    """``load_lines`` for the lake's appends since the last load, and for new or changed files."""
+    name = f"lake-{crc32(lake.folder.path.encode()):08x}"
+    loaded_commits, loaded_files = workspace.progress(name), workspace.table("loaded_files", LAKE_FILE)
+    last = int(loaded_commits.last() or 0)
+    commits = [commit for commit in lake.folder.commits() if commit.number > last]
+    paths = []
+    if (files := lake.outside_files()) is not None:
+        files = materialize(files.join(loaded_files.read(), LAKE_FILE.names, "left_anti"))
+        paths = [file.path for file in files.collect()]
+    if not commits and not paths:
+        return workspace.observations.rows_of()
+    new = load_lines(lake.lines_of(commits, paths), workspace, spelling)
+    if paths:
+        loaded_files.append(files)
+    if commits:
+        loaded_commits.record(commits[-1].number)
+    return new
 
 
 def load_crawler_lake(workspace: Workspace) -> DataFrame:
     """Load the headerless lake."""
-    return load_lines(workspace.crawler_lake.lines(), workspace)
+    return load_lake(workspace.crawler_lake, workspace)
 
 
 def load_browser_lake(workspace: Workspace) -> DataFrame:
     """Load the lake with headers, whose prices may have thousands dots."""
-    return load_lines(workspace.browser_lake.lines(), workspace, repair_price)
+    return load_lake(workspace.browser_lake, workspace, repair_price)
+
+
+def load_recovered(lines: DataFrame, workspace: Workspace) -> DataFrame:
+    """Store what ``recover_pieces`` wins back from lines ``(file_name, line_no, raw_line)``.
+
+    Load the lines' lake first, so that its sound records take precedence. Returns every recovered
+    piece, with the ``id`` that this run gave it, if any. The other pieces are set aside.
+    """
+    table, is_sound = workspace.observations, F.col("reason").isNull()
+    pieces, dates = Dates.store(recover_pieces(lines), is_sound)
+    unrecovered = workspace.table("unrecovered_pieces", UNRECOVERED_PIECE)
+    unrecovered.append_missing(pieces.where(~is_sound), PIECE_KEY)
+    sound = pieces.where(is_sound).select(*PIECE_KEY, *LAKE_FIELDS)
+    new = materialize(number_unseen(sound, F.struct(*PIECE_KEY), dates, table, also=PIECE_KEY))
+    table.append(new)
+    numbered = sound.join(new.select(*PIECE_KEY, "id"), PIECE_KEY, "left")
+    return numbered.select(*PIECE_KEY, "id", *LAKE_FIELDS)

@@ -9,13 +9,14 @@ from vitrine.functions.prices import checked_price_cents, parse_any_price, parse
 from vitrine.functions.stamps import capture_stamp, repair_date, stamp_second, wall_clock
 from vitrine.jobs.workspace import Workspace
 from vitrine.operators.extract import dated_block_prices
-from vitrine.operators.ingest import ID_ORDER, dates_of, on_dates
+from vitrine.operators.ingest import ID_ORDER
 from vitrine.operators.lookup import join_lookup
 from vitrine.operators.numbering import assign_ids
 from vitrine.operators.repeats import mark_repeats
 from vitrine.schemas import LONG, OBSERVATION_KEY, schema_of
 from vitrine.shops import MAIN_PRICE
-from vitrine.sources.scratch import materialize, materialize_measured
+from vitrine.sources.dates import Dates
+from vitrine.sources.scratch import materialize_measured
 from vitrine.sources.tables import Table
 
 _RENUMBERED = schema_of(schema_of(old_id=LONG, new_id=LONG), schemas.LAKE_RECORD)
@@ -63,34 +64,31 @@ def migrate_to_typed(observations: DataFrame, workspace: Workspace) -> Table:
     return table
 
 
-def find_corrections(observations: DataFrame, pages: DataFrame) -> DataFrame:
+def find_corrections(observations: Table, pages: DataFrame) -> DataFrame:
     """The observations whose price is not the main price on the page that they were read from."""
     shown = dated_block_prices(pages, MAIN_PRICE)
-    first_captures = materialize(
+    first_captures, dates = Dates.store(
         shown.groupBy(F.col("url").alias("link"), *capture_stamp("fetched_at")).agg(
             F.min("capture_id").alias("capture_id"),
             F.min_by("amount", "capture_id").alias("new_valor"),
         )
     )
-    stored = on_dates(observations.drop("site"), dates_of(first_captures))
     return (
-        join_lookup(stored, first_captures, OBSERVATION_KEY)
+        join_lookup(dates.read(observations), first_captures, OBSERVATION_KEY)
         .where(~parse_price("valor").eqNullSafe(checked_price_cents("new_valor")))
-        .select("id", "capture_id", F.col("valor").alias("old_valor"), "new_valor")
+        .withColumnRenamed("valor", "old_valor")
     )
 
 
 def correct_prices(pages: DataFrame, workspace: Workspace) -> DataFrame:
-    """Apply ``find_corrections`` as one new version of the table, log them, and return them.
+    """Apply ``find_corrections`` in one step, log them, and return them.
 
-    A history that has already taken in the old prices needs ``jobs.marts.rebuild_history``.
+    Only the months that have a correction are rewritten. The history follows at its next run.
     """
     table = workspace.observations
-    stored = table.read()
-    corrections, found = materialize_measured(find_corrections(stored, pages), rows=F.count("*"))
+    corrections, found = materialize_measured(find_corrections(table, pages), rows=F.count("*"))
     if found["rows"]:
         log = workspace.table("price_corrections", schemas.CORRECTION)
         log.append_missing(corrections, ["id", "capture_id"])
-        corrected = stored.join(corrections.select("id", "new_valor"), "id", "left")
-        table.replace(corrected.withColumn("valor", F.coalesce("new_valor", "valor")))
-    return corrections
+        table.merge(corrections.withColumnRenamed("new_valor", "valor"))
+    return corrections.select(schemas.CORRECTION.names)

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from vitrine.functions.columns import zero_if_null
 from vitrine.jobs.collect import collect_to_lake
 from vitrine.jobs.load import load_browser_lake, load_crawler_lake
-from vitrine.jobs.marts import append_history, refresh_snapshot
+from vitrine.jobs.marts import update_marts
 from vitrine.jobs.workspace import Workspace
 from vitrine.operators.catalog import Catalog
+from vitrine.operators.marts import both_marts
 from vitrine.schemas import SNAPSHOT
 from vitrine.shops import CRAWLER_SHOPS, Shop
 
@@ -32,17 +33,26 @@ def run_tracker(
     catalog: Catalog,
     workspace: Workspace,
     shops: Sequence[Shop] = CRAWLER_SHOPS,
+    browser_shops: Sequence[Shop] = (),
 ) -> None:
-    """Pages to lake, both lakes to the observation table, and the table to both marts.
+    """Pages to lakes, both lakes to the observation table, and the table to both marts.
 
-    Every stage finds out for itself what is left to do, so a stopped run is simply started again.
+    The crawler reads the watched pages of ``shops``, and the browser all pages of
+    ``browser_shops``. Where both read a price off one capture, the crawler's is kept. Every stage
+    finds out for itself what is left to do, so a stopped run is simply started again.
     """
     workspace.ensure_tables()
     crawl(pages, watchlist, workspace, shops)
+    if browser_shops:
+        collect_to_lake(pages, workspace.browser_lake, browser_shops)
     load_browser_lake(workspace)
-    observations = workspace.observations.read()
-    refresh_snapshot(observations, catalog, workspace)
-    append_history(observations, catalog, workspace)
+    update_marts(catalog, workspace)
+
+
+def marts_with_sources(workspace: Workspace) -> DataFrame:
+    """The rows of both marts, those of the history with the shop and link that they came from."""
+    sources = workspace.observations.read().select("id", "site", "link")
+    return both_marts(workspace.snapshot.read(), workspace.history.read().join(sources, "id", "left"))
 
 
 def mart_overview(workspace: Workspace) -> DataFrame:

@@ -1,21 +1,29 @@
 """Where a tracker keeps its lakes and tables."""
 
+import re
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from vitrine import schemas
+from vitrine.sources.folders import Progress
 from vitrine.sources.lake import Lake
+from vitrine.sources.names import location, register
 from vitrine.sources.tables import Table
 
+# What the three main tables are called in SQL, both in Spark's catalog and in a database.
+SQL_NAMES = {"observations": "produtos", "snapshot": "warehouse", "history": "segundo_warehouse"}
+
 
 @dataclass(frozen=True)
 class Workspace:
     """The lakes and tables under ``root``.
 
     ``observations_from`` and ``snapshot_from`` name existing Parquet data that those tables start
-    as. The two lake paths point at lakes that are kept somewhere else.
+    as. The two lake paths point at lakes that are kept somewhere else. With a
+    ``namespace``, the observations and both marts are kept under names in Spark's catalog.
     """
 
     spark: SparkSession
@@ -24,6 +32,7 @@ class Workspace:
     snapshot_from: str | None = None
     crawler_lake_path: str | None = None
     browser_lake_path: str | None = None
+    namespace: str | None = None
 
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
@@ -34,6 +43,9 @@ class Workspace:
     def checkpoint(self, stream: str) -> str:
         return self.path(f"checkpoints/{stream}")
 
+    def progress(self, job: str) -> Progress:
+        return Progress(self.spark, self.path(f"progress/{job}"))
+
     @property
     def crawler_lake(self) -> Lake:
         return Lake(self.spark, self.crawler_lake_path or self.path("crawler_lake"))
@@ -44,15 +56,16 @@ class Workspace:
 
     @property
     def observations(self) -> Table:
-        return self.table("observations", schemas.OBSERVATION, starts_as=self.observations_from)
+        options = {"starts_as": self.observations_from, "dated_by": "data"}
+        return self._named_table("observations", schemas.OBSERVATION, **options)
 
     @property
     def snapshot(self) -> Table:
-        return self.table("snapshot", schemas.SNAPSHOT, starts_as=self.snapshot_from)
+        return self._named_table("snapshot", schemas.SNAPSHOT, starts_as=self.snapshot_from)
 
     @property
     def history(self) -> Table:
-        return self.table("history", schemas.HISTORY)
+        return self._named_table("history", schemas.HISTORY, dated_by="data_hora")
 
     @property
     def rejected_lines(self) -> Table:
@@ -69,9 +82,23 @@ class Workspace:
         lakes = (self.crawler_lake, self.browser_lake)
         for store in (*lakes, self.observations, self.snapshot, self.history):
             store.create_if_absent()
+        for name in SQL_NAMES:
+            self._register(name, getattr(self, name))
 
     def create_views(self) -> None:
         """Make the present state of the three tables available to ``spark.sql``."""
         self.observations.read().createOrReplaceTempView("observations")
         self.snapshot.read().createOrReplaceTempView("snapshot")
         self.history.read().createOrReplaceTempView("history")
+
+    def _named_table(self, name: str, schema: StructType, **options) -> Table:
+        return self.table(name, schema, after_write=partial(self._register, name), **options)
+
+    def _register(self, name: str, table: Table) -> None:
+        if self.namespace is None:
+            return
+        if not re.fullmatch(r"\w+", self.namespace, re.ASCII):
+            raise ValueError(f"a namespace may hold only letters, digits and '_': {self.namespace!r}")
+        place = location(self.spark, self.path("namespace"))
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.namespace} LOCATION {place}")
+        register(table, f"{self.namespace}.{SQL_NAMES[name]}")

@@ -4,6 +4,8 @@ import json
 import re
 from collections import defaultdict
 from collections.abc import Sequence
+from functools import cached_property
+from hashlib import sha256
 from itertools import accumulate, groupby
 from os.path import commonprefix
 
@@ -41,6 +43,14 @@ class Catalog:
         fits = 0 < len(few) <= limit and all(rule.pattern is not None for rule in few)
         self._compiled = _CompiledRules(few) if fits else None
 
+    @cached_property
+    def fingerprint(self) -> str:
+        """A short text that changes whenever the rules do."""
+        if self._compiled:
+            return self._compiled.fingerprint
+        digest = F.bit_xor(F.xxhash64("priority", "pattern", "produto"))
+        return self.rules.agg(F.hex(F.coalesce(digest, F.lit(0)))).first()[0]
+
     def with_matches(self, links: DataFrame, link: str = "link") -> DataFrame:
         """Add ``matches``: the ``(priority, produto)`` of every rule that matches, best first."""
         if self._compiled:
@@ -92,6 +102,7 @@ class _CompiledRules:
     """
 
     def __init__(self, rules: Sequence[Row]):
+        self.fingerprint = sha256(json.dumps(sorted(rules)).encode()).hexdigest()[:16]
         by_pattern = defaultdict(list)
         for rule in rules:
             by_pattern[rule.pattern].append({"priority": rule.priority, "produto": rule.produto})

@@ -1,6 +1,6 @@
 """From lake lines to new rows of the observation table."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
@@ -14,7 +14,9 @@ from vitrine.functions.records import HEADER_LINE, raw_fields, record_columns
 from vitrine.functions.stamps import is_stamp
 from vitrine.operators.numbering import assign_ids
 from vitrine.schemas import LAKE_FIELDS, OBSERVATION_KEY
-from vitrine.sources.scratch import materialize
+from vitrine.sources.dates import Dates
+from vitrine.sources.scratch import materialize, materialize_measured
+from vitrine.sources.tables import Table
 
 ID_ORDER = ["data", "hora", "link"]
 _MAX_LISTED_DATES = 2_000
@@ -73,15 +75,15 @@ def check_records(lines: DataFrame, spelling: PriceSpelling = decimal_point) ->
     return computed_once(respelled, reason=reason).drop("n_fields")
 
 
-def dedup_first(records: DataFrame, order: Column | str) -> DataFrame:
+def dedup_first(records: DataFrame, order: Column | str, also: Sequence[str] = ()) -> DataFrame:
     """The first record of every key by ``order``. Copies are reduced before the shuffle."""
-    first = F.min_by(F.struct("site", "valor"), order).alias("first")
-    firsts = records.groupBy(*OBSERVATION_KEY).agg(first)
-    return firsts.select("first.site", *OBSERVATION_KEY, "first.valor")
+    first = F.min_by(F.struct("site", "valor", *also), order).alias("first")
+    firsts = records.groupBy(*OBSERVATION_KEY).agg(first).select(*OBSERVATION_KEY, "first.*")
+    return firsts.select(*LAKE_FIELDS, *also)
 
 
 def dates_of(records: DataFrame) -> list[str] | None:
-    """The dates that a batch touches, for pruning a large table; None if there are too many."""
+    """The dates that a batch touches, for pruning a large input; None if there are too many."""
     dates = records.select("data").distinct().take(_MAX_LISTED_DATES + 1)
     return [row.data for row in dates] if len(dates) <= _MAX_LISTED_DATES else None
 
@@ -109,18 +111,26 @@ class Load:
     rejects: DataFrame
 
 
-def load_observations(
-    lines: DataFrame, stored: DataFrame, first_id: int, spelling: PriceSpelling = decimal_point
-) -> Load:
-    """Find the valid records among ``(raw_line, position)`` whose keys ``stored`` lacks.
+def number_unseen(
+    records: DataFrame, order: Column | str, dates: Dates, table: Table, also: Sequence[str] = ()
+) -> DataFrame:
+    """The first of ``records`` for each key that ``table`` lacks, with the table's next ids.
 
-    The first line of a key wins. New rows are numbered from ``first_id`` by date, time and link.
-    Of ``stored``, only the dates that occur in the lines are read.
+    They are numbered by date, time and link. Only the records' ``dates`` are read of the table.
     """
+    unseen = new_observations(dedup_first(records, order, also), dates.read(table))
+    unseen, found = materialize_measured(unseen, rows=F.count("*"))
+    last_id = table.greatest("id") if found["rows"] else None
+    return assign_ids(unseen, ID_ORDER, (last_id or 0) + 1, n_rows=found["rows"])
+
+
+def load_observations(
+    lines: DataFrame, table: Table, spelling: PriceSpelling = decimal_point
+) -> Load:
+    """Find the valid records among ``(raw_line, position)`` that ``table`` lacks, and the others."""
     refused = F.col("reason").isNotNull()
     checked = check_records(lines, spelling)
-    checked = materialize(checked.withColumn("raw_line", F.when(refused, F.col("raw_line"))))
-    valid = checked.where(~refused)
-    unseen = new_observations(dedup_first(valid, "position"), on_dates(stored, dates_of(valid)))
-    new = assign_ids(materialize(unseen), ID_ORDER, first_id)
+    checked = checked.withColumn("raw_line", F.when(refused, F.col("raw_line")))
+    checked, dates = Dates.store(checked, among=~refused)
+    new = number_unseen(checked.where(~refused), "position", dates, table)
     return Load(new, count_rejects(checked.where(refused)))

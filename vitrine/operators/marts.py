@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.columns import computed_once, named, zero_if_null
-from vitrine.functions.folds import fold_rows, mart_statistics, price_totals
+from vitrine.functions.folds import Fold, fold_rows, highest, lowest, mart_statistics, price_totals
 from vitrine.functions.prices import money, parse_price
 from vitrine.functions.stamps import history_label, snapshot_label
 from vitrine.operators.catalog import Catalog
@@ -16,7 +16,7 @@ from vitrine.operators.lookup import join_lookup
 from vitrine.operators.numbering import assign_ids
 from vitrine.operators.observations import mart_rows, priced
 from vitrine.operators.series import Series, running
-from vitrine.sources.scratch import materialize
+from vitrine.sources.scratch import materialize_measured
 
 _LAST_PRICE_FIELDS = ["ultimo_valor", "data_hora"]
 
@@ -82,24 +82,26 @@ def build_history(
     )
 
 
+def summary_folds() -> dict[str, Fold]:
+    """What the marts need to know of a link. Rows without ``cents`` do not count."""
+    counts = F.col("cents").isNotNull()
+    return {
+        **price_totals(),
+        "first_id": lowest(F.when(counts, F.col("id"))),
+        "last": highest(F.when(counts, F.struct("id", "cents", "data", "hora"))),
+    }
+
+
 def link_summaries(observations: DataFrame) -> DataFrame:
-    """What the snapshot needs to know of each link. ``observations`` may be a stream."""
-    return (
-        mart_rows(observations)
-        .groupBy("link")
-        .agg(
-            *fold_rows(price_totals()),
-            F.min("id").alias("first_id"),
-            F.max(F.struct("id", "cents", "data", "hora")).alias("last"),
-        )
-    )
+    """The ``summary_folds`` of each link."""
+    return mart_rows(observations).groupBy("link").agg(*fold_rows(summary_folds()))
 
 
 def latest_per_product(summaries: DataFrame, catalog: Catalog) -> DataFrame:
     """From ``link_summaries``: each product's snapshot values, ``first_id`` and ``last_id``."""
     last_link = F.max_by(F.struct("last", *price_totals()), "last.id")
     products = (
-        catalog.label_links(summaries)
+        catalog.label_links(summaries.where(F.col("n_obs") > 0))
         .groupBy("produto")
         .agg(F.min("first_id").alias("first_id"), last_link.alias("link"))
         .select("produto", "first_id", "link.*")
@@ -161,13 +163,42 @@ def upsert_snapshot(current: DataFrame, updates: DataFrame) -> DataFrame:
     A product's first row takes all new values, and any further rows only the last price. New
     products are numbered above the greatest id, in the order in which they were first observed.
     """
-    matched = materialize(match_snapshot(updates, current))
+    is_new = F.col("stored_id").isNull()
+    matched, found = materialize_measured(match_snapshot(updates, current), new=F.count_if(is_new))
     is_match, is_first_match = F.col("new").isNotNull(), F.col("id") == F.col("new.stored_id")
     when = {
         name: is_match if name in _LAST_PRICE_FIELDS else is_first_match
         for name in current.columns
         if name not in ("id", "produto")
     }
-    first_id = (current.agg(F.max("id")).first()[0] or 0) + 1
-    inserted = assign_ids(matched.where(F.col("stored_id").isNull()), ["first_id"], first_id)
-    return _overwrite(current, matched, when).unionByName(inserted.select(current.columns))
+    updated = _overwrite(current, matched, when)
+    if not found["new"]:
+        return updated
+    last = current.orderBy(F.desc("id")).first()
+    first_id = last.id + 1 if last else 1
+    inserted = assign_ids(matched.where(is_new), ["first_id"], first_id, n_rows=found["new"])
+    return updated.unionByName(inserted.select(current.columns))
+
+
+def both_marts(snapshot: DataFrame, history: DataFrame) -> DataFrame:
+    """The rows of both marts in one table, with the name of their ``mart`` and a price ``valor``."""
+    snapshot, history = (
+        rows.withColumnRenamed(price, "valor").select(F.lit(name).alias("mart"), "*")
+        for rows, name, price in (
+            (snapshot, "snapshot", "ultimo_valor"),
+            (history, "history", "valor_atual"),
+        )
+    )
+    return snapshot.unionByName(history, allowMissingColumns=True)
+
+
+def compare_histories(history: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Add ``change``: whether a row was ``inserted`` or had its prices ``updated`` since then."""
+    prices = F.struct("valor_atual", *mart_statistics())
+    change = (
+        F.when(F.isnull("earlier"), "inserted")
+        .when(F.col("earlier") != prices, "updated")
+        .otherwise("unchanged")
+    )
+    joined = history.join(earlier.select("id", prices.alias("earlier")), "id", "left")
+    return joined.withColumn("change", change).drop("earlier")

@@ -33,8 +33,13 @@ def mart_rows(observations: DataFrame) -> DataFrame:
     return priced(observations.where(is_stamp()))
 
 
+def with_mart_cents(observations: DataFrame) -> DataFrame:
+    """All rows, with ``cents`` for those that the marts accept and null for the others."""
+    return computed_once(observations, cents=F.when(is_stamp(), parse_price("valor")))
+
+
 def mart_rejects(observations: DataFrame) -> DataFrame:
-    """The other rows, with a ``reason``."""
+    """The rows that the marts do not accept, with a ``reason``."""
     reason = F.when(~is_stamp(), "bad_stamp").otherwise("bad_price")
     return observations.where(~is_stamp() | ~is_price("valor")).withColumn("reason", reason)
 

@@ -61,9 +61,10 @@ class Cuts:
         order: Sequence[str],
         prepare: Transform = unchanged,
         min_rows: int | None = None,
+        n_rows: int | None = None,
     ) -> Self:
-        """Cuts for ``prepare(table)``. ``table`` should be cheap to count and to scan."""
-        n_rows = table.count()
+        """Cuts for ``prepare(table)``. ``table`` should be cheap to scan, and to count."""
+        n_rows = table.count() if n_rows is None else n_rows
         size = rows_per_slice(table.sparkSession, n_rows, min_rows)
         if n_rows <= size:
             return cls(keys, order)
@@ -101,6 +102,10 @@ class Cuts:
             rows = rows.withColumn(SLICE, 2 * F.col(SLICE) + passed)
         return rows.drop("_here")
 
+    def will_cut(self) -> Column:
+        """``in_cut_group`` before ``apply``."""
+        return _group_hash(self.keys).isin(*self.groups) if self else F.lit(False)
+
     def in_cut_group(self) -> Column:
         """Whether a row, after ``apply``, belongs to a group that has several slices."""
         return F.col(GROUP).isin(*self.groups) if self else F.lit(False)

@@ -1,6 +1,8 @@
 """Workspaces that start from the tables of an input folder."""
 
+from vitrine.jobs.overlap import meanwhile
 from vitrine.jobs.workspace import Workspace
+from vitrine.sources.database import configured_connection, embedded_connection
 from vitrine.sources.dataset import Dataset
 from vitrine.sources.scratch import scratch_folder
 
@@ -17,8 +19,17 @@ def open_workspace(data: Dataset, work_dir: str, *starting_with: str) -> Workspa
         observations_from=data.path("produtos"),
         snapshot_from=data.path("stored_snapshot") if "stored_snapshot" in starting_with else None,
     )
-    if "crawler_lake" in starting_with:
-        workspace.crawler_lake.restore(data.read("crawler_lake"))
-    if "browser_lake" in starting_with:
-        workspace.browser_lake.restore(data.read("browser_lake"))
+
+    def restore(lake: str) -> None:
+        if lake in starting_with:
+            getattr(workspace, lake).restore(data.read(lake))
+
+    with meanwhile(data.spark, restore, "browser_lake"):
+        restore("crawler_lake")
     return workspace
+
+
+def database_of(workspace: Workspace) -> dict[str, str]:
+    """The database set under ``spark.vitrine.jdbc.``, or else an embedded one in the workspace."""
+    spark = workspace.spark
+    return configured_connection(spark) or embedded_connection(spark, workspace.root)

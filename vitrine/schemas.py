@@ -9,6 +9,7 @@ from pyspark.sql.types import (
     DataType,
     DecimalType,
     DoubleType,
+    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -34,6 +35,10 @@ LAKE_FIELDS = LAKE_RECORD.fieldNames()
 LAKE_LINE = schema_of(file_name=TEXT, line_no=LONG, raw_line=TEXT)
 REJECTED_LINE = schema_of(source_file=TEXT, raw_line=TEXT, reason=TEXT, copies=LONG)
 QUARANTINED_LINE = schema_of(lake=TEXT, file_name=TEXT, line_no=LONG, raw_line=TEXT, reason=TEXT)
+UNRECOVERED_PIECE = schema_of(
+    file_name=TEXT, line_no=LONG, piece_no=IntegerType(), piece=TEXT, reason=TEXT
+)
+LAKE_FILE = schema_of(path=TEXT, length=LONG, modified=LONG)
 COMPACTED_RECORD = schema_of(LAKE_RECORD, obs_month=TEXT, copies=LONG)
 
 OBSERVATION = schema_of(schema_of(id=LONG), LAKE_RECORD)
@@ -51,6 +56,13 @@ PRODUCT_RULE = schema_of(priority=LONG, pattern=TEXT, produto=TEXT)
 
 # The count of some prices, and their sum, lowest and highest in cents.
 PRICE_TOTALS = {"n_obs": LONG, "total": LONG, "low": LONG, "high": LONG}
+LINK_SUMMARY = schema_of(
+    link=TEXT,
+    **PRICE_TOTALS,
+    first_id=LONG,
+    last=schema_of(id=LONG, cents=LONG, data=TEXT, hora=TEXT),
+    last_id=LONG,
+)
 
 _STATISTICS = {"min_valor": DOUBLE, "avg_valor": DOUBLE, "max_valor": DOUBLE}
 SNAPSHOT = schema_of(id=LONG, produto=TEXT, ultimo_valor=DOUBLE, data_hora=TEXT, **_STATISTICS)

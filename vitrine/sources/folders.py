@@ -1,66 +1,121 @@
 """Folders on any file system that Spark can reach, and all-or-nothing writes into them."""
 
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass
+from enum import StrEnum, auto
 from typing import Self
+from uuid import uuid4
 
-from pyspark.sql import DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 COMMIT_COLUMN = "commit"
-_COMMIT_NAME = re.compile(rf"{COMMIT_COLUMN}=(\d+)-(append|replace)-?(.*)")
+_COMMIT_NAME = re.compile(rf"{COMMIT_COLUMN}=(\d+)-([a-z]+)-?(.*)")
 _LABEL = re.compile(r"[\w-]*")
+# Spark's readers skip a folder whose name starts with an underscore.
+_ANNOUNCEMENTS, _OPENING = "_announced", "opening"
 
 # Repeated links compress so well that a row group of the usual size would hold tens of millions of
 # rows, which no two tasks can share and no filter on id or date can skip part of.
 PARQUET_OPTIONS = {"parquet.block.size": 4 << 20}
+# By default a stream ignores a file that is a week older than the newest one it has seen.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
 
 class Folder:
     """A folder, reached through the Hadoop file system that the session uses for its path."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
         self.path = path.rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._location = self._hadoop_path(self.path)
         self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def exists(self) -> bool:
-        return self._files.exists(self._location)
+    @property
+    def qualified_path(self) -> str:
+        return self._files.makeQualified(self._location).toString()
+
+    def exists(self, name: str = ".") -> bool:
+        return self._files.exists(self._inside(name))
 
-    def create(self) -> None:
-        self._files.mkdirs(self._location)
+    def create(self, name: str = ".") -> None:
+        self._files.mkdirs(self._inside(name))
 
     def matching(self, pattern: str) -> list[str]:
         """The paths that match a glob pattern, relative to the folder."""
-        found = self._files.globStatus(self._hadoop_path(self._location, pattern)) or []
+        found = self._files.globStatus(self._inside(pattern)) or []
         depth = pattern.count("/") + 1
         return ["/".join(status.getPath().toString().split("/")[-depth:]) for status in found]
 
+    def put(self, name: str, text: str) -> None:
+        """Make a small new file, which appears whole."""
+        draft = self._inside(f"_draft-{uuid4().hex}")
+        file = self._files.create(draft, False)
+        file.write(text.encode())
+        file.close()
+        self._files.rename(draft, self._inside(name))
+
+    def _inside(self, name: str):
+        return self._hadoop_path(self._location, name)
+
+
+class Progress(Folder):
+    """How far a job has come: a short value of which the last one recorded counts."""
+
+    def last(self) -> str | None:
+        return max(self.matching("[0-9]*"), default="").partition("-")[2] or None
+
+    def record(self, value: int | str) -> None:
+        if str(value) != self.last():
+            newest = max(self.matching("[0-9]*"), default="0").partition("-")[0]
+            self.create(f"{int(newest) + 1:08d}-{value}")
+
+
+class Kind(StrEnum):
+    """What a write does to the rows before it."""
+
+    APPEND = auto()
+    # Takes the place of all rows.
+    REPLACE = auto()
+    # Holds the same rows as all writes before it, in fewer files.
+    COMPACT = auto()
+    # Takes the place of the partitions for which it has folders.
+    REWRITE = auto()
+
 
 @dataclass(frozen=True, order=True)
 class Commit:
     """One write. ``label`` says what it held, so that a repeated run can recognise its own work."""
 
     number: int
-    replaces: bool
+    kind: Kind
     label: str
 
     @classmethod
     def from_name(cls, name: str) -> Self:
         number, kind, label = _COMMIT_NAME.fullmatch(name).groups()
-        return cls(int(number), kind == "replace", label)
+        return cls(int(number), Kind(kind), label)
+
+    @property
+    def value(self) -> str:
+        """What ``COMMIT_COLUMN`` holds for the write's rows. It sorts in the order of writing."""
+        return "-".join(filter(None, [f"{self.number:08d}", self.kind, self.label]))
 
     @property
     def name(self) -> str:
-        kind = "replace" if self.replaces else "append"
-        return "-".join(filter(None, [f"{COMMIT_COLUMN}={self.number:08d}", kind, self.label]))
+        return f"{COMMIT_COLUMN}={self.value}"
+
+    @property
+    def replaces(self) -> bool:
+        return self.kind in (Kind.REPLACE, Kind.COMPACT)
 
 
 class CommitFolder(Folder):
     """A folder that gets a new numbered subfolder with every write, from one writer at a time.
 
     A write counts once Spark has put its ``_SUCCESS`` marker there, so readers never see part of
-    one. Nothing is renamed, overwritten or deleted, which makes this safe on object stores too.
+    one. No data is renamed, overwritten or deleted, which makes this safe on object stores too.
     """
 
     def commits(self) -> list[Commit]:
@@ -75,14 +130,50 @@ class CommitFolder(Folder):
     def has(self, label: str) -> bool:
         return any(commit.label == label for commit in self.commits())
 
-    def write(self, writer: DataFrameWriter, label: str = "", replaces: bool = False) -> Commit:
-        """Run ``writer`` into a new subfolder, unless a write with this label has finished."""
+    def write(
+        self,
+        writer: DataFrameWriter,
+        label: str = "",
+        kind: Kind = Kind.APPEND,
+        partitions: Iterable[str] = (),
+    ) -> Commit:
+        """Run ``writer`` into a new subfolder, unless a write with this label has finished.
+
+        The folders named in ``partitions`` are made even if no row falls into them.
+        """
         if not _LABEL.fullmatch(label):
             raise ValueError(f"a label may hold only letters, digits, '_' and '-': {label!r}")
-        for commit in self.commits() if label else ():
-            if commit.label == label:
-                return commit
-        commit = Commit(max((c.number for c in self.started()), default=0) + 1, replaces, label)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.mode("errorifexists").save(f"{self.path}/{commit.name}")
+        commit = next((c for c in self.commits() if c.label == label), None) if label else None
+        if commit is None:
+            commit = Commit(max((c.number for c in self.started()), default=0) + 1, kind, label)
+            for partition in partitions:
+                self.create(f"{commit.name}/{partition}")
+            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+            writer.mode("append" if partitions else "errorifexists")
+            writer.save(f"{self.path}/{commit.name}")
+        if self.exists(_ANNOUNCEMENTS):
+            self._announce()
         return commit
+
+    def announcements(self) -> DataFrame:
+        """A stream with a row for each write once it has finished. ``announced`` reads a batch.
+
+        Streaming the data files themselves would also deliver those of writes that never finish.
+        """
+        self.create(_ANNOUNCEMENTS)
+        self._announce()
+        return self.spark.readStream.options(**ANY_FILE_AGE).text(f"{self.path}/{_ANNOUNCEMENTS}")
+
+    @staticmethod
+    def announced(batch: DataFrame) -> tuple[list[Commit], bool]:
+        """The writes in a batch of ``announcements``, and whether it is a stream's first."""
+        names = {row.value for row in batch.collect()}
+        return sorted(map(Commit.from_name, names - {_OPENING})), _OPENING in names
+
+    def _announce(self) -> None:
+        """Also catches up on a write that finished just before its job was stopped."""
+        board = Folder(self.spark, f"{self.path}/{_ANNOUNCEMENTS}")
+        known = set(board.matching("*"))
+        for name in (_OPENING, *(commit.name for commit in self.commits())):
+            if name not in known:
+                board.put(name, name)

@@ -1,11 +1,15 @@
 """The CSV lakes in which collectors land their observations."""
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.schemas import FLAG, LAKE_FIELDS, LAKE_RECORD, LONG, TEXT, schema_of
 from vitrine.sources.dataset import no_rows
-from vitrine.sources.folders import COMMIT_COLUMN, Commit, CommitFolder
+from vitrine.sources.feeds import Feed
+from vitrine.sources.folders import ANY_FILE_AGE, COMMIT_COLUMN, Commit, CommitFolder
 
 _CSV = {
     "encoding": "UTF-8",
@@ -55,12 +59,11 @@ class Lake:
     def restore(self, lines: DataFrame, label: str = "restored") -> Commit:
         """Turn archived lines ``(file_name, line_no, raw_line)`` back into files.
 
-        A long file is written in consecutive parts by several tasks. Its folder is named by the
-        file name in hexadecimal, which sorts like the name whatever characters that holds.
+        The lines are dealt into consecutive parts of even size, whose names sort in the order of
+        the lines. They are read back exactly as they were.
         """
-        files = lines.select(F.concat(F.lit("x"), F.hex("file_name")).alias("file"), "*")
-        ordered = files.orderBy("file", "line_no").select("file", "raw_line")
-        return self.folder.write(ordered.write.partitionBy("file").format("text"), label)
+        ordered = lines.orderBy("file_name", "line_no").select("raw_line")
+        return self.folder.write(ordered.write.format("text"), label)
 
     def read(self, dates: list[str] | None = None) -> DataFrame:
         """The records of a lake that holds well-formed CSV, such as the lake's own appends.
@@ -83,14 +86,37 @@ class Lake:
         files = self.spark.read.options(**_LINES).text(self.folder.path)
         return with_position(self._located(self._finished(files)))
 
-    def stream_lines(self, files_per_batch: int | None = None) -> DataFrame:
-        """The lines of files as they appear. Apply ``with_position`` to each batch."""
-        self.create_if_absent()
-        # By default Spark ignores a file that is a week older than the newest one it has seen.
-        reader = self.spark.readStream.options(**_LINES, maxFileAge="36500d")
+    def lines_of(self, commits: Sequence[Commit], paths: Sequence[str] = ()) -> DataFrame:
+        """Like ``lines``, for just these appends and ``outside_files``."""
+        return with_position(self._located_in(commits, paths))
+
+    def outside_files(self) -> DataFrame | None:
+        """``(path, length, modified)`` of what other programs put there; None if there is nothing."""
+        if all(name.startswith((f"{COMMIT_COLUMN}=", "_", ".")) for name in self.folder.matching("*")):
+            return None
+        files = self.spark.read.format("binaryFile").load(self.folder.path, recursiveFileLookup=True)
+        modified = F.unix_micros("modificationTime").alias("modified")
+        return files.where(~_is_appended(F.col("path"))).select("path", "length", modified)
+
+    def stream_lines(self, files_per_batch: int | None = None) -> Feed:
+        """``lines`` as a stream: outside files as they appear, and appends once they are finished."""
+
+        def appended_in(batch: DataFrame) -> DataFrame:
+            return self._located_in(self.folder.announced(batch)[0])
+
+        appended = Feed(self.folder.announcements(), appended_in)
+        reader = self.spark.readStream.options(**_LINES, **ANY_FILE_AGE)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return self._located(reader.text(self.folder.path))
+        outside = self._located(reader.text(self.folder.path)).where(~F.col("appended"))
+        return Feed.of(outside).union(appended).transform(with_position)
+
+    def _located_in(self, commits: Sequence[Commit], paths: Sequence[str] = ()) -> DataFrame:
+        literal = [re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", path) for path in paths]
+        sources = [*literal, *(f"{self.folder.path}/{commit.name}" for commit in commits)]
+        if not sources:
+            return no_rows(self.spark, _LOCATED_LINE)
+        return self._located(self.spark.read.options(**_LINES).text(sources))
 
     def _finished(self, files: DataFrame) -> DataFrame:
         """Leave out the files of appends that stopped halfway."""
@@ -100,12 +126,16 @@ class Lake:
 
     @staticmethod
     def _located(files: DataFrame) -> DataFrame:
-        path = F.col("_metadata.file_path")
+        """Only outside files can have Windows line ends; in the lake's own, a return is data."""
+        path, line = F.col("_metadata.file_path"), F.col("value")
+        has_return = line.endswith("\r") & ~_is_appended(path)
         return files.select(
-            F.when(F.col("value").endswith("\r"), F.rtrim("value", F.lit("\r")))
-            .otherwise(F.col("value"))
-            .alias("raw_line"),
-            path.contains(f"/{COMMIT_COLUMN}=").alias("appended"),
+            F.when(has_return, F.rtrim(line, F.lit("\r"))).otherwise(line).alias("raw_line"),
+            _is_appended(path).alias("appended"),
             path.alias("source_file"),
             F.col("_metadata.file_block_start").alias("block_start"),
         )
+
+
+def _is_appended(path: Column) -> Column:
+    return path.contains(f"/{COMMIT_COLUMN}=")

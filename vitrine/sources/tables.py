@@ -1,21 +1,29 @@
-"""Parquet tables that are appended to or replaced in single steps."""
+"""Parquet tables that are appended to, corrected or replaced in single steps."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from vitrine.functions.stamps import month_sql
 from vitrine.schemas import TEXT, schema_of
 from vitrine.sources.dataset import no_rows
-from vitrine.sources.folders import COMMIT_COLUMN, PARQUET_OPTIONS, Commit, CommitFolder
+from vitrine.sources.feeds import Feed
+from vitrine.sources.folders import COMMIT_COLUMN, PARQUET_OPTIONS, Commit, CommitFolder, Kind
+from vitrine.sources.scratch import materialize_measured, scratch_scope
+
+MONTH = "month"
 
 
 class Table:
-    """The rows of the last replacement and of the appends after it.
+    """The rows of the last replacement and of the writes after it.
 
     ``starts_as`` names existing Parquet files that hold the table's first rows. They are read
-    where they lie and never changed, so taking over a large table copies nothing.
+    where they lie and never changed, so taking over a large table copies nothing. With
+    ``dated_by``, a text column that starts with a date, every write has a folder per month.
+    ``after_write`` is called with the table whenever a write has finished.
     """
 
     def __init__(
@@ -25,12 +33,17 @@ class Table:
         schema: StructType,
         starts_as: str | None = None,
         partition_by: Sequence[str] = (),
+        dated_by: str | None = None,
+        after_write: Callable[[Self], object] | None = None,
     ):
         self.spark = spark
         self.schema = schema
         self.folder = CommitFolder(spark, path)
-        self._starts_as = starts_as
-        self._partition_by = list(partition_by)
+        self.starts_as = starts_as
+        self.folder_columns = [COMMIT_COLUMN, MONTH] if dated_by else [COMMIT_COLUMN]
+        self._partition_by = [*self.folder_columns[1:], *partition_by]
+        self._month = dated_by and month_sql(dated_by)
+        self._after_write = after_write
 
     def create_if_absent(self) -> None:
         self.folder.create()
@@ -39,48 +52,92 @@ class Table:
         """Whether a write with this label has finished."""
         return self.folder.has(label)
 
-    def live_commits(self) -> list[Commit]:
-        """The writes that make up the table now."""
-        commits = self.folder.commits()
+    def commits_after(self, number: int, *kinds: Kind) -> list[Commit]:
+        """The later finished writes; with ``kinds``, only those."""
+        later = (commit for commit in self.folder.commits() if commit.number > number)
+        return [commit for commit in later if not kinds or commit.kind in kinds]
+
+    def live_commits(self, as_of: int | None = None) -> list[Commit]:
+        """The writes that make up the table now, or did after the write numbered ``as_of``."""
+        commits = [c for c in self.folder.commits() if as_of is None or c.number <= as_of]
         start = max((n for n, commit in enumerate(commits) if commit.replaces), default=0)
         return commits[start:]
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later writes do not change the returned frame."""
-        commits = self.live_commits()
-        return self._first_rows(commits).unionByName(self.rows_of(*commits))
-
-    def stream(self) -> DataFrame:
-        """The rows of a table that is only ever appended to, as they are written."""
-        self.create_if_absent()
-        reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
-        return reader.parquet(self.folder.path)
-
-    def rows_of(self, *commits: Commit, number_as: str | None = None) -> DataFrame:
-        """The rows of these writes, with the write's number as column ``number_as`` if given."""
-        stored = StructType([*self.schema, *schema_of(**{COMMIT_COLUMN: TEXT})])
-        if commits:
-            reader = self.spark.read.schema(stored).option("basePath", self.folder.path)
-            rows = reader.parquet(*(f"{self.folder.path}/{commit.name}" for commit in commits))
-        else:
-            rows = no_rows(self.spark, stored)
-        number = F.substring_index(COMMIT_COLUMN, "-", 1).cast("int")
-        return rows.select(*self.schema.names, *([number.alias(number_as)] if number_as else []))
+    def months_of(self, *commits: Commit) -> set[str]:
+        folders = (self.folder.matching(f"{commit.name}/{MONTH}=*") for commit in commits)
+        return {path.rpartition("=")[2] for paths in folders for path in paths}
+
+    def read(self, months: Collection[str] | None = None, as_of: int | None = None) -> DataFrame:
+        """The table's rows, or just those of ``months``. Later writes do not change the frame."""
+        commits = self.live_commits(as_of)
+        of_first_rows, of_written_rows = self.live_conditions(commits, months)
+        rows = self._scan(commits).where(of_written_rows).select(self.schema.names)
+        if of_first_rows is None:
+            return rows
+        first_rows = self.spark.read.schema(self.schema).parquet(self.starts_as)
+        return first_rows.where(of_first_rows).select(self.schema.names).union(rows)
+
+    def live_conditions(
+        self, commits: list[Commit], months: Collection[str] | None = None
+    ) -> tuple[str | None, str]:
+        """SQL that selects the live rows of ``starts_as``, None if it has none, and of the folder."""
+        first, written = ["TRUE"], [_is_in(COMMIT_COLUMN, [commit.value for commit in commits])]
+        if months is not None:
+            first.append(_is_in(self._month, months))
+            written.append(_is_in(MONTH, months))
+        rewrites = (commit for commit in commits if commit.kind is Kind.REWRITE)
+        since = {month: commit.value for commit in rewrites for month in self.months_of(commit)}
+        if since:
+            first.append(f"NOT {_is_in(self._month, since)}")
+            written += [f"({MONTH} != '{m}' OR {COMMIT_COLUMN} >= '{c}')" for m, c in since.items()]
+        has_first_rows = self.starts_as and not (commits and commits[0].replaces)
+        return " AND ".join(first) if has_first_rows else None, " AND ".join(written)
+
+    def stream(self) -> Feed:
+        """The table as it is, and then each append once it has finished.
+
+        Corrections and compactions add no row and are passed over. A replacement stops the stream
+        with an error, since what it has delivered may no longer be in the table.
+        """
+
+        def rows_in(batch: DataFrame) -> DataFrame:
+            commits, is_first = self.folder.announced(batch)
+            if is_first:
+                return self.read(as_of=max((commit.number for commit in commits), default=0))
+            if any(commit.kind is Kind.REPLACE for commit in commits):
+                raise ValueError(f"{self.folder.path} was replaced: start its streams afresh")
+            return self.rows_of(*(commit for commit in commits if commit.kind is Kind.APPEND))
+
+        return Feed(self.folder.announcements(), rows_in)
+
+    def rows_of(self, *commits: Commit, label_as: str | None = None) -> DataFrame:
+        """The rows of these writes, with the write's label as column ``label_as`` if given."""
+        label = F.regexp_replace(COMMIT_COLUMN, r"\A\d+-[a-z]+-?", "")
+        labels = [label.alias(label_as)] if label_as else []
+        return self._scan(commits).select(*self.schema.names, *labels)
 
     def greatest(self, column: str) -> int | None:
-        """The greatest value of a column that rises from write to write, such as an id.
+        """The greatest value of a column that rises from append to append, such as an id.
 
-        Only the newest write that has rows is read.
+        Of the writes, only those back to the newest append that has rows are read.
         """
-        commits = self.live_commits()
+
+        def greatest_of(rows: DataFrame) -> list[int]:
+            top = rows.select(column).dropna().orderBy(F.desc(column)).take(1)
+            return [value for (value,) in top]
+
+        commits, found = self.live_commits(), []
         for commit in reversed(commits):
-            if (value := self.rows_of(commit).agg(F.max(column)).first()[0]) is not None:
-                return value
-        return self._first_rows(commits).agg(F.max(column)).first()[0] if self._starts_as else None
+            found += (own := greatest_of(self.rows_of(commit)))
+            if commit.replaces or (own and commit.kind is Kind.APPEND):
+                break
+        else:
+            found += greatest_of(self.read(as_of=0)) if self.starts_as else []
+        return max(found, default=None)
 
     def append(self, rows: DataFrame, label: str = "") -> Commit:
         """Add all of ``rows`` or none. A second write with the same label does nothing."""
-        return self._write(rows, label, replaces=False)
+        return self._write(rows, label, Kind.APPEND)
 
     def append_missing(self, rows: DataFrame, key: Sequence[str]) -> Commit:
         """Add the rows whose ``key`` the table does not hold yet."""
@@ -88,16 +145,52 @@ class Table:
 
     def replace(self, rows: DataFrame, label: str = "") -> Commit:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
-        return self._write(rows, label, replaces=True)
+        return self._write(rows, label, Kind.REPLACE)
+
+    def compact(self) -> Commit:
+        """Store the same rows in few files of even size, those of ``starts_as`` included."""
+        return self._write(self.read(), "", Kind.COMPACT)
 
-    def _first_rows(self, commits: list[Commit]) -> DataFrame:
-        if self._starts_as is None or (commits and commits[0].replaces):
-            return no_rows(self.spark, self.schema)
-        files = self.spark.read.schema(self.schema).parquet(self._starts_as)
-        return files.select(self.schema.names)
+    @scratch_scope()
+    def merge(self, rows: DataFrame, dropping: DataFrame | None = None) -> None:
+        """In a dated table, update or insert ``rows`` by id, and remove the rows ``dropping``.
 
-    def _write(self, rows: DataFrame, label: str, replaces: bool) -> Commit:
-        writer = rows.select(self.schema.names).to(self.schema).write.format("parquet")
+        A row that moves to another month must also be dropped as it was. Only the months concerned
+        are rewritten, in one write, so readers see all changes or none.
+        """
+        changes = rows.select(*self.schema.names, F.lit(True).alias("stays"))
+        if dropping is not None:
+            changes = changes.union(dropping.select(*self.schema.names, F.lit(False)))
+        changes, found = materialize_measured(changes, months=F.collect_set(F.expr(self._month)))
+        if months := found["months"]:
+            unchanged = self.read(months).join(changes.select("id"), "id", "left_anti")
+            merged = unchanged.unionByName(changes.where("stays").drop("stays"))
+            self._write(merged, "", Kind.REWRITE, months)
+
+    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
+        stored = schema_of(self.schema, **dict.fromkeys(self.folder_columns, TEXT))
+        if not commits:
+            return no_rows(self.spark, stored)
+        reader = self.spark.read.schema(stored).option("basePath", self.folder.path)
+        return reader.parquet(*(f"{self.folder.path}/{commit.name}" for commit in commits))
+
+    def _write(
+        self, rows: DataFrame, label: str, kind: Kind, months: Collection[str] = ()
+    ) -> Commit:
+        rows = rows.select(self.schema.names).to(self.schema)
+        if self._month:
+            rows = rows.withColumn(MONTH, F.expr(self._month))
+        if kind is Kind.COMPACT:
+            rows = rows.hint("rebalance", *self._partition_by)
+        writer = rows.write.format("parquet").options(**PARQUET_OPTIONS)
         if self._partition_by:
             writer = writer.partitionBy(*self._partition_by)
-        return self.folder.write(writer.options(**PARQUET_OPTIONS), label, replaces)
+        commit = self.folder.write(writer, label, kind, [f"{MONTH}={month}" for month in months])
+        if self._after_write:
+            self._after_write(self)
+        return commit
+
+
+def _is_in(expression: str, values: Collection[str]) -> str:
+    """SQL for one of the names of a table's folders, which need no escaping."""
+    return f"{expression} IN ({', '.join(map(repr, sorted(values)))})" if values else "FALSE"

@@ -1,5 +1,8 @@
 """Structured Streaming jobs. Each ``start_*`` function returns its running query.
 
+A job takes a table's or lake's own stream, which delivers finished writes only, or any streaming
+DataFrame.
+
 Observations can arrive months late and must still count, so no job sets a watermark. What a job
 remembers is either bounded per link or product, or lies in a table that is pruned by date.
 """

@@ -11,6 +11,7 @@ from vitrine.jobs.workspace import Workspace
 from vitrine.operators.observations import observed_price, price_series, timed_prices
 from vitrine.operators.series import before
 from vitrine.schemas import DOUBLE, LONG, TEXT, WALL_CLOCK, schema_of
+from vitrine.sources.feeds import Stream
 from vitrine.sources.tables import Table
 from vitrine.streaming.batches import for_each_batch
 
@@ -55,7 +56,7 @@ def price_drops(
 
 
 def start_alerts(
-    observations: DataFrame, workspace: Workspace, percent: int = 90, every: str | None = None
+    observations: Stream, workspace: Workspace, percent: int = 90, every: str | None = None
 ) -> StreamingQuery:
     """Append each of the ``price_drops`` once. Observations must arrive in id order."""
     table = alerts(workspace)

@@ -6,15 +6,15 @@ from concurrent.futures import Future
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from vitrine.sources.feeds import Feed, Stream
 from vitrine.sources.scratch import scratch_scope
 
 
 def for_each_batch(
-    stream: DataFrame,
+    stream: Stream,
     checkpoint: str,
     handle: Callable[[DataFrame, str], object],
     every: str | None = None,
-    output_mode: str = "append",
 ) -> StreamingQuery:
     """Call ``handle(batch, label)`` for each batch.
 
@@ -22,14 +22,15 @@ def for_each_batch(
     under one label. Without ``every``, such as ``"5 minutes"``, the query ends when it has caught
     up.
     """
+    feed = Feed.of(stream)
     query_id: Future[str] = Future()
 
     def run(batch: DataFrame, number: int) -> None:
         with scratch_scope():
-            handle(batch, f"{query_id.result()}-{number}")
+            handle(feed.rows_in(batch), f"{query_id.result()}-{number}")
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
+    writer = feed.stream.writeStream.option("checkpointLocation", checkpoint)
     query = writer.trigger(**trigger).foreachBatch(run).start()
     query_id.set_result(query.id)
     return query

@@ -25,6 +25,7 @@ from vitrine.jobs.workspace import Workspace
 from vitrine.operators.catalog import Catalog
 from vitrine.operators.observations import timed, timed_prices
 from vitrine.schemas import LONG, PRICE_TOTALS, TEXT, WALL_CLOCK, schema_of
+from vitrine.sources.feeds import Stream
 from vitrine.sources.tables import Table
 from vitrine.streaming.batches import for_each_batch
 
@@ -45,7 +46,7 @@ def product_windows(workspace: Workspace) -> DataFrame:
 
 
 def start_product_windows(
-    observations: DataFrame,
+    observations: Stream,
     catalog: Catalog,
     workspace: Workspace,
     length: int = DAY,
@@ -75,7 +76,7 @@ def collection_runs(workspace: Workspace) -> Table:
 
 
 def start_collection_runs(
-    observations: DataFrame, workspace: Workspace, max_pause: int = 1_800, every: str | None = None
+    observations: Stream, workspace: Workspace, max_pause: int = 1_800, every: str | None = None
 ) -> StreamingQuery:
     """Keep each shop's runs: stretches of observations at most ``max_pause`` seconds apart.
 

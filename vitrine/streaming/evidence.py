@@ -7,8 +7,10 @@ from pyspark.sql.streaming import StreamingQuery
 from vitrine.functions.columns import blank_to_null
 from vitrine.functions.stamps import capture_stamp
 from vitrine.jobs.workspace import Workspace
-from vitrine.operators.ingest import dates_of, on_dates
+from vitrine.operators.lookup import join_many
 from vitrine.schemas import FLAG, LONG, OBSERVATION_KEY, TEXT, schema_of
+from vitrine.sources.dates import Dates
+from vitrine.sources.feeds import Feed, Stream
 from vitrine.sources.tables import Table
 from vitrine.streaming.batches import for_each_batch
 
@@ -30,34 +32,42 @@ def _captures(arrivals: DataFrame) -> DataFrame:
     return arrivals.where(F.isnotnull("capture_id")).drop("id", "valor")
 
 
-def _meet(new: DataFrame, others: DataFrame) -> DataFrame:
-    return new.join(on_dates(others, dates_of(new)), OBSERVATION_KEY)
+def _new_pairs(new: DataFrame, earlier: DataFrame) -> DataFrame:
+    """New observations meet all captures, and earlier observations the new ones, in one join."""
+
+    def turns(first: DataFrame, second: DataFrame) -> DataFrame:
+        return first.withColumn("turn", F.lit(1)).unionByName(second.withColumn("turn", F.lit(2)))
+
+    observations = _observations(turns(new, earlier))
+    captures = _captures(turns(earlier.unionByName(new), new))
+    return join_many(observations, captures, [*OBSERVATION_KEY, "turn"])
+
+
+def _capture_keys(pages: DataFrame) -> DataFrame:
+    return pages.where(F.isnotnull("fetched_at")).select(
+        F.col("url").alias("link"),
+        *capture_stamp("fetched_at"),
+        "capture_id",
+        blank_to_null("html").isNotNull().alias("has_html"),
+    )
 
 
 def start_page_evidence(
-    observations: DataFrame, pages: DataFrame, workspace: Workspace, every: str | None = None
+    observations: Stream, pages: Stream, workspace: Workspace, every: str | None = None
 ) -> StreamingQuery:
     """Append each pair of an observation and a capture with the same link and second, once.
 
     The two may arrive any time apart, so a join of the streams would keep both in the state store
-    for ever. Here their keys go to a table instead, without the pages' markup, and a batch meets
-    only the arrivals of its own dates.
+    for ever. Here their keys go to a table divided by month instead, without the pages' markup,
+    and a batch meets only the arrivals of its own dates.
     """
-    arrivals, pairs = workspace.table("evidence_arrivals", _ARRIVAL), page_evidence(workspace)
+    arrivals = workspace.table("evidence_arrivals", _ARRIVAL, dated_by="data")
+    pairs = page_evidence(workspace)
 
     def pair_up(batch: DataFrame, label: str) -> None:
         commit = arrivals.append(batch, label)
         new = arrivals.rows_of(commit)
-        earlier = arrivals.rows_of(*(other for other in arrivals.live_commits() if other < commit))
-        of_new_observations = _meet(_observations(new), _captures(earlier.unionByName(new)))
-        of_new_captures = _meet(_captures(new), _observations(earlier))
-        pairs.append(of_new_observations.unionByName(of_new_captures), label)
+        pairs.append(_new_pairs(new, Dates.of(new).read(arrivals, commit.number - 1)), label)
 
-    captures = pages.where(F.isnotnull("fetched_at")).select(
-        F.col("url").alias("link"),
-        *capture_stamp("fetched_at"),
-        "capture_id",
-        blank_to_null("html").isNotNull().alias("has_html"),
-    )
-    both = observations.drop("site").unionByName(captures, allowMissingColumns=True)
+    both = Feed.of(observations).union(Feed.of(pages.transform(_capture_keys)))
     return for_each_batch(both, workspace.checkpoint("page_evidence"), pair_up, every)

@@ -11,13 +11,13 @@ from vitrine.jobs.workspace import Workspace
 from vitrine.operators.extract import collect_prices
 from vitrine.operators.ingest import dates_of, dedup_first, new_observations
 from vitrine.shops import SHOPS, Shop
-from vitrine.sources.lake import with_position
+from vitrine.sources.feeds import Stream
 from vitrine.sources.scratch import materialize
 from vitrine.streaming.batches import for_each_batch
 
 
 def start_collecting(
-    pages: DataFrame, workspace: Workspace, shops: Sequence[Shop] = SHOPS, every: str | None = None
+    pages: Stream, workspace: Workspace, shops: Sequence[Shop] = SHOPS, every: str | None = None
 ) -> StreamingQuery:
     """Land the well-formed price of each fetch in the crawler's lake once; its first capture wins.
 
@@ -26,12 +26,12 @@ def start_collecting(
     lake = workspace.crawler_lake
 
     def land(batch: DataFrame, label: str) -> None:
-        firsts = materialize(dedup_first(batch, "capture_id"))
+        observations = collect_prices(batch, shops).where(is_price("valor"))
+        firsts = materialize(dedup_first(observations, "capture_id"))
         unseen = new_observations(firsts, lake.read(dates_of(firsts)))
         lake.append(unseen.hint("rebalance", "data"), label, by_date=True)
 
-    observations = collect_prices(pages, shops).where(is_price("valor"))
-    return for_each_batch(observations, workspace.checkpoint("collecting"), land, every)
+    return for_each_batch(pages, workspace.checkpoint("collecting"), land, every)
 
 
 def start_loading(
@@ -40,7 +40,7 @@ def start_loading(
     """Load the files that appear in the crawler's lake. A restart reads only the new ones."""
 
     def load(batch: DataFrame, _: str) -> None:
-        load_lines(with_position(batch), workspace)
+        load_lines(batch, workspace)
 
     lines = workspace.crawler_lake.stream_lines(files_per_batch)
     return for_each_batch(lines, workspace.checkpoint("loading"), load, every)

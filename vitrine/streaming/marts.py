@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from vitrine.jobs.marts import append_history
+from vitrine.jobs.marts import append_history, stored_summaries
 from vitrine.jobs.workspace import Workspace
 from vitrine.operators.catalog import Catalog
-from vitrine.operators.marts import latest_per_product, link_summaries, upsert_snapshot
+from vitrine.operators.marts import latest_per_product, upsert_snapshot
 from vitrine.schemas import LONG, SNAPSHOT, schema_of
-from vitrine.sources.scratch import materialize
+from vitrine.sources.feeds import Stream
 from vitrine.sources.tables import Table
 from vitrine.streaming.batches import for_each_batch
 
@@ -20,19 +20,18 @@ def live_snapshot(workspace: Workspace) -> Table:
 
 
 def start_snapshot(
-    observations: DataFrame, catalog: Catalog, workspace: Workspace, every: str | None = None
+    observations: Stream, catalog: Catalog, workspace: Workspace, every: str | None = None
 ) -> StreamingQuery:
     """Upsert the snapshot after every batch. Observations may arrive in any order.
 
-    Spark's state store holds one summary per link and emits those that a batch has changed. A link
-    takes over its product's row unless that row already shows a later observation.
+    A table holds a summary of each link, of which a batch reads those that it changes. A link takes
+    over its product's row unless that row already shows a later observation.
     """
-    table = live_snapshot(workspace)
+    table, summaries = live_snapshot(workspace), stored_summaries(workspace, "live_links")
 
-    def upsert(changed_links: DataFrame, label: str) -> None:
-        # The batch is always computed, even on a replay: that is what commits the state store.
-        # It comes down to one row per product, which is one small file.
-        latest = materialize(latest_per_product(changed_links, catalog).coalesce(1))
+    def upsert(batch: DataFrame, label: str) -> None:
+        summaries.take_in(batch, label)
+        latest = latest_per_product(summaries.read(links_of=batch), catalog)
         current = table.read()
         shown = current.select("produto", F.col("last_id").alias("shown_id"))
         updates = shown.join(latest, "produto", "right").where(
@@ -40,12 +39,11 @@ def start_snapshot(
         )
         table.replace(upsert_snapshot(current, updates), label)
 
-    checkpoint = workspace.checkpoint("snapshot")
-    return for_each_batch(link_summaries(observations), checkpoint, upsert, every, "update")
+    return for_each_batch(observations, workspace.checkpoint("snapshot"), upsert, every)
 
 
 def start_history(
-    observations: DataFrame, catalog: Catalog, workspace: Workspace, every: str | None = None
+    observations: Stream, catalog: Catalog, workspace: Workspace, every: str | None = None
 ) -> StreamingQuery:
     """Append every batch to the history. A batch's ids must exceed those of earlier batches.
 
