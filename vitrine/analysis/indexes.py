@@ -1,23 +1,19 @@
 """Weekly price levels of products and of the whole market."""
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.analysis.periods import weekly_closes
 from vitrine.functions.stamps import week_of
 from vitrine.operators.catalog import Catalog
+from vitrine.operators.effects import period_effects
 from vitrine.operators.medians import histogram, medians
 from vitrine.operators.observations import timed_prices
 from vitrine.operators.series import Series
 from vitrine.sources.scratch import materialize_measured
 
-# The system of week effects is solved in one place; this allows for 38 years of weeks.
-_MAX_WEEK_PAIRS = 4_000_000
 _PRODUCTS_PER_BLOCK = 64
 
 
@@ -43,73 +39,17 @@ def chained_index(observations: DataFrame, catalog: Catalog) -> DataFrame:
 def fixed_effects_index(observations: DataFrame) -> DataFrame:
     """The market's weekly level in the model ``log price = link effect + week effect``.
 
-    Subtracting each link's mean removes the link effects, which are as many as the links. What is
-    left is one equation per week. Tasks add up its coefficients, and only those are solved for.
-    Weeks that no shared link ties to the first week have no index.
+    Weeks that no chain of shared links ties to the first week have no index.
     """
     cells = (
         timed_prices(observations)
-        .groupBy("link", F.unix_date(week_of("second")).alias("week"))
+        .groupBy(F.col("link").alias("group"), F.unix_date(week_of("second")).alias("period"))
         .agg(F.ln(F.sum("cents") / F.count("*")).alias("value"))
     )
-    equations = (
-        cells.groupBy("link")
-        .agg(F.collect_list(F.struct("week", "value")).alias("cells"))
-        .select("cells.week", "cells.value")
-        .mapInPandas(_normal_equations, "week int, other int, shared double, n long, target double")
-        .groupBy("week", "other")
-        .agg(*(F.sum(name).alias(name) for name in ("shared", "n", "target")))
-        .limit(_MAX_WEEK_PAIRS + 1)
-        .toArrow()
-    )
-    if len(equations) > _MAX_WEEK_PAIRS:
-        raise ValueError("the observations span too many weeks for one index")
-    weeks = _solve_week_effects(equations.to_pandas())
-    return observations.sparkSession.createDataFrame(weeks)
-
-
-def _normal_equations(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Each batch of links' share of the equations, one row per non-zero coefficient."""
-    for links in batches:
-        sizes = links["week"].map(len).to_numpy()
-        link = np.repeat(np.arange(len(links)), sizes)
-        weeks, week = np.unique(np.concatenate(links["week"].to_numpy()), return_inverse=True)
-        values = np.concatenate(links["value"].to_numpy())
-        present = np.zeros((len(links), len(weeks)))
-        present[link, week] = 1
-        shared = (present / sizes[:, None]).T @ present
-        target = np.bincount(week, values - (np.bincount(link, values) / sizes)[link])
-        row, column = np.nonzero(shared)
-        yield pd.DataFrame(
-            {
-                "week": weeks[row],
-                "other": weeks[column],
-                "shared": shared[row, column],
-                "n": np.bincount(week)[row] * (row == column),
-                "target": target[row] * (row == column),
-            }
-        )
-
-
-def _solve_week_effects(equations: pd.DataFrame) -> pa.Table:
-    weeks = equations[equations["week"] == equations["other"]].sort_values("week")
-    days = weeks["week"].to_numpy()
-    system = np.diag(weeks["n"].to_numpy(float))
-    row, column = (np.searchsorted(days, equations[side]) for side in ("week", "other"))
-    system[row, column] -= equations["shared"].to_numpy()
-
-    tied = np.arange(len(days)) == 0
-    while (reached := tied | (system[tied] != 0).any(axis=0)).sum() > tied.sum():
-        tied = reached
-    free = np.flatnonzero(tied)[1:]
-    effects = np.zeros(len(days))
-    effects[free] = np.linalg.solve(system[np.ix_(free, free)], weeks["target"].to_numpy()[free])
-    return pa.table(
-        {
-            "week_start": pa.array(days, pa.date32()),
-            "n_links": pa.array(weeks["n"], pa.int64()),
-            "price_index": pa.array(100 * np.exp(effects), mask=~tied),
-        }
+    return observations.sparkSession.createDataFrame(period_effects(cells)).select(
+        F.date_from_unix_date("period").alias("week_start"),
+        F.col("n_groups").alias("n_links"),
+        (100 * F.exp("effect")).alias("price_index"),
     )
 
 
