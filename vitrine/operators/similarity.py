@@ -8,7 +8,8 @@ from math import comb
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.operators.lookup import join_lookup
+from vitrine.functions.columns import zero_if_null
+from vitrine.operators.lookup import Lookup, join_lookup, join_many
 from vitrine.settings import shuffle_partitions
 from vitrine.sources.scratch import materialize
 
@@ -17,6 +18,10 @@ from vitrine.sources.scratch import materialize
 _MAX_LOOKUP_WORDS = 24
 _MAX_SUBSETS = 1_024
 _ALWAYS_LEFT_OUT = 2
+# Longer sets meet through combinations of this many of their rarest words.
+_HEAD_WORDS = 8
+# Sizes are told apart by this many leading bits.
+_SIZE_BITS = 5
 
 
 def _ceil_share(size: Column, share: Fraction) -> Column:
@@ -75,9 +80,9 @@ def most_similar(sources: DataFrame, candidates: DataFrame, at_least: Fraction)
     best_missed = F.size("words") / (F.col("size") + _ALWAYS_LEFT_OUT + 1)
     looked_up = F.size("words") <= _MAX_LOOKUP_WORDS - _ALWAYS_LEFT_OUT
     settled = F.coalesce(looked_up & (F.col("similarity") >= best_missed), F.lit(False))
-    searched = _by_rare_words(found.where(~settled), candidates)
+    searched = _by_rare_words(found.where(~settled), candidates, at_least)
     return (
-        searched.unionByName(found.select(searched.columns))
+        reduce(lambda a, b: a.union(b), searched, found.select("key", "match", "similarity"))
         .where(F.col("similarity") >= float(at_least))
         .groupBy("key")
         .agg(F.max(F.struct("similarity", "match")).alias("best"))
@@ -129,20 +134,23 @@ def _comparable(sources: DataFrame, candidates: DataFrame, at_least: Fraction) -
     )
 
 
+def _subset_hash(mask: Column, n_words: int) -> Column:
+    """One hash of those of a set's first ``n_words`` that have their bit set in ``mask``."""
+    chosen = (F.when(F.bit_get(mask, F.lit(at)) == 1, F.get("hashes", at)) for at in range(n_words))
+    return reduce(lambda a, b: a.bitwiseXOR(b), map(zero_if_null, chosen))
+
+
 def _subsets(sets: DataFrame) -> DataFrame:
     """A row for each subset under which a set is looked up, with its hash and its size."""
     omissions = str([_omissions(n) for n in range(_MAX_LOOKUP_WORDS + 1)])
     masks = F.get(F.from_json(F.lit(omissions), "array<array<int>>"), F.size("hashes"))
-    kept = (
-        F.coalesce(F.when(F.bit_get("omitted", F.lit(at)) == 0, F.get("hashes", at)), F.lit(0))
-        for at in range(_MAX_LOOKUP_WORDS)
-    )
+    subset = _subset_hash(F.bitwise_not("omitted"), _MAX_LOOKUP_WORDS)
     return (
         sets.repartition(shuffle_partitions(sets.sparkSession), "id")
         .withColumn("omitted", F.explode(masks))
         .withColumn("shared", F.size("hashes") - F.bit_count("omitted"))
         .where(F.col("shared") >= F.col("needed"))
-        .select("id", "size", "shared", reduce(lambda a, b: a.bitwiseXOR(b), kept).alias("subset"))
+        .select("id", "size", "shared", subset.alias("subset"))
     )
 
 
@@ -174,14 +182,81 @@ def _by_subsets(sources: DataFrame, candidates: DataFrame) -> DataFrame:
     return _compared(join_lookup(materialize(sources.join(best, "id")), others, ["other_id"]), "id")
 
 
-def _by_rare_words(sources: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Prefix filtering (Chaudhuri et al., 2006): similar sets share one of their rarest words."""
-    rarest = F.explode(F.slice("words", 1, F.size("words") - F.col("needed") + 1)).alias("word")
-    to_do_better = F.greatest("needed", F.floor(F.col("size") * F.col("similarity")).cast("int"))
-    probes = sources.withColumn("needed", to_do_better).select(
-        "key", "size", "words", "exhausted", rarest
-    )
+def _by_rare_words(sources: DataFrame, candidates: DataFrame, at_least: Fraction) -> list[DataFrame]:
+    """``(key, match, similarity)`` in two parts, among which is each source's best match.
+
+    First a source meets just one candidate for each combination of its rarest words, which nearly
+    always finds the best. Then it meets all that could be better still, and those are few.
+    """
+    spare_bits = F.greatest(F.length(F.bin("size")) - _SIZE_BITS, F.lit(0))
+    width = F.pow(2, spare_bits).cast("int")
+    least = F.col("size") - F.col("size") % width
+    kind = F.struct(least.alias("least"), (least + width - 1).alias("most"), "exhausted")
+    candidates = candidates.withColumn("kind", kind)
+    # Leading bits leave under a thousand kinds, whatever the number of candidates.
+    kinds = candidates.agg(F.collect_set("kind")).scalar()
+    sources = sources.withColumn("kinds", kinds)
+    sources = materialize(_hopes(sources, at_least).drop("kind").dropDuplicates(["id"]))
+    if sources.isEmpty():
+        return []
+    others = Lookup.store(candidates.select(F.col("id").alias("other_id"), _as_other()))
+
+    def compared(pairs: DataFrame) -> DataFrame:
+        pairs = materialize(pairs.select("id", "other_id").distinct()).join(sources, "id")
+        return _compared(others.join(pairs, ["other_id"]), "key")
+
+    heads = _combinations(candidates).select("subset", "kind", "size", "id")
+    smallest = heads.groupBy("subset").agg(F.min(F.struct("size", "id"))["id"].alias("other_id"))
+    own_heads = _combinations(sources).select("id", "subset")
+    tried = materialize(compared(join_lookup(own_heads, smallest, ["subset"])))
+    so_far = tried.groupBy("key").agg(F.max("similarity").alias("reached"))
+    informed = sources.join(so_far, "key", "left")
+    hopes = _hopes(informed.withColumn("similarity", F.greatest("similarity", "reached")), at_least)
+    index = heads.drop("size").union(_rare_words(candidates, "needed").select("subset", "kind", "id"))
+    index = index.withColumnRenamed("id", "other_id")
+    return [tried, compared(join_many(materialize(_probes(hopes)), index, ["subset", "kind"]))]
+
+
+def _hopes(sources: DataFrame, at_least: Fraction) -> DataFrame:
+    """Each ``kind`` of candidate that could beat a source's match, and the ``overlap`` it takes."""
+
+    def overlap_above(similarity: Column) -> Column:
+        of_both = similarity / (1 + similarity) * (F.col("size") + F.col("kind.least"))
+        return F.floor(F.greatest(of_both, similarity * F.col("size"))).cast("int") + 1
+
+    to_beat = F.greatest(F.lit(float(at_least) - 1e-12), F.col("similarity") + 1e-12)
     # Two exhausted sets have been compared already.
-    open_to = F.explode(F.array_distinct(F.array(F.lit(False), ~F.col("exhausted"))))
-    index = candidates.select(_as_other(), "exhausted", rarest).withColumn("exhausted", open_to)
-    return _compared(join_lookup(probes, index, ["word", "exhausted"]), "key")
+    is_open = ~(F.col("exhausted") & F.col("kind.exhausted"))
+    return (
+        sources.withColumn("kind", F.explode("kinds"))
+        .withColumn("overlap", overlap_above(to_beat))
+        .where(is_open & (F.col("overlap") <= F.least(F.size("words"), F.col("kind.most"))))
+    )
+
+
+def _combinations(sets: DataFrame) -> DataFrame:
+    """A row for each ``subset`` of a set's rarest words, with the bits of those ``chosen``."""
+    n_subsets = F.pow(2, F.least(F.size("hashes"), F.lit(_HEAD_WORDS))).cast("int")
+    rows = sets.withColumn("chosen", F.explode(F.sequence(F.lit(1), n_subsets - 1)))
+    return rows.withColumn("subset", _subset_hash(F.col("chosen"), _HEAD_WORDS))
+
+
+def _rare_words(sets: DataFrame, overlap: str) -> DataFrame:
+    """A row for each of the words of which any set with that overlap must have one."""
+    prefix = F.slice("hashes", 1, F.size("hashes") - F.col(overlap) + 1)
+    return sets.withColumn("subset", F.explode(prefix))
+
+
+def _probes(hopes: DataFrame) -> DataFrame:
+    """The subsets under which every candidate of a kind with the needed overlap is found.
+
+    If each of two sets can spare ``s`` words, they share ``k`` of their rarest ``s + k`` (Wang, Li
+    and Feng, 2012). ``k`` is as large as the head allows; single words serve very long sets.
+    """
+    spare = F.size("words") - F.col("overlap")
+    n_words = _HEAD_WORDS - F.greatest(spare, F.col("kind.most") - F.col("overlap"))
+    n_words = F.least(n_words, F.col("overlap"))
+    is_wanted = (F.bit_count("chosen") == n_words) & (F.col("chosen") < F.pow(2, spare + n_words))
+    combined = _combinations(hopes.where(n_words > 1)).where(is_wanted)
+    single = _rare_words(hopes.where(n_words <= 1), "overlap")
+    return combined.select("subset", "kind", "id").union(single.select("subset", "kind", "id"))
