@@ -3,7 +3,7 @@
 import math
 import random
 from collections import defaultdict
-from datetime import datetime
+from datetime import datetime, timedelta
 from fractions import Fraction
 from statistics import mean, variance
 
@@ -11,7 +11,8 @@ import numpy as np
 import pytest
 
 from tests.comparing import assert_same_rows, rows_of, sql_rows
-from tests.made_up import daily_prices, frame, write_tables
+from tests.made_up import daily_prices, frame, stamp, write_tables
+from vitrine.operators import effects, similarity
 from vitrine.operators.similarity import most_similar
 from vitrine.plans import collecting, listings, products
 
@@ -138,6 +139,29 @@ def test_weeks_without_a_shared_link_have_no_index(spark, tmp_path):
     assert [row[2] for row in sorted(rows_of(found))] == [100, pytest.approx(200), None, None]
 
 
+def test_any_number_of_stray_weeks_has_no_index(spark, tmp_path):
+    weeks = [stamp(datetime(2030, 1, 1) + timedelta(weeks=n)) for n in range(50_000)]
+    strays = [(100 + n, "A", f"stray {n % 2 * n}", *week, "5") for n, week in enumerate(weeks)]
+    data_dir = write_tables(tmp_path, produtos=daily_prices("a", [10] * 7 + [20]) + strays)
+    found = [row[2] for row in sorted(rows_of(products.fixed_effects_price_index(spark, data_dir)))]
+    assert found == [100, pytest.approx(200), *[None] * 50_000]
+
+
+def test_effects_along_a_long_chain_of_groups(spark):
+    cells = [(n, n + step, n * 7.0 + (n + step) / 1_000) for n in range(3_000) for step in (0, 1)]
+    found = effects.period_effects(frame(spark, cells, "group long, period int, value double"))
+    assert found["effect"].to_numpy() == pytest.approx(np.arange(3_001) / 1_000)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_effects_whose_terms_stay_on_the_executors(spark, monkeypatch):
+    monkeypatch.setattr(effects, "_BUSY_BYTES", 0)
+    monkeypatch.setattr(effects, "_BUSY_PERIODS", 2)
+    cells = [(1, 0, 5.0), (1, 1, 6.0), (2, 0, 1.0), (2, 1, 2.0), (2, 2, 5.0), (3, 7, 1.0), (3, 8, 2.0)]
+    found = effects.period_effects(frame(spark, cells, "group long, period int, value double"))
+    assert found["effect"].to_pylist() == [0, pytest.approx(1), pytest.approx(4), None, None]
+
+
 def test_approx_price_quantiles(spark, data_dir):
     query = """
         SELECT produto, month_start, list(price)
@@ -212,3 +236,23 @@ def test_most_similar_on_crowded_short_and_long_sets(spark):
         for side in (sources, candidates)
     )
     assert_best_matches(rows_of(most_similar(*sides, Fraction(3, 5))), sources, candidates)
+
+
+def test_a_crowd_of_long_titles_is_not_compared_pair_by_pair(spark, monkeypatch):
+    chance, compared, counts = random.Random(6), similarity._compared, []
+
+    def counted(pairs, identity: str):
+        counts[-1] += pairs.count()
+        return compared(pairs, identity)
+
+    def title() -> str:
+        return " ".join(map(str, [*range(10), *sorted(chance.sample(range(10, 210), 6))]))
+
+    monkeypatch.setattr(similarity, "_compared", counted)
+    for size in (300, 600):
+        counts.append(0)
+        titles = [{title() for _ in range(size)} for _ in range(2)]
+        schema = "key string, words array<string>"
+        sides = (frame(spark, [(key, key.split()) for key in side], schema) for side in titles)
+        assert_best_matches(rows_of(most_similar(*sides, Fraction(3, 5))), *titles)
+    assert counts[1] < 2.6 * counts[0] and counts[1] < 30 * 600

@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from pathlib import Path
 
 import pytest
 from pyspark.sql import Window
@@ -12,13 +13,14 @@ from tests.made_up import frame
 from vitrine.functions.folds import highest, lowest, total
 from vitrine.operators.catalog import Catalog
 from vitrine.operators.graph import connected_components, follow_to_end
-from vitrine.operators.lookup import join_lookup
+from vitrine.operators.lookup import join_lookup, join_many
 from vitrine.operators.numbering import assign_ids
 from vitrine.operators.series import Series, before, following, onward, overall, previous, running
 from vitrine.plans import marts
 from vitrine.plans.index import sql_of
 from vitrine.schemas import PRODUCT_RULE
 from vitrine.settings import MAX_COMPILED_RULES
+from vitrine.sources.scratch import shared_folder
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -84,6 +86,15 @@ def test_a_salted_lookup_spreads_the_hot_key(spark, skewed, configure):
     assert largest_share(joined, F.spark_partition_id()) < 0.15
 
 
+def test_a_key_that_is_hot_on_both_sides_is_spread(spark, configure):
+    configure({"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": 16})
+    key = F.when(F.col("id") < 200, 0).otherwise(F.col("id") % 400).alias("key")
+    left, right = (spark.range(600).select(key, F.col("id").alias(name)) for name in "ab")
+    joined = join_many(left, right, ["key"])
+    assert_same_rows(joined, rows_of(left.join(right, "key")))
+    assert largest_share(joined, F.spark_partition_id()) < 0.2
+
+
 def test_labelling_spreads_a_hot_link(spark, skewed, configure):
     configure({"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": 16})
     catalog = Catalog(frame(spark, [(1, "7", "seven")], PRODUCT_RULE))
@@ -131,6 +142,16 @@ def test_walks_end_or_loop_like_step_by_step_walks(spark):
     assert_same_rows(found, [(node, *walk(node)) for node in target])
 
 
+def test_walks_spread_a_hot_target_and_keep_only_their_result(spark, configure):
+    configure({"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": 16})
+    scratch = Path(shared_folder(spark).removeprefix("file:"))
+    n_folders = len(list(scratch.iterdir()))
+    pointers = spark.range(1, 12_000).select("id", F.lit(0).cast("long")).toDF("node", "target")
+    walks = follow_to_end(pointers)
+    assert largest_share(walks, F.input_file_name()) < 0.15
+    assert len(list(scratch.iterdir())) == n_folders + 1
+
+
 def test_components_of_a_chain_a_star_and_a_tangle(spark):
     chance = random.Random(3)
     edges = [(n, n + 1) for n in range(300)] + [(n, 999) for n in range(400, 700)]

@@ -4,12 +4,14 @@ import re
 
 import pytest
 
+from tests.made_up import daily_prices, frame
 from vitrine.jobs.link_state import after_id
 from vitrine.operators.extract import collect_prices
 from vitrine.operators.ingest import on_dates
 from vitrine.operators.observations import timed_prices
 from vitrine.plans import listings, marts, products
 from vitrine.sources.dataset import Dataset
+from vitrine.sources.dates import Dates
 
 
 @pytest.fixture
@@ -53,6 +55,19 @@ def test_id_and_date_filters_reach_the_scan_through_parsing(spark, awkward_dir,
     assert "GreaterThan(id,5)" in pushed and "In(data, [a,b])" in pushed
 
 
+def test_a_load_opens_only_the_months_of_its_records(spark, workspace, plan_of):
+    workspace.observations.append(frame(spark, daily_prices("a", range(90))))
+    stored = Dates.of(frame(spark, daily_prices("a", [1, 2]))).read(workspace.observations)
+    assert re.search(r"PartitionFilters: \[[^]]*month#\d+ = 2024-01", plan_of(stored))
+    assert stored.count() == 2
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_rolling_statistics_of_a_hot_link_scan_it_twice(spark, awkward_dir, plan_of):
+    plan = plan_of(listings.rolling_price_stats(spark, awkward_dir))
+    assert "_slice" in plan and plan.count("FileScan") == 2
+
+
 def test_weekly_rankings_are_cut_down_before_the_shuffle(spark, awkward_dir, plan_of):
     plan = plan_of(listings.biggest_weekly_drops(spark, awkward_dir))
     assert re.search("WindowGroupLimit.*Partial", plan)

@@ -1,13 +1,19 @@
 """Statistics over a sliding span of time."""
 
-from pyspark.sql import DataFrame
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.columns import named
-from vitrine.functions.folds import lowest, price_range, price_totals
+from vitrine.functions.folds import Fold, price_range, price_totals
 from vitrine.functions.stamps import DAY
 from vitrine.operators.observations import observed_price, timed_prices
-from vitrine.operators.series import Series, onward, running
+from vitrine.operators.series import Measure, Series, onward, running
+from vitrine.operators.slicing import Cuts
+
+# The parts that a copy of a row plays, in their order within a second.
+_ECHO, _COUNTS, _COUNTS_AND_ASKS, _ASKS = range(4)
 
 
 def rolling_stats(observations: DataFrame, span: int = 30 * DAY) -> DataFrame:
@@ -16,33 +22,39 @@ def rolling_stats(observations: DataFrame, span: int = 30 * DAY) -> DataFrame:
     A sliding frame would add up the whole span again for every row. Instead, time is divided into
     blocks of one span, and every row is echoed one span later. A row's span then holds exactly the
     rows of its block up to it and the echoes after it: two running aggregates, in linear time.
+
+    Rows of one second share a result. Where a second may be cut into slices, each row therefore
+    counts first, and a copy of it asks for the result after all of them.
     """
-    at, own = F.col("at"), F.col("own")
+    at, part = F.col("at"), F.col("part")
 
-    def with_echoes(rows: DataFrame) -> DataFrame:
+    def with_echoes(rows: DataFrame, may_be_cut: Column) -> DataFrame:
+        parts = (
+            F.when(at > F.col("second"), F.lit([_ECHO]))
+            .when(may_be_cut, F.lit([_COUNTS, _ASKS]))
+            .otherwise(F.lit([_COUNTS_AND_ASKS]))
+        )
         return (
             timed_prices(rows)
-            .select("id", "link", "second", "cents", F.explode(F.lit([True, False])).alias("own"))
-            .withColumn("at", F.col("second") + F.when(own, 0).otherwise(span))
+            .withColumn("at", F.explode(F.array("second", F.col("second") + span)))
             .withColumn("block", F.floor(at / span))
-            .drop("second")
+            .select("id", "link", "cents", "at", "block", F.explode(parts).alias("part"))
         )
 
-    this_block = price_totals(F.when(own, F.col("cents")))
-    echoed = price_totals(F.when(~own, F.col("cents")))
-    # Rows of the same second share a result: that of the last of them, which has counted most.
-    end_of_second = lowest(F.struct(at, -F.col("n_obs"), *this_block))
-    series = (
-        Series.over(observations, ["link", "block"], ["at", "own", "id"], with_echoes)
-        .scan(**{name: running(fold) for name, fold in this_block.items()})
-        .scan(
-            so_far=onward(end_of_second),
-            **{f"echo_{name}": onward(fold) for name, fold in echoed.items()},
-        )
+    keys, order = ["link", "block"], ["at", "part", "id"]
+    cuts = Cuts.find(observations, keys, order, lambda rows: with_echoes(rows, F.lit(True)))
+    this_block = price_totals(F.when(part.isin(_COUNTS, _COUNTS_AND_ASKS), F.col("cents")))
+    echoed = price_totals(F.when(part == _ECHO, F.col("cents")))
+    series = Series(cuts.apply(with_echoes(observations, cuts.will_cut())), cuts).scan(
+        **{name: _to_end_of_second(fold) for name, fold in this_block.items()},
+        **{f"echo_{name}": onward(fold) for name, fold in echoed.items()},
     )
-    totals = {
-        name: fold.merge(F.col("so_far")[name], F.col(f"echo_{name}"))
-        for name, fold in echoed.items()
-    }
-    rows = series.rows.where(own).withColumns({**totals, "second": at})
+    totals = {name: fold.merge(F.col(name), F.col(f"echo_{name}")) for name, fold in echoed.items()}
+    rows = series.rows.where(part >= _COUNTS_AND_ASKS).withColumns({**totals, "second": at})
     return rows.select("id", *observed_price(), "n_obs", *named(price_range()))
+
+
+def _to_end_of_second(fold: Fold) -> Measure:
+    """``running``, but with the slice's later rows of the same second."""
+    so_far = fold.aggregate(fold.value)
+    return replace(running(fold), within_slice=lambda window: so_far.over(window.orderBy("at")))

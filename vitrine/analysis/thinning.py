@@ -1,9 +1,10 @@
 """Thinning a price history while keeping every price recoverable within 2%."""
 
 from collections.abc import Iterator
-from math import inf, isnan
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,25 +48,36 @@ def _kept_under(entry: Column) -> Column:
 def _walk_slices(rows: DataFrame, series: Series) -> DataFrame:
     """Add ``kept``, with a bit for each way into the slice under which the row is kept."""
 
-    def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        anchors = []
-        for batch in batches:
-            masks = []
-            for opens, cell, before in zip(batch["opens"], batch["cell"], batch["previous_cell"]):
-                if opens:
-                    anchors = [inf] if isnan(before) else [before + offset for offset in _ENTRIES]
-                mask = 0
-                for entry, anchor in enumerate(anchors):
-                    if abs(cell - anchor) > _REACH:
-                        anchors[entry] = cell
-                        mask |= 1 << entry
-                masks.append(mask)
-            yield batch.assign(kept=masks)
-
-    opens = F.row_number().over(series.slice_window) == 1
-    ordered = rows.withColumns({"opens": opens, "kept": F.lit(0)})
+    @F.arrow_udf("int")
+    def walk(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        ways = np.arange(len(_ENTRIES))
+        for moves, opens in batches:
+            kept, ways = _walk(moves.to_numpy(), opens.to_numpy(zero_copy_only=False), ways)
+            yield pa.array(kept, pa.int32())
+
+    move = F.coalesce(F.col("cell") - F.col("previous_cell"), F.lit(2 * _REACH + 1))
+    ordered = rows.withColumn("opens", F.row_number().over(series.slice_window) == 1)
     ordered = ordered.sortWithinPartitions(*series.slice_keys, *TIME_ORDER)
-    return ordered.mapInPandas(walk, ordered.schema)
+    # The walk depends on the rows before, so no filter may pass it and the sort must stay.
+    return ordered.withColumn("kept", walk.asNondeterministic()(move, "opens"))
+
+
+def _walk(moves: np.ndarray, opens: np.ndarray, ways: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ``kept`` bits of a batch, and where each way into the slice stands after it.
+
+    A way stands for the distance to the last kept row, and a row maps the five ways to five new
+    ones. Composing those maps over doubling distances walks all rows in a few array operations.
+    """
+    distances = np.array(_ENTRIES) - moves[:, None]
+    keeps, unmoved = np.abs(distances) > _REACH, np.arange(len(_ENTRIES))
+    after = np.where(keeps, 0, distances) + _REACH
+    before = np.where(opens[:, None], unmoved, np.vstack([ways, after[:-1]]))
+    rows = np.arange(len(moves))
+    depth, span = rows - np.maximum.accumulate(rows * opens), 1
+    while len(rows := rows[depth[rows] >= span]):
+        before[rows] = np.take_along_axis(before[rows], before[rows - span], axis=1)
+        span *= 2
+    return np.take_along_axis(keeps, before, axis=1) @ (1 << unmoved), after[-1, before[-1]]
 
 
 def _with_true_entry(walked: Series) -> DataFrame:
