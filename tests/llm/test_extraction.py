@@ -36,6 +36,7 @@ def extracted(page: str) -> list[str]:
         "<div>" + "<div><p>Buy this</p></div>".join(f"<p>{text}" for text in TEXTS),
         "<article>" + f"<aside>{NOTICE}</aside><p hidden>{NOTICE}<p>".join(TEXTS),
         f"<article>{PARAGRAPHS}<section><h3>Replies</h3><article>{NOTICE}</article></section>",
+        f"<div><p>{TEXTS[0]}<table><tr><td>{TEXTS[1]}<td>{TEXTS[2]}</table></div><p>{NOTICE}",
         f"<script>a = '<p>{NOTICE}'</SCRIPT >{PARAGRAPHS}<form>{NOTICE}</form><!-- <p>{NOTICE}",
     ],
 )
@@ -48,6 +49,8 @@ def test_the_article_is_found(page):
     [
         f"<header><h1>Site</h1></header><article><header><h1>Title</h1>By me</header>{PARAGRAPHS}",
         f"<div><h1>Title</h1><div>Today</div><div>{PARAGRAPHS}</div></div>",
+        f"<div><h1>Title</h1>{TEXTS[0]}<div><p>{TEXTS[1]}<p>{TEXTS[2]}</div></div><p>{NOTICE}",
+        "<main><h1>Title</h1>" + "".join(f"<section><p>{text}</section>" for text in TEXTS),
         f'<form><div class="with-sidebar"><h1>Title</h1>{PARAGRAPHS}</div></form>',
         f"<div><h1>Title</h1>{PARAGRAPHS}</div><div><p>{NOTICE * 8}</p></div>",
     ],
@@ -57,8 +60,8 @@ def test_the_title_belongs_to_the_article(page):
 
 
 def test_text_is_decoded_once_and_its_spaces_are_evened():
-    page = '<p title="a>b"> 1 &lt;b&gt;\n 2 &amp;amp; <a href=x>li</a>nk&#33; 3 < 4 <button>Go</button>'
-    assert extracted(page) == ["1 <b> 2 &amp; link! 3 < 4"]
+    page = '<p title="a>b"> 1 &lt;b&gt;\n 2 &amp;amp; <a href=x>li</a>nk&#33; 3 < 4 '
+    assert extracted(f"{page}<button>Go</button>") == ["1 <b> 2 &amp; link! 3 < 4"]
     assert extracted(f"a&#{'9' * 5_000};&#{'0' * 5_000}66;") == ["a\ufffdB"]
 
 

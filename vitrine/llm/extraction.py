@@ -9,7 +9,8 @@ holds the most text is the article, together with the stretches that continue it
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate
+from functools import cached_property
+from itertools import accumulate, permutations
 from typing import Self
 
 import pyarrow as pa
@@ -28,7 +29,7 @@ _BYLINES = 2
 
 @dataclass(frozen=True)
 class _Stretch:
-    """The lines from a rise of the distribution to its next dive, and the navigation before them."""
+    """The lines from a rise of the distribution to its next dive, and the links before them."""
 
     lines: list[Line]
     peak: int
@@ -36,12 +37,23 @@ class _Stretch:
 
     @property
     def area(self) -> Element:
-        return self.lines[0].element.area
+        return self.lines[0].area
 
-    def continues(self, other: Self) -> bool:
-        """Whether both lie in one area, or in named areas that are just like each other."""
-        is_named = bool(self.area.names) or self.area.tag == "section"
-        return self.area is other.area or (is_named and self.area.kind == other.area.kind)
+    @cached_property
+    def size(self) -> int:
+        return sum(map(_length, self.lines))
+
+    @property
+    def home(self) -> Element | tuple:
+        """The same for stretches in one area, or in named areas that are just like each other."""
+        return self.area.kind if self.area.names or self.area.tag == "section" else self.area
+
+    def nests_with(self, main: Self) -> bool:
+        """Whether one lies directly in the other's area, and that is less than the whole page."""
+        return any(
+            inner.outer_area is outer and outer.tag not in ("", "body") and inner.tag != "article"
+            for inner, outer in permutations([self.area, main.area])
+        )
 
 
 def extract_main_text(pages: DataFrame, window: int = 3, surge: int = 80) -> DataFrame:
@@ -51,7 +63,8 @@ def extract_main_text(pages: DataFrame, window: int = 3, surge: int = 80) -> Dat
     joined by line breaks. Running text starts where ``window`` lines hold ``surge`` characters; a
     stretch with the title, or on a page that never surges, needs fewer. Of equally good stretches
     the first wins. A page that is null, empty or all furniture gives the empty text. Broken markup
-    is read as a browser would, and repeated rows get the same text. Nothing is shuffled.
+    is read as a browser would, and repeated rows get the same text. No rows give none.
+    Nothing is shuffled.
     """
 
     def extract(chunk: pa.Array) -> list[list[str]]:
@@ -67,20 +80,27 @@ def main_text(html: str, window: int, surge: int) -> str:
         return ""
     titles = _titles_by_line(lines)
 
+    def is_titled(stretch: _Stretch) -> bool:
+        return any(line in titles for line in stretch.lines)
+
     def factor(stretch: _Stretch) -> int:
-        is_titled = any(line in titles for line in stretch.lines)
-        return _ARTICLE_FACTOR**stretch.area.is_article * _TITLE_FACTOR**is_titled
+        return _ARTICLE_FACTOR**stretch.area.is_article * _TITLE_FACTOR ** is_titled(stretch)
+
+    def is_part_of_main(stretch: _Stretch) -> bool:
+        is_major = stretch.peak >= surge and (is_titled(stretch) or 2 * stretch.size >= main.size)
+        return stretch.nests_with(main) and (is_major or stretch.area.tag == "section")
 
     needed = min(surge, max(stretch.peak for stretch in stretches))
     surging = [x for x in stretches if x.peak * factor(x) >= needed]
-    main = max(surging, key=lambda x: factor(x) * sum(map(_length, x.lines)))
+    main = max(surging, key=lambda x: factor(x) * x.size)
+    homes = {main.home, *(x.home for x in stretches if is_part_of_main(x))}
     ends = [
         place
         for place, x in enumerate(stretches)
-        if x.continues(main) and (x.peak >= surge or x.links_before == main.links_before)
+        if x.home in homes and (x.peak >= surge or x.links_before == main.links_before)
     ]
     between = stretches[ends[0] : ends[-1] + 1]
-    kept = [line for x in between if x.peak >= surge or x.continues(main) for line in x.lines]
+    kept = [line for x in between if x.peak >= surge or x.home in homes for line in x.lines]
     if (title := titles.get(kept[0])) and title is not kept[0]:
         kept.insert(0, title)
     return "\n".join(line.text for line in kept)
@@ -98,9 +118,9 @@ def _is_title(line: Line) -> bool:
 
 def _with_blanks(lines: list[Line], window: int) -> list[Line | None]:
     """A window of blanks around each area. Like areas of one line each are mere paragraphs."""
-    n_lines, rows, before = Counter(line.element.area for line in lines), [], None
+    n_lines, rows, before = Counter(line.area for line in lines), [], None
     for line in lines:
-        area = line.element.area
+        area = line.area
         here = area.kind if n_lines[area] == 1 and line.element is area else area
         if here != before:
             rows += [None] * window

@@ -3,7 +3,6 @@
 import re
 from collections import Counter
 from dataclasses import dataclass
-from functools import cached_property
 from html import unescape
 from typing import Self
 
@@ -49,7 +48,7 @@ _FURNITURE_NAMES = frozenset(
 
 @dataclass(eq=False)
 class Element:
-    """An element of the page. ``size`` counts the characters of text in it."""
+    """An element of the page. ``size`` counts its characters of text outside links."""
 
     tag: str
     names: str = ""
@@ -61,12 +60,16 @@ class Element:
     size: int = 0
 
     def __post_init__(self):
-        outer = self.parent.area if self.parent else None
+        outer = self.outer_area
         in_article = outer is not None and outer.tag == "article" and self.tag != "article"
         self.area = outer if outer and (in_article or self.tag not in _AREAS) else self
         self.is_article |= outer is not None and outer.is_article
 
-    @cached_property
+    @property
+    def outer_area(self) -> Self | None:
+        return self.parent and self.parent.area
+
+    @property
     def kind(self) -> tuple:
         """What an element has in common with siblings that are made like it."""
         return self.parent, self.tag, self.names
@@ -79,6 +82,7 @@ class Line:
     text: str
     linked: int
     element: Element
+    area: Element
 
 
 def lines_of(html: str) -> list[Line]:
@@ -152,17 +156,26 @@ class _Page:
             pass
 
     def finish(self) -> list[Line]:
-        """Furniture that holds the title and most of the text only wraps the page, and stays."""
         self._end_line()
         while self._current.parent:
             self._pop()
         for element in self._elements:
-            is_wrapper = element.holds_title and 2 * element.size > self._current.size
-            is_wrapper &= element.tag == "form" or element.tag not in _FURNITURE_TAGS
-            element.is_hidden = element.parent.is_hidden or element.is_furniture and not is_wrapper
-            if element.tag == "h1" and element.area.tag == "article":
-                element.is_hidden = element.area.is_hidden
-        return [line for line in self._lines if not line.element.is_hidden]
+            element.is_hidden = self._is_hidden(element)
+        lines = [line for line in self._lines if not line.element.is_hidden]
+        n_lines = Counter(line.area for line in lines)
+        for line in lines:
+            # A cell of one line holds data, and is no area of the page's layout.
+            if line.area.tag == "td" and n_lines[line.area] == 1:
+                line.area = line.area.outer_area
+        return lines
+
+    def _is_hidden(self, element: Element) -> bool:
+        """An article's title always stays, and so does seeming furniture that wraps the article."""
+        if element.tag == "h1" and element.area.tag == "article":
+            return element.area.is_hidden
+        may_wrap = element.tag == "form" or element.tag not in _FURNITURE_TAGS
+        wraps = may_wrap and element.holds_title and 3 * element.size > self._current.size
+        return element.parent.is_hidden or (element.is_furniture and not wraps)
 
     def _pop(self) -> Element:
         if self._current.tag in _BLOCKS:
@@ -177,6 +190,6 @@ class _Page:
 
     def _end_line(self) -> None:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
-            self._lines.append(Line(text, self._linked, self._current))
-            self._current.size += len(text)
+            self._lines.append(Line(text, self._linked, self._current, self._current.area))
+            self._current.size += len(text) - self._linked
         self._pieces, self._linked = [], 0
