@@ -18,7 +18,9 @@ RESULT = ["n_words", "n_hit", "item_ids", "spans"]
 
 
 @settings(max_examples=100, deadline=None)
-@given(st.lists(st.integers(0, 2), max_size=200), st.lists(st.integers(-1, 2), min_size=1, max_size=5))
+@given(
+    st.lists(st.integers(0, 2), max_size=200), st.lists(st.integers(-1, 2), min_size=1, max_size=5)
+)
 def test_the_index_finds_every_occurrence(body, phrase):
     text = [*body, 3]
     assert list(suffix_array(np.array(text))) == sorted(range(len(text)), key=lambda n: text[n:])
@@ -64,7 +66,8 @@ def test_findings_equal_those_of_scanning(spark, sizes):
 
 def test_passages_are_cut_or_their_documents_dropped(spark):
     rows = [(1, "é: One two, three! ü one two"), (2, "two one"), (3, None)]
-    docs, items = documents(spark, rows, "n_hit"), frame(spark, [(1, "one two"), (2, "three")], ITEM)
+    docs = documents(spark, rows, "n_hit")
+    items = frame(spark, [(1, "one two"), (2, "three")], ITEM)
     cut = cut_spans(find_contamination(docs, items))
     assert_same_rows(cut.select("doc_id", "text"), [(1, "é: ! ü "), *rows[1:]])
     clean = drop_contaminated(docs, items)

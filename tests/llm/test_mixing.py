@@ -33,7 +33,8 @@ def docs(spark):
 
 def test_all_text_is_used_in_full_blocks_at_the_target_weights(docs):
     weights = {source: weight / 100 for source, weight in WEIGHTS.items()} | {"absent": 0.77}
-    pieces = mix_sources(docs, weights, F.length("text"), block_size=25).orderBy("position").collect()
+    mixed = mix_sources(docs, weights, F.length("text"), block_size=25)
+    pieces = mixed.orderBy("position").collect()
     assert_fair(pieces, WEIGHTS)
     position, used = 0, Counter()
     for piece in pieces:

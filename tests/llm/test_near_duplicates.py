@@ -93,7 +93,8 @@ def test_pruning_spares_links_and_removes_distant_pairs():
             texts += [" ".join(common + rest) for rest in rests]
         sizes, _, signatures = minhash.sketch(pa.array(texts))
         left = np.arange(0, len(texts), 2)
-        return len(minhash.survivors(sizes, minhash.signature_rows(signatures), left, left + 1)) / 400
+        alive = minhash.survivors(sizes, minhash.signature_rows(signatures), left, left + 1)
+        return len(alive) / len(left)
 
     assert surviving_share(shared=64, own=10) == 1
     assert surviving_share(shared=44, own=20) < 0.01

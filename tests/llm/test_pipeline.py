@@ -18,7 +18,8 @@ def write_corpus(spark, folder, docs, trusted: list[int], items: list[str]) -> s
 
 def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
     chance = random.Random(10)
-    clean = [(n, prose(chance, chance.randint(20, 160)), "aa", f"s{n % 3}") for n in range(100, 300)]
+    texts = [prose(chance, chance.randint(20, 160)) for _ in range(200)]
+    clean = [(n, text, "aa", f"s{n % 3}") for n, text in enumerate(texts, 100)]
     longest, item = max((row[1] for row in clean), key=len), prose(chance, 15)
     # Made up for the test: no language, junk, an exact and a near copy, and a benchmark passage.
     planted = ["1234 5678", *(prose(chance, 60).upper().replace(" ", "!! ") for _ in range(30))]

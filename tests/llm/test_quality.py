@@ -45,7 +45,8 @@ def test_the_risk_is_never_negative_and_its_gradient_is_right(sign):
     positive, unlabelled = chance.normal(2, 1, (50, 3)), chance.normal(-2, 1, (80, 3))
     weights = np.full(3, 0.5 * sign)
     risk, slope = non_negative_risk(weights, positive, unlabelled, prior=0.9)
-    nudged = [non_negative_risk(weights + x, positive, unlabelled, 0.9)[0] for x in 1e-7 * np.eye(3)]
+    nearby = weights + 1e-7 * np.eye(3)
+    nudged = [non_negative_risk(other, positive, unlabelled, 0.9)[0] for other in nearby]
     assert risk > 0 and slope == pytest.approx((np.array(nudged) - risk) / 1e-7, abs=1e-5)
 
 

@@ -26,7 +26,9 @@ def first_by_regex(patterns: list[str], text: str) -> int:
 
 
 @settings(max_examples=100, deadline=None)
-@given(st.lists(st.text("aé/*?\\", max_size=7), max_size=40), st.lists(st.text("aéü/*\\", max_size=8)))
+@given(
+    st.lists(st.text("aé/*?\\", max_size=7), max_size=40), st.lists(st.text("aéü/*\\", max_size=8))
+)
 def test_the_automaton_agrees_with_regular_expressions(patterns, texts):
     found = GlobAutomaton(patterns).first_match(pa.array(texts, pa.string()))
     assert list(found) == [first_by_regex(patterns, text) for text in texts]

@@ -73,9 +73,11 @@ def find_contamination(
     - ``spans``: each longest stretch of hit words, as UTF-8 byte offsets ``[start, end)``.
 
     A null text has no words, on either side. An item without an id marks words but is not listed.
-    Repeated documents get the same result each, and repeated items count once. A document longer
-    than ``shard_bytes`` is a shard of its own. The benchmark is measured and sent to the tasks in
-    blocks of about ``block_bytes``; each further block costs one more pass over the documents.
+    Repeated documents get the same result each, and repeated items count once. An empty benchmark
+    hits nothing, and no documents give no rows.
+
+    A document longer than ``shard_bytes`` is a shard of its own. The benchmark is measured and sent
+    to the tasks in blocks of about ``block_bytes``, each of which costs a pass over the documents.
     """
     nothing = F.array()
     found = docs.withColumns(
@@ -96,12 +98,13 @@ def find_contamination(
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """The rows of ``docs``, unchanged, in which ``find_contamination`` hits no word."""
-    found = find_contamination(docs.select("text", F.struct("*").alias("row")), benchmark, **options)
+    rows = docs.select("text", F.struct("*").alias("row"))
+    found = find_contamination(rows, benchmark, **options)
     return found.where(F.col("n_hit") == 0).select("row.*")
 
 
 def cut_spans(found: DataFrame) -> DataFrame:
-    """Remove the ``spans`` of ``find_contamination`` from ``text``. Other texts stay as they are."""
+    """Remove the ``spans`` of ``find_contamination`` from ``text``. A null text stays null."""
     raw = unused_name(found, "_bytes")
     starts = F.array_prepend(F.col("spans.end"), F.lit(0).cast("long"))
     ends = F.array_append(F.col("spans.start"), F.length(raw).cast("long"))

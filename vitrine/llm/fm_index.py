@@ -84,7 +84,7 @@ class FMIndex:
     def search(
         self, phrases: np.ndarray, starts: np.ndarray, lengths: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """For each ``phrases[start:start + length]``, the first row that begins so, and how many do.
+        """For each ``phrases[start:start + length]``, its first row and its number of rows.
 
         A negative symbol stands for one that the text lacks.
         """

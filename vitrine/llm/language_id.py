@@ -103,7 +103,8 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
 
     The score is 0 if two languages are equally near, in which case the first by name is given, and
     grows to 1 with the lead of the nearest. A text that is null or has no letter is ``und`` with
-    score 0, as is every text if no language was learnt. Nothing is shuffled.
+    score 0, as is every text if no language was learnt. Repeated rows get the same result each,
+    and no rows give none. Nothing is shuffled.
     """
     columns, text = "lang_pred string, score double", text_of("text")
     return with_computed(docs, columns, profiles.predict, text, chunk_bytes=_CHUNK_BYTES)

@@ -47,8 +47,8 @@ def score_documents(
       ``train_tokens``: the number of tokens in training.
 
     A null text is empty, and a null ``learn_from`` is false. Repeated rows are each counted and
-    scored. With nothing to learn from, every symbol costs eight bits. ``broadcast_bytes`` changes
-    the plan only.
+    scored. With nothing to learn from, every symbol costs eight bits. Texts of any length are
+    read whole, and no rows give none. ``broadcast_bytes`` changes the plan only.
     """
     labelled = docs.select(F.coalesce(learn_from, F.lit(False)).alias("label"), "text")
     words, train_tokens = word_probabilities(labelled, smoothing)
@@ -63,7 +63,7 @@ def score_documents(
 
 
 def word_probabilities(labelled: DataFrame, smoothing: float) -> tuple[UnitValues, int]:
-    """The smoothed frequency of each token of rows ``(label, text)``, and the tokens learnt from."""
+    """Each token's smoothed frequency in rows ``(label, text)``, and the number learnt from."""
     units = Units("binary", _tokens)
     counts, found = materialize_measured(
         _counts(labelled, units), tokens=F.sum("n"), distinct=F.count_if(F.col("n") > 0)
@@ -116,7 +116,8 @@ def _with_totals(edges: DataFrame, depth: int) -> DataFrame:
 
 def _root(edges: DataFrame) -> DataFrame:
     """The edges of the empty context. After its escape, all unseen bytes are equally likely."""
-    return _with_totals(edges, 0).withColumn("after_escape", -F.log10(_ALPHABET - F.col("distinct")))
+    uniform = -F.log10(_ALPHABET - F.col("distinct"))
+    return _with_totals(edges, 0).withColumn("after_escape", uniform)
 
 
 def _below(parents: DataFrame, edges: DataFrame, depth: int) -> DataFrame:

@@ -67,7 +67,8 @@ def mix_sources(
     Rows without a positive size, and sources without a positive weight, take no part. The weights
     of the sources that have rows are scaled to add up to one. The null source is one like any
     other, under the key ``None``. Equal deadlines go to the first source by name. Repeated rows
-    and rows without an id each get a place, next to those with the same id and size.
+    and rows without an id each get a place, next to those with the same id and size. No rows give
+    no stream. Weights are rounded only if their period would exceed ``MAX_PERIOD`` slots.
     """
     spark = docs.sparkSession
     names = sorted((name for name in weights if weights[name] > 0), key=lambda x: (x is None, x))

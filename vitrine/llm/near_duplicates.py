@@ -34,13 +34,13 @@ _DOCUMENT_WEIGHT = 2048
 def near_duplicate_groups(
     docs: DataFrame, minhash: MinHash = MinHash(), block_shingles: int = 1 << 20
 ) -> DataFrame:
-    """``(doc_id, n_shingles, component_id, kept)`` for each row ``(doc_id, text)``.
+    """``(doc_id, n_shingles, component_id, kept)`` for each integer ``doc_id`` and its ``text``.
 
     ``component_id`` is the smallest id that links lead to, and ``kept`` says that it is the row's
     own. Every link is confirmed on the whole sets. A text that is null or has no words is linked
     with nothing. So is a row without an id, whose component is null and which is kept. Rows that
-    repeat an id are one document, with the links of all its texts. Other columns are ignored.
-    ``block_shingles``, about half of what a tile holds, changes the plan only.
+    repeat an id are one document, with the links of all its texts. Other columns are ignored, and
+    no rows give none. ``block_shingles``, about half of what a tile holds, changes the plan only.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
     sketch = "n_shingles long, fingerprint binary, signature binary"

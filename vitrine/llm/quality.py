@@ -77,7 +77,7 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.3)
     """Every row, with ``score`` and ``predicted`` of its whole ``text`` added or replaced.
 
     The score runs from 0 to 1, and ``predicted`` is 1 from ``threshold`` on. A null text is scored
-    as the empty one, and equal texts get equal scores. Nothing is shuffled.
+    as the empty one, and equal texts get equal scores. No rows give none. Nothing is shuffled.
     """
 
     def score(texts: pa.Array) -> list[np.ndarray]:
@@ -130,7 +130,7 @@ def _telling_apart(weights: np.ndarray, positive: np.ndarray, unlabelled: np.nda
 def _descend(
     gradient: Callable[[np.ndarray], np.ndarray], weights: np.ndarray, penalty: float
 ) -> np.ndarray:
-    """Adam at a rate that falls to zero. All but the bias are shrunk, and kept from being positive."""
+    """Adam at a falling rate. All but the bias are shrunk, and kept from being positive."""
     mean = square = 0.0
     for step in range(1, _STEPS + 1):
         slope = gradient(weights) + penalty * np.append(0, weights[1:])

@@ -28,7 +28,7 @@ def plausible_rows(minhash: MinHash, columns: list[str], batches: Batches) -> Ba
 
 
 def confirmed_links(minhash: MinHash, batches: Batches) -> Batches:
-    """Groups ``(a, b)`` that the whole sets link. Groups merge at once, which spares other tests."""
+    """Groups ``(a, b)`` that the whole sets link. They merge at once, sparing further tests."""
     for rows in _whole_tiles(batches):
         sets, stops = from_binary(rows["shingles"], np.uint64), _tile_stops(rows)
         group, links = rows["group"].to_numpy().copy(), []

@@ -74,7 +74,7 @@ def partial_counts(
 
 @dataclass(frozen=True)
 class UnitValues:
-    """A stored ``table`` of every ``unit`` of a corpus, how often it is ``seen``, and its values."""
+    """A stored ``table`` of each ``unit`` of a corpus, how often it is ``seen``, and values."""
 
     units: Units
     table: DataFrame
@@ -107,7 +107,8 @@ def sum_per_text(
     The others are joined, exactly; being rare, none of them can overload a task.
     """
     names = [name for lookup in lookups for name in lookup.names]
-    rows = docs.select(F.struct(docs.drop("text", *names)["*"]).alias("row"), "text")
+    carried = F.struct("*").withField("text", F.lit("")).alias("row")
+    rows = docs.drop(*names).select(carried, "text")
     columns = [f"{name} double" for name in names]
     columns += [f"rare_{n} array<{lookup.units.sql_type}>" for n, lookup in enumerate(lookups)]
     common = [(lookup.units, lookup.most_common(broadcast_bytes)) for lookup in lookups]
@@ -124,7 +125,7 @@ def sum_per_text(
         joined = sums.join(rare.groupBy("key").agg(rest.alias("rest")), "key", "left")
         return joined.withColumns(totals).drop("rest")
 
-    return reduce(add_rare, range(len(lookups)), rows).select("row.*", *names)
+    return reduce(add_rare, range(len(lookups)), rows).select("row.*", *names).drop("text")
 
 
 def _sum_common(common: list[tuple[Units, pa.Table]], texts: pa.Array) -> list:

@@ -44,7 +44,7 @@ def site_rules(sites: Iterable[tuple[Verdict, str, str]]) -> list[UrlRule]:
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
-    """What follows the first ``://``, without query and fragment. A-Z in the host is lower-cased."""
+    """What follows the first ``://``, without query and fragment, with the host's A-Z lowered."""
     host, path = (F.regexp_extract(url, _HOST_AND_PATH, part) for part in (1, 2))
     return F.translate(host, string.ascii_uppercase, string.ascii_lowercase), path
 
@@ -59,7 +59,8 @@ def judge_urls(
 
     Every row is returned, repeated ones too, with ``host``, ``path``, ``rule`` and ``verdict``
     added or replaced. Where no rule fits, ``rule`` is null and the verdict is ``default``. A url
-    that is null or has no ``://`` has an empty host and path. Urls of any length are read whole.
+    that is null or has no ``://`` has an empty host and path. Urls of any length are read whole,
+    and no rows give none.
 
     An automaton goes to every task, so it is limited to ``max_states`` pattern bytes. Longer lists
     are spread over several, each of which costs one more pass over the pages.
