@@ -2,8 +2,12 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but
 the last return rows of ``docs`` unchanged, with any extra columns, and no rows if given none.
+
+    spark-submit corpus_pipeline.py TABLES_FOLDER NEW_OUTPUT_FOLDER
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.llm.decontamination import drop_contaminated
@@ -71,3 +75,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             kept.write.parquet(f"{folder}/{name}")
         docs = spark.read.schema(kept.schema).parquet(f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    tables_folder, output_folder = sys.argv[1:]
+    session = SparkSession.builder.appName("corpus pipeline").getOrCreate()
+    run(session, tables_folder).orderBy("position").write.parquet(output_folder)
