@@ -68,8 +68,21 @@ def _clip_in_tasks(counts: DataFrame) -> DataFrame:
             yield pa.record_batch([links, *zip(*map(_clip, *prices))], schema=schema)
 
     prices = F.sort_array(F.collect_list(F.struct("cents", "n"))).alias("prices")
-    per_link = counts.groupBy("link").agg(prices).select("link", "prices.cents", "prices.n")
-    return per_link.mapInArrow(clip_links, _CLIPPED)
+    per_link = counts.groupBy("link").agg(
+        prices,
+        F.sum("n").alias("n_obs"),
+        F.sum(F.col("n") * F.col("cents")).alias("total"),
+        F.min("cents").alias("low"),
+        F.max("cents").alias("high"),
+    )
+    # Links whose extremes are clearly within reach need no exact arithmetic, and stay in the JVM.
+    mean = F.col("total") / F.col("n_obs")
+    squares = F.aggregate("prices", F.lit(0.0), lambda sums, x: sums + x.n * (x.cents - mean) ** 2)
+    farthest = F.greatest(F.col("high") - mean, mean - F.col("low"))
+    is_clear = farthest**2 * (F.col("n_obs") - 1) <= 0.99 * _DEVIATIONS**2 * squares
+    whole = per_link.where(is_clear).select("link", "n_obs", F.lit(0), *PRICE_TOTALS)
+    doubtful = per_link.where(~is_clear).select("link", "prices.cents", "prices.n")
+    return doubtful.mapInArrow(clip_links, _CLIPPED).union(whole)
 
 
 def _clip_by_aggregation(counts: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.functions.prices import money
+from vitrine.functions.prices import at_most_percent, money
 from vitrine.functions.stamps import DAY, day_of
 from vitrine.operators.observations import timed_prices
 from vitrine.schemas import LONG, TEXT, schema_of
@@ -33,14 +33,23 @@ def level_segments(observations: DataFrame, min_points: int = 7, percent: int =
             ]
             yield pd.DataFrame(segments, columns=_SEGMENT.names)
 
-    return (
+    per_link = (
         timed_prices(observations)
         .groupBy("link", day_of("second").alias("day"))
         .agg(F.min("cents").alias("low"))
         .groupBy("link")
         .agg(F.sort_array(F.collect_list(F.struct("day", "low"))).alias("points"))
         .select("link", "points.day", "points.low")
+    )
+    # Links that are too short or too steady for any cut stay in the JVM.
+    is_varied = at_most_percent(F.array_min("low"), percent, F.array_max("low"))
+    may_be_cut = (F.size("low") >= 2 * min_points) & is_varied
+    total = F.aggregate("low", F.lit(0).cast("long"), lambda so_far, low: so_far + low)
+    whole = "link", F.array_min("day"), F.array_max("day"), F.size("low"), total
+    return (
+        per_link.where(may_be_cut)
         .mapInPandas(segment_links, _SEGMENT)
+        .union(per_link.where(~may_be_cut).select(*whole))
         .select(
             "link",
             F.date_from_unix_date(F.col("first_day").cast("int")).alias("first_date"),
