@@ -157,7 +157,8 @@ def test_effects_along_a_long_chain_of_groups(spark):
 def test_effects_whose_terms_stay_on_the_executors(spark, monkeypatch):
     monkeypatch.setattr(effects, "_BUSY_BYTES", 0)
     monkeypatch.setattr(effects, "_BUSY_PERIODS", 2)
-    cells = [(1, 0, 5.0), (1, 1, 6.0), (2, 0, 1.0), (2, 1, 2.0), (2, 2, 5.0), (3, 7, 1.0), (3, 8, 2.0)]
+    cells = [(1, 0, 5.0), (1, 1, 6.0), (2, 0, 1.0), (2, 1, 2.0), (2, 2, 5.0)]
+    cells += [(3, 7, 1.0), (3, 8, 2.0)]
     found = effects.period_effects(frame(spark, cells, "group long, period int, value double"))
     assert found["effect"].to_pylist() == [0, pytest.approx(1), pytest.approx(4), None, None]
 

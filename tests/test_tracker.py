@@ -238,7 +238,7 @@ def test_an_old_id_that_the_history_lacks_is_not_skipped_silently(spark, catalog
         append_history(frame(spark, OBSERVATIONS), catalog, workspace)
 
 
-def test_marts_their_names_and_their_database_follow_all_changes(spark, catalog, workspace, tmp_path):
+def test_marts_names_and_database_follow_all_changes(spark, catalog, workspace, tmp_path):
     workspace = replace(workspace, namespace="followed")
     table, connection = workspace.observations, embedded_connection(spark, str(tmp_path))
 

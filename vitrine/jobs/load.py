@@ -35,10 +35,13 @@ def load_lines(
 
 
 @scratch_scope()
-def load_lake(lake: Lake, workspace: Workspace, spelling: PriceSpelling = decimal_point) -> DataFrame:
+def load_lake(
+    lake: Lake, workspace: Workspace, spelling: PriceSpelling = decimal_point
+) -> DataFrame:
     """``load_lines`` for the lake's appends since the last load, and for new or changed files."""
     name = f"lake-{crc32(lake.folder.path.encode()):08x}"
-    loaded_commits, loaded_files = workspace.progress(name), workspace.table("loaded_files", LAKE_FILE)
+    loaded_commits = workspace.progress(name)
+    loaded_files = workspace.table("loaded_files", LAKE_FILE)
     last = int(loaded_commits.last() or 0)
     commits = [commit for commit in lake.folder.commits() if commit.number > last]
     paths = []

@@ -52,7 +52,8 @@ def run_tracker(
 def marts_with_sources(workspace: Workspace) -> DataFrame:
     """The rows of both marts, those of the history with the shop and link that they came from."""
     sources = workspace.observations.read().select("id", "site", "link")
-    return both_marts(workspace.snapshot.read(), workspace.history.read().join(sources, "id", "left"))
+    history = workspace.history.read().join(sources, "id", "left")
+    return both_marts(workspace.snapshot.read(), history)
 
 
 def mart_overview(workspace: Workspace) -> DataFrame:

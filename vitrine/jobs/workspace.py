@@ -98,7 +98,7 @@ class Workspace:
         if self.namespace is None:
             return
         if not re.fullmatch(r"\w+", self.namespace, re.ASCII):
-            raise ValueError(f"a namespace may hold only letters, digits and '_': {self.namespace!r}")
+            raise ValueError("a namespace may hold only letters, digits and '_'")
         place = location(self.spark, self.path("namespace"))
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.namespace} LOCATION {place}")
         register(table, f"{self.namespace}.{SQL_NAMES[name]}")

@@ -127,7 +127,7 @@ def number_unseen(
 def load_observations(
     lines: DataFrame, table: Table, spelling: PriceSpelling = decimal_point
 ) -> Load:
-    """Find the valid records among ``(raw_line, position)`` that ``table`` lacks, and the others."""
+    """Find the valid records among ``(raw_line, position)`` that ``table`` lacks."""
     refused = F.col("reason").isNotNull()
     checked = check_records(lines, spelling)
     checked = checked.withColumn("raw_line", F.when(refused, F.col("raw_line")))

@@ -181,7 +181,7 @@ def upsert_snapshot(current: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def both_marts(snapshot: DataFrame, history: DataFrame) -> DataFrame:
-    """The rows of both marts in one table, with the name of their ``mart`` and a price ``valor``."""
+    """The rows of both marts in one table, each with its ``mart`` and its price as ``valor``."""
     snapshot, history = (
         rows.withColumnRenamed(price, "valor").select(F.lit(name).alias("mart"), "*")
         for rows, name, price in (

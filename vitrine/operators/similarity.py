@@ -182,7 +182,9 @@ def _by_subsets(sources: DataFrame, candidates: DataFrame) -> DataFrame:
     return _compared(join_lookup(materialize(sources.join(best, "id")), others, ["other_id"]), "id")
 
 
-def _by_rare_words(sources: DataFrame, candidates: DataFrame, at_least: Fraction) -> list[DataFrame]:
+def _by_rare_words(
+    sources: DataFrame, candidates: DataFrame, at_least: Fraction
+) -> list[DataFrame]:
     """``(key, match, similarity)`` in two parts, among which is each source's best match.
 
     First a source meets just one candidate for each combination of its rarest words, which nearly
@@ -212,8 +214,8 @@ def _by_rare_words(sources: DataFrame, candidates: DataFrame, at_least: Fraction
     so_far = tried.groupBy("key").agg(F.max("similarity").alias("reached"))
     informed = sources.join(so_far, "key", "left")
     hopes = _hopes(informed.withColumn("similarity", F.greatest("similarity", "reached")), at_least)
-    index = heads.drop("size").union(_rare_words(candidates, "needed").select("subset", "kind", "id"))
-    index = index.withColumnRenamed("id", "other_id")
+    words = _rare_words(candidates, "needed").select("subset", "kind", "id")
+    index = heads.drop("size").union(words).withColumnRenamed("id", "other_id")
     return [tried, compared(join_many(materialize(_probes(hopes)), index, ["subset", "kind"]))]
 
 

@@ -38,8 +38,8 @@ class Feed:
             )
             return first.unionByName(second, allowMissingColumns=True)
 
-        first, second = (feed.stream.select(F.struct("*").alias(side)) for side, feed in sides.items())
-        return Feed(first.unionByName(second, allowMissingColumns=True), rows_in)
+        streams = [feed.stream.select(F.struct("*").alias(side)) for side, feed in sides.items()]
+        return Feed(streams[0].unionByName(streams[1], allowMissingColumns=True), rows_in)
 
 
 Stream = Feed | DataFrame

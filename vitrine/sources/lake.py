@@ -91,15 +91,17 @@ class Lake:
         return with_position(self._located_in(commits, paths))
 
     def outside_files(self) -> DataFrame | None:
-        """``(path, length, modified)`` of what other programs put there; None if there is nothing."""
-        if all(name.startswith((f"{COMMIT_COLUMN}=", "_", ".")) for name in self.folder.matching("*")):
+        """``(path, length, modified)`` of other programs' files; None if there are none."""
+        own_or_hidden = f"{COMMIT_COLUMN}=", "_", "."
+        if all(name.startswith(own_or_hidden) for name in self.folder.matching("*")):
             return None
-        files = self.spark.read.format("binaryFile").load(self.folder.path, recursiveFileLookup=True)
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        files = reader.load(self.folder.path)
         modified = F.unix_micros("modificationTime").alias("modified")
         return files.where(~_is_appended(F.col("path"))).select("path", "length", modified)
 
     def stream_lines(self, files_per_batch: int | None = None) -> Feed:
-        """``lines`` as a stream: outside files as they appear, and appends once they are finished."""
+        """``lines`` as a stream: outside files as they appear, and appends once finished."""
 
         def appended_in(batch: DataFrame) -> DataFrame:
             return self._located_in(self.folder.announced(batch)[0])

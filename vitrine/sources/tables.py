@@ -80,7 +80,7 @@ class Table:
     def live_conditions(
         self, commits: list[Commit], months: Collection[str] | None = None
     ) -> tuple[str | None, str]:
-        """SQL that selects the live rows of ``starts_as``, None if it has none, and of the folder."""
+        """SQL that selects the live rows of ``starts_as``, if it has any, and of the folder."""
         first, written = ["TRUE"], [_is_in(COMMIT_COLUMN, [commit.value for commit in commits])]
         if months is not None:
             first.append(_is_in(self._month, months))
