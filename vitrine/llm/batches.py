@@ -1,6 +1,6 @@
 """Running vectorised code over a text column, in chunks of bounded size."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -10,6 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from vitrine.llm.arrays import bounded_slices
+from vitrine.sources.scratch import materialize, scratch_scope
 
 CHUNK_BYTES = 512 << 10
 # What a row counts for besides its text, so that a chunk of empty texts is bounded too.
@@ -64,3 +65,20 @@ def with_computed(
     packed = unused_name(rows, "_computed")
     rows = rows.withColumn(packed, F.array(computed(*inputs))).drop(*schema.names)
     return rows.select("*", F.inline_outer(packed)).drop(packed)
+
+
+def in_passes(rows: DataFrame, passes: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply steps that each send much to every task, so that a task holds only one of them.
+
+    The rows are stored between steps, and only the last such copy is kept.
+    """
+    with scratch_scope() as scope:
+        stored = None
+        for number, step in enumerate(passes):
+            if number:
+                rows = stored = materialize(rows)
+                scope.free_all_but(stored)
+            rows = step(rows)
+        if stored is not None:
+            scope.hand_on(stored)
+    return rows

@@ -20,10 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.llm.arrays import as_lists, bounds_of, owners_of, ranges, reduce_rows
-from vitrine.llm.batches import text_of, unused_name, with_computed
+from vitrine.llm.batches import in_passes, text_of, unused_name, with_computed
 from vitrine.llm.fm_index import FMIndex
 from vitrine.llm.words import NOT_ALPHANUMERIC, Words
-from vitrine.sources.scratch import materialize
 
 _SPANS = "array<struct<start: long, end: long>>"
 _FINDINGS = f"n_words long, n_hit long, item_ids array<string>, spans {_SPANS}"
@@ -60,7 +59,7 @@ def find_contamination(
     benchmark: DataFrame,
     window: int = 10,
     shard_bytes: int = 2 << 20,
-    block_bytes: int = 4 << 20,
+    block_bytes: int = 8 << 20,
 ) -> DataFrame:
     """Mark the words of each ``text`` that lie in a window of a benchmark ``(item_id, text)``.
 
@@ -79,21 +78,15 @@ def find_contamination(
     A document longer than ``shard_bytes`` is a shard of its own. The benchmark is measured and sent
     to the tasks in blocks of about ``block_bytes``, each of which costs a pass over the documents.
     """
-    nothing = F.array()
-    found = docs.withColumns(
-        {"item_ids": nothing.cast("array<string>"), "spans": nothing.cast(_SPANS)}
-    )
-    for number, items in enumerate(_blocks(benchmark, block_bytes)):
-        found = with_computed(
-            materialize(found) if number else found,
-            _FINDINGS,
-            partial(_search_shard, _Phrases.of(items, window)),
-            text_of("text"),
-            F.col("item_ids"),
-            F.col("spans"),
-            chunk_bytes=shard_bytes,
-        )
-    return found
+
+    def search(items: pa.Table, rows: DataFrame) -> DataFrame:
+        in_shard = partial(_search_shard, _Phrases.of(items, window))
+        inputs = text_of("text"), F.col("item_ids"), F.col("spans")
+        return with_computed(rows, _FINDINGS, in_shard, *inputs, chunk_bytes=shard_bytes)
+
+    nothing = {"item_ids": F.array().cast("array<string>"), "spans": F.array().cast(_SPANS)}
+    searches = (partial(search, items) for items in _blocks(benchmark, block_bytes))
+    return in_passes(docs.withColumns(nothing), searches)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:

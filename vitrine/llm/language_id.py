@@ -20,7 +20,7 @@ from vitrine.llm.units import partial_counts
 from vitrine.llm.words import NOT_ALPHABETIC, Words, byte_windows, framed
 
 UNDETERMINED = "und"
-# Bounds the profiles, which go through the driver to every task.
+# Bounds the profiles, which are collected and sent to every task.
 MAX_PROFILE_ENTRIES = 2_000_000
 
 _LONGEST_NGRAM = 4

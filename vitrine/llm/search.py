@@ -2,7 +2,7 @@
 
 Queries are dealt into blocks and candidates into shards, both of bounded size. A task multiplies
 one block with one shard, tile by tile, and selects each query's best without sorting the scores.
-The lists of the shards are then merged in a tree. Nothing is broadcast or sent to the driver.
+The lists of the shards are then merged in a tree. Nothing is broadcast or collected.
 """
 
 from dataclasses import dataclass

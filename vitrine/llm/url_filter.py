@@ -13,9 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.llm.arrays import bounded_slices
-from vitrine.llm.batches import text_of, with_computed
+from vitrine.llm.batches import in_passes, text_of, with_computed
 from vitrine.llm.globs import MAX_STATES, GlobAutomaton, escape
-from vitrine.sources.scratch import materialize
 
 Verdict = Literal["allow", "block"]
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
@@ -67,28 +66,23 @@ def judge_urls(
     """
     host, path = host_and_path(text_of("url"))
     unknown = F.lit(None).cast("string")
-    judged = pages.withColumns({"host": host, "path": path, "rule": unknown, "verdict": unknown})
+    rows = pages.withColumns({"host": host, "path": path, "rule": unknown, "verdict": unknown})
     sizes = np.array([sum(len(glob.encode()) + 1 for glob in rule.globs) for rule in rules], int)
-    for part in bounded_slices(sizes, max_states):
-        globs = [(glob, rule) for rule in rules[part] for glob in rule.globs]
-        automaton = GlobAutomaton([glob for glob, _ in globs])
-        names = pa.array([rule.name for _, rule in globs], pa.string())
-        verdicts = pa.array([rule.verdict for _, rule in globs], pa.string())
-        judged = with_computed(
-            materialize(judged) if part.start else judged,
-            "rule string, verdict string",
-            partial(_judge, automaton, names, verdicts),
-            F.concat("host", "path"),
-            F.col("rule"),
-            F.col("verdict"),
-        )
-    return judged.withColumn("verdict", F.coalesce("verdict", F.lit(default)))
-
-
-def _judge(
-    automaton: GlobAutomaton, names: pa.Array, verdicts: pa.Array, urls: pa.Array, *known: pa.Array
-) -> list[pa.Array]:
-    """The rule and verdict of each url, unless an earlier automaton has given them."""
-    first = automaton.first_match(urls)
-    first = pa.array(first, mask=first < 0)
-    return [pc.coalesce(old, new.take(first)) for old, new in zip(known, (names, verdicts))]
+    lists = (partial(_apply, rules[part]) for part in bounded_slices(sizes, max_states))
+    return in_passes(rows, lists).withColumn("verdict", F.coalesce("verdict", F.lit(default)))
+
+
+def _apply(rules: Sequence[UrlRule], rows: DataFrame) -> DataFrame:
+    """Fill in ``rule`` and ``verdict`` where no earlier automaton has."""
+    globs = [(glob, rule) for rule in rules for glob in rule.globs]
+    automaton = GlobAutomaton([glob for glob, _ in globs])
+    names = pa.array([rule.name for _, rule in globs], pa.string())
+    verdicts = pa.array([rule.verdict for _, rule in globs], pa.string())
+
+    def judge(urls: pa.Array, *known: pa.Array) -> list[pa.Array]:
+        first = automaton.first_match(urls)
+        first = pa.array(first, mask=first < 0)
+        return [pc.coalesce(old, new.take(first)) for old, new in zip(known, (names, verdicts))]
+
+    inputs = F.concat("host", "path"), F.col("rule"), F.col("verdict")
+    return with_computed(rows, "rule string, verdict string", judge, *inputs)
