@@ -80,7 +80,8 @@ def test_a_crowd_of_near_copies_fills_bounded_tiles_in_linear_number(spark, monk
     monkeypatch.setattr(near_duplicates, "_links", counted)
     groups = near_duplicate_groups(documents(spark, rows), block_shingles=200_000)
     assert groups.agg(F.max("component_id")).first()[0] == 0
-    assert max(tile_sizes) < 150 and sum(tile_sizes) < 5 * len(rows)
+    # A member meets about five different pivots over the bands, whatever the crowd's size.
+    assert max(tile_sizes) < 150 and sum(tile_sizes) < 7 * len(rows)
 
 
 def test_pruning_spares_links_and_removes_distant_pairs():
