@@ -1,10 +1,12 @@
 """Streams under any order of arrival, restarts and replayed batches."""
 
 import os
+import shutil
 import time
 from dataclasses import replace
 from functools import partial
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -17,6 +19,7 @@ from vitrine.plans import streams
 from vitrine.plans.index import sql_of
 from vitrine.schemas import LAKE_RECORD
 from vitrine.sources.dataset import Dataset
+from vitrine.sources.folders import CommitFolder
 from vitrine.streaming import alerts, boards, evidence, ingest, marts
 from vitrine.streaming.batches import for_each_batch
 from vitrine.streaming.replay import consecutive_parts, replay
@@ -145,11 +148,26 @@ def test_a_delivery_that_stops_midway_is_not_counted_twice(data, workspace, fail
 
 
 def resumed(plan, data, workspace, fail_once_at, table):
-    """Stop a plan just after its second batch has written to ``table``, and run it again."""
+    """Stop a plan just after its second batch has written to ``table``, and run it again.
+
+    By then its inputs also hold a write that never finished, and every new file looks years old.
+    """
     fail_once_at(table, write=2, after=True)
     with pytest.raises(StreamingQueryException, match="InterruptedError"):
         plan(data.spark, data.folder, workspace.root)
-    return plan(data.spark, data.folder, workspace.root)
+    for first in list(Path(workspace.root).rglob("commit=*-part-0/")):
+        unfinished = first.with_name("commit=00000009-append")
+        shutil.copytree(first, unfinished, ignore=shutil.ignore_patterns("*_SUCCESS*"))
+    write = CommitFolder.write
+
+    def write_in_the_past(folder: CommitFolder, *arguments):
+        commit = write(folder, *arguments)
+        for file in Path(folder.path).rglob("*"):
+            os.utime(file, (0, 0))
+        return commit
+
+    with patch.object(CommitFolder, "write", write_in_the_past):
+        return plan(data.spark, data.folder, workspace.root)
 
 
 @pytest.mark.parametrize(
