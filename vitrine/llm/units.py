@@ -48,8 +48,7 @@ def partial_counts(
             for part in text_chunks(batch["text"], chunk_bytes):
                 labels, texts = batch["label"][part], batch["text"][part]
                 for label in labels.unique():
-                    found = units_of(texts.filter(pc.equal(labels, label)))
-                    unit, n = found.value_counts().flatten()
+                    unit, n = _value_counts(units_of(texts.filter(pc.equal(labels, label))))
                     yield pa.table({"label": pa.repeat(label, len(n)), "unit": unit, "n": n})
 
     def summed(tables: list[pa.Table]) -> pa.Table:
@@ -128,6 +127,13 @@ def sum_per_text(
     return reduce(add_rare, range(len(lookups)), rows).select("row.*", *names).drop("text")
 
 
+def _value_counts(units: pa.Array) -> Sequence:
+    """The distinct units and their counts. For numbers, sorting is much faster than hashing."""
+    if pa.types.is_integer(units.type):
+        return np.unique(units.to_numpy(), return_counts=True)
+    return units.value_counts().flatten()
+
+
 def _sum_common(common: list[tuple[Units, pa.Table]], texts: pa.Array) -> list:
     """Per text, the sums over its common units, followed by the lists of its rare ones."""
     sums, rare_units = [], []
