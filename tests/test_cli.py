@@ -1,6 +1,12 @@
-from tests.comparing import assert_matches_sql
+from datetime import datetime
+
+from tests.comparing import assert_matches_sql, rows_of
+from tests.made_up import price_markup, write_tables
 from vitrine.cli import main
 from vitrine.plans.index import all_plans, sql_of
+from vitrine.shops import LOJAVENTO
+
+INPUTS = {"pages": "page_captures", "watchlist": "watchlist", "rules": "product_rules"}
 
 
 def test_list_describes_every_plan(capsys):
@@ -15,7 +21,16 @@ def test_run_writes_a_result(spark, awkward_dir, tmp_path):
 
 
 def test_track_starts_from_nothing(awkward_dir, workspace):
-    inputs = {"pages": "page_captures", "watchlist": "watchlist", "rules": "product_rules"}
-    options = [f"--{option}={awkward_dir}/{table}.parquet" for option, table in inputs.items()]
+    options = [f"--{option}={awkward_dir}/{table}.parquet" for option, table in INPUTS.items()]
     main(["track", *options, "--work", workspace.root])
     assert workspace.observations.greatest("id") == workspace.history.read().count() > 0
+
+
+def test_track_takes_the_browsers_shop_to_both_marts_once(spark, workspace, tmp_path):
+    page = (1, LOJAVENTO.domain, price_markup(LOJAVENTO, "1.899", "90"), datetime(2024, 5, 1))
+    data_dir = write_tables(tmp_path / "data", page_captures=[page])
+    options = [f"--{option}={data_dir}/{table}.parquet" for option, table in INPUTS.items()]
+    for _ in range(2):
+        main(["track", *options, "--work", workspace.root, "--with-browser", "--namespace=both"])
+        assert rows_of(spark.sql("SELECT ultimo_valor FROM both.warehouse")) == [(1899.90,)]
+        assert rows_of(spark.sql("SELECT valor_atual FROM both.segundo_warehouse")) == [(1899.90,)]
