@@ -59,6 +59,44 @@ def test_the_title_belongs_to_the_article(page):
     assert extracted(page) == ["Title", *TEXTS]
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f'<div class="has-sidebar"><div>{PARAGRAPHS}</div><div class="sidebar">{NOTICE * 9}</div>',
+        f'<div class="page-with-ads"><article>{PARAGRAPHS}</article></div><div>{NOTICE}</div>',
+        f'<article class="post tag-social category-notice">{PARAGRAPHS}</article><p>{NOTICE}',
+        f"<form>{MENU}<div>{PARAGRAPHS}</div><div>{NOTICE}</div></form>",
+        f"<body><nav>{MENU}<main>{PARAGRAPHS}</main><div>{NOTICE}</div></body>",
+        f"<header>Our site<article>{PARAGRAPHS}</article>",
+        f"<nav><article>{NOTICE * 9}</article></nav><div>{PARAGRAPHS}</div>",
+        f'<div class="sidebar has-border">{NOTICE * 9}</div><div>{PARAGRAPHS}</div>',
+    ],
+)
+def test_wrappers_are_told_from_furniture(page):
+    assert extracted(page) == TEXTS
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<div>{PARAGRAPHS}</div><div><h3>Comments</h3><p>{NOTICE * 20}</div>",
+        f"<div>{PARAGRAPHS}<h3><span>Kommentare</span> (2)</h3><p>{NOTICE}<p>{NOTICE}</div>",
+        f"<main><section>{PARAGRAPHS}</section><section><h2>Reader comments</h2><p>{NOTICE * 2}",
+        f'<div>{PARAGRAPHS}</div><ol class="commentlist"><li>{NOTICE * 20}</ol>',
+        f"<div><h4>3 comments</h4></div><div>{PARAGRAPHS}</div>",
+    ],
+)
+def test_comments_are_left_out_however_long(page):
+    assert extracted(page) == TEXTS
+
+
+def test_an_article_may_speak_of_comments():
+    page = f"<article>{PARAGRAPHS}<h2>Comments</h2>{PARAGRAPHS}</article>"
+    assert extracted(page) == [*TEXTS, "Comments", *TEXTS]
+    assert extracted(f"<div><h4>3 comments</h4><h1>Title</h1>{PARAGRAPHS}") == ["Title", *TEXTS]
+    assert extracted(f"<div><h1>Title</h1><h4>3 comments</h4>{PARAGRAPHS}")[-3:] == TEXTS
+
+
 def test_text_is_decoded_once_and_its_spaces_are_evened():
     page = '<p title="a>b"> 1 &lt;b&gt;\n 2 &amp;amp; <a href=x>li</a>nk&#33; 3 < 4 '
     assert extracted(f"{page}<button>Go</button>") == ["1 <b> 2 &amp; link! 3 < 4"]

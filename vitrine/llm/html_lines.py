@@ -21,6 +21,16 @@ _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 # Eight digits already lie beyond Unicode, and Python refuses to read several thousand.
 _OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Names such as "has-sidebar" or "tag-social" say what goes with an element, not what it is.
+_MODIFIER = re.compile(r"(?<![^\s_-])(?:has|no|with|without)[_-]\S*+|(?<!\S)(?:category|tag)-\S*+")
+# Headings that open the readers' comments, in English, Spanish, Portuguese, French and German.
+_COMMENTS_HEADING = re.compile(
+    r"(\d++ )?(?:readers?'? |user )?"
+    r"(?:comments?|replies|coment[aá]rios|commentaires|kommentare)( \(\d++\))?:?",
+    re.IGNORECASE,
+)
+# With this many characters, an element holds more than a title, a byline or a prompt.
+_RUNNING_TEXT = 200
 
 # Elements without content.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -30,6 +40,7 @@ _BLOCKS = _AREAS | frozenset(
     "address blockquote br caption dd details dialog dl dt fieldset figcaption figure h1 h2 h3 h4 "
     "h5 h6 hr li menu ol p pre summary table th tr ul".split()
 )
+_SUBHEADINGS = frozenset("h2 h3 h4 h5 h6".split())
 # Elements that the next of their kind closes.
 _SELF_ENDING = frozenset("a dd dt li option td th tr".split())
 # Elements, and parts of a class, id or role, that declare something other than the article.
@@ -39,8 +50,8 @@ _FURNITURE_TAGS = frozenset(
 )
 _FURNITURE_NAMES = frozenset(
     "ad ads adsbygoogle advert adverts advertisement alert aside banner breadcrumb breadcrumbs "
-    "comment comments complementary consent contentinfo cookie cookies copyright dialog "
-    "discussion disqus foot footer gdpr header masthead menu modal nav navbar navigation "
+    "comment commentlist comments complementary consent contentinfo cookie cookies copyright "
+    "dialog discussion disqus foot footer gdpr header masthead menu modal nav navbar navigation "
     "newsletter notice pagination popup promo related replies reply respond share sharing side "
     "sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
@@ -56,6 +67,8 @@ class Element:
     is_furniture: bool = False
     is_article: bool = False
     holds_title: bool = False
+    holds_article: bool = False
+    has_end_tag: bool = False
     is_hidden: bool = False
     size: int = 0
 
@@ -105,7 +118,7 @@ def _element(tag: str, attributes: str, parent: Element) -> Element:
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     is_furniture = tag in _FURNITURE_TAGS
     if values and tag not in ("html", "body", "main"):
-        labels = " ".join(values.get(name, "") for name in ("class", "id", "role"))
+        labels = _MODIFIER.sub("", " ".join(values.get(x, "") for x in ("class", "id", "role")))
         is_furniture = (
             is_furniture
             or not _FURNITURE_NAMES.isdisjoint(map(str.lower, _NAME_PART.findall(labels)))
@@ -113,8 +126,8 @@ def _element(tag: str, attributes: str, parent: Element) -> Element:
             or bool(_INVISIBLE.search(values.get("style", "")))
         )
     is_article = tag in ("article", "main") or values.get("role") in ("article", "main")
-    holds_title = tag in ("h1", "main")
-    return Element(tag, values.get("class", ""), parent, is_furniture, is_article, holds_title)
+    holds = {"holds_title": tag in ("h1", "main"), "holds_article": is_article}
+    return Element(tag, values.get("class", ""), parent, is_furniture, is_article, **holds)
 
 
 class _Page:
@@ -143,17 +156,21 @@ class _Page:
         if tag == "article" and self._current.area.tag == "article" != self._current.tag:
             # Articles within an article are its comments, and so is the section around them.
             self._current.is_furniture = True
-        self._current = _element(tag, attributes, self._current)
-        self._elements.append(self._current)
-        self._open[tag] += 1
+        self._push(_element(tag, attributes, self._current))
         if self._current.is_furniture and tag not in _BLOCKS:
             self._muted_by = self._muted_by or self._current
 
     def close(self, tag: str) -> None:
         if tag in _BLOCKS:
             self._end_line()
-        while self._open[tag] and self._pop().tag != tag:
+        if not self._open[tag]:
+            return
+        while (closed := self._pop()).tag != tag:
             pass
+        closed.has_end_tag = True
+        if tag in _SUBHEADINGS and self._opens_comments(closed):
+            closed.is_furniture = True
+            self._push(Element("#comments", parent=self._current, is_furniture=True))
 
     def finish(self) -> list[Line]:
         self._end_line()
@@ -173,9 +190,33 @@ class _Page:
         """An article's title always stays, and so does seeming furniture that wraps the article."""
         if element.tag == "h1" and element.area.tag == "article":
             return element.area.is_hidden
+        return element.parent.is_hidden or (element.is_furniture and not self._wraps(element))
+
+    def _wraps(self, element: Element) -> bool:
+        """Whether seeming furniture lies around the article, by design or for want of its end."""
+        if element.tag in ("header", "nav"):
+            return element.holds_article and not element.has_end_tag
+        if element.tag == "form" and element.size == self._current.size >= _RUNNING_TEXT:
+            return True
         may_wrap = element.tag == "form" or element.tag not in _FURNITURE_TAGS
-        wraps = may_wrap and element.holds_title and 3 * element.size > self._current.size
-        return element.parent.is_hidden or (element.is_furniture and not wraps)
+        return may_wrap and element.holds_title and 3 * element.size > self._current.size
+
+    def _opens_comments(self, heading: Element) -> bool:
+        """Whether the rest of the heading's parent is comments.
+
+        Within running text the heading must count them, for an article may be about comments.
+        """
+        if not self._lines or self._lines[-1].element is not heading:
+            return False
+        if not (match := _COMMENTS_HEADING.fullmatch(self._lines[-1].text)):
+            return False
+        size_before = self._current.size - heading.size
+        return size_before == 0 or (size_before >= _RUNNING_TEXT and any(match.groups()))
+
+    def _push(self, element: Element) -> None:
+        self._current = element
+        self._elements.append(element)
+        self._open[element.tag] += 1
 
     def _pop(self) -> Element:
         if self._current.tag in _BLOCKS:
@@ -184,6 +225,7 @@ class _Page:
         self._open[closed.tag] -= 1
         self._current.size += closed.size
         self._current.holds_title |= closed.holds_title
+        self._current.holds_article |= closed.holds_article
         if closed is self._muted_by:
             self._muted_by = None
         return closed
