@@ -11,14 +11,9 @@ from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpus import with_clashing
 from tests.made_up import frame
 from vitrine.llm import plans
-from vitrine.llm.chat import (
-    END,
-    SEPARATOR,
-    START,
-    format_conversations,
-    read_turns,
-    transcript_digests,
-)
+from vitrine.llm.chat import END, SEPARATOR, START, format_conversations, read_turns
+from vitrine.llm.chat_digests import transcript_digests
+from vitrine.settings import MAX_BROADCAST_BYTES
 
 TURN = "conv_id long, turn long, role string, text string"
 
@@ -63,6 +58,32 @@ def test_any_turns_are_read_back_and_a_huge_conversation_comes_in_parts(spark):
     assert_same_rows(transcript_digests(formatted).drop("formatted_chars"), source_digests(rows))
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_conversations_too_large_for_a_row_get_the_same_digests(
+    spark, configure, capsys, broadcast_bytes
+):
+    batch_rows = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    configure({MAX_BROADCAST_BYTES.key: broadcast_bytes, batch_rows: 3})
+    roles, texts = ["user", "assistant", "assistant"], [None, "é\U0001f50c", END, "a\nb", "<\\"]
+    rows = [([1, None, 2, 1][n % 4], -n, roles[n % 3], texts[n % 5]) for n in range(400)]
+    rows += [(3, 0, "user", "short"), (4, 0, "assistant", "short too")]
+    formatted = format_conversations(frame(spark, rows, TURN), max_turns=7)
+    digests = transcript_digests(formatted, row_bytes=500)
+    assert_same_rows(digests.drop("formatted_chars"), source_digests(rows))
+    lengths = formatted.groupBy("conv_id").agg(F.sum(F.length("formatted")))
+    assert_same_rows(digests.select("conv_id", "formatted_chars"), rows_of(lengths))
+    digests.explain()
+    assert "MapInArrow" in capsys.readouterr().out
+
+
+def test_many_small_conversations_are_digested_without_python(spark, capsys):
+    rows = [(n // 2, n, ["user", "assistant"][n % 2], f"turn {n}") for n in range(60)]
+    digests = transcript_digests(format_conversations(frame(spark, rows, TURN)), row_bytes=500)
+    assert_same_rows(digests.drop("formatted_chars"), source_digests(rows))
+    digests.explain()
+    assert "Arrow" not in capsys.readouterr().out
+
+
 def test_the_sample_conversations_are_read_back(spark, sample_dir):
     turns = plans.read_table(spark, sample_dir("0.01"), "conversations")
     digests = transcript_digests(format_conversations(turns)).drop("formatted_chars")

@@ -86,36 +86,6 @@ def trained_text(formatted: Column, loss_spans: Column) -> Column:
     return F.array_join(F.transform(texts, unescape), "")
 
 
-def transcript_digests(transcripts: DataFrame) -> DataFrame:
-    """Counts and SHA-256 digests of each conversation, read back from its formatted parts.
-
-    Equal digests of the source rows prove that formatting lost nothing. A digest runs over the
-    whole conversation, so unlike formatting, this needs each conversation to fit in one row.
-    """
-    formatted = F.col("formatted")
-    read = transcripts.withColumn("turns", read_turns(formatted))
-    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
-    part = F.struct(
-        "part",
-        F.array_join(lines, "").alias("turns"),
-        trained_text(formatted, F.col("loss_spans")).alias("loss"),
-    )
-    whole = read.groupBy("conv_id").agg(
-        F.sum(F.size("turns")).alias("n_turns"),
-        F.sort_array(F.collect_list(part)).alias("parts"),
-        F.sum(F.length(formatted)).alias("formatted_chars"),
-    )
-    loss = F.array_join("parts.loss", "")
-    return whole.select(
-        "conv_id",
-        "n_turns",
-        F.sha2(F.array_join("parts.turns", ""), 256).alias("turns_sha256"),
-        F.length(loss).cast("long").alias("loss_chars"),
-        F.sha2(loss, 256).alias("loss_sha256"),
-        "formatted_chars",
-    )
-
-
 def _split(text: Column, control: str) -> Column:
     return F.split(text, rf"\Q{control}\E")
 
