@@ -1,6 +1,7 @@
 """Formatting conversations. All turns here are made up, control strings included."""
 
 import random
+import re
 from collections import defaultdict
 from hashlib import sha256
 
@@ -59,7 +60,7 @@ def test_any_turns_are_read_back_and_a_huge_conversation_comes_in_parts(spark):
 
 
 @pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
-def test_conversations_too_large_for_a_row_get_the_same_digests(
+def test_conversations_of_several_parts_get_the_same_digests(
     spark, configure, capsys, broadcast_bytes
 ):
     batch_rows = "spark.sql.execution.arrow.maxRecordsPerBatch"
@@ -68,7 +69,7 @@ def test_conversations_too_large_for_a_row_get_the_same_digests(
     rows = [([1, None, 2, 1][n % 4], -n, roles[n % 3], texts[n % 5]) for n in range(400)]
     rows += [(3, 0, "user", "short"), (4, 0, "assistant", "short too")]
     formatted = format_conversations(frame(spark, rows, TURN), max_turns=7)
-    digests = transcript_digests(formatted, row_bytes=500)
+    digests = transcript_digests(formatted)
     assert_same_rows(digests.drop("formatted_chars"), source_digests(rows))
     lengths = formatted.groupBy("conv_id").agg(F.sum(F.length("formatted")))
     assert_same_rows(digests.select("conv_id", "formatted_chars"), rows_of(lengths))
@@ -76,12 +77,12 @@ def test_conversations_too_large_for_a_row_get_the_same_digests(
     assert "MapInArrow" in capsys.readouterr().out
 
 
-def test_many_small_conversations_are_digested_without_python(spark, capsys):
+def test_short_conversations_are_digested_without_python_or_a_shuffle(spark, capsys):
     rows = [(n // 2, n, ["user", "assistant"][n % 2], f"turn {n}") for n in range(60)]
-    digests = transcript_digests(format_conversations(frame(spark, rows, TURN)), row_bytes=500)
+    digests = transcript_digests(format_conversations(frame(spark, rows, TURN)))
     assert_same_rows(digests.drop("formatted_chars"), source_digests(rows))
     digests.explain()
-    assert "Arrow" not in capsys.readouterr().out
+    assert not re.search("Arrow|Python|Exchange", capsys.readouterr().out)
 
 
 def test_the_sample_conversations_are_read_back(spark, sample_dir):

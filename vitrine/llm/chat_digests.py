@@ -1,8 +1,8 @@
 """Counts and SHA-256 digests of formatted conversations, read back from the transcripts.
 
 Equal digests of the source rows prove that formatting lost nothing. A digest runs over its whole
-conversation in order, and Spark's own takes a single value. So a conversation too large for one
-row is fed through a running digest instead, a part at a time.
+conversation in order, and Spark's own takes a single value. So a conversation of one part is
+digested where it lies, and a longer one is fed through a running digest, a part at a time.
 """
 
 from collections.abc import Iterator
@@ -21,31 +21,27 @@ from vitrine.operators.lookup import Lookup
 from vitrine.sources.scratch import materialize_measured
 
 
-def transcript_digests(transcripts: DataFrame, row_bytes: int = 32 << 20) -> DataFrame:
+def transcript_digests(transcripts: DataFrame) -> DataFrame:
     """One row per ``conv_id`` of the result of ``format_conversations``, the null one included.
 
     - ``n_turns``, and ``turns_sha256`` of each turn's role and text, each ended by a line break;
     - ``loss_chars`` and ``loss_sha256`` of all text under the loss mask, unescaped;
     - ``formatted_chars``: the length of all its parts.
 
-    Other columns are ignored, and no rows give none. A conversation of more than ``row_bytes`` is
-    never held whole; that changes the plan only.
+    Other columns are ignored, and no rows give none. Only conversations of several parts are
+    shuffled, and those are never held whole.
     """
-    size = F.octet_length("formatted")
     stored, found = materialize_measured(
-        transcripts.select("conv_id", "part", "formatted", "loss_spans"), bytes=F.sum(size)
+        transcripts.select("conv_id", "part", "formatted", "loss_spans"), last_part=F.max("part")
     )
-    if (found["bytes"] or 0) <= row_bytes:
-        return _digests_in_rows(_read_back(stored))
+    if not found["last_part"]:
+        return _digests_in_place(_read_back(stored))
     conversation = F.struct("conv_id").alias("conversation")
-    sizes = stored.groupBy("conv_id").agg(F.sum(size).alias("bytes"))
-    large = Lookup.store(sizes.where(F.col("bytes") > row_bytes).select(conversation))
-    if large.is_empty:
-        return _digests_in_rows(_read_back(stored))
+    continued = Lookup.store(stored.where(F.col("part") == 1).select(conversation))
     parts = _read_back(stored).select("*", conversation)
-    usual = _digests_in_rows(large.join(parts, ["conversation"], "left_anti"))
-    rest = large.join(parts, ["conversation"], "left_semi").drop("conversation")
-    return usual.union(_running_digests(rest, usual.schema))
+    short = _digests_in_place(continued.join(parts, ["conversation"], "left_anti"))
+    long = continued.join(parts, ["conversation"], "left_semi").drop("conversation")
+    return short.union(_running_digests(long, short.schema))
 
 
 def _read_back(transcripts: DataFrame) -> DataFrame:
@@ -62,20 +58,14 @@ def _read_back(transcripts: DataFrame) -> DataFrame:
     )
 
 
-def _digests_in_rows(parts: DataFrame) -> DataFrame:
-    whole = parts.groupBy("conv_id").agg(
-        F.sum("n_turns").alias("n_turns"),
-        F.sort_array(F.collect_list(F.struct("part", "turns", "loss"))).alias("parts"),
-        F.sum("formatted_chars").alias("formatted_chars"),
-    )
-    loss = F.array_join("parts.loss", "")
+def _digests_in_place(whole: DataFrame) -> DataFrame:
     return whole.select(
         "conv_id",
-        "n_turns",
-        F.sha2(F.array_join("parts.turns", ""), 256).alias("turns_sha256"),
-        F.length(loss).cast("long").alias("loss_chars"),
-        F.sha2(loss, 256).alias("loss_sha256"),
-        "formatted_chars",
+        F.col("n_turns").cast("long"),
+        F.sha2("turns", 256).alias("turns_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"),
+        F.sha2("loss", 256).alias("loss_sha256"),
+        F.col("formatted_chars").cast("long"),
     )
 
 
