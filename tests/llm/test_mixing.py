@@ -63,6 +63,17 @@ def test_odd_rows_each_get_a_place(spark):
     assert Counter(piece[:4] for piece in pieces if piece.epoch == 0) == Counter(rows)
 
 
+def test_rows_without_an_id_are_spread_over_the_stream(spark, configure):
+    rows = [(n if n % 3 else None, f"text {n}", None, "web") for n in range(900)]
+    docs = documents(spark, rows).withColumn("tags", F.create_map(F.lit("kind"), "source"))
+    pieces = mix_sources(docs, {"web": 1}).orderBy("position").collect()
+    assert Counter(piece[:4] for piece in pieces) == Counter(rows)
+    per_hundred = Counter(piece.position // 100 for piece in pieces if piece.doc_id is None)
+    assert len(per_hundred) == 9 and max(per_hundred.values()) < 50
+    configure({"spark.sql.shuffle.partitions": 7})
+    assert mix_sources(docs.repartition(5), {"web": 1}).orderBy("position").collect() == pieces
+
+
 @pytest.mark.parametrize("weights", [{}, WEIGHTS])
 def test_no_documents_give_no_stream(spark, weights):
     assert tempered_weights(documents(spark, [])) == {}

@@ -67,8 +67,9 @@ def mix_sources(
     Rows without a positive size, and sources without a positive weight, take no part. The weights
     of the sources that have rows are scaled to add up to one. The null source is one like any
     other, under the key ``None``. Equal deadlines go to the first source by name. Repeated rows
-    and rows without an id each get a place, next to those with the same id and size. No rows give
-    no stream. Weights are rounded only if their period would exceed ``MAX_PERIOD`` slots.
+    each get a place, next to those with the same id and size, and rows without an id are shuffled
+    by their content. No rows give no stream. Weights are rounded only if their period would exceed
+    ``MAX_PERIOD`` slots.
     """
     spark = docs.sparkSession
     names = sorted((name for name in weights if weights[name] > 0), key=lambda x: (x is None, x))
@@ -81,9 +82,10 @@ def mix_sources(
     rows = rows.join(numbered, F.col("row.source").cast("string").eqNullSafe(F.col("name")))
     rows = rows.where(F.col("size") > 0).drop("name")
 
-    n_rows, totals = [0] * len(names), [0] * len(names)
-    for number, n, total in rows.groupBy("number").agg(F.count("*"), F.sum("size")).collect():
-        n_rows[number], totals[number] = n, total
+    n_rows, n_ids, totals = ([0] * len(names) for _ in range(3))
+    counts = rows.groupBy("number").agg(F.count("*"), F.count("row.doc_id"), F.sum("size"))
+    for number, *figures in counts.collect():
+        n_rows[number], n_ids[number], totals[number] = figures
     shares = _whole_shares([weights[name] if total else 0 for name, total in zip(names, totals)])
     per_bucket = rows_per_slice(spark, sum(n_rows), at_least=_MIN_BUCKET_ROWS)
     period = materialize(_one_period(spark, shares))
@@ -92,7 +94,8 @@ def mix_sources(
     sources = _per_source(
         spark, "long", share=shares, total=totals, budget=budgets, n_buckets=n_buckets
     )
-    pieces = _pieces(_laid_out(rows.join(sources, "number"), seed), block_size)
+    lot = _lot(seed, all_have_ids=n_ids == n_rows)
+    pieces = _pieces(_laid_out(rows.join(sources, "number"), lot), block_size)
 
     block, share, length = F.col("block"), F.col("share"), sum(shares)
     placed = pieces.withColumn("turn", block % share).join(F.broadcast(period), ["number", "turn"])
@@ -189,13 +192,18 @@ def _budgets(
     return units if repeat else list(map(min, units, totals))
 
 
-def _laid_out(rows: DataFrame, seed: int) -> DataFrame:
-    """Add ``start``: the units before each row when its source is read in a random order.
+def _lot(seed: int, all_have_ids: bool) -> Column:
+    """A hash of a row's id, or of its content if it has none. Content is read only if needed."""
+    content = F.lit(None) if all_have_ids else F.when(F.isnull("row.doc_id"), F.to_json("row"))
+    return F.xxhash64(F.lit(seed), "row.doc_id", "size", content)
 
-    The order is that of a hash, so equal ranges of it cut any source into even buckets. Each is
-    summed by one task, on top of those before it. Sources and slices bound their number.
+
+def _laid_out(rows: DataFrame, lot: Column) -> DataFrame:
+    """Add ``start``: the units before each row when its source is read in the order of ``lot``.
+
+    That is a hash, so equal ranges of it cut any source into even buckets. Each is summed by one
+    task, on top of those before it. Sources and slices bound their number.
     """
-    lot = F.xxhash64(F.lit(seed), "row.doc_id", "size")
     bucket = F.shiftright((F.shiftright(lot, 32) + 2**31) * F.col("n_buckets"), 32)
     rows = rows.withColumns({"lot": lot, "bucket": bucket})
     up_to = F.sum("size").over(Window.partitionBy("number").orderBy("bucket"))
