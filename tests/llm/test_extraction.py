@@ -48,6 +48,7 @@ def test_the_article_is_found(page):
     "page",
     [
         f"<header><h1>Site</h1></header><article><header><h1>Title</h1>By me</header>{PARAGRAPHS}",
+        f"<main><header><h1>Title</h1>By me</header>{PARAGRAPHS}</main>",
         f"<div><h1>Title</h1><div>Today</div><div>{PARAGRAPHS}</div></div>",
         f"<div><h1>Title</h1>{TEXTS[0]}<div><p>{TEXTS[1]}<p>{TEXTS[2]}</div></div><p>{NOTICE}",
         "<main><h1>Title</h1>" + "".join(f"<section><p>{text}</section>" for text in TEXTS),
@@ -70,6 +71,8 @@ def test_the_title_belongs_to_the_article(page):
         f"<header>Our site<article>{PARAGRAPHS}</article>",
         f"<nav><article>{NOTICE * 9}</article></nav><div>{PARAGRAPHS}</div>",
         f'<div class="sidebar has-border">{NOTICE * 9}</div><div>{PARAGRAPHS}</div>',
+        f'<article class="post comments-open">{PARAGRAPHS}</article><footer>{NOTICE}</footer>',
+        f'<div class="content-sidebar-wrap"><article>{PARAGRAPHS}</article><aside>{NOTICE}',
     ],
 )
 def test_wrappers_are_told_from_furniture(page):
@@ -90,6 +93,42 @@ def test_comments_are_left_out_however_long(page):
     assert extracted(page) == TEXTS
 
 
+@pytest.mark.parametrize("start", ['<a name="top">', '<a id="top"/>', "<!-->", "<!-- note --!>"])
+def test_an_anchor_or_an_odd_comment_does_not_swallow_the_page(start):
+    assert extracted(f"<div>{start}{PARAGRAPHS}</div>") == TEXTS
+
+
+@pytest.mark.parametrize(
+    "heading",
+    [
+        '<h2><a href="#effects">Side effects</a></h2>',
+        '<h2><a name="effects">Side effects</a></h2>',
+        '<h2 id="side-effects">Side effects</h2>',
+        '<h2 class="section-header">Side effects</h2>',
+        "<header><h2>Side effects</h2>By me</header>",
+        '<table><tr class="header"><th>Side effects</table>',
+        '<pre>Side <span class="comment">effects</span></pre>',
+    ],
+)
+def test_an_articles_own_parts_are_not_furniture(heading):
+    assert extracted(f"<article>{(heading + PARAGRAPHS) * 2}") == ["Side effects", *TEXTS] * 2
+
+
+@pytest.mark.parametrize(
+    "insert",
+    [
+        f'<div class="advertising">{NOTICE * 2}</div>',
+        f'<div aria-label="Advertisement">{NOTICE * 2}</div>',
+        f'<div aria-hidden="true">{NOTICE * 2}</div>',
+        f"<aside><header><h2>See also</h2></header>{NOTICE}</aside>",
+        '<h3 class="widget-title">See also</h3>',
+        MENU,
+    ],
+)
+def test_inserts_go_and_the_article_continues_after_them(insert):
+    assert extracted(f"<article>{PARAGRAPHS}{insert}<p>Last.</article>") == [*TEXTS, "Last."]
+
+
 def test_an_article_may_speak_of_comments():
     page = f"<article>{PARAGRAPHS}<h2>Comments</h2>{PARAGRAPHS}</article>"
     assert extracted(page) == [*TEXTS, "Comments", *TEXTS]

@@ -90,15 +90,16 @@ def main_text(html: str, window: int, surge: int) -> str:
         is_major = stretch.peak >= surge and (is_titled(stretch) or 2 * stretch.size >= main.size)
         return stretch.nests_with(main) and (is_major or stretch.area.tag == "section")
 
+    def may_end_main(stretch: _Stretch) -> bool:
+        """A few words beyond a menu are a footer, unless they stand in the very same article."""
+        in_article = stretch.area is main.area and main.area.tag == "article"
+        return in_article or stretch.peak >= surge or stretch.links_before == main.links_before
+
     needed = min(surge, max(stretch.peak for stretch in stretches))
     surging = [x for x in stretches if x.peak * factor(x) >= needed]
     main = max(surging, key=lambda x: factor(x) * x.size)
     homes = {main.home, *(x.home for x in stretches if is_part_of_main(x))}
-    ends = [
-        place
-        for place, x in enumerate(stretches)
-        if x.home in homes and (x.peak >= surge or x.links_before == main.links_before)
-    ]
+    ends = [place for place, x in enumerate(stretches) if x.home in homes and may_end_main(x)]
     between = stretches[ends[0] : ends[-1] + 1]
     kept = [line for x in between if x.peak >= surge or x.home in homes for line in x.lines]
     if (title := titles.get(kept[0])) and title is not kept[0]:

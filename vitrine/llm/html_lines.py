@@ -9,7 +9,7 @@ from typing import Self
 # A comment, an element whose content is not markup, a tag or a declaration. As in a browser, one
 # that is never closed runs to the end of the page, so no position is scanned twice.
 _MARKUP = re.compile(
-    r"""<(?: !--.*?(?:-->|\Z)
+    r"""<(?: !-- (?: -?> | .*?(?:--!?>|\Z) )
     | (script|style|title|textarea|noscript|iframe|noframes) (?=[\s/>]) [^>]*+
       (?: (?<=/)> | .*?(?:</\1[^>]*+>?|\Z) )
     | (/?) ([a-z][^\s/>]*+) ((?: [^>=]++ | =\s*+"[^"]*+" | =\s*+'[^']*+' | = )*+) >?
@@ -22,7 +22,10 @@ _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Names such as "has-sidebar" or "tag-social" say what goes with an element, not what it is.
-_MODIFIER = re.compile(r"(?<![^\s_-])(?:has|no|with|without)[_-]\S*+|(?<!\S)(?:category|tag)-\S*+")
+_MODIFIER = re.compile(
+    r"(?<![^\s_-])(?:has|no|with|without)[_-]\S*+"
+    r"|(?<!\S)(?:category-|tag-|comments-open|comments-closed|content-sidebar-wrap)\S*+"
+)
 # Headings that open the readers' comments, in English, Spanish, Portuguese, French and German.
 _COMMENTS_HEADING = re.compile(
     r"(\d++ )?(?:readers?'? |user )?"
@@ -41,6 +44,9 @@ _BLOCKS = _AREAS | frozenset(
     "h5 h6 hr li menu ol p pre summary table th tr ul".split()
 )
 _SUBHEADINGS = frozenset("h2 h3 h4 h5 h6".split())
+_HEADINGS = _SUBHEADINGS | {"h1"}
+# Elements that head a section or a table. In an article, "header" means no more than that.
+_HEADS = _HEADINGS | {"th", "thead", "tr"}
 # Elements that the next of their kind closes.
 _SELF_ENDING = frozenset("a dd dt li option td th tr".split())
 # Elements, and parts of a class, id or role, that declare something other than the article.
@@ -49,11 +55,12 @@ _FURNITURE_TAGS = frozenset(
     "template video".split()
 )
 _FURNITURE_NAMES = frozenset(
-    "ad ads adsbygoogle advert adverts advertisement alert aside banner breadcrumb breadcrumbs "
-    "comment commentlist comments complementary consent contentinfo cookie cookies copyright "
-    "dialog discussion disqus foot footer gdpr header masthead menu modal nav navbar navigation "
-    "newsletter notice pagination popup promo related replies reply respond share sharing side "
-    "sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
+    "ad adbox ads adsbygoogle adslot advert advertisement advertisements advertising adverts "
+    "alert aside banner breadcrumb breadcrumbs comment commentlist comments complementary consent "
+    "contentinfo cookie cookies copyright dialog discussion disqus foot footer gdpr header "
+    "masthead menu modal nav navbar navigation newsletter notice pagination popup promo related "
+    "replies reply respond share sharing side sidebar signup social sponsor sponsored subscribe "
+    "toolbar topbar widget".split()
 )
 
 
@@ -114,17 +121,38 @@ def lines_of(html: str) -> list[Line]:
     return page.finish()
 
 
-def _element(tag: str, attributes: str, parent: Element) -> Element:
-    values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+def _values(attributes: str) -> dict[str, str]:
+    return {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+
+
+def _is_invisible(values: dict[str, str]) -> bool:
+    is_marked = "hidden" in values or values.get("aria-hidden") == "true"
+    return is_marked or bool(_INVISIBLE.search(values.get("style", "")))
+
+
+def _is_named_furniture(tag: str, values: dict[str, str], parent: Element) -> bool:
+    """Whether class, id, role or label say so. A heading's id only repeats its words."""
+    keys = ("class", "role") if tag in _HEADINGS and parent.is_article else ("class", "id", "role")
+    labels = _MODIFIER.sub("", " ".join(values.get(key, "") for key in keys))
+    names = {name.lower() for name in (*_NAME_PART.findall(labels), values.get("aria-label", ""))}
+    if tag in _HEADS and parent.is_article:
+        names.discard("header")
+    return not _FURNITURE_NAMES.isdisjoint(names)
+
+
+def _marks_a_place(values: dict[str, str], parent: Element) -> bool:
+    """Whether an ``a`` is a target, or a heading's link to itself, and so leads nowhere."""
+    if "href" not in values:
+        return "name" in values or "id" in values
+    return parent.tag in _HEADINGS and values["href"].startswith("#") and values["href"] != "#"
+
+
+def _element(tag: str, values: dict[str, str], parent: Element, in_code: bool) -> Element:
+    """Within source code, a name such as "comment" only sets a colour."""
     is_furniture = tag in _FURNITURE_TAGS
-    if values and tag not in ("html", "body", "main"):
-        labels = _MODIFIER.sub("", " ".join(values.get(x, "") for x in ("class", "id", "role")))
-        is_furniture = (
-            is_furniture
-            or not _FURNITURE_NAMES.isdisjoint(map(str.lower, _NAME_PART.findall(labels)))
-            or "hidden" in values
-            or bool(_INVISIBLE.search(values.get("style", "")))
-        )
+    if values and not is_furniture and tag not in ("html", "body", "main"):
+        is_named = not in_code and _is_named_furniture(tag, values, parent)
+        is_furniture = is_named or _is_invisible(values)
     is_article = tag in ("article", "main") or values.get("role") in ("article", "main")
     holds = {"holds_title": tag in ("h1", "main"), "holds_article": is_article}
     return Element(tag, values.get("class", ""), parent, is_furniture, is_article, **holds)
@@ -153,10 +181,14 @@ class _Page:
             self.close(tag)
         if tag in _VOID or (attributes.endswith("/") and tag not in _BLOCKS and tag != "a"):
             return
+        values = _values(attributes)
+        if tag == "a" and _marks_a_place(values, self._current):
+            return
         if tag == "article" and self._current.area.tag == "article" != self._current.tag:
             # Articles within an article are its comments, and so is the section around them.
             self._current.is_furniture = True
-        self._push(_element(tag, attributes, self._current))
+        in_code = tag == "span" and self._open["pre"] + self._open["code"] > 0
+        self._push(_element(tag, values, self._current, in_code))
         if self._current.is_furniture and tag not in _BLOCKS:
             self._muted_by = self._muted_by or self._current
 
@@ -187,10 +219,13 @@ class _Page:
         return lines
 
     def _is_hidden(self, element: Element) -> bool:
-        """An article's title always stays, and so does seeming furniture that wraps the article."""
+        """An article's title stays, as do headings in its headers, and whatever merely wraps it."""
         if element.tag == "h1" and element.area.tag == "article":
             return element.area.is_hidden
-        return element.parent.is_hidden or (element.is_furniture and not self._wraps(element))
+        outer = element.parent
+        if element.tag in _HEADINGS and outer.tag == "header" and outer.is_article:
+            outer = outer.parent
+        return outer.is_hidden or (element.is_furniture and not self._wraps(element))
 
     def _wraps(self, element: Element) -> bool:
         """Whether seeming furniture lies around the article, by design or for want of its end."""
