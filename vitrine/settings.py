@@ -44,10 +44,5 @@ def local_session(cores: int | str = "*", memory: str = "8g", partitions: int =
         .config("spark.ui.showConsoleProgress", False)
         # Recording a Python call site for every column expression slows planning down a lot.
         .config("spark.python.sql.dataFrameDebugging.enabled", False)
-        # The only session needs no class loader of its own, which makes compiling plans slower.
-        .config("spark.sql.artifact.isolation.enabled", False)
-        # One run of the tracker generates more classes than the 100 that Spark keeps by default.
-        .config("spark.sql.codegen.cache.maxEntries", 1000)
-        .config("spark.driver.defaultJavaOptions", "-XX:+UseParallelGC")
         .getOrCreate()
     )
