@@ -19,7 +19,7 @@ from vitrine.operators.series import Series, before, following, onward, overall,
 from vitrine.plans import marts
 from vitrine.plans.index import sql_of
 from vitrine.schemas import PRODUCT_RULE
-from vitrine.settings import MAX_COMPILED_RULES
+from vitrine.settings import MAX_BROADCAST_BYTES, MAX_COMPILED_RULES
 from vitrine.sources.scratch import shared_folder
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -95,6 +95,36 @@ def test_a_key_that_is_hot_on_both_sides_is_spread(spark, configure):
     assert largest_share(joined, F.spark_partition_id()) < 0.2
 
 
+def rows_shuffled(rows) -> int:
+    """How many rows computing ``rows`` shuffles. Adaptive execution must be off."""
+
+    def below(node) -> int:
+        own, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        others = sum(below(children.apply(n)) for n in range(children.size()))
+        return others + (own.get().value() if own.isDefined() else 0)
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan())
+
+
+def test_rows_without_a_partner_are_not_shuffled(spark, configure):
+    configure({"spark.sql.adaptive.enabled": False, MAX_BROADCAST_BYTES.key: 1_000})
+    left = spark.range(1_000).select(F.col("id").cast("int").alias("key"), F.col("id").alias("a"))
+    right = spark.range(990, 2_000).select(F.col("id").alias("key"), F.col("id").alias("b"))
+    joined = join_many(left, right, ["key"])
+    assert rows_shuffled(joined) == 20
+    assert_same_rows(joined, [(n, n, n) for n in range(990, 1_000)])
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 1_000])
+def test_keys_that_only_hash_alike_are_not_joined(spark, configure, broadcast_bytes):
+    configure({MAX_BROADCAST_BYTES.key: broadcast_bytes})
+    # Spark's hash passes over nulls, so all these keys have the same one.
+    left = frame(spark, [([1, None], 1), ([1], 2)], "key array<long>, a long")
+    right = frame(spark, [([None, 1], 3), ([1], 4)], "key array<long>, b long")
+    assert rows_of(join_many(left, right, ["key"])) == [([1], 2, 4)]
+
+
 def test_labelling_spreads_a_hot_link(spark, skewed, configure):
     configure({"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": 16})
     catalog = Catalog(frame(spark, [(1, "7", "seven")], PRODUCT_RULE))

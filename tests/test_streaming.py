@@ -4,6 +4,7 @@ import os
 import shutil
 import time
 from dataclasses import replace
+from datetime import datetime
 from functools import partial
 from pathlib import Path
 from unittest.mock import patch
@@ -15,9 +16,10 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, sql_rows
 from tests.made_up import daily_prices, frame
 from vitrine.operators.catalog import Catalog
+from vitrine.operators.lookup import join_many
 from vitrine.plans import streams
 from vitrine.plans.index import sql_of
-from vitrine.schemas import LAKE_RECORD
+from vitrine.schemas import LAKE_RECORD, PAGE_CAPTURE
 from vitrine.sources.dataset import Dataset
 from vitrine.sources.folders import CommitFolder
 from vitrine.streaming import alerts, boards, evidence, ingest, marts
@@ -72,6 +74,28 @@ def test_pages_and_observations_meet_in_any_order(data, workspace):
     assert_matches_sql(found, data.folder, sql_of("stream_link_observations_to_pages"))
 
 
+def test_earlier_observations_are_joined_only_on_the_dates_of_new_pages(spark, workspace):
+    observations, pages = workspace.observations, workspace.table("pages", PAGE_CAPTURE)
+    joined_ids = []
+
+    def recording_join(left, right, key):
+        joined_ids.append(sorted(row_id for (row_id,) in rows_of(left.select("id"))))
+        return join_many(left, right, key)
+
+    def catch_up() -> None:
+        with patch.object(evidence, "join_many", recording_join):
+            both = observations.stream(), pages.stream()
+            evidence.start_page_evidence(*both, workspace).awaitTermination()
+
+    observations.append(frame(spark, daily_prices("a", [10, 11])))
+    catch_up()
+    observations.append(frame(spark, daily_prices("b", [20, 21], first_id=3)))
+    pages.append(frame(spark, [(7, "a", "<p>", datetime(2024, 1, 2))], PAGE_CAPTURE))
+    catch_up()
+    assert joined_ids == [[1, 2], [2, 3, 4]]
+    assert rows_of(evidence.page_evidence(workspace).read()) == [(2, 7, "a", "11", True)]
+
+
 def test_rows_out_of_id_order_are_not_dropped_silently(spark, workspace):
     table = workspace.observations
     table.append(frame(spark, daily_prices("a", [10, 5], first_id=10)))

@@ -40,6 +40,11 @@ class Lookup:
     def is_empty(self) -> bool:
         return self.n_bytes == 0
 
+    @property
+    def is_small(self) -> bool:
+        """Whether ``join`` broadcasts the table."""
+        return self.n_bytes <= MAX_BROADCAST_BYTES.read(self.table.sparkSession)
+
     def select(self, *columns: Column | str) -> Self:
         """Some of the columns, perhaps renamed or regrouped."""
         return replace(self, table=self.table.select(*columns))
@@ -55,7 +60,7 @@ class Lookup:
         ``counted_in`` saves counting them again.
         """
         key = list(key)
-        if self.n_bytes <= MAX_BROADCAST_BYTES.read(rows.sparkSession):
+        if self.is_small:
             return rows.join(F.broadcast(self.table), key, how)
         if counted_in:
             counts = self.table.select(*key, F.col(counted_in).alias("count"))
@@ -85,22 +90,33 @@ def join_many(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFram
 
     Adaptive execution sees only the size of the input, not that of the output. Here a key with
     more than a slice of all pairs is spread over a grid of tasks, a part of each side per cell.
+
+    Keys are counted by their hashes, and if the hashes that both sides have are few enough to
+    broadcast, no other row is shuffled. Rows are still joined on the keys themselves, so two keys
+    with the same hash merely share a grid.
     """
-    key, sides = list(key), {"_row": left, "_column": right}
-    keys = [rows.select(*key, F.lit(name).alias("side")) for name, rows in sides.items()]
-    sizes = [F.greatest(F.count_if(F.col("side") == name), F.lit(1)).alias(name) for name in sides]
+    key = list(key)
+    # Equal values hash alike only if they are of one type.
+    types = left.select(*key).union(right.select(*key)).schema
+    digest = F.xxhash64(*(F.col(field.name).cast(field.dataType) for field in types))
+    sides = {"_row": left.withColumn("_hash", digest), "_column": right.withColumn("_hash", digest)}
+    keys = [rows.select("_hash", F.lit(name).alias("side")) for name, rows in sides.items()]
+    sizes = [F.count_if(F.col("side") == name).alias(name) for name in sides]
     pairs = F.col("_row").cast("double") * F.col("_column")
+    counts = keys[0].union(keys[1]).groupBy("_hash").agg(*sizes).where(pairs > 0)
     counts, found = materialize_measured(
-        keys[0].union(keys[1]).groupBy(*key).agg(*sizes), pairs=F.sum(pairs)
+        counts, pairs=F.sum(pairs), bytes=total_bytes(counts.select("_hash"))
     )
+    shared = Lookup(counts.select("_hash"), found["bytes"])
     share = rows_per_slice(left.sparkSession, int(found["pairs"] or 0))
     grid = F.struct(*(F.ceil(F.col(name) / isqrt(share)).alias(name) for name in sides))
-    hot = F.broadcast(counts.where(pairs > float(share)).select(*key, grid.alias("_grid")))
+    hot = F.broadcast(counts.where(pairs > float(share)).select("_hash", grid.alias("_grid")))
 
     def in_cells(own: str, other: str) -> DataFrame:
         n_own, n_other = (F.coalesce(F.col("_grid")[name], F.lit(1)) for name in (own, other))
-        rows = sides[own].join(hot, key, "left")
-        rows = rows.withColumn(own, F.pmod(F.xxhash64(*sides[own].columns), n_own))
+        rows = shared.join(sides[own], ["_hash"], "left_semi") if shared.is_small else sides[own]
+        rows = rows.join(hot, "_hash", "left")
+        rows = rows.withColumn(own, F.pmod(F.xxhash64(*sides[own].columns), n_own)).drop("_hash")
         return rows.withColumn(other, F.explode(F.sequence(F.lit(0), n_other - 1))).drop("_grid")
 
     cells = in_cells("_column", "_row").hint("merge")

@@ -43,6 +43,13 @@ def _new_pairs(new: DataFrame, earlier: DataFrame) -> DataFrame:
     return join_many(observations, captures, [*OBSERVATION_KEY, "turn"])
 
 
+def _possible_partners(new: DataFrame, arrivals: Table, as_of: int) -> DataFrame:
+    """The earlier observations on the dates of new captures, and the reverse."""
+    observations = _observations(Dates.of(_captures(new)).read(arrivals, as_of))
+    captures = _captures(Dates.of(_observations(new)).read(arrivals, as_of))
+    return observations.unionByName(captures, allowMissingColumns=True)
+
+
 def _capture_keys(pages: DataFrame) -> DataFrame:
     return pages.where(F.isnotnull("fetched_at")).select(
         F.col("url").alias("link"),
@@ -59,7 +66,7 @@ def start_page_evidence(
 
     The two may arrive any time apart, so a join of the streams would keep both in the state store
     for ever. Here their keys go to a table divided by month instead, without the pages' markup,
-    and a batch meets only the arrivals of its own dates.
+    and each side of a batch meets only the other side's arrivals of its own dates.
     """
     arrivals = workspace.table("evidence_arrivals", _ARRIVAL, dated_by="data")
     pairs = page_evidence(workspace)
@@ -67,7 +74,7 @@ def start_page_evidence(
     def pair_up(batch: DataFrame, label: str) -> None:
         commit = arrivals.append(batch, label)
         new = arrivals.rows_of(commit)
-        pairs.append(_new_pairs(new, Dates.of(new).read(arrivals, commit.number - 1)), label)
+        pairs.append(_new_pairs(new, _possible_partners(new, arrivals, commit.number - 1)), label)
 
     both = Feed.of(observations).union(Feed.of(pages.transform(_capture_keys)))
     return for_each_batch(both, workspace.checkpoint("page_evidence"), pair_up, every)
