@@ -6,12 +6,16 @@ import pytest
 
 from tests.made_up import daily_prices, frame
 from vitrine.jobs.link_state import after_id
+from vitrine.jobs.marts import append_history
+from vitrine.operators.catalog import Catalog
 from vitrine.operators.extract import collect_prices
 from vitrine.operators.ingest import on_dates
 from vitrine.operators.observations import timed_prices
 from vitrine.plans import listings, marts, products
+from vitrine.shops import SHOPS
 from vitrine.sources.dataset import Dataset
 from vitrine.sources.dates import Dates
+from vitrine.sources.tables import Table
 
 
 @pytest.fixture
@@ -31,6 +35,26 @@ def test_collecting_is_one_scan_without_shuffle_or_python(spark, awkward_dir, pl
     assert plan.count("script|style") == 1
 
 
+def test_a_page_is_searched_once_for_each_part_of_its_price(spark, awkward_dir, plan_of):
+    plan = plan_of(collect_prices(Dataset(spark, awkward_dir).read("page_captures")))
+    assert plan.count("regexp_extract(") == 2 * len(SHOPS)
+
+
+def test_the_stored_history_is_labelled_in_the_window_of_its_statistics(
+    spark, awkward_dir, workspace, plan_of, monkeypatch
+):
+    data, plans, append = Dataset(spark, awkward_dir), {}, Table.append
+
+    def explained_append(table: Table, rows, *arguments):
+        plans[table.folder.path] = plan_of(rows) if "produto" in rows.columns else None
+        return append(table, rows, *arguments)
+
+    monkeypatch.setattr(Table, "append", explained_append)
+    append_history(data.observations, Catalog(data.rules), workspace)
+    plan = plans[workspace.history.folder.path]
+    assert plan.count("Window [") == plan.count("Exchange") == 1 and "Join" not in plan
+
+
 def test_the_history_shuffles_its_rows_once(spark, awkward_dir, plan_of):
     plan = plan_of(marts.price_history_lenient(spark, awkward_dir))
     assert plan.count("Exchange") == 1 and not re.search("Join|Python", plan)

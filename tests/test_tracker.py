@@ -5,6 +5,7 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, sql_rows
 from tests.made_up import daily_prices, frame, price_markup, write_tables
@@ -105,6 +106,23 @@ def test_an_address_gets_its_stored_captures_whenever_it_is_watched(spark, works
     assert collected(9, None) == collected(9, urls) == list(range(9))
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_pages_are_parsed_once_however_long_the_watchlist(spark, workspace):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf
+    def counted(html):
+        reads.add(1)
+        return html
+
+    rows = [(n, FEIRAZUL.domain, price_markup(FEIRAZUL, str(n), None), NOON) for n in (1, 2, 3)]
+    pages = frame(spark, rows, PAGE_CAPTURE).withColumn("html", counted("html"))
+    lake = workspace.crawler_lake
+    collect_to_lake(pages, lake, SHOPS, frame(spark, [(FEIRAZUL.domain,)], WATCHLIST))
+    assert reads.value == 3
+    assert_same_rows(lake.read().select("valor"), [("1.00",), ("2.00",), ("3.00",)])
+
+
 def test_a_load_keeps_the_first_line_of_each_unseen_key(spark, tmp_path):
     # A made-up lake file with one fault per line.
     lines = [

@@ -12,11 +12,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from vitrine.functions.columns import ColumnOrName, blank_to_null
+from vitrine.functions.columns import ColumnOrName, blank_to_null, col
 from vitrine.functions.text import strip_space
 from vitrine.shops import Block
 
-_NOT_RENDERED = r"(?is)<(?:!--.*?(?:-->|\z)|(script|style)(?=[\s/>]).*?(?:</\1\s*>|\z))"
+_COMMENT = r"!--(?:[^-]++|-(?!->))*+(?:-->)?"
+_CODE = r"(?i:(script|style))(?=[\s/>])(?:[^<]++|<(?!/(?i:\1)\s*>))*+(?:</(?i:\1)\s*>)?"
+_NOT_RENDERED = f"<(?:{_COMMENT}|{_CODE})"
 _QUOTED = r""""[^"]*+"|'[^']*+'"""
 _UP_TO_CLASS = rf"""<[A-Za-z](?:[^\s<>"']++|{_QUOTED}|\s(?!(?i:class)\s*=))*+\s(?i:class)\s*=\s*"""
 _REST_OF_TAG = rf"""(?:[^<>"']++|{_QUOTED})*+"""
@@ -37,7 +39,8 @@ def _opening_tag(token_patterns: Sequence[str]) -> str:
 def _text_after(markup: ColumnOrName, opening_tag: str) -> Column:
     # The tag's own ">" is captured too, which tells an empty element from an absent one.
     found = F.regexp_extract(markup, f"{opening_tag}(>{_TEXT})", 1)
-    return F.substr(blank_to_null(found), F.lit(2))
+    # Testing for the empty text instead would mention the search twice, and so run it twice.
+    return F.get(F.split(found, ">", 2), 1)
 
 
 def visible_markup(html: ColumnOrName) -> Column:
@@ -47,7 +50,9 @@ def visible_markup(html: ColumnOrName) -> Column:
 
 def element_text(markup: ColumnOrName, classes: Sequence[str]) -> Column:
     """The text, up to the next tag, of the first element with all ``classes``; null without one."""
-    return _text_after(markup, _opening_tag([re.escape(token) for token in classes]))
+    text = _text_after(markup, _opening_tag([re.escape(token) for token in classes]))
+    # A plain search spares a page without the element the walk through all its tags.
+    return F.when(col(markup).contains(max(classes, key=len, default="")), text)
 
 
 def any_element_text(markup: ColumnOrName, classes: Sequence[str]) -> Column:

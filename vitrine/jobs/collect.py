@@ -115,7 +115,9 @@ def _of_watched_addresses(
         known = addresses.join(rows.withColumn("address", address_of(url)), ["address"])
         return known.where(F.col("capture_id") > F.col("resumed_at")).select(rows.columns)
 
-    observations = uncollected(collect_prices(_after(pages, done.any_to), shops), "link", due)
+    prices = collect_prices(_after(pages, done.any_to), shops)
+    # A large lookup reads its rows twice, which would parse every page again.
+    observations = uncollected(prices if due.is_small else materialize(prices), "link", due)
     if (earliest := measured.get["earliest"]) is not None and earliest < done.any_to:
         behind = Lookup.store(due.table.where(F.col("resumed_at") < done.any_to))
         stored = _after(pages, earliest).where(F.col("capture_id") <= done.any_to)

@@ -63,7 +63,7 @@ def start_alerts(
     state = LinkState(workspace.table("freshest_prices", _STATE), timed_prices, _freshest())
 
     def raise_alerts(batch: DataFrame, label: str) -> None:
-        def append(arrived: DataFrame, earlier: DataFrame | None) -> None:
+        def append(arrived: DataFrame, earlier: DataFrame | None, links: DataFrame) -> None:
             table.append(price_drops(arrived, earlier, percent), label)
 
         state.advance(batch, append, label)
