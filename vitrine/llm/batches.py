@@ -1,10 +1,11 @@
 """Running vectorised code over a text column, in chunks of bounded size."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -15,6 +16,8 @@ from vitrine.sources.scratch import materialize, scratch_scope
 CHUNK_BYTES = 512 << 10
 # What a row counts for besides its text, so that a chunk of empty texts is bounded too.
 _ROW_BYTES = 64
+_BATCH_BYTES = 4 << 20
+_BATCH_BYTES_KEY = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def text_of(name: str) -> Column:
@@ -35,6 +38,24 @@ def text_chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[sli
     return bounded_slices(pc.binary_length(texts).to_numpy() + _ROW_BYTES, chunk_bytes)
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Jobs that run inside pass their texts to Python a few megabytes at a time.
+
+    A batch lies twice in the JVM and once in Python, all outside the heap, where Spark cannot
+    spill it. The session's own setting is back in force afterwards.
+    """
+    own = spark.conf.get(_BATCH_BYTES_KEY, None)
+    spark.conf.set(_BATCH_BYTES_KEY, _BATCH_BYTES)
+    try:
+        yield
+    finally:
+        if own is None:
+            spark.conf.unset(_BATCH_BYTES_KEY)
+        else:
+            spark.conf.set(_BATCH_BYTES_KEY, own)
+
+
 def with_computed(
     rows: DataFrame,
     columns: str,

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.llm.arrays import from_binary
+from vitrine.llm.batches import small_batches
 from vitrine.llm.units import Units, UnitValues, partial_counts, sum_per_text
 from vitrine.llm.words import Words, byte_windows, framed
 from vitrine.sources.scratch import materialize, materialize_measured
@@ -65,9 +66,10 @@ def score_documents(
 def word_probabilities(labelled: DataFrame, smoothing: float) -> tuple[UnitValues, int]:
     """Each token's smoothed frequency in rows ``(label, text)``, and the number learnt from."""
     units = Units("binary", _tokens)
-    counts, found = materialize_measured(
-        _counts(labelled, units), tokens=F.sum("n"), distinct=F.count_if(F.col("n") > 0)
-    )
+    with small_batches(labelled.sparkSession):
+        counts, found = materialize_measured(
+            _counts(labelled, units), tokens=F.sum("n"), distinct=F.count_if(F.col("n") > 0)
+        )
     n_tokens = found["tokens"] or 0
     share = (F.col("n") + smoothing) / (n_tokens + smoothing * (found["distinct"] + 1))
     values = {"base_score": F.log10(share), "n_tokens": F.lit(1), "n_known": F.signum("n")}
@@ -79,7 +81,8 @@ def symbol_probabilities(labelled: DataFrame, order: int) -> UnitValues:
     if not 0 <= order <= _MAX_ORDER:
         raise ValueError(f"the order must be between 0 and {_MAX_ORDER}")
     units = Units("long", partial(_edges, order))
-    levels = [materialize(_counts(labelled, units))]
+    with small_batches(labelled.sparkSession):
+        levels = [materialize(_counts(labelled, units))]
     for _ in range(order):
         levels.append(materialize(_parent_level(levels[-1])))
     edges = _root(levels.pop())

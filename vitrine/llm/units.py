@@ -1,22 +1,27 @@
 """Counting the units of texts, such as words or n-grams, and summing values of units per text."""
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.llm.arrays import as_lists, reduce_rows
-from vitrine.llm.batches import text_chunks, text_of, with_computed
+from vitrine.llm.arrays import as_lists, from_binary, mix, reduce_rows
+from vitrine.llm.batches import small_batches, text_chunks, text_of, with_computed
 from vitrine.sources.scratch import materialize
 
-_CHUNK_BYTES = 2 << 20
-# A task hands its counts on when it holds this many, which bounds its memory.
-_HELD_COUNTS = 1 << 20
+_CHUNK_BYTES = 1 << 20
+# A task hands its counts on when they take this much, which bounds its memory for any units.
+_HELD_BYTES = 16 << 20
+_SHARDS = 8
+# What a table takes besides its rows, so that many small ones are bounded too.
+_TABLE_BYTES = 2 << 10
 # Longer units are never broadcast, however frequent they are.
 _LONGEST_COMMON_UNIT = 1024
 
@@ -32,6 +37,35 @@ class Units:
         return self.cut(texts)[0]
 
 
+class _HeldCounts:
+    """Rows ``(label, unit, n)``, in shards by unit: summing takes several times their size."""
+
+    def __init__(self):
+        self.shards: dict[int, list[pa.Table]] = defaultdict(list)
+        self.nbytes = 0
+
+    def add(self, counts: pa.Table) -> None:
+        shard_of = _shard_of(counts["unit"].combine_chunks())
+        for shard in range(_SHARDS):
+            self.shards[shard].append(counts.take(np.flatnonzero(shard_of == shard)))
+        self.nbytes += counts.nbytes + _SHARDS * _TABLE_BYTES
+
+    def sum_up(self) -> None:
+        for tables in self.shards.values():
+            groups = pa.concat_tables(tables).group_by(["label", "unit"], use_threads=False)
+            sums = groups.aggregate([("n", "sum")]).select(["label", "unit", "n_sum"])
+            tables[:] = [sums.rename_columns(["label", "unit", "n"])]
+        self.nbytes = sum(table.nbytes for (table,) in self.shards.values())
+        # Arrow keeps freed memory for itself, and a worker outlives its tasks.
+        pa.default_memory_pool().release_unused()
+
+    def hand_on(self) -> Iterator[pa.RecordBatch]:
+        while self.shards:
+            yield from _copied_batches(pa.concat_tables(self.shards.popitem()[1]))
+        self.nbytes = 0
+        pa.default_memory_pool().release_unused()
+
+
 def partial_counts(
     labelled: DataFrame,
     sql_type: str,
@@ -51,21 +85,16 @@ def partial_counts(
                     unit, n = _value_counts(units_of(texts.filter(pc.equal(labels, label))))
                     yield pa.table({"label": pa.repeat(label, len(n)), "unit": unit, "n": n})
 
-    def summed(tables: list[pa.Table]) -> pa.Table:
-        groups = pa.concat_tables(tables).group_by(["label", "unit"], use_threads=False)
-        sums = groups.aggregate([("n", "sum")]).select(["label", "unit", "n_sum"])
-        return sums.rename_columns(["label", "unit", "n"])
-
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = []
+        held = _HeldCounts()
         for counts in chunk_counts(batches):
-            held.append(counts)
-            if sum(map(len, held)) > 2 * _HELD_COUNTS:
-                held = [summed(held)]
-                if len(held[0]) > _HELD_COUNTS:
-                    yield from held.pop().to_batches(1 << 16)
-        if held:
-            yield from summed(held).to_batches(1 << 16)
+            held.add(counts)
+            if held.nbytes > 2 * _HELD_BYTES:
+                held.sum_up()
+                if held.nbytes > _HELD_BYTES:
+                    yield from held.hand_on()
+        held.sum_up()
+        yield from held.hand_on()
 
     rows = labelled.where(F.col("label").isNotNull()).select("label", text_of("text").alias("text"))
     return rows.mapInArrow(count, f"label {rows.dtypes[0][1]}, unit {sql_type}, n long")
@@ -97,6 +126,30 @@ class UnitValues:
         return table.where(level >= lowest).select("unit", *values).toArrow().combine_chunks()
 
 
+@dataclass(frozen=True)
+class _CommonUnits:
+    """A ``table`` of some units and their values, which a task indexes once for all its texts."""
+
+    units: Units
+    table: pa.Table
+
+    @cached_property
+    def index(self) -> pd.Index:
+        return _keys(self.table["unit"])
+
+    @cached_property
+    def values(self) -> list[np.ndarray]:
+        """Each column of values, with a zero at its end for the units that are not here."""
+        return [np.append(column, 0.0) for column in self.table.columns[1:]]
+
+    def places(self, found: pa.Array) -> np.ndarray:
+        """The row of each unit, or -1. Only distinct words are made into Python objects."""
+        if pa.types.is_integer(found.type):
+            return self.index.get_indexer(_keys(found))
+        words = found.dictionary_encode()
+        return self.index.get_indexer(_keys(words.dictionary)).take(words.indices.to_numpy())
+
+
 def sum_per_text(
     docs: DataFrame, lookups: Sequence[UnitValues], broadcast_bytes: int = 8 << 20
 ) -> DataFrame:
@@ -110,11 +163,12 @@ def sum_per_text(
     rows = docs.drop(*names).select(carried, "text")
     columns = [f"{name} double" for name in names]
     columns += [f"rare_{n} array<{lookup.units.sql_type}>" for n, lookup in enumerate(lookups)]
-    common = [(lookup.units, lookup.most_common(broadcast_bytes)) for lookup in lookups]
+    common = [_CommonUnits(lookup.units, lookup.most_common(broadcast_bytes)) for lookup in lookups]
     add_up = partial(_sum_common, common)
-    rows = with_computed(rows, ",".join(columns), add_up, text_of("text"), chunk_bytes=_CHUNK_BYTES)
-    # The key is stored before it is used, so a retried task cannot change it.
-    rows = materialize(rows.drop("text").withColumn("key", F.monotonically_increasing_id()))
+    rows = with_computed(rows, ",".join(columns), add_up, text_of("text"))
+    with small_batches(docs.sparkSession):
+        # The key is stored before it is used, so a retried task cannot change it.
+        rows = materialize(rows.drop("text").withColumn("key", F.monotonically_increasing_id()))
 
     def add_rare(sums: DataFrame, n: int) -> DataFrame:
         lookup = lookups[n]
@@ -134,14 +188,35 @@ def _value_counts(units: pa.Array) -> Sequence:
     return units.value_counts().flatten()
 
 
-def _sum_common(common: list[tuple[Units, pa.Table]], texts: pa.Array) -> list:
+def _shard_of(units: pa.Array) -> np.ndarray:
+    if pa.types.is_integer(units.type):
+        numbers = units.to_numpy()
+    else:
+        numbers = reduce_rows(np.bitwise_xor, *from_binary(units))
+    return mix(numbers.astype(np.uint64)) % _SHARDS
+
+
+def _copied_batches(table: pa.Table) -> Iterator[pa.RecordBatch]:
+    """The rows in small copies. Spark holds on to the last, and a slice would keep them all."""
+    n_rows = 1 + len(table) * _CHUNK_BYTES // max(table.nbytes, 1)
+    return (pa.concat_batches([batch]) for batch in table.to_batches(n_rows))
+
+
+def _keys(units: pa.Array | pa.ChunkedArray) -> pd.Index:
+    """Units as keys. Numbers are scrambled one to one, since pandas hashes packed bytes badly."""
+    keys = units.to_numpy(zero_copy_only=False)
+    if pa.types.is_integer(units.type):
+        keys = mix(keys.astype(np.uint64))
+    return pd.Index(keys, dtype=keys.dtype, copy=False)
+
+
+def _sum_common(common: list[_CommonUnits], texts: pa.Array) -> list:
     """Per text, the sums over its common units, followed by the lists of its rare ones."""
     sums, rare_units = [], []
-    for units, table in common:
-        found, bounds = units.cut(texts)
-        places = pc.index_in(found, table["unit"]).fill_null(len(table)).to_numpy()
-        for values in table.columns[1:]:
-            sums.append(reduce_rows(np.add, np.append(values, 0.0).take(places), bounds))
-        rare = np.flatnonzero(places == len(table))
+    for lookup in common:
+        found, bounds = lookup.units.cut(texts)
+        places = lookup.places(found)
+        sums += [reduce_rows(np.add, values.take(places), bounds) for values in lookup.values]
+        rare = np.flatnonzero(places < 0)
         rare_units.append(as_lists(found.take(rare), np.searchsorted(rare, bounds)))
     return sums + rare_units
